@@ -1,0 +1,80 @@
+"""Solving ``x = base + A x`` on a graph, as PageRank and rating systems need it.
+
+Plain iteration can take hundreds of passes. Here the residual is pushed along the links a few times, and
+the estimate then jumps to the combination of those passes with the smallest residual (reduced rank
+extrapolation, which equals restarted GMRES). The weights follow from one row of inner products, the only
+thing that is collected.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from touchline.workspace import materialize
+
+PASSES_PER_CYCLE = 6
+MAX_CYCLES = 500
+
+# The links of a hub are dealt into pieces of about this size, which join in different tasks.
+LINKS_PER_PIECE = 50_000
+
+
+def solve(base: DataFrame, links: DataFrame, tolerance: float, links_per_piece: int = LINKS_PER_PIECE) -> DataFrame:
+    """The (node, value) rows for which value = base value + the shares that arrive over the links.
+
+    ``base`` has (node, value) for every node. A link (node, target, share) passes that share of the node's
+    value on; a node's shares must add up to less than 1. No equation is off by more than ``tolerance``.
+    """
+    degrees = links.groupBy("node").agg(F.ceil(F.count("*") / links_per_piece).alias("pieces"))
+    nodes = materialize(base.join(degrees, "node", "left").fillna({"pieces": 0}))
+    dealt = links.join(nodes, "node").selectExpr("node", "pmod(xxhash64(target), pieces) AS piece", "target", "share")
+    dealt = materialize(dealt)
+    state = nodes.selectExpr("node", "pieces", "0D AS value", "value AS r0")
+    smallest = np.inf
+    for _ in range(MAX_CYCLES):
+        if state.where(F.abs("r0") > tolerance).isEmpty():
+            return state.select("node", "value")
+        for number in range(PASSES_PER_CYCLE):
+            state = _push(state, dealt, number)
+        state = materialize(state)
+        weights, smallest = _extrapolate(_inner_products(state), smallest)
+        # After i plain passes the estimate has absorbed the residuals before r_i, and r_i is what remains.
+        absorbed = 1 - np.cumsum(weights[:-1])
+        state = state.select("node", "pieces", (F.col("value") + _mix(absorbed)).alias("value"), _mix(weights).alias("r0"))
+    raise ArithmeticError(f"No solution within {tolerance} after {MAX_CYCLES} cycles.")
+
+
+def _push(state: DataFrame, dealt: DataFrame, number: int) -> DataFrame:
+    """Add the next residual. A node's own columns ride along as piece -1, so the plan stays a simple chain."""
+    sent = state.selectExpr("*", "explode(sequence(-1, pieces - 1)) AS piece").join(dealt, ["node", "piece"], "left")
+    carried = (F.expr(f"max(if(piece < 0, {name}, NULL)) AS {name}") for name in state.columns[1:])
+    arrived = F.expr(f"coalesce(sum(share * r{number}), 0) AS r{number + 1}")
+    return sent.groupBy(F.expr("coalesce(target, node) AS node")).agg(*carried, arrived)
+
+
+def _inner_products(state: DataFrame) -> np.ndarray:
+    size = PASSES_PER_CYCLE + 1
+    upper = np.triu_indices(size)
+    products = np.zeros((size, size))
+    products[upper] = state.selectExpr(*(f"sum(r{i} * r{j})" for i, j in zip(*upper))).first()
+    return products + np.triu(products, 1).T
+
+
+def _extrapolate(products: np.ndarray, smallest: float) -> tuple[np.ndarray, float]:
+    """Weights that add up to 1 and make the mixed residual small, and the smallest squared residual so far.
+
+    A jump that sets no new record is declined in favour of the plain passes, which always converge.
+    """
+    norms = np.sqrt(products.diagonal())
+    if norms.all():
+        cosines = products / np.outer(norms, norms) + 1e-14 * np.eye(len(norms))
+        weights = np.linalg.solve(cosines, 1 / norms) / norms
+        weights /= weights.sum()
+        reached = max(weights @ products @ weights, 1e-14 * (weights * norms) @ (weights * norms))
+        if reached < 0.999 * smallest:
+            return weights, reached
+    return np.eye(len(norms))[-1], smallest
+
+
+def _mix(weights: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{float(weight)!r}D * r{number}" for number, weight in enumerate(weights)))
