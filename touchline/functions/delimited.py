@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]+|"")*+"'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def csv_records(content: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 ID = LongType()
+COUNT = LongType()
 INT = IntegerType()
 TEXT = StringType()
 DATE = DateType()
