@@ -2,16 +2,21 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
+from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.definitions import sql_definitions
 from touchline.schemas import CSV_FILE, SAVED_PAGE, TABLES
+from touchline.sources.versioned import VersionedTable
 
 SCHEMAS = {**TABLES, "saved_page": SAVED_PAGE, "csv_file": CSV_FILE}
 
@@ -61,7 +66,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         return
 
     def exact_part(row):
-        return repr([None if isinstance(value, float) else value for value in row])
+        return repr([None if isinstance(value, float | Decimal) else value for value in row])
 
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
@@ -84,3 +89,36 @@ def assert_matches_definition(result: DataFrame, folder: str, job: str) -> None:
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
+
+
+def csv_lines(folder: str) -> list[str]:
+    """The header of a CSV folder, and then the other lines of all its files, sorted."""
+    parts = [part.read_text(encoding="utf-8").splitlines() for part in Path(folder).glob("*.csv")]
+    return [parts[0][0], *sorted(line for part in parts for line in part[1:])]
+
+
+@contextmanager
+def settings_changed(spark, settings: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_before_writing(table: str, change: str, after: int = 0):
+    """Expect the block to fail when it is about to append to or replace this table, ``after`` so many writes."""
+    write, writes = getattr(VersionedTable, change), count()
+
+    def failing(self, *arguments, **options):
+        if self.path.endswith(f"/{table}") and next(writes) >= after:
+            raise RuntimeError("stopped by the test")
+        return write(self, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(VersionedTable, change, failing)
+        yield

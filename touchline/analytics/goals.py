@@ -55,16 +55,18 @@ def comebacks(results: DataFrame, goals: DataFrame) -> DataFrame:
         complete = tallies.where("NOT untimed").selectExpr("match_id", f"club AS {end}_club", f"listed AS {end}_goals")
         replayable = replayable.join(complete, complete.columns, "left_semi")
 
+    sides = club_results(replayable).withColumn("step", F.expr("if(at_home, 1, -1)"))
     timeline = Window.partitionBy("match_id").orderBy("half", "minute", "goal_id")
-    leads = (
-        goals.join(replayable, "match_id")
-        .where("club IN (home_club, away_club)")
-        .withColumn("lead", F.sum(F.expr("if(club = home_club, 1, -1)")).over(timeline))
-        .groupBy(*results.columns)
-        .agg((-F.min("lead")).alias("home_deficit"), F.max("lead").alias("away_deficit"))
+    # A club that does not lose ends its worst deficit with a goal of its own, so only those need looking at.
+    deficit_before = 1 - F.sum("step").over(timeline) * F.col("step")
+    return (
+        goals.join(sides, side)
+        .withColumn("deficit", deficit_before)
+        .where("deficit > 0 AND points > 0")
+        .groupBy(*side, "goals_for", "goals_against", "points")
+        .agg(F.max("deficit").cast("int").alias("largest_deficit"))
+        .select(*side, "largest_deficit", "goals_for", "goals_against", "points")
     )
-    games = club_results(leads, "deficit").where("deficit > 0 AND points > 0")
-    return games.selectExpr(*side, "int(deficit) AS largest_deficit", "goals_for", "goals_against", "points")
 
 
 def expected_points(results: DataFrame, player_stat: DataFrame, club_member: DataFrame) -> DataFrame:

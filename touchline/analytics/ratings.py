@@ -16,8 +16,8 @@ ELO_K = 20.0
 DAMPING = 0.85
 
 # A Colley rating is off by at most half of its tolerance, a PageRank score by twice its tolerance, relatively.
-COLLEY_TOLERANCE = 1e-7
-PAGERANK_TOLERANCE = 1e-9
+COLLEY_TOLERANCE = 1e-6
+PAGERANK_TOLERANCE = 1e-7
 
 
 def connected_clubs(fixture: DataFrame) -> DataFrame:

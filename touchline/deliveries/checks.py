@@ -6,19 +6,18 @@ from pyspark.sql import functions as F
 from touchline.deliveries.records import DELIVERY, cell, per_table
 from touchline.functions.values import is_missing, parse
 from touchline.operators.combine import union_all
-from touchline.schemas import ALLOWED_VALUES, FOREIGN_KEYS, ID, TABLES, TEXT
+from touchline.schemas import ALLOWED_VALUES, FOREIGN_KEYS, ID, TABLES, TEXT, foreign_keys_of
 
 TABLE = [*DELIVERY, "table_name"]
 
 
 def missing_values(records: DataFrame) -> DataFrame:
     """Per league, table and header name, how many cells of well-formed records load as null."""
-    text = F.col("fields")
     cells = records.select("league", "table_name", F.inline(F.when(~F.col("ragged"), F.arrays_zip("header", "fields"))))
     return cells.groupBy("league", "table_name", F.col("header").alias("column_name")).agg(
         F.count("*").alias("cells"),
-        F.count_if(is_missing(text)).alias("missing_cells"),
-        F.count_if(text == "").alias("empty_cells"),
+        F.count_if(is_missing("fields")).alias("missing_cells"),
+        F.count_if(F.col("fields") == "").alias("empty_cells"),
     )
 
 
@@ -30,7 +29,7 @@ def cell_faults(checked: DataFrame) -> DataFrame:
 
 def key_counts(records: DataFrame) -> DataFrame:
     """The number of well-formed ``records`` per delivery, table and primary key; null if it is unreadable."""
-    key = _as_key(F.get("cells", 0), F.col("table_name")).alias("key_value")
+    key = _as_key("cells[0]", F.col("table_name")).alias("key_value")
     return records.where("NOT ragged").groupBy(*TABLE, key).agg(F.count("*").alias("records"))
 
 
@@ -69,14 +68,13 @@ def _orphans(records: DataFrame, keys: DataFrame) -> DataFrame:
         {
             table: [
                 {"column_name": key.column, "index": schema.names.index(key.column), "parent": key.parent}
-                for key in FOREIGN_KEYS
-                if key.table == table
+                for key in foreign_keys_of(table)
             ]
             for table, schema in TABLES.items()
         },
         "array<struct<column_name string, index int, parent string>>",
     )
-    value = _as_key(F.get("cells", "index"), F.col("parent"))
+    value = _as_key("cells[index]", F.col("parent"))
     used = records.select(*TABLE, "cells", F.inline(links)).select(
         *TABLE, F.lit("orphan").alias("rule"), "column_name", "parent", value.alias("value")
     )
@@ -86,8 +84,9 @@ def _orphans(records: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _values(records: DataFrame, table: str, column: str, rule: str) -> DataFrame:
+    value = parse(cell(table, column), TEXT)
     found = records.where(F.col("table_name") == table).select(
-        *TABLE, F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), cell(table, column).alias("value")
+        *TABLE, F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), value.alias("value")
     )
     return found.dropna(subset=["value"])
 
@@ -96,7 +95,7 @@ def _tally(findings: DataFrame) -> DataFrame:
     return findings.groupBy(*findings.columns).agg(F.count("*").alias("records"))
 
 
-def _as_key(text: Column, table: Column) -> Column:
+def _as_key(text: str, table: Column) -> Column:
     """A text as a primary key of the table: a name as it is, an id in plain digits."""
     keyed_by_name = [name for name, schema in TABLES.items() if schema[0].dataType == TEXT]
-    return F.when(table.isin(keyed_by_name), text).otherwise(parse(text, ID).cast("string"))
+    return F.when(table.isin(keyed_by_name), parse(text, TEXT)).otherwise(parse(text, ID).cast("string"))

@@ -3,29 +3,41 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.deliveries.records import cell, header_index, typed_cells
+from touchline.deliveries.records import cell, typed_cells
 from touchline.functions.football import clock_half, clock_minute
 from touchline.functions.values import parse
 from touchline.ingestion.loading import without_loaded
 from touchline.operators.merge import continue_ids
-from touchline.schemas import DEFAULTS, INT, TABLES
+from touchline.schemas import ID, INT, TABLES
 
 GOAL_COLUMNS = TABLES["goal"].names
+ORIGIN = ["league", "delivery", "file_id", "record_no"]
+
+
+def goal_clocks(records: DataFrame) -> DataFrame:
+    """The id, minute and half of each well-formed goal record."""
+    columns = {"goal_id": parse(cell("goal", "goal_id"), ID), **_clock()}
+    return records.where("NOT ragged").withColumns(columns).select("file_id", "record_no", *columns)
 
 
 def backfill_clocks(records: DataFrame) -> DataFrame:
-    """Well-formed goal records with an integer minute and half, and every other cell as it was written.
+    """The well-formed goal records with an integer minute and half, and every other cell as it was written.
 
-    A column that the file lacked has its default. Columns that the table lacks are kept in
-    ``other_cells``, as JSON.
+    A column that the file lacked is empty or has its default. Further columns say where the record is from,
+    and ``other_cells`` keeps those that the table does not declare, as JSON. A file that has these further
+    columns already, because it was rewritten before, keeps them.
     """
-    written = {
-        name: F.coalesce(F.get("fields", header_index(name)), F.lit(DEFAULTS.get(name))) for name in GOAL_COLUMNS
-    }
+    known = [*GOAL_COLUMNS, *ORIGIN, "other_cells"]
     pairs = F.zip_with("header", "fields", lambda name, text: F.array(name, text))
-    others = F.filter(pairs, lambda pair: ~pair[0].isin(GOAL_COLUMNS))
-    columns = {**written, **_clock(), "other_cells": F.when(F.size(others) > 0, F.to_json(others))}
-    return records.withColumns(columns).select("file_id", "record_no", *columns)
+    others = F.filter(pairs, lambda pair: ~pair[0].isin(known))
+    further = {name: F.col(name).cast("string") for name in ORIGIN}
+    further["other_cells"] = F.when(F.size(others) > 0, F.to_json(others))
+    columns = {
+        **{name: F.expr(cell("goal", name)) for name in GOAL_COLUMNS},
+        **{name: F.coalesce(_field(name), value) for name, value in further.items()},
+        **_clock(),
+    }
+    return records.where("NOT ragged").withColumns(columns).select(*known)
 
 
 def newest_goal_files(files: DataFrame) -> DataFrame:
@@ -42,7 +54,11 @@ def new_goals(records: DataFrame, goal: DataFrame) -> DataFrame:
     return continue_ids(unloaded, goal, "goal_id", ["file_id", "record_no"])
 
 
+def _field(name: str) -> Column:
+    return F.expr(f"get(fields, int(array_position(header, '{name}')) - 1)")
+
+
 def _clock() -> dict[str, Column]:
     """A record's own half wins. Without that, a second run would move minute 47 of the first half into the second."""
-    clock = cell("goal", "minute")
+    clock = F.expr(cell("goal", "minute"))
     return {"minute": clock_minute(clock), "half": F.coalesce(parse(cell("goal", "half"), INT), clock_half(clock))}

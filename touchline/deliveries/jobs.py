@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from touchline.deliveries import checks, goals, records, refresh
 from touchline.deliveries.records import RECENCY, RECORD
-from touchline.functions.values import parse
 from touchline.operators.latest import latest
 from touchline.operators.merge import upsert
-from touchline.schemas import ID, TABLES
+from touchline.schemas import TABLES
 from touchline.session import run_together
 from touchline.sources.csv import read_delivered_files, write_csv
 from touchline.sources.tables import working_copy, write_output
@@ -89,15 +88,14 @@ def goal_clock_backfill(spark: SparkSession, source: str, target: str | None = N
     """
     target = output_folder(spark, target)
     found = materialize(records.table_records(read_delivered_files(spark, source), "goal"))
-    rewritten = goals.backfill_clocks(found.where("NOT ragged"))
     run_together(
         spark,
         [
-            lambda: write_csv(rewritten.drop("file_id", "record_no"), f"{target}/goal"),
+            lambda: write_csv(goals.backfill_clocks(found), f"{target}/goal"),
             lambda: write_output(found.where("ragged").select(*RECORD, "header", "fields"), f"{target}/ragged"),
         ],
     )
-    return rewritten.select("file_id", "record_no", parse(F.col("goal_id"), ID).alias("goal_id"), "minute", "half")
+    return goals.goal_clocks(found)
 
 
 def csv_append_goals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -8,10 +8,11 @@ import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField
 
 from touchline.functions.delimited import csv_fields, csv_records
-from touchline.functions.values import null_if_missing, parse
-from touchline.schemas import DEFAULT_TEXT_LIMIT, DEFAULTS, TABLES, TEXT, TEXT_LIMITS
+from touchline.functions.values import MISSING_TOKENS, is_missing, is_missing_sql, parse, parse_sql, plain_form
+from touchline.schemas import CSV_FILE, DEFAULTS, INT, TABLES, TEXT, schema_of, text_limit
 
 DELIVERY = ["league", "delivery"]
 FILE = ["file_id", *DELIVERY, "table_name"]
@@ -22,6 +23,15 @@ RECENCY = ["delivery", "file_id", "record_no"]
 
 UNREADABLE, TOO_LONG, RAGGED = "unreadable", "too_long", "ragged"
 
+REJECTED = schema_of(
+    **{name: CSV_FILE[name].dataType for name in FILE},
+    record_no=INT,
+    reason=TEXT,
+    faults=ArrayType(schema_of(column_name=TEXT, rule=TEXT, cell_text=TEXT)),
+    header=ArrayType(TEXT),
+    fields=ArrayType(TEXT),
+)
+
 
 def per_table(values: dict[str, object], data_type: str) -> Column:
     """The entry of ``values`` for a row's ``table_name``. The lookup is a single literal in the plan."""
@@ -46,52 +56,50 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
 def table_records(files: DataFrame, *tables: str) -> DataFrame:
     """The records of the files of these tables, or of all ten, with ``cells`` in the table's column order.
 
-    Cells are found by header name. A missing token is null, and so is a column that the file does not have,
-    unless that column has a default. A ragged record has no cells.
+    Cells are found by header name and kept as written. A column that the file does not have is empty, or has
+    its default. A ragged record has no cells.
     """
     names = per_table({name: schema.names for name, schema in TABLES.items()}, "array<string>")
     defaults = F.create_map(*(F.lit(part) for default in DEFAULTS.items() for part in default))
-    layout = F.transform(
-        names, lambda name: F.struct(header_index(name).alias("index"), defaults[name].alias("default"))
-    )
-    records = split_records(files.where(F.col("table_name").isin(*(tables or TABLES))), layout=layout)
 
-    def cell_at(place: Column) -> Column:
-        return F.when(place["index"] >= 0, null_if_missing(F.get("fields", place["index"]))).otherwise(place["default"])
+    def place_of(name: Column) -> Column:
+        index = F.array_position("header", name).cast("int") - 1
+        return F.struct(index.alias("index"), F.coalesce(defaults[name], F.lit("")).alias("default"))
 
-    return records.withColumn("cells", F.when(~F.col("ragged"), F.transform("layout", cell_at))).drop("layout")
-
-
-def header_index(name: Column | str) -> Column:
-    """Where a column stands in the file's header, from 0; negative if it is absent."""
-    return F.array_position("header", name).cast("int") - 1
+    # Most files have the declared order already and need no layout.
+    layout = F.when(F.col("header") != names, F.transform(names, place_of))
+    records = split_records(files.where(F.col("table_name").isin(*(tables or TABLES))), layout=layout)
+    reordered = F.transform("layout", lambda place: F.coalesce(F.get("fields", place["index"]), place["default"]))
+    return records.withColumn("cells", F.when(~F.col("ragged"), F.coalesce(reordered, "fields"))).drop("layout")
 
 
-def cell(table: str, column: str) -> Column:
-    """The text of one declared column in a record of ``table``."""
-    return F.expr(f"cells[{TABLES[table].names.index(column)}]")
+def cell(table: str, column: str) -> str:
+    """The SQL expression for the text of one declared column in a record of ``table``."""
+    return f"cells[{TABLES[table].names.index(column)}]"
 
 
 def typed_cells(table: str) -> dict[str, Column]:
-    """The cells of a record of ``table`` as values of their declared types; null where unreadable."""
+    """The cells of a record of ``table`` as values of their declared types; null where missing or unreadable."""
     return {field.name: parse(cell(table, field.name), field.dataType) for field in TABLES[table]}
 
 
 def with_faults(records: DataFrame) -> DataFrame:
-    """Add ``faults``: the record's cells that are 'unreadable' or 'too_long', or a single 'ragged' entry."""
+    """Add ``faults``: the record's cells that are 'unreadable' or 'too_long', or a single 'ragged' entry.
+
+    One pattern clears a record whose cells are all plainly fine. Only the others are checked cell by cell.
+    """
+    patterns = {name: rf"\A{','.join(map(_plain_cell, schema))}\z" for name, schema in TABLES.items()}
+    plainly_fine = F.regexp_instr(F.concat_ws(",", "cells"), per_table(patterns, "string")) > 0
     declared = per_table(
         {
-            name: [
-                {"name": f.name, "type": f.dataType.simpleString(), "limit": TEXT_LIMITS.get(f.name, DEFAULT_TEXT_LIMIT)}
-                for f in schema
-            ]
+            name: [{"name": f.name, "type": f.dataType.simpleString(), "limit": text_limit(f.name)} for f in schema]
             for name, schema in TABLES.items()
         },
         "array<struct<name string, type string, limit int>>",
     )
-    ragged = F.array(_fault(F.lit(None), F.lit(RAGGED), F.lit(None)))
-    in_cells = F.array_compact(F.zip_with("cells", declared, _check_cell))
-    return records.withColumn("faults", F.when(F.col("ragged"), ragged).otherwise(in_cells))
+    ragged = F.expr(f"array(struct(NULL AS column_name, '{RAGGED}' AS rule, NULL AS cell_text))")
+    faults = F.when(F.col("ragged"), ragged).when(plainly_fine, F.array()).otherwise(_cell_faults())
+    return records.withColumn("declared", declared).withColumn("faults", faults).drop("declared")
 
 
 def with_rejection(records: DataFrame) -> DataFrame:
@@ -99,7 +107,7 @@ def with_rejection(records: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("ragged"), RAGGED)
         .when(F.array_contains("faults.rule", UNREADABLE), UNREADABLE)
-        .when(F.isnull(F.get("cells", 0)), "null_key")
+        .when(is_missing("cells[0]"), "null_key")
     )
     return with_faults(records).withColumn("reason", reason)
 
@@ -112,17 +120,30 @@ def accepted(judged: DataFrame, table: str) -> DataFrame:
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The records that :func:`with_rejection` turned down, as they came, with the reason."""
-    return judged.where(F.isnotnull("reason")).select(*RECORD, "reason", "faults", "header", "fields")
-
-
-def _check_cell(text: Column, column: Column) -> Column:
-    is_text = column["type"] == TEXT.simpleString()
-    breaks = F.when(text.isNull(), False).when(is_text, F.length(text) > column["limit"])
-    for data_type in dict.fromkeys(field.dataType for schema in TABLES.values() for field in schema):
-        if data_type != TEXT:
-            breaks = breaks.when(column["type"] == data_type.simpleString(), parse(text, data_type).isNull())
-    return F.when(breaks, _fault(column["name"], F.when(is_text, TOO_LONG).otherwise(UNREADABLE), text))
-
-
-def _fault(column_name: Column, rule: Column, cell_text: Column) -> Column:
-    return F.struct(column_name.alias("column_name"), rule.alias("rule"), cell_text.alias("cell_text"))
+    return judged.where(F.isnotnull("reason")).select(*REJECTED.names)
+
+
+def _plain_cell(column: StructField) -> str:
+    if column.dataType == TEXT:
+        return f"[^,]{{0,{text_limit(column.name)}}}+"
+    return f"(?:{'|'.join([plain_form(column.dataType), *MISSING_TOKENS])})"
+
+
+def _cell_faults() -> Column:
+    """The faults of ``cells``, each judged by its entry in ``declared``."""
+    types = dict.fromkeys(field.dataType for schema in TABLES.values() for field in schema)
+    readers = " ".join(f"WHEN '{kind.simpleString()}' THEN {parse_sql('text', kind)} IS NULL" for kind in types)
+    return F.expr(f"""
+        filter(
+            zip_with(cells, declared, (text, declaration) -> struct(
+                declaration.name AS column_name,
+                CASE
+                    WHEN {is_missing_sql("text")} THEN NULL
+                    WHEN CASE declaration.type {readers} END THEN '{UNREADABLE}'
+                    WHEN declaration.type = 'string' AND length(text) > declaration.limit THEN '{TOO_LONG}'
+                END AS rule,
+                text AS cell_text
+            )),
+            fault -> fault.rule IS NOT NULL
+        )
+    """)

@@ -42,11 +42,12 @@ def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 
 def write_typed_tables(records: DataFrame, folder: str, *leading: str) -> None:
-    """Write well-formed records as ten typed Parquet tables, with the ``leading`` columns in front."""
+    """Write records without faults as ten typed Parquet tables, with the ``leading`` columns in front."""
 
     def write(name: str) -> None:
-        rows = records.where(F.col("table_name") == name).select(*leading, "cells").withColumns(typed_cells(name))
-        rows.drop("cells").write.parquet(f"{folder}/{name}", mode="overwrite")
+        rows = records.where(F.col("table_name") == name).select(*leading, "cells")
+        typed = rows.withColumns(typed_cells(name)).drop("cells")
+        typed.write.parquet(f"{folder}/{name}", mode="overwrite")
 
     run_together(records.sparkSession, [partial(write, name) for name in reversed(TABLES)])
 

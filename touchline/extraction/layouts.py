@@ -12,8 +12,47 @@ from touchline.extraction.markup import Element
 SCHEDULE, REPORT, STANDINGS, STADIUM = "schedule", "report", "standings", "stadium"
 HOME, AWAY = "home", "away"
 
-# The families of statistics tables in a report; a table's id contains the name of its family.
-FAMILIES = ("summary", "passing_types", "defense", "misc", "keeper")
+# The measures that each family of statistics tables supplies; a table's id contains its family's name.
+# Other families repeat some of the cells with other meanings, so a measure is read from its own family only.
+FAMILY_MEASURES = {
+    "summary": """
+        minutes goals assists pens_made pens_attempted shots_attempted shots_on_target yellow_cards red_cards
+        touches tackles interceptions blocks xg xa shot_creating_actions goal_creating_actions
+        passes_attempted passes_completed dribbles_attempted dribbles_completed
+    """.split(),
+    "passing_types": "crosses throw_ins corner_kicks".split(),
+    "defense": "shots_blocked passes_blocked clearances".split(),
+    "misc": """
+        fouls_committed fouls_drawn offsides pens_won pens_conceded own_goals recoveries
+        aeriel_duels_won aeriel_duels_lost
+    """.split(),
+    "keeper": "sot_against goals_against saves psxg_against".split(),
+}
+
+# The names that report pages give a measure's cell, where they differ from the stored name.
+CELL_NAMES = {
+    "pens_attempted": "pens_att",
+    "shots_attempted": "shots",
+    "yellow_cards": "cards_yellow",
+    "red_cards": "cards_red",
+    "xa": "xg_assist",
+    "shot_creating_actions": "sca",
+    "goal_creating_actions": "gca",
+    "passes_attempted": "passes",
+    "dribbles_attempted": "take_ons",
+    "dribbles_completed": "take_ons_won",
+    "shots_blocked": "blocked_shots",
+    "passes_blocked": "blocked_passes",
+    "fouls_committed": "fouls",
+    "fouls_drawn": "fouled",
+    "recoveries": "ball_recoveries",
+    "aeriel_duels_won": "aerials_won",
+    "aeriel_duels_lost": "aerials_lost",
+    "sot_against": "gk_shots_on_target_against",
+    "goals_against": "gk_goals_against",
+    "saves": "gk_saves",
+    "psxg_against": "gk_psxg",
+}
 
 
 class Section(NamedTuple):
@@ -78,8 +117,7 @@ def _data_rows(part: Element) -> list[Element]:
 
 
 def _cells(row: Element, tag: str = "td|th") -> dict[str, str]:
-    """A row's texts by cell name. The first cell of a name counts."""
-    return {cell.attrs["data-stat"]: cell.text for cell in reversed(row.find_all(tag)) if "data-stat" in cell.attrs}
+    return row.texts_by(tag, "data-stat")
 
 
 def _tables(part: Element, name: str) -> list[Element]:
@@ -116,14 +154,18 @@ def _team_sheets(page: Element) -> list[tuple]:
 def _statistics_rows(page: Element) -> list[tuple]:
     return [
         (family, table_no, row_no, row)
-        for family in FAMILIES
+        for family in FAMILY_MEASURES
         for table_no, table in enumerate(_tables(page, family), 1)
         for row_no, row in enumerate(_data_rows(table.find("tbody")), 1)
     ]
 
 
 def _statistics(page: Element) -> list[tuple]:
-    return [(*place, _cells(row)) for *place, row in _statistics_rows(page)]
+    rows = ((family, table_no, _cells(row)) for family, table_no, _, row in _statistics_rows(page))
+    return [
+        (family, table_no, cells.get("player"), [cells.get(CELL_NAMES.get(name, name)) for name in FAMILY_MEASURES[family]])
+        for family, table_no, cells in rows
+    ]
 
 
 def _statistics_grid(page: Element) -> list[tuple]:
@@ -145,7 +187,7 @@ def _rows_of(fields: str) -> str:
 
 
 _CELLS = "cells map<string, string>"
-_PLACE = "family string, table_no int, row_no int"
+_TABLE = "family string, table_no int"
 
 FIXTURE_ROWS = Section(
     SCHEDULE, "fixture_rows", _rows_of(f"{_CELLS}, links {_rows_of('text string, href string')}"), _fixture_rows
@@ -161,6 +203,8 @@ TEAM_SHEETS = Section(
     _rows_of(f"side string, rows {_rows_of('heading string, player_name string, substituted boolean')}"),
     _team_sheets,
 )
-STATISTICS = Section(REPORT, "statistics", _rows_of(f"{_PLACE}, {_CELLS}"), _statistics)
-STATISTICS_GRID = Section(REPORT, "grid", _rows_of(f"{_PLACE}, player_name string, {_CELLS}"), _statistics_grid)
+STATISTICS = Section(REPORT, "statistics", _rows_of(f"{_TABLE}, player_name string, texts array<string>"), _statistics)
+STATISTICS_GRID = Section(
+    REPORT, "grid", _rows_of(f"{_TABLE}, row_no int, player_name string, {_CELLS}"), _statistics_grid
+)
 SHOTS = Section(REPORT, "shots", _rows_of(f"table_no int, {_CELLS}"), _shots)

@@ -7,22 +7,53 @@ so an element is only a stretch of the page, and a search scans that stretch for
 import re
 from html import unescape
 
-_ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
-_TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}>")
+# No pattern backtracks, and a tag that is never closed takes the rest, so junk costs no more than its length.
+_ATTRIBUTES = r"""(?:[^>=]*+=\s*+(?:"[^"]*+"|'[^']*+')?+)*+[^>]*+"""
+_TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}>?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)[\s>].*?(?:</\1\s*>|\Z))", re.DOTALL | re.IGNORECASE)
-_QUOTED_MARKUP = re.compile(r"""=\s*(?:"[^"<]*+<|'[^'<]*+<)""")
+_HIDDEN = re.compile(r"<(?=[!sS])(?:!--.*?(?:-->|\Z)|(?i:(script|style)[\s>].*?(?:</\1\s*>|\Z)))", re.DOTALL)
+_QUOTED_MARKUP = re.compile(r"""=(?:"[^"<]*+<|'[^'<]*+<)""")
+
+_MEMO_SIZE = 20_000
+
+
+class _Memo(dict):
+    """A function's recent results. Unlike ``functools.cache``, this can be sent to a task by value."""
+
+    def __init__(self, function):
+        self.function = function
+
+    def __missing__(self, key):
+        if len(self) >= _MEMO_SIZE:
+            self.clear()
+        return self.setdefault(key, self.function(key))
+
+
+@_Memo
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+
+
+@_Memo
+def _tag_patterns(tag: str) -> re.Pattern:
+    """Matches an end tag, or a start tag's attributes and what follows up to the next tag of its kind."""
+    name = rf"(?i:{tag})(?=[\s/>])"
+    return re.compile(rf"<(?:{name}({_ATTRIBUTES})>?([^<]*+(?:<(?!/?{name})[^<]*+)*+)(</)?|/{name})")
+
+
+def _text(html: str) -> str:
+    if "<" in html:
+        html = _TAG.sub("", html)
+    return (unescape(html) if "&" in html else html).strip()
 
 
 class Element:
     """A page or a part of it. One that was not found is false, has no text and holds nothing."""
 
-    __slots__ = ("attrs", "_html", "_start", "_end", "_seen")
+    __slots__ = ("attrs", "_html", "_start", "_end", "_scans")
 
-    def __init__(self, attrs: dict[str, str], html: str, start: int, end: int, seen: dict):
-        self.attrs, self._html, self._start, self._end = attrs, html, start, end
-        # Scans and attribute lists that have been worked out, shared by all elements of the page.
-        self._seen = seen
+    def __init__(self, attrs: dict[str, str], html: str, start: int, end: int):
+        self.attrs, self._html, self._start, self._end, self._scans = attrs, html, start, end, {}
 
     @classmethod
     def of_page(cls, html: str) -> "Element":
@@ -30,7 +61,7 @@ class Element:
         html = _HIDDEN.sub("", html)
         if _QUOTED_MARKUP.search(html):
             html = _TAG.sub(lambda tag: "<" + tag[0][1:].replace("<", "&lt;"), html)
-        return cls({}, html, 0, len(html), {})
+        return cls({}, html, 0, len(html))
 
     def __bool__(self) -> bool:
         return bool(self._html)
@@ -38,47 +69,42 @@ class Element:
     @property
     def text(self) -> str | None:
         """The text inside, with entities decoded and outer white space removed."""
-        if not self._html:
-            return None
-        inner = self._html[self._start : self._end]
-        return unescape(_TAG.sub("", inner) if "<" in inner else inner).strip()
+        return _text(self._html[self._start : self._end]) if self._html else None
 
     def find(self, tag: str, css: str | None = None, **attrs: str) -> "Element":
         """The first of :meth:`find_all`."""
         found = self.find_all(tag, css, **attrs)
-        return found[0] if found else Element({}, "", 0, 0, {})
+        return found[0] if found else Element({}, "", 0, 0)
 
     def find_all(self, tag: str, css: str | None = None, **attrs: str) -> list["Element"]:
         """The elements inside that have this tag (or one of ``a|b``), class and attribute values."""
-        scan = (tag, self._start, self._end)
-        if scan not in self._seen:
-            self._seen[scan] = self._scan(tag)
-        found = self._seen[scan]
+        if tag not in self._scans:
+            self._scans[tag] = self._scan(tag)
+        found = self._scans[tag]
         if css:
             found = [element for element in found if css in element.attrs.get("class", "").split()]
         for name, value in attrs.items():
             found = [element for element in found if element.attrs.get(name.replace("_", "-")) == value]
         return found
 
+    def texts_by(self, tag: str, attribute: str) -> dict[str, str]:
+        """The texts of the elements with this tag, by the value of an attribute. The first of a value counts."""
+        flat = _tag_patterns[tag].findall(self._html, self._start, self._end)
+        if all(closed for _, _, closed in flat):
+            texts = {_attributes[source].get(attribute): _text(inner) for source, inner, _ in reversed(flat)}
+        else:
+            texts = {element.attrs.get(attribute): element.text for element in reversed(self.find_all(tag))}
+        texts.pop(None, None)
+        return texts
+
     def _scan(self, tag: str) -> list["Element"]:
         """An element runs to its own end tag or, if it has none, to the next tag of its kind."""
-        name = rf"(?i:{tag})(?=[\s/>])"
-        pattern = re.compile(rf"<(?:{name}({_ATTRIBUTES})>((?:[^<]+|<(?!/?{name}))*+)(</)?|/{name})")
-        html, seen = self._html, self._seen
         found, unclosed = [], []
-        for match in pattern.finditer(html, self._start, self._end):
-            attributes = match[1]
-            if attributes is not None:
-                if attributes not in seen:
-                    seen[attributes] = _parse_attributes(attributes)
-                found.append(Element(seen[attributes], html, *match.span(2), seen))
+        for match in _tag_patterns[tag].finditer(self._html, self._start, self._end):
+            if match[1] is not None:
+                found.append(Element(_attributes[match[1]], self._html, *match.span(2)))
                 if not match[3]:
                     unclosed.append(found[-1])
             elif unclosed:
                 unclosed.pop()._end = match.start()
         return found
-
-
-def _parse_attributes(source: str) -> dict[str, str]:
-    pairs = _ATTRIBUTE.findall(source)
-    return {name.lower(): unescape("".join(value)) for name, *value in reversed(pairs)}

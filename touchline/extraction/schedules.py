@@ -24,7 +24,7 @@ def listed_fixtures(parsed: DataFrame, base_url: str = STATS_SITE) -> DataFrame:
     return rows.select(
         F.col("url").alias("schedule_url"),
         (F.col("index") + 1).alias("match_no"),
-        parse(cells["date"], DATE).alias("date"),
+        parse("row.cells['date']", DATE).alias("date"),
         null_if_empty(cells["home_team"]).alias("home_club"),
         null_if_empty(cells["away_team"]).alias("away_club"),
         F.concat(F.lit(base_url), F.get(reports, 0)["href"]).alias("url"),

@@ -35,13 +35,14 @@ def stadium_links(parsed: DataFrame, base_url: str = LEAGUE_SITE) -> DataFrame:
 def linked_venues(parsed: DataFrame, links: DataFrame) -> DataFrame:
     """One venue per linked stadium page that has a complete fetch. A fact that a page lacks is null."""
     pages = current_pages(parsed, STADIUM).join(links.select("url").distinct(), "url")
-    return pages.select(
+    venues = pages.select(
         "url",
         _heading_part(1).alias("name"),
         _heading_part(2).alias("city"),
-        _labelled_number(CAPACITY_LABELS).alias("capacity"),
-        _labelled_number(YEAR_LABELS).alias("year_opened"),
+        _labelled_value(CAPACITY_LABELS).alias("capacity"),
+        _labelled_value(YEAR_LABELS).alias("year_opened"),
     )
+    return venues.withColumns({name: parse(name, INT) for name in ("capacity", "year_opened")})
 
 
 def venue_changes(extracted: DataFrame, venue: DataFrame, club: DataFrame) -> DataFrame:
@@ -77,8 +78,7 @@ def _heading_part(number: int) -> Column:
     return null_if_empty(trim_white_space(F.split_part("stadium.heading", F.lit(","), F.lit(number))))
 
 
-def _labelled_number(labels: Sequence[str]) -> Column:
-    """The number in the last paragraph with one of these labels, without quotes and thousands commas."""
+def _labelled_value(labels: Sequence[str]) -> Column:
+    """The value in the last paragraph with one of these labels, without quotes and thousands commas."""
     fact = F.try_element_at(F.filter("stadium.facts", lambda fact: fact["label"].isin(*labels)), F.lit(-1))
-    value = trim_white_space(F.replace(fact["text"], fact["label"]))
-    return parse(F.translate(value, '",', ""), INT)
+    return F.translate(trim_white_space(F.replace(fact["text"], fact["label"])), '",', "")

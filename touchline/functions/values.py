@@ -1,52 +1,71 @@
 """Typed values from the text of pages and CSV files.
 
 Spark's casts accept far more than a careful loader should ("1e3", "yes", "2023-1"), so text has to
-have the expected form before it is cast.
+have the expected form before it is cast. The functions that are applied to dozens of columns at once
+take their text as a SQL expression, which builds a plan many times faster than chained column calls.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegerType, LongType, StringType
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegerType, IntegralType, LongType
 
-from touchline.schemas import PERCENT
+from touchline.schemas import PERCENT, TEXT
 
 # The texts that stand for a missing value in a CSV cell.
 MISSING_TOKENS = ("", "NULL", "NA", "N/A", "NaN")
 
-# Each pattern matches the part to cast. Spreadsheets write integers as 12.0 in columns that have gaps.
-_INTEGER = r"\A *-?\d+(?=(?:\.0)? *\z)"
+# How values are written. Spreadsheets write integers as 12.0 in columns that have gaps.
 _FORMS = {
-    IntegerType: _INTEGER,
-    LongType: _INTEGER,
-    DecimalType: r"\A *-?\d+(?:\.\d+)? *\z",
-    DateType: r"\A *(?!0000)\d{4}-\d\d-\d\d *\z",
-    BooleanType: r"\A *(?i:true|false) *\z",
+    IntegerType: r"-?\d+(?:\.0)?",
+    LongType: r"-?\d+(?:\.0)?",
+    DecimalType: r"-?\d+(?:\.\d+)?",
+    DateType: r"(?!0000)\d{4}-\d\d-\d\d",
+    BooleanType: "(?i:true|false)",
 }
 
 
-def parse(text: Column, data_type: DataType) -> Column:
+def parse(text: str, data_type: DataType) -> Column:
     """The value that ``text`` spells, or null if it has another form or does not fit the type.
 
-    Outer spaces are ignored and decimals are rounded half up. Text stays as it is.
+    Outer spaces are ignored and decimals are rounded half up. A text stays as it is, unless it is a missing token.
     """
-    if isinstance(data_type, StringType):
-        return text
-    return F.regexp_substr(text, F.lit(_FORMS[type(data_type)])).try_cast(data_type.simpleString())
+    return F.expr(parse_sql(text, data_type))
 
 
-def percent(text: Column) -> Column:
-    """The number in a text such as "57%"."""
-    return parse(F.btrim(text, F.lit("%")), PERCENT)
+def parse_sql(text: str, data_type: DataType) -> str:
+    """:func:`parse` as SQL."""
+    if data_type == TEXT:
+        return f"if({is_missing_sql(text)}, NULL, {text})"
+    value = f"substring_index({text}, '.', 1)" if isinstance(data_type, IntegralType) else text
+    has_form = rf"{text} RLIKE r'\A *{_FORMS[type(data_type)]} *\z'"
+    return f"try_cast(if({has_form}, {value}, NULL) AS {data_type.simpleString()})"
 
 
-def is_missing(cell: Column) -> Column:
+def is_missing(cell: str) -> Column:
     """Whether a cell is exactly one of the missing tokens; case and spaces matter."""
-    return cell.isin(*MISSING_TOKENS)
+    return F.expr(is_missing_sql(cell))
+
+
+def is_missing_sql(cell: str) -> str:
+    """:func:`is_missing` as SQL."""
+    return f"{cell} IN {MISSING_TOKENS}"
 
 
-def null_if_missing(cell: Column) -> Column:
-    """The cell, or null for a missing token."""
-    return F.when(~is_missing(cell), cell)
+def plain_form(data_type: DataType) -> str:
+    """A pattern for the usual spellings of a type, all of which are readable and fit it."""
+    if isinstance(data_type, DecimalType):
+        return rf"\d{{1,{data_type.precision - data_type.scale}}}(?:\.\d{{1,{data_type.scale}}})?"
+    return {
+        IntegerType: r"\d{1,9}(?:\.0)?",
+        LongType: r"\d{1,18}(?:\.0)?",
+        DateType: r"[12]\d{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])",
+        BooleanType: _FORMS[BooleanType],
+    }[type(data_type)]
+
+
+def percent(text: str) -> Column:
+    """The number in a text such as "57%"."""
+    return parse(f"btrim({text}, '%')", PERCENT)
 
 
 def null_if_empty(text: Column) -> Column:

@@ -6,54 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.extraction import match_reports
+from touchline.extraction.layouts import FAMILY_MEASURES
 from touchline.extraction.match_reports import PLAYER_KEY
 from touchline.functions.values import parse
 from touchline.schemas import ID, MEASURES, TEXT, schema_of
 
 REJECTS = schema_of(page_id=ID, reason=TEXT, side=TEXT, player_name=TEXT, match_id=ID)
 
-# The measures that each family of statistics tables supplies. Other families repeat some of the cells
-# with other meanings, so a measure is read from its own family only.
-FAMILY_MEASURES = {
-    "summary": """
-        minutes goals assists pens_made pens_attempted shots_attempted shots_on_target yellow_cards red_cards
-        touches tackles interceptions blocks xg xa shot_creating_actions goal_creating_actions
-        passes_attempted passes_completed dribbles_attempted dribbles_completed
-    """.split(),
-    "passing_types": "crosses throw_ins corner_kicks".split(),
-    "defense": "shots_blocked passes_blocked clearances".split(),
-    "misc": """
-        fouls_committed fouls_drawn offsides pens_won pens_conceded own_goals recoveries
-        aeriel_duels_won aeriel_duels_lost
-    """.split(),
-    "keeper": "sot_against goals_against saves psxg_against".split(),
-}
-
-# The names that report pages give a measure's cell, where they differ from the stored name.
-CELL_NAMES = {
-    "pens_attempted": "pens_att",
-    "shots_attempted": "shots",
-    "yellow_cards": "cards_yellow",
-    "red_cards": "cards_red",
-    "xa": "xg_assist",
-    "shot_creating_actions": "sca",
-    "goal_creating_actions": "gca",
-    "passes_attempted": "passes",
-    "dribbles_attempted": "take_ons",
-    "dribbles_completed": "take_ons_won",
-    "shots_blocked": "blocked_shots",
-    "passes_blocked": "blocked_passes",
-    "fouls_committed": "fouls",
-    "fouls_drawn": "fouled",
-    "recoveries": "ball_recoveries",
-    "aeriel_duels_won": "aerials_won",
-    "aeriel_duels_lost": "aerials_lost",
-    "sot_against": "gk_shots_on_target_against",
-    "goals_against": "gk_goals_against",
-    "saves": "gk_saves",
-    "psxg_against": "gk_psxg",
-}
-
 
 @dataclass(frozen=True)
 class Facts:
@@ -71,14 +30,13 @@ def player_stats(reports: DataFrame, fielded: DataFrame) -> Facts:
     unreadable. Rejects are the players who are not members, and the statistics rows that match nobody.
     """
     statistics = match_reports.statistics_rows(reports)
-    position = F.struct("table_no", "row_no")
     by_family = statistics.groupBy(*PLAYER_KEY).agg(
-        *(F.max_by("cells", F.when(F.col("family") == family, position)).alias(family) for family in FAMILY_MEASURES)
+        *(F.expr(f"max_by(texts, if(family = '{family}', place, NULL)) AS {family}") for family in FAMILY_MEASURES)
     )
     measures = {
-        measure: parse(F.col(f"{family}.{CELL_NAMES.get(measure, measure)}"), MEASURES[measure])
+        measure: parse(f"{family}[{index}]", MEASURES[measure])
         for family, names in FAMILY_MEASURES.items()
-        for measure in names
+        for index, measure in enumerate(names)
     }
     members = _registered(fielded)
     rows = members.join(by_family.withColumns(measures).drop(*FAMILY_MEASURES), PLAYER_KEY, "left")

@@ -6,7 +6,7 @@ A second run therefore adds nothing, and a run after a stop completes just the t
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.extraction import layouts, match_reports
@@ -14,6 +14,7 @@ from touchline.ingestion import facts
 from touchline.ingestion.facts import REJECTS, Facts
 from touchline.operators.combine import union_all
 from touchline.operators.merge import continue_ids
+from touchline.operators.salting import lookup
 from touchline.schemas import primary_key
 from touchline.sources.versioned import VersionedTable
 from touchline.workspace import materialize
@@ -37,7 +38,7 @@ def all_rejects(parsed: DataFrame, fixture: DataFrame, found: Iterable[Facts]) -
 
 def without_loaded(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose match the stored table does not hold."""
-    return rows.join(stored.select("match_id").distinct(), "match_id", "left_anti")
+    return rows.join(lookup(stored, ["match_id"]), "match_id", "left_anti")
 
 
 def append_new_matches(found: Facts, table: VersionedTable) -> DataFrame:
@@ -50,9 +51,14 @@ def append_new_matches(found: Facts, table: VersionedTable) -> DataFrame:
     return table.append(continue_ids(without_loaded(found.rows, stored), stored, primary_key(found.table), order))
 
 
+def rejects_table(spark: SparkSession, target: str) -> VersionedTable:
+    """The pages and names that loads into ``target`` have had to drop."""
+    return VersionedTable(spark, f"{target}/rejects", REJECTS)
+
+
 def record_rejects(rejects: DataFrame, target: str) -> DataFrame:
-    """Add to the table ``<target>/rejects`` those that it does not list yet, and return them."""
-    table = VersionedTable(rejects.sparkSession, f"{target}/rejects", REJECTS)
+    """Add those rejects to the table that it does not list yet, and return them."""
+    table = rejects_table(rejects.sparkSession, target)
     return table.append(rejects.subtract(table.read()))
 
 

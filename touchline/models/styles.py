@@ -12,7 +12,8 @@ STYLES = 8
 
 def assign_styles(profiles: DataFrame, k: int = STYLES) -> DataFrame:
     """The profiles with the ``cluster``, from 0 to k - 1, that each belongs to."""
-    if k == 1 or profiles.isEmpty():
+    # Profiles that are all alike are all 0, and k-means needs two that differ.
+    if k == 1 or profiles.where("exists(vector, score -> score <> 0)").isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("vector")))
     return KMeans(k=k, predictionCol="cluster", seed=1, maxIter=100, tol=0.02).fit(points).transform(points)
@@ -26,7 +27,7 @@ def describe_styles(assigned: DataFrame) -> DataFrame:
 
 
 def distances_to_centre(assigned: DataFrame, styles: DataFrame) -> DataFrame:
-    """How far each player is from the mean of their cluster, and so how untypical of it."""
+    """How far each player is from the mean of their cluster, and so how untypical. ``styles`` has k rows."""
     squared = F.expr("aggregate(zip_with(vector, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, part) -> total + part)")
-    with_centres = assigned.join(styles.select("cluster", "centre"), "cluster")
+    with_centres = assigned.join(F.broadcast(styles.select("cluster", "centre")), "cluster")
     return with_centres.select("member_id", "minutes", "cluster", F.sqrt(squared).alias("distance"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.workspace import materialize
 
-PASSES_PER_CYCLE = 6
+PASSES_PER_CYCLE = 8
 MAX_CYCLES = 500
 
 # The links of a hub are dealt into pieces of about this size, which join in different tasks.

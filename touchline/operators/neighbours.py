@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from touchline.workspace import materialize
 
-CELL_POINTS = 4096
+CELL_POINTS = 2048
 
 _CUTS = (0.25, 0.5, 0.75)
 _CHILDREN = len(_CUTS) + 1
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 32
+_BROADCAST_CELLS = 65_536
 
 
 def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -30,8 +31,8 @@ def nearest_neighbours(points: DataFrame, dimensions: int, k: int, cell_points:
     sites = materialize(lowest.groupBy("vector").agg(F.min("id").alias("site"), F.collect_list("id").alias("ids")))
     levels = math.ceil(math.log(max(sites.count() / cell_points, 1), _CHILDREN))
     sites = sites.withColumn("cell", F.lit(0).cast("long"))
-    for _ in range(levels):
-        sites = materialize(_split_cells(sites, dimensions))
+    for level in range(levels):
+        sites = materialize(_split_cells(sites, level, dimensions))
 
     nearby = materialize(_search(sites.withColumn("radius", F.lit(math.inf)), sites, k + 1))
     radii = nearby.groupBy("site").agg(F.when(F.count("*") > k, F.max("distance")).otherwise(math.inf).alias("radius"))
@@ -50,7 +51,12 @@ def _first_per(rows: DataFrame, key: str, order: list[str], count: int) -> DataF
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def _split_cells(sites: DataFrame, dimensions: int) -> DataFrame:
+def _per_cell(rows: DataFrame, level: int) -> DataFrame:
+    """The top levels have too few cells to spread a join over, and so few that their rows can be broadcast."""
+    return F.broadcast(rows) if _CHILDREN**level <= _BROADCAST_CELLS else rows
+
+
+def _split_cells(sites: DataFrame, level: int, dimensions: int) -> DataFrame:
     """Cut every cell along its widest axis. A tiny jitter breaks ties, so the children are equally full."""
     jitter = F.expr("xxhash64(site) * 1e-28D")
     axes = (
@@ -63,7 +69,7 @@ def _split_cells(sites: DataFrame, dimensions: int) -> DataFrame:
     )
     splits = sites.groupBy("cell").agg(F.array_max(F.array(*axes)).alias("split"))
     child = F.size(F.filter("split.cuts", lambda cut: cut < F.get("vector", F.col("split.axis")) + jitter))
-    return sites.join(splits, "cell").withColumn("cell", F.col("cell") * _CHILDREN + child).drop("split")
+    return sites.join(_per_cell(splits, level), "cell").withColumn("cell", F.col("cell") * _CHILDREN + child).drop("split")
 
 
 def _cells_in_reach(queries: DataFrame, sites: DataFrame, levels: int, dimensions: int) -> DataFrame:
@@ -72,10 +78,11 @@ def _cells_in_reach(queries: DataFrame, sites: DataFrame, levels: int, dimension
     gaps = (F.expr(f"pow(greatest(min{axis} - vector[{axis}], vector[{axis}] - max{axis}, 0), 2)") for axis in range(dimensions))
     in_reach = F.sqrt(reduce(add, gaps)) <= F.col("radius")
     visits = queries.selectExpr("site", "vector", "radius", "cell AS home", "0L AS cell")
-    for below in reversed(range(levels)):
-        boxes = sites.groupBy(F.expr(f"cell div {_CHILDREN**below} AS child")).agg(*corners)
-        reached = visits.join(boxes.withColumn("cell", F.expr(f"child div {_CHILDREN}")), "cell").where(in_reach)
-        visits = reached.selectExpr("site", "vector", "radius", "home", "child AS cell")
+    for level in range(1, levels + 1):
+        ancestor = F.expr(f"cell div {_CHILDREN ** (levels - level)} AS cell")
+        boxes = _per_cell(sites.groupBy(ancestor).agg(*corners), level)
+        children = F.expr(f"explode(sequence(cell * {_CHILDREN}, (cell + 1) * {_CHILDREN} - 1))")
+        visits = visits.withColumn("cell", children).join(boxes, "cell").where(in_reach).select(*visits.columns)
     return visits.where("cell <> home")
 
 
@@ -91,10 +98,10 @@ def _search_cell(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
     """Each query's ``count`` nearest points of one cell, and any that tie with them, within its radius."""
     sites, ids, radii = queries["site"].to_numpy(), points["id"].to_numpy(), queries["radius"].to_numpy()
     found = [pa.table({"site": sites[:0], "neighbour": ids[:0], "distance": radii[:0]})]
+    axes = list(zip(_by_axis(queries["vector"]), _by_axis(points["position"]))) if len(sites) else []
     for start in range(0, len(sites), _QUERIES_AT_ONCE):
         chunk = slice(start, start + _QUERIES_AT_ONCE)
-        axes = zip(_by_axis(queries["vector"][chunk]), _by_axis(points["position"]))
-        distances = np.sqrt(sum(np.subtract.outer(ours, theirs) ** 2 for ours, theirs in axes))
+        distances = np.sqrt(sum(np.subtract.outer(ours[chunk], theirs) ** 2 for ours, theirs in axes))
         last = min(count, len(ids)) - 1
         limits = np.minimum(np.partition(distances, last)[:, last], radii[chunk])
         rows, columns = np.nonzero(distances <= limits[:, None])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.workspace import materialize
 
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 8192
 
 # monotonically_increasing_id puts the partition above this many bits and the row's place in it below.
 _PLACE_BITS = 33

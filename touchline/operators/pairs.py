@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.salting import lookup
 from touchline.workspace import materialize
 
 # Up to this size a team's pairs are listed outright, which is a constant amount of work per row.
@@ -51,4 +52,4 @@ def _in_oversized_teams(rows: DataFrame, known_pairs: DataFrame, min_teams: int)
 
 
 def _frequent(rows: DataFrame, column: str, at_least: int) -> DataFrame:
-    return rows.groupBy(column).count().where(F.col("count") >= at_least).select(column)
+    return lookup(rows, [column], F.count("*").alias("rows")).where(F.col("rows") >= at_least).select(column)

@@ -1,4 +1,4 @@
-"""Telling every row about its group without gathering the group."""
+"""Joining rows with facts about their group without gathering a hot group in one task."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 SALTS = 4096
 
 
+def lookup(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key with these aggregates, to join to rows that may have a hot key.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. After a
+    plain ``groupBy`` this side would need none. Grouping by a struct hides that it is partitioned already.
+    """
+    packed = rows.withColumn("_key", F.struct(*keys))
+    groups = packed.groupBy("_key").agg(*aggregates) if aggregates else packed.select("_key").distinct()
+    return groups.select("_key.*", *groups.columns[1:])
+
+
 def with_group_extent(rows: DataFrame, keys: Sequence[Column | str], row_id: str, name: str) -> DataFrame:
     """Add the struct ``name`` with the ``size`` of the row's group and its ``lowest`` and ``highest`` id.
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.extraction.jobs import read_fielded_players
-from touchline.operators.combine import union_all
+from touchline.operators.combine import small_table, union_all
 from touchline.quality import constraints, people, repairs
-from touchline.quality.repairs import DEPENDENT, KEPT, ORPHAN
+from touchline.quality.repairs import DEPENDENT, ORPHAN
 from touchline.schemas import FACT_TABLES, NATURAL_KEYS, primary_key
 from touchline.session import run_together
 from touchline.sources.tables import read_table, read_tables, versioned_table, write_output
@@ -88,13 +88,16 @@ def quarantine_orphans(spark: SparkSession, source: str, target: str | None = No
     ``<target>/quarantine/<table>`` with the columns that failed. Returns the numbers per table.
     """
     target = output_folder(spark, target)
-
-    def split(name: str, rows: DataFrame) -> DataFrame:
-        fate = F.col("fate")
-        write_output(rows.where(fate != KEPT), f"{target}/quarantine/{name}")
-        versioned_table(spark, target, name).replace(rows.where(fate == KEPT))
-        counts = (F.count_if(fate == value).alias(f"{value}_rows") for value in (KEPT, ORPHAN, DEPENDENT))
-        return rows.agg(F.lit(name).alias("table_name"), *counts)
-
-    traced = repairs.trace_orphans(read_tables(spark, source))
-    return union_all(run_together(spark, [partial(split, *table) for table in reversed(traced.items())]))
+    tables = read_tables(spark, source)
+    removed = repairs.trace_orphans(tables)
+
+    def split(name: str) -> DataFrame:
+        rows, key = tables[name], primary_key(name)
+        set_aside = write_output(rows.join(removed[name], key), f"{target}/quarantine/{name}")
+        kept = versioned_table(spark, target, name).replace(rows.join(removed[name], key, "left_anti"))
+        return set_aside.select("fate").union(kept.selectExpr("'kept'")).withColumn("table_name", F.lit(name))
+
+    fates = run_together(spark, [partial(split, name) for name in reversed(tables)])
+    every_table = small_table(spark, [(name,) for name in tables], "table_name string")
+    counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in ("kept", ORPHAN, DEPENDENT))
+    return union_all([every_table, *fates]).groupBy("table_name").agg(*counts)

@@ -30,9 +30,8 @@ def name_suggestions(fielded: DataFrame, club_member: DataFrame, max_edits: int
     unknown = fielded.where("member_id IS NULL AND club IS NOT NULL AND player_name <> ''")
     names = unknown.groupBy("club", "player_name").agg(F.count_distinct("match_id").alias("matches"))
     names = materialize(names.withColumn("text", fold_name(F.col("player_name"))))
-    squads = club_member.join(names.select("club").distinct(), "club", "left_semi")
     spellings = (
-        squads.withColumn("spelling", fold_name(F.col("name")))
+        club_member.withColumn("spelling", fold_name(F.col("name")))
         .groupBy("club", "spelling")
         .agg(F.min("member_id").alias("member_id"))
     )

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.salting import with_group_extent
-from touchline.schemas import FOREIGN_KEYS, TABLES, primary_key
+from touchline.schemas import TABLES, foreign_keys_of, primary_key
 from touchline.session import run_together
 from touchline.workspace import materialize
 
-KEPT, ORPHAN, DEPENDENT = "kept", "orphan", "dependent"
+ORPHAN, DEPENDENT = "orphan", "dependent"
 
 
 def repeated_rows(rows: DataFrame, row_id: str) -> DataFrame:
@@ -29,40 +29,40 @@ def repeated_rows(rows: DataFrame, row_id: str) -> DataFrame:
 
 
 def trace_orphans(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The ten tables with each row's ``fate`` and the foreign key columns that ``failed``.
+    """Per table, the keys of the rows that have to go, with their ``fate`` and the foreign keys that ``failed``.
 
-    A row is an 'orphan' if a parent is missing, a 'dependent' if a parent is there but is not kept itself,
-    and otherwise 'kept'. Every table is read once, after its parents.
+    A row is an 'orphan' if a parent is missing, and a 'dependent' if a parent is there but has to go itself.
+    Only key columns are read and joined, every table after its parents.
     """
-    traced = {}
+    removed = {}
 
     def trace(name: str) -> DataFrame:
-        return materialize(_with_fate(name, tables[name], traced))
+        return materialize(_rows_to_remove(name, tables, removed))
 
     for names in _generations():
         spark = tables[names[0]].sparkSession
-        traced.update(zip(names, run_together(spark, [partial(trace, name) for name in names])))
-    return traced
+        removed.update(zip(names, run_together(spark, [partial(trace, name) for name in names])))
+    return removed
 
 
 def _generations() -> Iterator[tuple[str, ...]]:
     """The tables in groups whose parents are all in earlier groups."""
-    order = TopologicalSorter({name: [key.parent for key in FOREIGN_KEYS if key.table == name] for name in TABLES})
+    order = TopologicalSorter({name: [key.parent for key in foreign_keys_of(name)] for name in TABLES})
     order.prepare()
     while names := order.get_ready():
         yield names
         order.done(*names)
 
 
-def _with_fate(name: str, rows: DataFrame, traced: Mapping[str, DataFrame]) -> DataFrame:
-    orphaned, failures = F.lit(False), []
-    for key in (key for key in FOREIGN_KEYS if key.table == name):
-        fate = f"{key.column}_fate"
-        parents = traced[key.parent].selectExpr(f"{primary_key(key.parent)} AS {key.column}", f"fate AS {fate}")
-        rows = rows.join(parents, key.column, "left")
-        missing = F.isnotnull(key.column) & F.isnull(fate)
+def _rows_to_remove(name: str, tables: Mapping[str, DataFrame], removed: Mapping[str, DataFrame]) -> DataFrame:
+    rows, orphaned, failures = tables[name], F.lit(False), []
+    for key in foreign_keys_of(name):
+        parent_key, kept = primary_key(key.parent), f"{key.column}_kept"
+        parents = tables[key.parent].join(removed[key.parent], parent_key, "left")
+        rows = rows.join(parents.selectExpr(f"{parent_key} AS {key.column}", f"fate IS NULL AS {kept}"), key.column, "left")
+        missing = F.isnotnull(key.column) & F.isnull(kept)
         orphaned |= missing
-        failures.append(F.when(missing | (F.col(fate) != KEPT), key.column))
-    judged = rows.withColumn("failed", F.array_compact(F.array(*failures).cast("array<string>")))
-    fate = F.when(orphaned, ORPHAN).when(F.size("failed") > 0, DEPENDENT).otherwise(KEPT)
-    return judged.withColumn("fate", fate).selectExpr(*TABLES[name].names, "fate", "failed")
+        failures.append(F.when(missing | ~F.col(kept), key.column))
+    fate = F.when(orphaned, ORPHAN).otherwise(DEPENDENT)
+    failed = F.array_compact(F.array(*failures).cast("array<string>"))
+    return rows.select(primary_key(name), fate.alias("fate"), failed.alias("failed")).where("size(failed) > 0")

@@ -118,6 +118,12 @@ FOREIGN_KEYS = (
     ForeignKey("player_stat", "member_id", "club_member"),
 )
 
+
+def foreign_keys_of(table: str) -> list[ForeignKey]:
+    """The foreign keys in which this table is the child."""
+    return [key for key in FOREIGN_KEYS if key.table == table]
+
+
 # Columns that should identify a row besides its primary key.
 NATURAL_KEYS = {
     "club": ("stadium",),
@@ -129,9 +135,11 @@ POSITIONS = ("Goalkeeper", "Defender", "Midfielder", "Forward")
 BODY_PARTS = ("Left Foot", "Right Foot", "Head", "Other")
 METHODS = ("Open Play", "Penalty", "Free Kick")
 
-# Rules on single columns, by column name: value lists, the value that a column left out of a file
-# takes, and the most characters that a text may have.
+# By column name: the value lists, and the value that a column takes when a file leaves it out.
 ALLOWED_VALUES = {"body_part": BODY_PARTS, "method": METHODS}
 DEFAULTS = {"body_part": "Other"}
-TEXT_LIMITS = {"nationality": 50, "position": 50}
-DEFAULT_TEXT_LIMIT = 100
+
+
+def text_limit(column: str) -> int:
+    """The most characters that a delivered text may have in this column."""
+    return 50 if column in ("nationality", "position") else 100

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.values import null_if_empty, null_if_missing
+from touchline.functions.values import null_if_empty, parse
 from touchline.operators.ordering import number_rows
 from touchline.schemas import CSV_FILE, TABLES, TEXT
 from touchline.sources import files
@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """
     rows = spark.read.csv(folder, schema, **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     texts = [field.name for field in schema if field.dataType == TEXT]
-    return rows.withColumns({name: null_if_missing(rows[name]) for name in texts})
+    return rows.withColumns({name: parse(f"`{name}`", TEXT) for name in texts})
 
 
 def read_delivered_files(spark: SparkSession, source: str) -> DataFrame:

@@ -19,16 +19,19 @@ def delivered_player_stats(spark: SparkSession, target: str) -> UpsertTable:
     return UpsertTable(log, ["league", "stat_id"], records.RECENCY)
 
 
+def rejected_records(spark: SparkSession, target: str) -> VersionedTable:
+    """The records that could not be used, as they came, with the reason."""
+    return VersionedTable(spark, f"{target}/rejected_records", records.REJECTED)
+
+
 def load_batch(target: str, files: DataFrame, batch_id: int) -> None:
-    """Upsert the sound records of these files, and add the others to ``<target>/rejected_records``."""
+    """Upsert the sound records of these files, and quarantine the others."""
     spark = files.sparkSession
     judged = materialize(records.with_rejection(records.table_records(spread(files, "file_id"), "player_stat")))
-    rejected = records.rejected(judged)
-    quarantine = VersionedTable(spark, f"{target}/rejected_records", rejected.schema)
     run_together(
         spark,
         [
             lambda: delivered_player_stats(spark, target).upsert(records.accepted(judged, "player_stat"), batch_id),
-            lambda: quarantine.append(rejected, batch_id + 1),
+            lambda: rejected_records(spark, target).append(records.rejected(judged), batch_id + 1),
         ],
     )
