@@ -9,8 +9,8 @@ from tests.made_up import SOUND_FILES, delivery, file
 from tests.support import assert_same_rows, csv_lines, rows, stopped_before_writing
 from tests.test_functions import AWKWARD_VALUES
 from touchline.deliveries import jobs
-from touchline.deliveries.refresh import read_published
 from touchline.schemas import TABLES
+from touchline.sources.published import read_published
 from touchline.sources.tables import read_table
 
 # One made-up fault per delivery, by the rule that it breaks.
@@ -79,14 +79,14 @@ def test_each_kind_of_fault_refuses_a_delivery(spark, league, target):
     refused = [(number, "refused", 1, 0) for number, _ in enumerate(FAULTS, 3)]
     assert_same_rows(summary.drop("league", "table_name"), [(1, "superseded", 1, 0), (2, "published", 1, 1), *refused])
     assert_same_rows(spark.read.parquet(f"{target}/violations").select("delivery", "rule"), enumerate(FAULTS, 3))
-    goals = read_published(spark, target)["goal"]
+    goals = read_published(spark, target, "goal")
     assert rows(goals.select("delivery", "body_part", "method", "assist_id")) == [(2, "Other", None, None)]
 
 
 def test_readers_keep_the_earlier_tables_until_a_load_is_through(spark, league, target):
     def live():
-        tables = read_published(spark, target)
-        return {name: sorted(rows(tables[name].select("league", "delivery"))) for name in ("venue", "goal")}
+        tables = {name: read_published(spark, target, name) for name in ("venue", "goal")}
+        return {name: sorted(rows(table.select("league", "delivery"))) for name, table in tables.items()}
 
     assert live() == {"venue": [], "goal": []}
     first = [*delivery(1), *delivery(5, "South"), *delivery(7, "West")]
@@ -109,6 +109,7 @@ def test_a_plain_folder_of_csv_files_is_a_delivery(spark, tmp_path, target):
     assert_same_rows(jobs.csv_read_members(spark, str(folder)).select("member_id", "name"), [(7, "Ann Lee"), (None, "Zoë")])
     statuses = jobs.csv_full_refresh(spark, str(folder), target).select("league", "delivery", "status").distinct()
     assert_same_rows(statuses, [("default", 1, "published"), ("Far North", 2, "refused")])
+    assert rows(read_table(spark, target, "venue")) == [("Mill Lane", None, 900, None)]
 
 
 def test_backfilling_its_own_output_changes_nothing(spark, league, target):

@@ -45,6 +45,10 @@ def test_text_is_decoded_once_and_trimmed():
     assert texts("<p>&nbsp;\n<b>A</b> &amp;lt; &ccaron;&#233;<!-- x --> 1 < 2 </p>", "p") == ["A &lt; čé 1 < 2"]
 
 
+def test_an_absurd_character_number_is_not_an_error():
+    assert texts(f"<p>&#{'9' * 5000};&#x110000;</p>", "p") == ["\N{REPLACEMENT CHARACTER}" * 2]
+
+
 def test_end_tags_may_be_left_out_or_be_too_many():
     assert texts("</td><td>a<th>b</th><td>c", "td|th") == ["a", "b", "c"]
 

@@ -7,14 +7,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.made_up import NOON, standings
 from tests.support import assert_same_rows, csv_lines, rows, stored
+from touchline.extraction.jobs import stadium_links
 from touchline.schemas import ID, TABLES, schema_of
-from touchline.sources import catalog, jdbc
+from touchline.session import run_together
+from touchline.sources import catalog, files, jdbc
 from touchline.sources.csv import read_csv, write_csv
-from touchline.sources.tables import read_table
+from touchline.sources.pages import read_pages
+from touchline.sources.tables import conform, read_table
 from touchline.sources.versioned import VersionedTable
 from touchline.warehouse import jobs
-from touchline.workspace import materialize, shared_folder
+from touchline.workspace import materialize, shared_folder, short_lived_stages
 
 # Made-up names with everything that tends to get lost on the way through a file or a database.
 AWKWARD_NAMES = [" a ", "a", "A", "a ", 'say "hi"', '"', "a,b", "a\r\nb", "a\nb", "\r", "back\\", '\\"', "#1", "Ñ 손 😀", "null", "x" * 300]
@@ -35,6 +39,43 @@ def test_a_versioned_table_shows_only_finished_changes(spark, target):
     assert rows(table.append(spark.range(50), version=2)) == [(2,)]
 
 
+def test_ids_continue_after_the_highest_in_any_change(spark, target):
+    table = VersionedTable(spark, target, schema_of(id=ID))
+    assert table.next_id() == 1
+    for start, end, following in [(0, 0, 1), (-9, -5, -5), (3, 8, 8), (0, 2, 8), (0, 0, 8)]:
+        table.append(spark.range(start, end))
+        assert table.next_id() == following
+
+
+def test_a_missing_table_is_named(spark, target):
+    with pytest.raises(FileNotFoundError, match="no table goal"):
+        read_table(spark, target, "goal")
+
+
+def test_absent_columns_are_appended_as_null_or_their_default(spark, target):
+    write_csv(conform(spark.sql("SELECT 'A' AS club, 1 AS goal_id"), "goal"), target)
+    write_csv(conform(spark.sql("SELECT NULL AS body_part, 2 AS goal_id"), "goal"), target, mode="append")
+    goals = read_csv(spark, target, TABLES["goal"]).select("goal_id", "body_part", "club")
+    assert_same_rows(goals, [(1, "Other", "A"), (2, None, None)])
+
+
+def test_pages_can_come_from_a_fetchers_own_files(spark, tmp_path):
+    (tmp_path / "pages").mkdir()
+    # The last byte is deliberately not UTF-8.
+    (tmp_path / "pages/1.html").write_bytes(standings("/é/overview").encode() + b"\xff")
+    log = [f"{page_id},standings,u,NULL,{NOON}" for page_id in (1, 2)]
+    (tmp_path / "fetches.csv").write_text("\n".join(["page_id,kind,url,match_id,fetched_at", *log]))
+    assert_same_rows(read_pages(spark, str(tmp_path)).selectExpr("page_id", "html IS NULL"), [(1, False), (2, True)])
+    assert rows(stadium_links(spark, str(tmp_path))) == [("u", 1, "https://league.example/é/stadium")]
+
+
+def test_short_lived_stages_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_stages(spark):
+        [passing] = run_together(spark, [lambda: materialize(spark.range(1))])
+    assert [files.exists(spark, stage.inputFiles()[0]) for stage in (lasting, passing)] == [True, False]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())

@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.functions.football import POINTS_FOR_DRAW, POINTS_FOR_WIN
+from touchline.functions.football import POINTS_FOR_DRAW, POINTS_FOR_WIN, season
+from touchline.operators.components import connected_components
 from touchline.operators.ordering import look_back, number_rows, running_total
+from touchline.operators.salting import with_group_extent
+from touchline.plans.results import scheduled_matches
+from touchline.workspace import materialize
 
 FORM_GAMES = 5
 
@@ -12,24 +16,20 @@ _WON, _DRAWN, _LOST = f"points = {POINTS_FOR_WIN}", f"points = {POINTS_FOR_DRAW}
 
 
 def season_standings(games: DataFrame) -> DataFrame:
-    """Each club's record per season, ranked across all leagues by points and goal difference; ties share a rank."""
-    records = games.groupBy("season", "club").agg(
-        F.count("*").alias("games_played"),
-        _count(_WON).alias("wins"),
-        _count(_DRAWN).alias("draws"),
-        _count(_LOST).alias("losses"),
-        F.sum("goals_for").alias("goals_for"),
-        F.sum("goals_against").alias("goals_against"),
-        F.sum("points").alias("points"),
-        F.expr("sum(if(at_home, points, 0))").alias("home_points"),
-        F.expr("sum(if(at_home, 0, points))").alias("away_points"),
-    )
-    # A season holds a third of all clubs, but few distinct totals. Those are ranked in place of the clubs.
-    totals = ["season", "points", "difference"]
-    ahead = Window.partitionBy("season").orderBy(F.desc("points"), F.desc("difference"))
-    clubs = records.withColumn("difference", F.col("goals_for") - F.col("goals_against"))
-    ranks = clubs.groupBy(*totals).count().withColumn("season_rank", F.sum("count").over(ahead) - F.col("count") + 1)
-    return clubs.join(ranks, totals).select(*records.columns, "season_rank")
+    """Each club's record per season, ranked across all leagues."""
+    return _ranked(_season_records(games), ["season"], "season_rank")
+
+
+def division_standings(games: DataFrame, fixture: DataFrame) -> DataFrame:
+    """Each club's record per season, ranked within its division.
+
+    The tables name no competitions, so a division is a group of clubs that one season's fixtures connect.
+    It is called after its first club.
+    """
+    ends = (F.struct(season(F.col("date")).alias("season"), F.col(end).alias("club")) for end in ("home_club", "away_club"))
+    components = materialize(connected_components(scheduled_matches(fixture).select(*ends)).select("node.*", "component"))
+    divisions = with_group_extent(components, ["component"], "club", "clubs").selectExpr("season", "club", "clubs.lowest AS division")
+    return _ranked(divisions.join(_season_records(games), ["season", "club"]), ["season", "division"], "place")
 
 
 def club_form(games: DataFrame, form_games: int = FORM_GAMES) -> DataFrame:
@@ -80,6 +80,32 @@ def head_to_head(games: DataFrame) -> DataFrame:
     )
 
 
+def _season_records(games: DataFrame) -> DataFrame:
+    return games.groupBy("season", "club").agg(
+        F.count("*").alias("games_played"),
+        _count(_WON).alias("wins"),
+        _count(_DRAWN).alias("draws"),
+        _count(_LOST).alias("losses"),
+        F.sum("goals_for").alias("goals_for"),
+        F.sum("goals_against").alias("goals_against"),
+        F.sum("points").alias("points"),
+        F.expr("sum(if(at_home, points, 0))").alias("home_points"),
+        F.expr("sum(if(at_home, 0, points))").alias("away_points"),
+    )
+
+
+def _ranked(records: DataFrame, table: list[str], name: str) -> DataFrame:
+    """Add the rank within each ``table`` by points and goal difference; ties share a rank.
+
+    One table may hold most clubs, but only few distinct totals. Those are ranked in place of the clubs.
+    """
+    totals = [*table, "points", "difference"]
+    ahead = Window.partitionBy(*table).orderBy(F.desc("points"), F.desc("difference"))
+    clubs = materialize(records.withColumn("difference", F.col("goals_for") - F.col("goals_against")))
+    ranks = clubs.groupBy(*totals).count().withColumn(name, F.sum("count").over(ahead) - F.col("count") + 1)
+    return clubs.join(ranks, totals).select(*records.columns, name)
+
+
 def _in_order(games: DataFrame) -> DataFrame:
     return number_rows(games.select("club", "date", "match_id", "season", "points"), ["club", "date", "match_id"], "game_no")
 

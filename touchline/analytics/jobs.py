@@ -14,6 +14,7 @@ from touchline.sources.tables import read_table, read_tables
 __all__ = [
     "match_results",
     "season_standings",
+    "division_standings",
     "club_form",
     "unbeaten_runs",
     "head_to_head",
@@ -46,6 +47,11 @@ def season_standings(spark: SparkSession, source: str) -> DataFrame:
     return clubs.season_standings(_games(spark, source))
 
 
+def division_standings(spark: SparkSession, source: str) -> DataFrame:
+    """Rank the clubs of every season within their own division, which is worked out from the fixtures."""
+    return clubs.division_standings(_games(spark, source), read_table(spark, source, "fixture"))
+
+
 def club_form(spark: SparkSession, source: str, form_games: int = clubs.FORM_GAMES) -> DataFrame:
     """Follow each club game by game: points so far in the season, recent form and days of rest."""
     return clubs.club_form(_games(spark, source), form_games)

@@ -7,7 +7,7 @@ from touchline.deliveries.records import cell, typed_cells
 from touchline.functions.football import clock_half, clock_minute
 from touchline.functions.values import parse
 from touchline.ingestion.loading import without_loaded
-from touchline.operators.merge import continue_ids
+from touchline.operators.ordering import number_rows
 from touchline.schemas import ID, INT, TABLES
 
 GOAL_COLUMNS = TABLES["goal"].names
@@ -47,11 +47,11 @@ def newest_goal_files(files: DataFrame) -> DataFrame:
     return goal_files.join(newest, ["league", "delivery"], "left_semi")
 
 
-def new_goals(records: DataFrame, goal: DataFrame) -> DataFrame:
-    """The goal records of matches that the table lacks, typed. They get the next free ids in place of their own."""
+def new_goals(records: DataFrame, goal: DataFrame, first_id: int) -> DataFrame:
+    """The goal records of matches that the table lacks, typed, with ids from ``first_id`` in place of their own."""
     typed = records.withColumns({**typed_cells("goal"), **_clock()}).select("file_id", "record_no", *GOAL_COLUMNS)
     unloaded = without_loaded(typed.dropna(subset=["match_id"]), goal)
-    return continue_ids(unloaded, goal, "goal_id", ["file_id", "record_no"])
+    return number_rows(unloaded, ["file_id", "record_no"], "goal_id", first_id)
 
 
 def _field(name: str) -> Column:

@@ -71,7 +71,7 @@ def csv_full_refresh(spark: SparkSession, source: str, target: str | None = None
     """Replace each league's ten tables by its newest delivery that meets every rule, all or nothing.
 
     Returns each delivery's status and row counts per table. Why a delivery was refused is written to
-    ``<target>/violations``. Read the tables with ``touchline.deliveries.refresh.read_published``.
+    ``<target>/violations``. Afterwards ``target`` serves as the league folder of any other job.
     """
     target = output_folder(spark, target)
     files = read_delivered_files(spark, source)
@@ -102,7 +102,7 @@ def csv_append_goals(spark: SparkSession, source: str, target: str | None = None
     """Append the goals of new matches from each league's newest goal files, and return them with their new ids."""
     table = working_copy(spark, source, output_folder(spark, target), "goal")
     newest = records.table_records(goals.newest_goal_files(read_delivered_files(spark, source)), "goal")
-    return table.append(goals.new_goals(newest, table.read()))
+    return table.append(goals.new_goals(newest, table.read(), table.next_id()))
 
 
 def contract_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

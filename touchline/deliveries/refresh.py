@@ -1,46 +1,21 @@
-"""Replacing all ten tables of a league at once, for any number of leagues.
-
-The tables of the accepted deliveries are first written to a new folder that nobody reads. Then one small
-table, which names each league's delivery and folder, is replaced. Readers go through that table, so they
-see all of a delivery or none of it, and a load that is refused or stopped changes nothing for them.
-"""
+"""Publishing the newest sound delivery of every league, with all ten of its tables at once."""
 
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from touchline.deliveries import checks
 from touchline.deliveries.checks import TABLE
 from touchline.deliveries.records import DELIVERY, typed_cells
 from touchline.operators.latest import latest
-from touchline.schemas import INT, TABLES, TEXT, schema_of
+from touchline.schemas import TABLES
 from touchline.session import run_together
-from touchline.sources.versioned import VersionedTable
+from touchline.sources import published
 from touchline.workspace import materialize
 
 
-def published_deliveries(spark: SparkSession, target: str) -> VersionedTable:
-    """Each league's live delivery, and the load in whose folder its tables are."""
-    return VersionedTable(spark, f"{target}/published", schema_of(league=TEXT, delivery=INT, load=TEXT))
-
-
-def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The ten tables of every league's live delivery, each with ``league`` and ``delivery`` in front."""
-    live = published_deliveries(spark, target).read()
-    # One row per earlier run of the job that still has a league live.
-    loads = [row.load for row in live.select("load").distinct().collect()]
-    tables = {}
-    for name, columns in TABLES.items():
-        schema = StructType([*live.schema, *columns])
-        folders = [f"{target}/loads/{load}/{name}" for load in loads]
-        rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-        tables[name] = rows.join(live, live.columns, "left_semi").drop("load")
-    return tables
-
-
 def write_typed_tables(records: DataFrame, folder: str, *leading: str) -> None:
     """Write records without faults as ten typed Parquet tables, with the ``leading`` columns in front."""
 
@@ -57,7 +32,7 @@ def publish(files: DataFrame, checked: DataFrame, violations: DataFrame, target:
 
     Returns ten rows per delivery with its status, 'published', 'superseded' or 'refused', and its row counts.
     """
-    register = published_deliveries(files.sparkSession, target)
+    register = published.register(files.sparkSession, target)
     before = register.read()
     refused = violations.select(*DELIVERY, F.lit(True).alias("refused")).distinct()
     judged = materialize(checks.expected_tables(files).join(refused, DELIVERY, "left"))
@@ -69,7 +44,7 @@ def publish(files: DataFrame, checked: DataFrame, violations: DataFrame, target:
     )
     offers = before.withColumn("fresh", F.lit(False)).unionByName(accepted.withColumn("fresh", F.lit(True)))
     live = materialize(latest(offers, ["league"], ["delivery", "fresh"]))
-    write_typed_tables(checked.join(live.where("fresh"), DELIVERY), f"{target}/loads/{load}", *DELIVERY, "load")
+    write_typed_tables(checked.join(live.where("fresh"), DELIVERY), published.load_folder(target, load), *DELIVERY, "load")
     register.replace(live)
 
     status = F.when(F.col("refused"), "refused").when(F.col("fresh"), "published").otherwise("superseded")

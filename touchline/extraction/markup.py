@@ -13,6 +13,7 @@ _TAG = re.compile(rf"</?[A-Za-z]{_ATTRIBUTES}>?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN = re.compile(r"<(?=[!sS])(?:!--.*?(?:-->|\Z)|(?i:(script|style)[\s>].*?(?:</\1\s*>|\Z)))", re.DOTALL)
 _QUOTED_MARKUP = re.compile(r"""=(?:"[^"<]*+<|'[^'<]*+<)""")
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 _MEMO_SIZE = 20_000
 
@@ -58,7 +59,7 @@ class Element:
     @classmethod
     def of_page(cls, html: str) -> "Element":
         """A whole page. What looks like a tag in a comment, script, style or attribute value is not one."""
-        html = _HIDDEN.sub("", html)
+        html = _ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", _HIDDEN.sub("", html))
         if _QUOTED_MARKUP.search(html):
             html = _TAG.sub(lambda tag: "<" + tag[0][1:].replace("<", "&lt;"), html)
         return cls({}, html, 0, len(html))

@@ -1,7 +1,7 @@
 """The single pass in which pages are parsed, and the choice among several fetches of one page.
 
-Pages are parsed in the task that scans them. The HTML never crosses a shuffle: only the extracted
-sections, a small fraction of it, take part in choosing the current fetch.
+Pages are parsed in the task that scans them. Only the extracted sections, a small fraction of the HTML,
+are shuffled to choose the current fetch.
 """
 
 from collections.abc import Iterator, Sequence
@@ -34,7 +34,7 @@ def parse_pages(pages: DataFrame, *sections: Section) -> DataFrame:
                 batch = batch.append_column(field, pa.array([page[index] for page in found], field.type))
             yield batch
 
-    closed = pages.withColumn("html", F.when(F.col("html").contains("</html>"), F.col("html")))
+    closed = pages.withColumn("html", F.when(F.col("html").contains("</html>"), F.make_valid_utf8("html")))
     return closed.mapInArrow(parse, StructType([*pages.drop("html").schema, *added]))
 
 

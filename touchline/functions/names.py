@@ -10,11 +10,10 @@ from touchline.schemas import TEXT
 
 def fold_name(name: Column) -> Column:
     """A name without accents, in lower case, with single spaces between its words."""
-    unaccented = F.regexp_replace(_decompose(name), r"\p{M}", "")
+    unaccented = F.regexp_replace(F.arrow_udf(_decompose, TEXT)(name), r"\p{M}", "")
     return F.trim(F.regexp_replace(F.lower(unaccented), r"(?U)\s+", " "))
 
 
-@F.arrow_udf(TEXT)
 def _decompose(text: pa.Array) -> pa.Array:
     """Letters apart from their accents. Spark has no Unicode normalization; Arrow does a batch at a time."""
     return pc.utf8_normalize(text, "NFD")

@@ -16,15 +16,19 @@ REJECTS = schema_of(page_id=ID, reason=TEXT, side=TEXT, player_name=TEXT, match_
 
 @dataclass(frozen=True)
 class Facts:
-    """Rows for the table ``table``, still without ids; ``place`` orders them within a match and side."""
+    """Rows for the table ``table``, still without ids; ``place`` orders them within a match and side.
+
+    A player's ``measures`` are kept apart, so that only narrow rows have to be sorted for their ids.
+    """
 
     table: str
     rows: DataFrame
     rejects: DataFrame | None = None
+    measures: DataFrame | None = None
 
 
 def player_stats(reports: DataFrame, fielded: DataFrame) -> Facts:
-    """One wide row per registered player who played (``STATISTICS``).
+    """One row per registered player who played, and their measures (``STATISTICS``).
 
     A measure comes from the player's last row in its family, and is null if there is none or the cell is
     unreadable. Rejects are the players who are not members, and the statistics rows that match nobody.
@@ -39,10 +43,10 @@ def player_stats(reports: DataFrame, fielded: DataFrame) -> Facts:
         for index, measure in enumerate(names)
     }
     members = _registered(fielded)
-    rows = members.join(by_family.withColumns(measures).drop(*FAMILY_MEASURES), PLAYER_KEY, "left")
+    typed = by_family.withColumns(measures).drop(*FAMILY_MEASURES)
     strangers = _rejects(fielded.where(F.isnull("member_id")), "unknown_member")
     unmatched = _rejects(statistics.join(members, PLAYER_KEY, "left_anti"), "unmatched_stat_row")
-    return Facts("player_stat", rows, strangers.unionByName(unmatched))
+    return Facts("player_stat", members, strangers.unionByName(unmatched), typed)
 
 
 def goals(reports: DataFrame, fielded: DataFrame) -> Facts:

@@ -92,7 +92,7 @@ def fixture_merge(spark: SparkSession, source: str, target: str | None = None) -
     table = working_copy(spark, source, output_folder(spark, target), "fixture")
     stored = table.read()
     listed = schedules.listed_fixtures(read_sections(spark, source, layouts.FIXTURE_ROWS))
-    return merges.flag_new(stored, table.append(merges.new_fixtures(listed, stored)))
+    return merges.flag_new(stored, table.append(merges.new_fixtures(listed, stored, table.next_id())))
 
 
 def corrected_score_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def corrected_score_merge(spark: SparkSession, source: str, target: str | None =
     fixtures = read_table(spark, source, "fixture").where("home_club <> away_club")
     reports = match_reports.current_reports(read_sections(spark, source, layouts.SCOREBOARD))
     scores = materialize(match_reports.club_scores(match_reports.with_clubs(reports, fixtures)))
-    merged = merges.merge_scores(scores, table.read())
+    merged = merges.merge_scores(scores, table.read(), table.next_id())
     table.replace(merged)
     return merged
 

@@ -13,7 +13,7 @@ from touchline.extraction import layouts, match_reports
 from touchline.ingestion import facts
 from touchline.ingestion.facts import REJECTS, Facts
 from touchline.operators.combine import union_all
-from touchline.operators.merge import continue_ids
+from touchline.operators.ordering import number_rows
 from touchline.operators.salting import lookup
 from touchline.schemas import primary_key
 from touchline.sources.versioned import VersionedTable
@@ -41,14 +41,19 @@ def without_loaded(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(lookup(stored, ["match_id"]), "match_id", "left_anti")
 
 
-def append_new_matches(found: Facts, table: VersionedTable) -> DataFrame:
-    """Append the rows of matches that the table lacks, and return them with their ids.
+def new_rows(found: Facts, stored: DataFrame, first_id: int) -> DataFrame:
+    """The rows of the matches that the stored table lacks, numbered from ``first_id``.
 
-    Ids continue without gaps by match, home before away, and then in the order of the page.
+    Ids run without gaps by match, home before away, and then in the order of the page.
     """
-    stored = table.read()
     order = ["match_id", match_reports.home_first(), "place"]
-    return table.append(continue_ids(without_loaded(found.rows, stored), stored, primary_key(found.table), order))
+    numbered = number_rows(without_loaded(found.rows, stored), order, primary_key(found.table), first_id)
+    return numbered if found.measures is None else numbered.join(found.measures, match_reports.PLAYER_KEY, "left")
+
+
+def append_new_matches(found: Facts, table: VersionedTable) -> DataFrame:
+    """Append the rows of the matches that the table lacks, continuing its ids, and return them."""
+    return table.append(new_rows(found, table.read(), table.next_id()))
 
 
 def rejects_table(spark: SparkSession, target: str) -> VersionedTable:

@@ -4,28 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.extraction.match_reports import home_first
-from touchline.operators.merge import continue_ids, upsert
+from touchline.operators.merge import upsert
+from touchline.operators.ordering import number_rows
+from touchline.schemas import FIXTURE_IDENTITY
 
-FIXTURE_IDENTITY = ["date", "home_club", "away_club"]
 
-
-def new_fixtures(listed: DataFrame, fixture: DataFrame) -> DataFrame:
-    """The fully known listed fixtures that the table lacks, each once, with the next free ids.
+def new_fixtures(listed: DataFrame, fixture: DataFrame, first_id: int) -> DataFrame:
+    """The fully known listed fixtures that the table lacks, each once, with ids from ``first_id``.
 
     Schedules carry no match id, so a match that was moved to another date is a new fixture.
     """
     candidates = listed.select(*FIXTURE_IDENTITY).dropna().distinct()
     unseen = candidates.join(fixture.select(*FIXTURE_IDENTITY).distinct(), FIXTURE_IDENTITY, "left_anti")
-    return continue_ids(unseen, fixture, "match_id", FIXTURE_IDENTITY)
+    return number_rows(unseen, FIXTURE_IDENTITY, "match_id", first_id)
 
 
-def merge_scores(scores: DataFrame, club_stat: DataFrame) -> DataFrame:
+def merge_scores(scores: DataFrame, club_stat: DataFrame, first_id: int) -> DataFrame:
     """The club statistics with the reports' goals and possession, and the ``action`` taken on each row.
 
     Every stored row of a reported match and club takes the report's values, repeats included.
+    Inserted rows get ids from ``first_id``.
     """
     kept, inserted = upsert(club_stat, scores, ["match_id", "club"], ["goals_scored", "possession"])
-    numbered = continue_ids(inserted, club_stat, "club_stat_id", ["match_id", home_first()])
+    numbered = number_rows(inserted, ["match_id", home_first()], "club_stat_id", first_id)
     return kept.unionByName(numbered.select(*kept.columns))
 
 

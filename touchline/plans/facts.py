@@ -3,10 +3,7 @@
 from pyspark.sql import DataFrame
 
 from touchline.operators.latest import latest
-from touchline.schemas import NATURAL_KEYS, primary_key
-
-# Goal rows that agree in these columns, nulls included, record the same goal.
-GOAL_IDENTITY = ["match_id", "club", "scorer_id", "minute", "half"]
+from touchline.schemas import GOAL_IDENTITY, NATURAL_KEYS, primary_key
 
 
 def appearances(player_stat: DataFrame, *columns: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.extraction.jobs import read_fielded_players
 from touchline.operators.combine import small_table, union_all
-from touchline.quality import constraints, people, repairs
+from touchline.quality import constraints, people, plausibility, repairs
 from touchline.quality.repairs import DEPENDENT, ORPHAN
 from touchline.schemas import FACT_TABLES, NATURAL_KEYS, primary_key
 from touchline.session import run_together
@@ -18,6 +18,9 @@ __all__ = [
     "check_unique_values",
     "check_foreign_keys",
     "check_goal_enums",
+    "check_impossible_values",
+    "duplicate_fixtures",
+    "incomplete_matches",
     "scoreline_reconciliation",
     "duplicate_members",
     "unmatched_name_candidates",
@@ -42,6 +45,21 @@ def check_goal_enums(spark: SparkSession, source: str) -> DataFrame:
     return constraints.unlisted_goal_values(read_table(spark, source, "goal"))
 
 
+def check_impossible_values(spark: SparkSession, source: str) -> DataFrame:
+    """Find rows that are well typed but cannot be true, such as more passes completed than attempted."""
+    return plausibility.impossible_rows(read_tables(spark, source, *plausibility.IMPOSSIBLE))
+
+
+def duplicate_fixtures(spark: SparkSession, source: str) -> DataFrame:
+    """Find matches that are listed under several ids. If more than one has a score, standings count it again."""
+    return plausibility.duplicate_fixtures(**read_tables(spark, source, "fixture", "club_stat"))
+
+
+def incomplete_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Find matches that were only partly loaded, and say whether the score, the players or the goals are missing."""
+    return plausibility.incomplete_matches(**read_tables(spark, source, *FACT_TABLES))
+
+
 def scoreline_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Find the scores that the goal table or the players' own goal counts do not bear out."""
     return constraints.scoreline_mismatches(

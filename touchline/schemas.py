@@ -131,6 +131,10 @@ NATURAL_KEYS = {
     "player_stat": ("match_id", "member_id"),
 }
 
+# Rows that agree in these columns describe the same match, or the same goal.
+FIXTURE_IDENTITY = ["date", "home_club", "away_club"]
+GOAL_IDENTITY = ["match_id", "club", "scorer_id", "minute", "half"]
+
 POSITIONS = ("Goalkeeper", "Defender", "Midfielder", "Forward")
 BODY_PARTS = ("Left Foot", "Right Foot", "Head", "Other")
 METHODS = ("Open Play", "Penalty", "Free Kick")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schemas import TABLES
+from touchline.sources.tables import conform
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -15,7 +16,7 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 def insert_rows(rows: DataFrame, database: str, name: str, overwrite: bool = False) -> None:
     """Insert rows into a table by column name, whatever order they have them in."""
-    rows.selectExpr(*TABLES[name].names).write.insertInto(qualified(database, name), overwrite)
+    conform(rows, name).write.insertInto(qualified(database, name), overwrite)
 
 
 def qualified(database: str, name: str) -> str:

@@ -1,11 +1,24 @@
 """The corpus of saved web pages. Fetching is another system's job; this library only reads the result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.schemas import SAVED_PAGE
+from touchline.sources import files
+from touchline.sources.csv import read_csv
 from touchline.sources.tables import spread
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """All fetches in ``<folder>/saved_page.parquet``. If that is partitioned by kind, jobs skip the others."""
-    return spread(spark.read.schema(SAVED_PAGE).parquet(f"{folder}/saved_page.parquet"), "page_id")
+def read_pages(spark: SparkSession, source: str) -> DataFrame:
+    """One row per fetch, from ``<source>/saved_page.parquet`` or else from a fetcher's own files.
+
+    Those are a log ``fetches.csv`` with all columns but ``html``, and ``pages/<page_id>.html`` for each fetch
+    that succeeded. Parquet is the form for large corpora; if it is partitioned by kind, jobs skip the other kinds.
+    """
+    table = f"{source}/saved_page.parquet"
+    if files.exists(spark, table):
+        return spread(spark.read.schema(SAVED_PAGE).parquet(table), "page_id")
+    saved = spark.read.text(f"{source}/pages", wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
+    page_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+    log = read_csv(spark, f"{source}/fetches.csv", SAVED_PAGE[:-1])
+    return log.join(saved.select(page_id.alias("page_id"), F.col("value").alias("html")), "page_id", "left")

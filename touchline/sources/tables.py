@@ -1,14 +1,15 @@
-"""League folders: the ten stored tables side by side under one path.
+"""League folders: the ten stored tables side by side under one path. Schemas are declared, never inferred.
 
-A table is either plain Parquet at ``<folder>/<name>.parquet`` or, once a job has changed it, a
-versioned table at ``<folder>/<name>``, which then takes precedence. Schemas are declared, never inferred.
+A table is looked for in three forms, in this order: the versioned table ``<folder>/<name>`` that jobs
+change, plain Parquet at ``<folder>/<name>.parquet``, and the deliveries published in the folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.schemas import TABLES
-from touchline.sources import files
-from touchline.sources.versioned import VersionedTable
+from touchline.schemas import DEFAULTS, TABLES
+from touchline.sources import files, published
+from touchline.sources.versioned import VersionedTable, select_as
 
 
 def versioned_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
@@ -16,12 +17,24 @@ def versioned_table(spark: SparkSession, folder: str, name: str) -> VersionedTab
     return VersionedTable(spark, f"{folder}/{name}", TABLES[name])
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored table of a league folder."""
-    table = versioned_table(spark, folder, name)
+def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """One stored table of a league folder, or None if the folder does not have it."""
+    table, plain = versioned_table(spark, folder, name), f"{folder}/{name}.parquet"
     if table.version():
         return table.read()
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    if files.exists(spark, plain):
+        return spark.read.schema(TABLES[name]).parquet(plain)
+    if published.register(spark, folder).version():
+        return published.read_published(spark, folder, name).drop("league", "delivery")
+    return None
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One stored table of a league folder."""
+    rows = find_table(spark, folder, name)
+    if rows is None:
+        raise FileNotFoundError(f"There is no table {name} in {folder}.")
+    return rows
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -32,11 +45,17 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, Data
 def working_copy(spark: SparkSession, source: str, target: str, name: str) -> VersionedTable:
     """The table in ``target``. On first use it starts as a copy of the one in ``source``, if there is one."""
     table = versioned_table(spark, target, name)
-    if not table.version() and _has_table(spark, source, name):
-        table.replace(read_table(spark, source, name))
+    if not table.version() and (original := find_table(spark, source, name)) is not None:
+        table.replace(original)
     return table
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Rows in the column order and types of a stored table. A column that they lack is null or has its default."""
+    absent = {column: F.lit(DEFAULTS.get(column)) for column in TABLES[name].names if column not in rows.columns}
+    return select_as(rows.withColumns(absent), TABLES[name])
+
+
 def write_output(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a plain Parquet folder by a result that can be computed again, and return it as stored."""
     rows.write.parquet(folder, mode="overwrite")
@@ -46,12 +65,8 @@ def write_output(rows: DataFrame, folder: str) -> DataFrame:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to parse.
 
-    Pages and CSV text compress so well that Spark may plan a single task for hours of parsing.
+    Pages and CSV text compress so well that Spark may plan a single task for minutes of parsing.
     A scan that has enough tasks already is left alone, so large inputs are never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
-
-
-def _has_table(spark: SparkSession, folder: str, name: str) -> bool:
-    return files.exists(spark, f"{folder}/{name}.parquet") or versioned_table(spark, folder, name).version() > 0

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.sources import files
@@ -18,6 +19,11 @@ _APPEND = "append"
 _REPLACE = "replace"
 
 
+def select_as(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, taken by name and cast to its types."""
+    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
+
+
 class _Change(NamedTuple):
     version: int
     kind: str
@@ -38,11 +44,18 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or were at ``version``. Later changes do not affect the result."""
-        folders = []
-        for change in self._changes():
-            if version is None or change.version <= version:
-                folders = [*folders, change.folder] if change.kind == _APPEND else [change.folder]
-        return self._read(folders) if folders else self.spark.createDataFrame([], self.schema).limit(0)
+        return self._read(self._folders(version))
+
+    def next_id(self) -> int:
+        """The id after the highest in the first column, or 1 for an empty table.
+
+        The highest is nearly always in the newest change, and file statistics then rule out the older ones.
+        """
+        key, folders, highest = F.col(self.schema.names[0]), self._folders(), None
+        for part in filter(None, (folders[-1:], folders[:-1])):
+            rows = self._read(part) if highest is None else self._read(part).where(key > highest)
+            highest = rows.agg(F.coalesce(F.max(key), F.lit(highest))).first()[0]
+        return (highest or 0) + 1
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows``, matching columns by name, and return them as stored."""
@@ -60,13 +73,24 @@ class VersionedTable:
                 return self._read([change.folder])
         version = version or (changes[-1].version + 1 if changes else 1)
         folder = f"{self.path}/{version:010d}-{kind}-{uuid4().hex[:8]}"
-        writer = rows.selectExpr(*self.schema.names).write
+        writer = select_as(rows, self.schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return self._read([folder])
 
     def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _folders(self, version: int | None = None) -> list[str]:
+        folders = []
+        for change in self._changes():
+            if version is None or change.version <= version:
+                if change.kind == _REPLACE:
+                    folders.clear()
+                folders.append(change.folder)
+        return folders
+
     def _changes(self) -> list[_Change]:
         changes = []
         for marker in files.matching(self.spark, f"{self.path}/[0-9]*-*-*/_SUCCESS"):

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from touchline.workspace import short_lived_stages
+
 REPLAY_BATCHES = 3
 FILES_PER_BATCH = 10_000
 
@@ -48,5 +50,10 @@ class Feed:
 
 
 def each_batch(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame], DataStreamWriter]:
-    """A sink that hands every micro-batch and its number to ``handle``."""
-    return lambda arrivals: arrivals.writeStream.foreachBatch(handle)
+    """A sink that hands every micro-batch and its number to ``handle``, and clears up its working space."""
+
+    def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_stages(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return lambda arrivals: arrivals.writeStream.foreachBatch(handle_tidily)

@@ -1,13 +1,12 @@
 """Loading match reports as they arrive, each match from its first complete page."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.extraction.match_reports import with_clubs
 from touchline.extraction.pages import parse_sections
 from touchline.ingestion import loading
+from touchline.ingestion.facts import Facts
 from touchline.operators.latest import earliest
 from touchline.schemas import FACT_TABLES
 from touchline.session import run_together
@@ -24,16 +23,27 @@ def ingest_batch(source: str, target: str, pages: DataFrame, batch_id: int) -> N
     """
     spark = pages.sparkSession
     parsed = materialize(parse_sections(spread(pages, "page_id"), *loading.REPORT_SECTIONS))
-    fixture = read_table(spark, source, "fixture")
+    nearby = near_matches_of(parsed)
+    fixture = read_table(spark, source, "fixture").where(nearby)
     tables = {name: versioned_table(spark, target, name) for name in FACT_TABLES}
-    pending = loading.without_loaded(fixture, tables["club_stat"].read()).where(near_matches_of(parsed))
-    reports = materialize(with_clubs(earliest(parsed.where("complete"), ["match_id"], ["page_id"]), pending))
-    found = loading.all_facts(reports, read_table(spark, source, "club_member"))
-    appends = {part.table: partial(loading.append_new_matches, part, tables[part.table]) for part in found}
-    last = appends.pop("club_stat")
-    rejects = loading.all_rejects(parsed, fixture, found)
-    run_together(spark, [*appends.values(), partial(loading.record_rejects, rejects, target)])
-    last()
+    stored = {name: table.read().where(nearby) for name, table in tables.items()}
+    first_pages = earliest(parsed.where("complete"), ["match_id"], ["page_id"])
+    reports = materialize(with_clubs(first_pages, loading.without_loaded(fixture, stored["club_stat"])))
+    players, goals, clubs = found = loading.all_facts(reports, read_table(spark, source, "club_member"))
+
+    def new_rows(facts: Facts) -> DataFrame:
+        return loading.new_rows(facts, stored[facts.table], tables[facts.table].next_id())
+
+    *_, club_rows = run_together(
+        spark,
+        [
+            lambda: tables["player_stat"].append(new_rows(players)),
+            lambda: tables["goal"].append(new_rows(goals)),
+            lambda: loading.record_rejects(loading.all_rejects(parsed, fixture, found), target),
+            lambda: new_rows(clubs),
+        ],
+    )
+    tables["club_stat"].append(club_rows)
 
 
 def loaded_matches(spark: SparkSession, target: str) -> DataFrame:

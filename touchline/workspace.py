@@ -1,6 +1,9 @@
 """Working space on shared storage, where intermediate results outlive the executors that made them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from touchline.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_stages: ContextVar[list[str] | None] = ContextVar("open_stages", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -36,11 +41,29 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, into a shared Parquet table, and continue from that table.
 
     This cuts the lineage, so neither a second consumer nor a lost executor repeats the work, and it
-    gives the optimizer a true size. The table is removed when the application ends.
+    gives the optimizer a true size. The table is removed when the application ends, or earlier by
+    :func:`short_lived_stages`.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(folder)
     filesystem, path = locate(spark, folder)
     filesystem.deleteOnExit(path)
+    if (stages := _open_stages.get()) is not None:
+        stages.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that :func:`materialize` made inside it."""
+    stages = []
+    token = _open_stages.set(stages)
+    try:
+        yield
+    finally:
+        _open_stages.reset(token)
+        for folder in stages:
+            filesystem, path = locate(spark, folder)
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)
