@@ -20,7 +20,9 @@ class Record:
             self.row[column.name] = read(text, column.dataType)
             if text is not None and self.row[column.name] is None:
                 self.faults.append((column.name, "unreadable", text))
-            if column.dataType == TEXT and len(text or "") > (50 if column.name in ("nationality", "position") else 100):
+            if column.dataType == TEXT and len(text or "") > (
+                50 if column.name in ("nationality", "position") else 100
+            ):
                 self.faults.append((column.name, "too_long", text))
         self.key = next(iter(self.row.values()), None)
         self.usable = self.key is not None and all(rule == "too_long" for _, rule, _ in self.faults)
@@ -44,7 +46,9 @@ class Mailbox:
         return [record for record in self.records if not record.ragged and record.table in tables]
 
     def oldest_first(self, table):
-        return sorted((r for r in self.well_formed(table) if r.usable), key=lambda record: (record.delivery, record.place))
+        return sorted(
+            (r for r in self.well_formed(table) if r.usable), key=lambda record: (record.delivery, record.place)
+        )
 
     def csv_read_members(self):
         return [(*record.place, *record.row.values()) for record in self.well_formed("club_member")]
@@ -54,11 +58,18 @@ class Mailbox:
         for record in self.records:
             for name, text in record.raw.items():
                 columns[record.league, record.table, name].append(text)
-        return [(*key, len(cells), sum(cell in MISSING for cell in cells), cells.count("")) for key, cells in columns.items()]
+        return [
+            (*key, len(cells), sum(cell in MISSING for cell in cells), cells.count(""))
+            for key, cells in columns.items()
+        ]
 
     def check_cell_types(self):
         declared = (record for record in self.records if record.table in TABLES)
-        return [(*record.place, column, record.table, rule, text) for record in declared for column, rule, text in record.faults]
+        return [
+            (*record.place, column, record.table, rule, text)
+            for record in declared
+            for column, rule, text in record.faults
+        ]
 
     def check_primary_keys(self):
         counts = Counter((r.league, r.delivery, r.table, r.key) for r in self.well_formed(*TABLES))
@@ -75,7 +86,9 @@ class Mailbox:
         goals = stored(self.folder, "goal")
         skipped = {None} | {goal["match_id"] for goal in goals}
         newest = dict(sorted((file["league"], file["delivery"]) for file in self.files if file["table_name"] == "goal"))
-        new = [r for r in self.well_formed("goal") if r.delivery == newest[r.league] and r.row["match_id"] not in skipped]
+        new = [
+            r for r in self.well_formed("goal") if r.delivery == newest[r.league] and r.row["match_id"] not in skipped
+        ]
         first = max((goal["goal_id"] for goal in goals), default=0) + 1
         return [(goal_id, *list(record.timed().values())[1:]) for goal_id, record in enumerate(new, first)]
 

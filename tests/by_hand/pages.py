@@ -15,7 +15,8 @@ FIELD_MAP = {
     "defense": "blocked_shots=shots_blocked blocked_passes=passes_blocked clearances",
     "misc": """fouls=fouls_committed fouled=fouls_drawn offsides pens_won pens_conceded own_goals
         ball_recoveries=recoveries aerials_won=aeriel_duels_won aerials_lost=aeriel_duels_lost""",
-    "keeper": "gk_shots_on_target_against=sot_against gk_goals_against=goals_against gk_saves=saves gk_psxg=psxg_against",
+    "keeper": """gk_shots_on_target_against=sot_against gk_goals_against=goals_against gk_saves=saves
+        gk_psxg=psxg_against""",
 }
 SIDES = ("home", "away")
 
@@ -94,7 +95,9 @@ def is_complete(kind, html, tree):
         return False
     if kind == "report":
         box = tree.one("div", "scorebox")
-        parts = [tree.one("div", "lineup", {"id": side}) for side in "ab"] + [tree.one("div", attrs={"id": "all_shots"})]
+        parts = [tree.one("div", "lineup", {"id": side}) for side in "ab"] + [
+            tree.one("div", attrs={"id": "all_shots"})
+        ]
         return bool(box and len(box.all("div", "score")) > 1 and len(possession(tree)) > 1 and all(parts))
     needs = {
         "schedule": [("table", "stats_table")],
@@ -195,7 +198,12 @@ class Match:
                 continue
             if not assister:
                 self._reject("unknown_assister", side, shot["assister_name"])
-            yield {**shot, "scorer_id": scorer["member_id"], "assist_id": assister.get("member_id"), "club": clubs[side]}
+            yield {
+                **shot,
+                "scorer_id": scorer["member_id"],
+                "assist_id": assister.get("member_id"),
+                "club": clubs[side],
+            }
 
 
 class Site:
@@ -205,7 +213,9 @@ class Site:
         self.folder = folder
         self.fixtures = {row["match_id"]: row for row in stored(folder, "fixture")}
         by_falling_id = sorted(stored(folder, "club_member"), key=lambda row: -row["member_id"])
-        self.members = {(row["club"], row["name"]): row["member_id"] for row in by_falling_id if row["club"] is not None}
+        self.members = {
+            (row["club"], row["name"]): row["member_id"] for row in by_falling_id if row["club"] is not None
+        }
         self.pages = sorted(stored(folder, "saved_page"), key=lambda page: (page["fetched_at"], page["page_id"]))
         for page in self.pages:
             page["tree"] = TreeBuilder(page["html"] or "").open[0]
@@ -221,7 +231,11 @@ class Site:
 
     @cached_property
     def matches(self):
-        return [self.match(page) for match_id, page in self.current("report", "match_id").items() if match_id in self.fixtures]
+        return [
+            self.match(page)
+            for match_id, page in self.current("report", "match_id").items()
+            if match_id in self.fixtures
+        ]
 
     def listed(self):
         for url, page in self.current("schedule").items():
@@ -283,11 +297,15 @@ class Site:
             yield from ((match_id, number, *shot.values()) for number, shot in enumerate(shots(page["tree"]), 1))
 
     def crawl_backlog(self):
-        wanted = {("report", link[2]) for link in self.report_links()} | {("stadium", link[2]) for link in self.stadium_links()}
+        wanted = {("report", link[2]) for link in self.report_links()} | {
+            ("stadium", link[2]) for link in self.stadium_links()
+        }
         for address in wanted:
             fetches = [page for page in self.pages if (page["kind"], page["url"]) == address]
             if not any(page["complete"] for page in fetches):
-                yield *address, len({page["page_id"] for page in fetches}), fetches[-1]["fetched_at"] if fetches else None
+                yield *address, len(
+                    {page["page_id"] for page in fetches}
+                ), fetches[-1]["fetched_at"] if fetches else None
 
     def pages_to_standings(self):
         reports, margins = self.current("report"), {}
@@ -295,11 +313,15 @@ class Site:
             if report in reports and home and away and home != away:
                 (scored, _), (conceded, _) = scoreboard(reports[report]["tree"])
                 for club, sign in ((home, 1), (away, -1)):
-                    margins.setdefault((url, club), []).append(None if None in (scored, conceded) else sign * (scored - conceded))
+                    margins.setdefault((url, club), []).append(
+                        None if None in (scored, conceded) else sign * (scored - conceded)
+                    )
         for key, games in margins.items():
             known = [margin for margin in games if margin is not None]
             wins, draws = sum(margin > 0 for margin in known), known.count(0)
-            yield *key, len(games), wins, draws, len(known) - wins - draws, 3 * wins + draws, sum(known) if known else None
+            yield *key, len(
+                games
+            ), wins, draws, len(known) - wins - draws, 3 * wins + draws, sum(known) if known else None
 
     @cache
     def held(self, table):
@@ -323,7 +345,10 @@ class Site:
 
     def ingest_rejects(self):
         bad = [page for page in self.reports if not page["complete"] or page["match_id"] not in self.fixtures]
-        pages = {(p["page_id"], "unknown_match" if p["complete"] else "incomplete_page", None, None, p["match_id"]) for p in bad}
+        pages = {
+            (p["page_id"], "unknown_match" if p["complete"] else "incomplete_page", None, None, p["match_id"])
+            for p in bad
+        }
         return pages.union(*(match.rejects for match in self.matches))
 
     def match_report_ingest(self):
@@ -335,7 +360,9 @@ class Site:
         for match in self.matches:
             held = [match.id in self.held(table) for table in match.rows]
             counts = [0 if had else len(new) for had, new in zip(held, match.rows.values())]
-            yield match.id, match.page_id, "skipped" if not any(counts) else "resumed" if any(held) else "loaded", *counts
+            yield match.id, match.page_id, "skipped" if not any(
+                counts
+            ) else "resumed" if any(held) else "loaded", *counts
 
     def fixture_merge(self):
         old = [tuple(row.values()) for row in self.fixtures.values()]
@@ -346,7 +373,9 @@ class Site:
         offered = {}
         for match in self.matches:
             if len({row["club"] for row in match.rows["club_stat"]} - {None}) == 2:
-                offered |= {(match.id, club): values for club, *values in (row.values() for row in match.rows["club_stat"])}
+                offered |= {
+                    (match.id, club): values for club, *values in (row.values() for row in match.rows["club_stat"])
+                }
         unused = dict(offered)
         for row_id, match_id, club, *values in (row.values() for row in stored(self.folder, "club_stat")):
             unused.pop((match_id, club), None)
@@ -357,15 +386,21 @@ class Site:
 
     def stream_match_ingest(self):
         by_falling_id = sorted(self.reports, key=lambda page: -page["page_id"])
-        first = {page["match_id"]: page for page in by_falling_id if page["complete"] and page["match_id"] in self.fixtures}
+        first = {
+            page["match_id"]: page for page in by_falling_id if page["complete"] and page["match_id"] in self.fixtures
+        }
         for match in map(self.match, first.values()):
             touches = sum(player.get("touches") or 0 for player in match.rows["player_stat"])
-            yield match.id, *map(len, match.rows.values()), touches, *(row["goals_scored"] for row in match.rows["club_stat"])
+            yield match.id, *map(len, match.rows.values()), touches, *(
+                row["goals_scored"] for row in match.rows["club_stat"]
+            )
 
     def stream_crawl_health(self):
         hours = {}
         for page in {page["page_id"]: page for page in self.pages}.values():
-            counts = hours.setdefault((page["fetched_at"].replace(minute=0, second=0, microsecond=0), page["kind"]), [0, 0, 0])
+            counts = hours.setdefault(
+                (page["fetched_at"].replace(minute=0, second=0, microsecond=0), page["kind"]), [0, 0, 0]
+            )
             counts[0 if page["html"] is None else 2 if page["complete"] else 1] += 1
         return [(*key, sum(counts), *counts) for key, counts in hours.items()]
 
@@ -375,6 +410,12 @@ class Site:
             if reason == "unknown_member" and (club := self.fixtures[match_id][f"{side}_club"]) is not None:
                 unknown.setdefault((club, name), set()).add(match_id)
         for (club, name), matches in unknown.items():
-            squad = [(spelling, member) for (own, spelling), member in self.members.items() if own == club and spelling is not None]
-            distance, member = min(((edit_distance(fold(name), fold(spelling)), member) for spelling, member in squad), default=(3, 0))
+            squad = [
+                (spelling, member)
+                for (own, spelling), member in self.members.items()
+                if own == club and spelling is not None
+            ]
+            distance, member = min(
+                ((edit_distance(fold(name), fold(spelling)), member) for spelling, member in squad), default=(3, 0)
+            )
             yield club, name, len(matches), *((member, distance) if distance <= 2 else (None, None))

@@ -2,7 +2,9 @@ import numpy as np
 
 from tests.support import run_sql
 
-MEASURES = "shots_attempted passes_attempted dribbles_attempted crosses tackles interceptions clearances aeriel_duels_won".split()
+MEASURES = """
+    shots_attempted passes_attempted dribbles_attempted crosses tackles interceptions clearances aeriel_duels_won
+""".split()
 
 
 def profiles(folder):

@@ -7,7 +7,9 @@ from hypothesis import HealthCheck, settings
 from tests.support import League
 from touchline.session import build_session
 
-settings.register_profile("spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

@@ -16,7 +16,9 @@ def page(*parts):
 
 def row(heading=None, attrs='data-row="0"', **cells):
     first = "" if heading is None else f'<th data-stat="player">{heading}</th>'
-    return f"<tr {attrs}>{first}" + "".join(f'<td data-stat="{name}">{text}</td>' for name, text in cells.items()) + "</tr>"
+    return f"<tr {attrs}>{first}" + "".join(
+        f'<td data-stat="{name}">{text}</td>' for name, text in cells.items()
+    ) + "</tr>"
 
 
 def table(table_id, *lines):
@@ -30,13 +32,18 @@ def listing(date, home, away, href=None):
 def sheet(letter, names):
     """A name that ends in * has the substitution icon, and "Bench" is the heading above the substitutes."""
     icon = '<div class="icon substitute_in"></div>'
-    lines = ("<th>Bench</th>" if name == "Bench" else f"<td><a>{name.rstrip('*')}</a>{icon * name.endswith('*')}</td>" for name in names)
+    lines = (
+        "<th>Bench</th>" if name == "Bench" else f"<td><a>{name.rstrip('*')}</a>{icon * name.endswith('*')}</td>"
+        for name in names
+    )
     return f'<div class="lineup" id="{letter}"><table>{"".join(f"<tr>{line}</tr>" for line in lines)}</table></div>'
 
 
 def report(score=(1, 0), shares=("60%", "40%"), home=(), away=(), tables=(), home_shots=(), away_shots=()):
     return page(
-        '<div class="scorebox">' + "".join(f'<div><div class="score">{goals}</div></div>' for goals in score) + "</div>",
+        '<div class="scorebox">' + "".join(
+            f'<div><div class="score">{goals}</div></div>' for goals in score
+        ) + "</div>",
         sheet("a", home),
         sheet("b", away),
         '<div id="team_stats"><table><tr><th>Possession</th></tr><tr>',
@@ -87,7 +94,13 @@ def delivery(number, league="North", first_id=None, **changes):
 
 def two_clubs(league: League, *pages) -> str:
     """Ashby (members 1 to 3) and Brook (4 and 5), who meet in the matches 1 to 4, and these pages."""
-    names = [("Ann Lee", "Ashby"), ("Bo O'Neil", "Ashby"), ("Ann Lee", "Ashby"), ("Cy Díaz", "Brook"), ("Di Fox", "Brook")]
+    names = [
+        ("Ann Lee", "Ashby"),
+        ("Bo O'Neil", "Ashby"),
+        ("Ann Lee", "Ashby"),
+        ("Cy Díaz", "Brook"),
+        ("Di Fox", "Brook"),
+    ]
     return league.fill(
         club_member=[(n, name, None, None, club) for n, (name, club) in enumerate(names, 1)],
         fixture=[(n, f"2024-02-0{n}", "Ashby", "Brook") for n in range(1, 5)],

@@ -59,7 +59,9 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows, as often, in any order. Floats may differ by the tolerance."""
-    actual, expected = (rows(side) if isinstance(side, DataFrame | pa.Table) else list(side) for side in (actual, expected))
+    actual, expected = (
+        rows(side) if isinstance(side, DataFrame | pa.Table) else list(side) for side in (actual, expected)
+    )
     if not any(isinstance(value, float) for row in expected for value in row):
         surplus, lacking = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
         assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"

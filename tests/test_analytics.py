@@ -22,31 +22,52 @@ def with_results(league, *games):
     """Games of (date, home club, away club, home goals, away goals), numbered from 1."""
     numbered = list(enumerate(games, 1))
     sides = [(n, game[side], game[side + 2]) for n, game in numbered for side in (1, 2)]
-    return league.fill(fixture=[(n, *game[:3]) for n, game in numbered], club_stat=[(n, *side) for n, side in enumerate(sides)])
+    return league.fill(
+        fixture=[(n, *game[:3]) for n, game in numbered], club_stat=[(n, *side) for n, side in enumerate(sides)]
+    )
 
 
 def test_the_earliest_of_equally_long_runs_counts(spark, league):
     scores = [(1, 0), (0, 0), (0, 1), (2, 0), (2, 0)]
     source = with_results(league, *((f"2023-0{month}-01", "A", "B", *score) for month, score in enumerate(scores, 5)))
     first, second, third = (datetime.date(2023, month, 1) for month in (5, 6, 7))
-    assert_same_rows(jobs.unbeaten_runs(spark, source), [("A", 2, 1, first, second, False), ("B", 2, 1, second, third, False)])
+    assert_same_rows(
+        jobs.unbeaten_runs(spark, source), [("A", 2, 1, first, second, False), ("B", 2, 1, second, third, False)]
+    )
     form = jobs.club_form(spark, source, form_games=2).where("club = 'A'").orderBy("date")
-    assert rows(form.select("season_points", "form_points", "rest_days")) == [(3, 3, None), (4, 4, 31), (0, 1, 30), (3, 3, 31), (6, 6, 31)]
+    assert rows(form.select("season_points", "form_points", "rest_days")) == [
+        (3, 3, None),
+        (4, 4, 31),
+        (0, 1, 30),
+        (3, 3, 31),
+        (6, 6, 31),
+    ]
 
 
 def test_first_half_added_time_comes_before_the_second_half(spark, league):
     with_results(league, *[("2023-01-01", "A", "B", 1, 1)] * 2)
     goals = [(1, "A", 46, 2), (1, "B", 48, 1), (1, "B", 48, 1), (1, "C", 1, None), (2, "A", 5, 1), (2, "B", None, 2)]
-    league.fill(goal=[dict(zip(("goal_id", "match_id", "club", "minute", "half"), (n, *goal))) for n, goal in enumerate(goals)])
+    league.fill(
+        goal=[dict(zip(("goal_id", "match_id", "club", "minute", "half"), (n, *goal))) for n, goal in enumerate(goals)]
+    )
     assert rows(jobs.comebacks(spark, league.path)) == [(1, "A", 1, 1, 1, 1)]
 
 
 def test_a_contract_counts_in_the_months_whose_first_day_it_covers(spark, league):
-    terms = [("2023-01-01", "10.00", "2023-03-01"), ("2023-01-02", None, "2023-02-28"), ("2023-05-02", "5.00", "2023-05-31")]
+    terms = [
+        ("2023-01-01", "10.00", "2023-03-01"),
+        ("2023-01-02", None, "2023-02-28"),
+        ("2023-05-02", "5.00", "2023-05-31"),
+    ]
     terms += [("2023-09-01", "7.00", "2023-01-01"), ("2023-12-31", "1.00", "2024-01-01"), (None, "9.00", "2030-01-01")]
-    league.fill(club_member=[(n, "x", None, None, "A") for n in range(6)], contract=[(n, *term) for n, term in enumerate(terms)])
+    league.fill(
+        club_member=[(n, "x", None, None, "A") for n in range(6)], contract=[(n, *term) for n, term in enumerate(terms)]
+    )
     months = {(2023, 1): (1, 10, 0), (2023, 2): (2, 10, 1), (2023, 3): (1, 10, 1), (2024, 1): (1, 1, 1)}
-    assert_same_rows(jobs.monthly_wage_bill(spark, league.path), [("A", datetime.date(*month, 1), *bill) for month, bill in months.items()])
+    assert_same_rows(
+        jobs.monthly_wage_bill(spark, league.path),
+        [("A", datetime.date(*month, 1), *bill) for month, bill in months.items()],
+    )
 
 
 def test_equal_fractions_share_a_percentile(spark, league):
@@ -54,7 +75,9 @@ def test_equal_fractions_share_a_percentile(spark, league):
     league.fill(
         fixture=[(1, "2023-01-01")],
         player=[(member,) for member, _, _ in seasons],
-        player_stat=[{"stat_id": n, "match_id": 1, "member_id": n, "minutes": minutes, "xg": xg} for n, minutes, xg in seasons],
+        player_stat=[
+            {"stat_id": n, "match_id": 1, "member_id": n, "minutes": minutes, "xg": xg} for n, minutes, xg in seasons
+        ],
     )
     found = jobs.player_season_rates(spark, league.path).select("member_id", "xg_percentile")
     assert_same_rows(found, [(1, 0.75), (2, 0.75), (3, 0.75), (4, 1.0)])
@@ -89,7 +112,8 @@ def test_colley_ratings_solve_their_equations(spark, sample):
 
 
 def test_assist_scores_are_the_stationary_distribution(spark, sample):
-    latest = "SELECT * FROM goal QUALIFY goal_id = max(goal_id) OVER (PARTITION BY match_id, club, scorer_id, minute, half)"
+    latest = """SELECT * FROM goal
+        QUALIFY goal_id = max(goal_id) OVER (PARTITION BY match_id, club, scorer_id, minute, half)"""
     edges = np.array(rows(run_sql(sample, f"SELECT scorer_id, assist_id FROM ({latest}) WHERE scorer_id <> assist_id")))
     members, places = np.unique(edges, return_inverse=True)
     weights = np.zeros((len(members), len(members)))
@@ -108,7 +132,9 @@ def test_similar_players_are_the_true_nearest(spark, sample):
         distances = np.linalg.norm(vectors - vector, axis=1)
         distances[place] = np.inf
         nearest = distances.argsort(kind="stable")[:5]
-        expected += [(members[place], rank, members[other], float(distances[other])) for rank, other in enumerate(nearest, 1)]
+        expected += [
+            (members[place], rank, members[other], float(distances[other])) for rank, other in enumerate(nearest, 1)
+        ]
     assert_same_rows(jobs.similar_players(spark, sample), expected)
 
 
@@ -126,12 +152,19 @@ def test_player_estimates_are_close_and_row_counts_exact(spark, large):
 
 
 def test_quantiles_are_real_values_within_a_thousandth_of_their_rank(spark, large):
-    stats = run_sql(large, f"SELECT position, COLUMNS({list(BENCHMARK_MEASURES)})::DOUBLE FROM player_stat JOIN player USING (member_id)")
-    values = stats.to_pandas().fillna({"position": "?"}).melt("position").dropna().groupby(["position", "variable"])["value"]
+    stats = run_sql(
+        large,
+        f"SELECT position, COLUMNS({list(BENCHMARK_MEASURES)})::DOUBLE FROM player_stat JOIN player USING (member_id)",
+    )
+    values = stats.to_pandas().fillna({"position": "?"}).melt("position").dropna().groupby(
+        ["position", "variable"]
+    )["value"]
     found = rows(jobs.approx_stat_quantiles(spark, large))
     assert len(found) == values.ngroups
     for position, measure, count, *quantiles in found:
         group = values.get_group((position or "?", measure))
         assert count == len(group)
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            assert (group == value).any() and (group < value).mean() <= share + 0.001 and (group <= value).mean() >= share - 0.001
+            assert (
+                group == value
+            ).any() and (group < value).mean() <= share + 0.001 and (group <= value).mean() >= share - 0.001

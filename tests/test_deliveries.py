@@ -28,7 +28,8 @@ FAULTS = {
 
 
 def test_cells_are_taken_by_name_and_text_is_kept_exactly(spark, league):
-    content = '\N{BOM}height,name,note,member_id\r\n\r\n1.805," Lee, ""Ann""\nJr",x,7.0\r\n1,2\r\n10.00,"NA",,x\n1, NA,,8'
+    content = '\N{BOM}height,name,note,member_id\r\n\r\n'
+    content += '1.805," Lee, ""Ann""\nJr",x,7.0\r\n1,2\r\n10.00,"NA",,x\n1, NA,,8'
     league.fill(csv_file=[file(1, "club_member", content), file(2, "club_member", ""), file(3, "club", "name\nAshby")])
     assert_same_rows(
         jobs.csv_read_members(spark, league.path),
@@ -38,17 +39,33 @@ def test_cells_are_taken_by_name_and_text_is_kept_exactly(spark, league):
             (1, 4, 8, " NA", None, None, None, 1),
         ],
     )
-    counts = jobs.csv_missing_values(spark, league.path).where("table_name = 'club_member'").drop("league", "table_name")
+    counts = jobs.csv_missing_values(spark, league.path).where(
+        "table_name = 'club_member'"
+    ).drop("league", "table_name")
     assert_same_rows(counts, [("height", 3, 0, 0), ("name", 3, 1, 0), ("note", 3, 2, 2), ("member_id", 3, 0, 0)])
 
 
 def test_every_awkward_value_is_judged_alike_in_every_column(spark, league, target):
     days = [f"2023-{month:02d}-{day}" for month in range(14) for day in ("00", 28, 29, 30, 31, 32)]
-    texts = [*filter(None, AWKWARD_VALUES), *days, "9" * 9, "9" * 10, "9.99", "10", "N/A", "null", "😀" * 50, "x" * 51, "x" * 101]
+    texts = [
+        *filter(None, AWKWARD_VALUES),
+        *days,
+        "9" * 9,
+        "9" * 10,
+        "9.99",
+        "10",
+        "N/A",
+        "null",
+        "😀" * 50,
+        "x" * 51,
+        "x" * 101,
+    ]
     files = []
     for number, (name, schema) in enumerate(TABLES.items()):
         header = random.Random(number).sample(schema.names, len(schema)) if number % 2 else schema.names
-        lines = (",".join(f'"{text}"' * (other == column) for other in header) for column in header[:12] for text in texts)
+        lines = (
+            ",".join(f'"{text}"' * (other == column) for other in header) for column in header[:12] for text in texts
+        )
         files.append(file(number, name, "\n".join([",".join(header), *lines])))
     mailbox = Mailbox(league.fill(csv_file=files))
     assert_same_rows(jobs.check_cell_types(spark, league.path, target), mailbox.check_cell_types())
@@ -106,7 +123,9 @@ def test_a_plain_folder_of_csv_files_is_a_delivery(spark, tmp_path, target):
     (folder / "league=Far North/delivery=2/club_member/part-1.csv").write_text("name\nZoë", encoding="utf-8")
     for name, content in SOUND_FILES.items():
         (folder / f"{name}.csv").write_text(content)
-    assert_same_rows(jobs.csv_read_members(spark, str(folder)).select("member_id", "name"), [(7, "Ann Lee"), (None, "Zoë")])
+    assert_same_rows(
+        jobs.csv_read_members(spark, str(folder)).select("member_id", "name"), [(7, "Ann Lee"), (None, "Zoë")]
+    )
     statuses = jobs.csv_full_refresh(spark, str(folder), target).select("league", "delivery", "status").distinct()
     assert_same_rows(statuses, [("default", 1, "published"), ("Far North", 2, "refused")])
     assert rows(read_table(spark, target, "venue")) == [("Mill Lane", None, 900, None)]
@@ -114,7 +133,9 @@ def test_a_plain_folder_of_csv_files_is_a_delivery(spark, tmp_path, target):
 
 def test_backfilling_its_own_output_changes_nothing(spark, league, target):
     old = "minute,goal_id,club,xg\n45+2,1,NA,lots\n47,2, A ,0.5\n45+,x,B,\n90\n"
-    league.fill(csv_file=[file(1, "goal", old), file(2, "goal", "goal_id,minute,half,body_part\n4,47,1,Head\n5,47,?,\n")])
+    league.fill(
+        csv_file=[file(1, "goal", old), file(2, "goal", "goal_id,minute,half,body_part\n4,47,1,Head\n5,47,?,\n")]
+    )
     expected = [(1, 1, 1, 47, 1), (1, 2, 2, 47, 2), (1, 3, None, None, None), (2, 1, 4, 47, 1), (2, 2, 5, 47, 2)]
     assert_same_rows(jobs.goal_clock_backfill(spark, league.path, f"{target}/1"), expected)
     assert rows(spark.read.parquet(f"{target}/1/ragged").select("record_no", "fields")) == [(4, ["90"])]
@@ -136,7 +157,9 @@ def test_goals_of_the_newest_delivery_are_appended_once(spark, league, target):
             file(4, "club", "name", delivery=3),
         ],
     )
-    appended = jobs.csv_append_goals(spark, league.path, target).select("goal_id", "match_id", "minute", "half", "body_part")
+    appended = jobs.csv_append_goals(spark, league.path, target).select(
+        "goal_id", "match_id", "minute", "half", "body_part"
+    )
     assert_same_rows(appended, [(41, 3, None, None, None), (42, 2, 46, 1, "Other"), (43, 2, 46, 1, "Other")])
     assert rows(jobs.csv_append_goals(spark, league.path, target)) == []
     assert read_table(spark, target, "goal").count() == 4

@@ -22,7 +22,20 @@ AWKWARD_VALUES = [
     *"0 -0 007 12.0 12.00 12.5 12,500 +1 1e3 .5 5. - 0x1F ١٢ 2147483647 2147483648 -2147483648".split(),
     *"9223372036854775807 9223372036854775808 99.994 99.995 -0.005 1.005 Infinity".split(),
     *"2024-02-29 2023-02-29 2023-2-1 2023 0000-01-01 0001-01-01 1582-10-10 2023-01-01T10 TRUE fAlSe yes t".split(),
-    *("", " ", " 12 ", " 12.0 ", "\t12", "12\n", " true ", " 2023-01-01 ", "1" * 60, "0." + "9" * 60, "0" * 60 + "1", None),
+    *(
+        "",
+        " ",
+        " 12 ",
+        " 12.0 ",
+        "\t12",
+        "12\n",
+        " true ",
+        " 2023-01-01 ",
+        "1" * 60,
+        "0." + "9" * 60,
+        "0" * 60 + "1",
+        None,
+    ),
 ]
 
 
@@ -92,9 +105,13 @@ def test_poisson_chances_equal_the_double_sum(spark):
     means = [(0.0, 0.0), (0.0, 1.5), (1.5, 0.0), (0.01, 0.02), (1.3, 2.1), (19.0, 23.0), (0.5, 300.0), (800.0, 790.0)]
 
     def distribution(mean):
-        return [math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) if mean else float(n == 0) for n in range(1400)]
+        return [
+            math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) if mean else float(n == 0) for n in range(1400)
+        ]
 
-    chances = small_table(spark, means, "own double, other double").select(outcome_chances(F.col("own"), F.col("other")))
+    chances = small_table(spark, means, "own double, other double").select(
+        outcome_chances(F.col("own"), F.col("other"))
+    )
     for pair, (found,) in zip(means, rows(chances)):
         own, other = map(distribution, pair)
         assert found["win"] == pytest.approx(sum(p * sum(other[:n]) for n, p in enumerate(own)), abs=1e-10)

@@ -29,10 +29,16 @@ def test_each_table_takes_the_matches_that_it_lacks_once(spark, source, target):
     loaded, rejects = contents(spark, target), rows(rejects_table(spark, target).read())
     ids = {name: [row[0] for row in table_rows] for name, table_rows in loaded.items()}
     assert ids == {"player_stat": [10, 20, 21, 22, 23], "goal": [5, 6, 7], "club_stat": [7, 8, 9, 10, 11]}
-    pages = [(4, "incomplete_page", None, None, 4), (9, "unknown_match", None, None, 9), (5, "unknown_match", None, None, None)]
+    pages = [
+        (4, "incomplete_page", None, None, 4),
+        (9, "unknown_match", None, None, 9),
+        (5, "unknown_match", None, None, None),
+    ]
     assert_same_rows(rejects, pages + [(n, "unknown_member", "away", "Stranger", n) for n in (1, 2, 3)])
 
-    assert_same_rows(jobs.match_report_ingest(spark, source, target), [(n, n, "skipped", 0, 0, 0) for n in (1, 2, 3)] + unusable)
+    assert_same_rows(
+        jobs.match_report_ingest(spark, source, target), [(n, n, "skipped", 0, 0, 0) for n in (1, 2, 3)] + unusable
+    )
     assert contents(spark, target) == loaded
     assert_same_rows(rejects_table(spark, target).read(), rejects)
 
@@ -54,12 +60,19 @@ def test_a_match_that_lacks_only_its_goals_is_resumed(spark, league):
 
 def test_a_measure_comes_from_the_last_row_of_its_own_family(spark, league, target):
     tables = [
-        table("a_summary", row("Ann Lee", goals=1, tackles=2), row("Ann Lee", goals="x", sca=4, xg="0.5"), row("Cy Díaz", goals=9)),
+        table(
+            "a_summary",
+            row("Ann Lee", goals=1, tackles=2),
+            row("Ann Lee", goals="x", sca=4, xg="0.5"),
+            row("Cy Díaz", goals=9),
+        ),
         table("a_defense", row("Ann Lee", tackles=8, blocked_shots="3.0")),
         table("b_summary"),
         table("c_summary", row("Cy Díaz", goals=2), row("Cy Díaz", attrs='data-row="1" class="total"', goals=7)),
     ]
-    source = two_clubs(league, fetch(1, "report", report(home=["Bo O'Neil", "Ann Lee"], away=["Cy Díaz"], tables=tables), match_id=1))
+    source = two_clubs(
+        league, fetch(1, "report", report(home=["Bo O'Neil", "Ann Lee"], away=["Cy Díaz"], tables=tables), match_id=1)
+    )
     appended = jobs.ingest_player_stats(spark, source, target).orderBy("stat_id").drop("match_id", "started")
     assert [{name: value for name, value in stat.items() if value} for stat in records(appended)] == [
         {"stat_id": 1, "member_id": 2},
@@ -74,7 +87,12 @@ def test_a_goal_needs_its_scorer_but_not_its_assister(spark, league, target):
     def goal(scorer, assister):
         return row(player=scorer, outcome="Goal", sca_1_player=assister, sca_1_type="Pass (Live)")
 
-    shots = [goal("Cy Díaz (OG)", "Unseen"), goal("Ann Lee (pen)", "Nobody"), goal("Bo O'Neil", "Ann Lee"), goal("", "")]
+    shots = [
+        goal("Cy Díaz (OG)", "Unseen"),
+        goal("Ann Lee (pen)", "Nobody"),
+        goal("Bo O'Neil", "Ann Lee"),
+        goal("", ""),
+    ]
     html = report(home=["Ann Lee", "Bo O'Neil"], away=["Cy Díaz"], home_shots=shots, away_shots=[goal("Cy Díaz", "")])
     source = two_clubs(league, fetch(1, "report", html, match_id=1))
     assert_same_rows(
@@ -87,13 +105,23 @@ def test_a_goal_needs_its_scorer_but_not_its_assister(spark, league, target):
 
 
 def test_club_rows_take_the_fixtures_clubs_even_unknown_ones(spark, league, target):
-    league.fill(fixture=[(1, None, None, "B")], saved_page=[fetch(1, "report", report(("P", 2), ("", "40.5%")), match_id=1)])
-    assert_same_rows(jobs.ingest_club_stats(spark, league.path, target), [(1, 1, None, None, None), (2, 1, "B", 2, 40.5)])
+    league.fill(
+        fixture=[(1, None, None, "B")], saved_page=[fetch(1, "report", report(("P", 2), ("", "40.5%")), match_id=1)]
+    )
+    assert_same_rows(
+        jobs.ingest_club_stats(spark, league.path, target), [(1, 1, None, None, None), (2, 1, "B", 2, 40.5)]
+    )
     assert rows(jobs.ingest_club_stats(spark, league.path, target)) == []
 
 
 def test_merged_fixtures_keep_their_ids_and_moved_matches_are_new(spark, league, target):
-    games = [("2024-02-09", "A", "B"), ("2024-02-01", "A", "B"), ("2024-02-05", "b", "A"), ("2024-02-05", "b", "A"), ("soon", "A", "B")]
+    games = [
+        ("2024-02-09", "A", "B"),
+        ("2024-02-01", "A", "B"),
+        ("2024-02-05", "b", "A"),
+        ("2024-02-05", "b", "A"),
+        ("soon", "A", "B"),
+    ]
     schedule = page(table("league", *(listing(*game) for game in games)))
     league.fill(fixture=[(4, "2024-02-01", "A", "B"), (2, None)], saved_page=[fetch(1, "schedule", schedule)])
     old = [(2, None, None, None), (4, datetime.date(2024, 2, 1), "A", "B")]
@@ -113,4 +141,6 @@ def test_corrections_reach_every_stored_copy_or_none(spark, league, target):
     merged = [(1, 1, "Ashby", 2, 55), *stored[1:], (4, 1, "Brook", None, 45)]
     actions = ["updated", "unchanged", "unchanged", "inserted"]
     assert_same_rows(jobs.corrected_score_merge(spark, league.path, target), [(*a, b) for a, b in zip(merged, actions)])
-    assert_same_rows(jobs.corrected_score_merge(spark, league.path, target), [(*values, "unchanged") for values in merged])
+    assert_same_rows(
+        jobs.corrected_score_merge(spark, league.path, target), [(*values, "unchanged") for values in merged]
+    )

@@ -18,7 +18,13 @@ def test_elements_end_at_their_own_end_tag_however_deep():
 
 @pytest.mark.parametrize(
     "start",
-    ['<td class="big team">', "<td class='team'>", "<td class=team>", '<TD title="a > b" CLASS = "team"\n>', "<td x class=team>"],
+    [
+        '<td class="big team">',
+        "<td class='team'>",
+        "<td class=team>",
+        '<TD title="a > b" CLASS = "team"\n>',
+        "<td x class=team>",
+    ],
 )
 def test_attributes_may_be_written_in_any_way(start):
     assert texts(f"{start}yes</td>", "td", "team") == ["yes"]

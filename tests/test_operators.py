@@ -21,7 +21,9 @@ from touchline.operators.spelling import close_spellings
 
 
 def test_the_winning_row_keeps_its_nulls(spark):
-    table = small_table(spark, [("a", 1, 9, 5), ("a", 2, 0, None), ("a", 2, 1, 6), (None, 1, 3, 7)], "k string, x int, y int, v int")
+    table = small_table(
+        spark, [("a", 1, 9, 5), ("a", 2, 0, None), ("a", 2, 1, 6), (None, 1, 3, 7)], "k string, x int, y int, v int"
+    )
     assert_same_rows(latest(table, ["k"], ["x", "y"]), [("a", 2, 1, 6), (None, 1, 3, 7)])
     assert_same_rows(earliest(table, ["k"], ["y"]), [("a", 2, 0, None), (None, 1, 3, 7)])
 
@@ -39,21 +41,31 @@ def test_block_windows_equal_plain_windows(spark, block_rows):
     data = [(n, key, n * n % 7) for n, key in enumerate(keys, 1)]
     table = small_table(spark, data, "n bigint, key string, v int")
     totals = running_total(table, "n", ["key"], F.col("v"), "total", block_rows)
-    both = look_back(totals, "n", ["key"], 4, lambda window: {"recent": F.sum("v").over(window.rowsBetween(-4, 0))}, block_rows)
+    both = look_back(
+        totals, "n", ["key"], 4, lambda window: {"recent": F.sum("v").over(window.rowsBetween(-4, 0))}, block_rows
+    )
     history = [[v for m, other, v in data if other == key and m <= n] for n, key, _ in data]
     assert_same_rows(both, [(*row, sum(values), sum(values[-5:])) for row, values in zip(data, history)])
 
 
 def test_group_extents_span_all_salts(spark):
     table = spark.range(20_000).withColumn("key", F.when(F.col("id") < 3, F.col("id")))
-    extents = with_group_extent(table, ["key"], "id", "group").groupBy("key", "group.size", "group.lowest", "group.highest").count()
+    extents = with_group_extent(table, ["key"], "id", "group").groupBy(
+        "key", "group.size", "group.lowest", "group.highest"
+    ).count()
     assert_same_rows(extents, [(None, 19_997, 3, 19_999, 19_997), *((n, 1, n, n, 1) for n in range(3))])
 
 
 def test_upsert_treats_nulls_as_values_but_not_as_keys(spark):
     stored = small_table(spark, [(1, 5), (1, None), (2, None), (3, 3), (None, 4)], "k int, v int")
     kept, inserted = upsert(stored, small_table(spark, [(1, None), (2, 2), (9, 9)], "k int, v int"), ["k"], ["v"])
-    changes = [(1, None, "updated"), (1, None, "unchanged"), (2, 2, "updated"), (3, 3, "unchanged"), (None, 4, "unchanged")]
+    changes = [
+        (1, None, "updated"),
+        (1, None, "unchanged"),
+        (2, 2, "updated"),
+        (3, 3, "unchanged"),
+        (None, 4, "unchanged"),
+    ]
     assert_same_rows(kept, changes)
     assert rows(inserted) == [(9, 9, "inserted")]
 
@@ -108,7 +120,9 @@ def test_frequent_pairs_do_not_depend_on_which_teams_are_oversized(spark, small_
         for pair in itertools.combinations(members, 2):
             shared[pair] += 1
             points[pair] += team % 4
-    found = frequent_pairs(small_table(spark, memberships, "team int, member int, points int"), ["points"], 4, small_team)
+    found = frequent_pairs(
+        small_table(spark, memberships, "team int, member int, points int"), ["points"], 4, small_team
+    )
     assert_same_rows(found, [(*pair, count, points[pair]) for pair, count in shared.items() if count >= 4])
 
 

@@ -21,7 +21,24 @@ from touchline.warehouse import jobs
 from touchline.workspace import materialize, shared_folder, short_lived_stages
 
 # Made-up names with everything that tends to get lost on the way through a file or a database.
-AWKWARD_NAMES = [" a ", "a", "A", "a ", 'say "hi"', '"', "a,b", "a\r\nb", "a\nb", "\r", "back\\", '\\"', "#1", "Ñ 손 😀", "null", "x" * 300]
+AWKWARD_NAMES = [
+    " a ",
+    "a",
+    "A",
+    "a ",
+    'say "hi"',
+    '"',
+    "a,b",
+    "a\r\nb",
+    "a\nb",
+    "\r",
+    "back\\",
+    '\\"',
+    "#1",
+    "Ñ 손 😀",
+    "null",
+    "x" * 300,
+]
 
 
 def test_a_versioned_table_shows_only_finished_changes(spark, target):
@@ -110,7 +127,14 @@ def test_the_catalog_database_holds_every_row_once_after_two_runs(spark, league,
     jobs.create_league_tables(spark, tiny, target, "league")
     league.fill(**{name: stored(tiny, name) for name in TABLES if name != "manager"})
     expected = [
-        (name, field.name, n, field.dataType.simpleString(), len(given), sum(row[field.name] is not None for row in given))
+        (
+            name,
+            field.name,
+            n,
+            field.dataType.simpleString(),
+            len(given),
+            sum(row[field.name] is not None for row in given),
+        )
         for name, given in ((name, stored(league.path, name)) for name in TABLES)
         for n, field in enumerate(TABLES[name], 1)
     ]
@@ -130,7 +154,11 @@ def test_a_database_reload_replaces_all_rows_and_changes_no_value(spark, league,
         summary = rows(jobs.database_reload(spark, league.path, database.url, str(properties), connections=2))
         for (name, order, row_count, null_cells), expected in zip(summary, enumerate(TABLES, 1), strict=True):
             values = [tuple(row.values()) for row in stored(league.path, name)]
-            assert (order, name, row_count, null_cells) == (*expected, len(values), sum(row.count(None) for row in values))
+            assert (order, name, row_count, null_cells) == (
+                *expected,
+                len(values),
+                sum(row.count(None) for row in values),
+            )
             assert_same_rows(database.read(name), values)
 
 

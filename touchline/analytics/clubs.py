@@ -26,9 +26,11 @@ def division_standings(games: DataFrame, fixture: DataFrame) -> DataFrame:
     The tables name no competitions, so a division is a group of clubs that one season's fixtures connect.
     It is called after its first club.
     """
-    ends = (F.struct(season(F.col("date")).alias("season"), F.col(end).alias("club")) for end in ("home_club", "away_club"))
-    components = materialize(connected_components(scheduled_matches(fixture).select(*ends)).select("node.*", "component"))
-    divisions = with_group_extent(components, ["component"], "club", "clubs").selectExpr("season", "club", "clubs.lowest AS division")
+    year = season(F.col("date")).alias("season")
+    ends = (F.struct(year, F.col(side).alias("club")) for side in ("home_club", "away_club"))
+    components = materialize(connected_components(scheduled_matches(fixture).select(*ends)))
+    grouped = with_group_extent(components.select("node.*", "component"), ["component"], "club", "clubs")
+    divisions = grouped.selectExpr("season", "club", "clubs.lowest AS division")
     return _ranked(divisions.join(_season_records(games), ["season", "club"]), ["season", "division"], "place")
 
 
@@ -107,7 +109,8 @@ def _ranked(records: DataFrame, table: list[str], name: str) -> DataFrame:
 
 
 def _in_order(games: DataFrame) -> DataFrame:
-    return number_rows(games.select("club", "date", "match_id", "season", "points"), ["club", "date", "match_id"], "game_no")
+    order = ["club", "date", "match_id"]
+    return number_rows(games.select(*order, "season", "points"), order, "game_no")
 
 
 def _count(condition: str) -> Column:

@@ -37,7 +37,9 @@ def scorer_assister_pairs(goals: DataFrame, club_member: DataFrame, k: int = BES
         .join(club_member.selectExpr("member_id AS scorer_id", "name AS scorer_name"), "scorer_id")
     )
     rank = F.row_number().over(Window.partitionBy("club").orderBy(F.desc("goals"), "assist_id", "scorer_id"))
-    ranked = pairs.select("club", rank.alias("pair_rank"), "assist_id", "assister_name", "scorer_id", "scorer_name", "goals")
+    ranked = pairs.select(
+        "club", rank.alias("pair_rank"), "assist_id", "assister_name", "scorer_id", "scorer_name", "goals"
+    )
     return ranked.where(F.col("pair_rank") <= k)
 
 

@@ -69,7 +69,8 @@ def head_to_head(spark: SparkSession, source: str) -> DataFrame:
 
 def expected_points(spark: SparkSession, source: str) -> DataFrame:
     """Show per season which clubs won more or fewer points than their chances were worth."""
-    return goals.expected_points(match_results(spark, source), **read_tables(spark, source, "player_stat", "club_member"))
+    tables = read_tables(spark, source, "player_stat", "club_member")
+    return goals.expected_points(match_results(spark, source), **tables)
 
 
 def comebacks(spark: SparkSession, source: str) -> DataFrame:
@@ -89,7 +90,8 @@ def scorer_assister_pairs(spark: SparkSession, source: str, k: int = goals.BEST_
 
 def player_season_rates(spark: SparkSession, source: str, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """Give regular players' output per 90 minutes in each season, and their standing within their position."""
-    return players.season_rates(**read_tables(spark, source, "player_stat", "fixture", "player"), min_minutes=min_minutes)
+    tables = read_tables(spark, source, "player_stat", "fixture", "player")
+    return players.season_rates(**tables, min_minutes=min_minutes)
 
 
 def player_rolling_form(spark: SparkSession, source: str, days: int = players.FORM_DAYS) -> DataFrame:

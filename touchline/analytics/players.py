@@ -48,7 +48,8 @@ def season_rates(
     )
     peers = ["season", "position"]
     placed = number_rows(totals, [*peers, "exact_rate", "member_id"], "place")
-    placed = with_group_extent(with_group_extent(placed, peers, "place", "peers"), [*peers, "exact_rate"], "place", "ties")
+    placed = with_group_extent(placed, peers, "place", "peers")
+    placed = with_group_extent(placed, [*peers, "exact_rate"], "place", "ties")
     return placed.select(
         "season",
         "member_id",
@@ -126,5 +127,5 @@ def stat_quantiles(player_stat: DataFrame, player: DataFrame) -> DataFrame:
 
 def similar_players(profiles: DataFrame, k: int = SIMILAR_PLAYERS) -> DataFrame:
     """Each profile's ``k`` nearest others by Euclidean distance."""
-    points = profiles.selectExpr("member_id AS id", "vector")
-    return nearest_neighbours(points, len(STYLE_MEASURES), k).toDF("member_id", "neighbour_rank", "neighbour_id", "distance")
+    nearest = nearest_neighbours(profiles.selectExpr("member_id AS id", "vector"), len(STYLE_MEASURES), k)
+    return nearest.toDF("member_id", "neighbour_rank", "neighbour_id", "distance")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import fixed_point
-from touchline.operators.combine import union_all
+from touchline.operators.combine import small_table, union_all
 from touchline.operators.components import connected_components
-from touchline.operators.salting import with_group_extent
+from touchline.operators.salting import lookup, with_group_extent
 from touchline.workspace import materialize
 
 ELO_START = 1500.0
@@ -30,19 +30,19 @@ def connected_clubs(fixture: DataFrame) -> DataFrame:
 def elo_ratings(results: DataFrame, k: float = ELO_K) -> DataFrame:
     """Each club's Elo rating after every month in which it played.
 
-    All games of a month are judged by the ratings at its start, so a month is one join and one aggregation
-    over its own games. Only the list of months is collected.
+    All games of a month are judged by the ratings at its start, so a month is one pass over its own games.
+    Only the list of months is collected.
     """
-    meetings = results.groupBy(F.trunc("date", "month").alias("month_start"), "home_club", "away_club").agg(
-        F.count("*").alias("games"), F.expr("count_if(outcome = 'home') + count_if(outcome = 'draw') / 2 AS score")
+    month_start = F.trunc("date", "month").alias("month_start")
+    meetings = results.groupBy(month_start, "home_club", "away_club").agg(
+        F.count("*").alias("games"),
+        F.expr("count_if(outcome = 'home') + count_if(outcome = 'draw') / 2").alias("home_score"),
     )
     meetings = materialize(meetings, "month_start")
     months = sorted(row.month_start for row in meetings.select("month_start").distinct().collect())
-    ratings = meetings.selectExpr("home_club AS club", "month_start", "games AS matches", "score AS rating").limit(0)
-    history = [ratings]
+    history = [small_table(results.sparkSession, [], "club string, month_start date, matches bigint, rating double")]
     for month in months:
-        ratings = materialize(_elo_month(ratings, meetings.where(F.col("month_start") == month), k))
-        history.append(ratings)
+        history.append(materialize(_elo_month(history[-1], meetings.where(F.col("month_start") == month), k)))
     return union_all(history).where("matches > 0")
 
 
@@ -52,14 +52,16 @@ def colley_ratings(games: DataFrame) -> DataFrame:
     With ``value = (2 + matches) * (rating - 0.5)``, the equations say that a club's value is half its wins
     minus losses, plus a share of each opponent's value for every game against it.
     """
-    meetings = games.groupBy(F.col("club").alias("node"), F.col("opponent").alias("target")).agg(
-        F.count("*").alias("games"), F.sum(F.sign(F.col("goals_for").cast("long") - F.col("goals_against"))).alias("lead")
+    pairs = games.groupBy(F.col("club").alias("node"), F.col("opponent").alias("target"))
+    net_wins = F.expr("count_if(goals_for > goals_against) - count_if(goals_for < goals_against)")
+    meetings = materialize(pairs.agg(F.count("*").alias("games"), net_wins.alias("net_wins")))
+    clubs = lookup(meetings, ["node"], F.sum("games").alias("matches"), F.sum("net_wins").alias("surplus"))
+    solved = fixed_point.solve(
+        base=clubs.selectExpr("node", "surplus / 2 AS value"),
+        links=meetings.join(clubs, "node").selectExpr("node", "target", "games / (2 + matches) AS share"),
+        tolerance=COLLEY_TOLERANCE,
     )
-    meetings = materialize(meetings)
-    clubs = materialize(meetings.groupBy("node").agg(F.sum("games").alias("matches"), (F.sum("lead") / 2).alias("value")))
-    links = meetings.join(clubs, "node").selectExpr("node", "target", "games / (2 + matches) AS share")
-    solved = fixed_point.solve(clubs.select("node", "value"), links, COLLEY_TOLERANCE)
-    return solved.join(clubs.drop("value"), "node").selectExpr("node AS club", "matches", "0.5 + value / (2 + matches) AS rating")
+    return clubs.join(solved, "node").selectExpr("node AS club", "matches", "0.5 + value / (2 + matches) AS rating")
 
 
 def assist_network_rank(goals: DataFrame, damping: float = DAMPING) -> DataFrame:
@@ -71,24 +73,31 @@ def assist_network_rank(goals: DataFrame, damping: float = DAMPING) -> DataFrame
     assisted = goals.where("scorer_id <> assist_id").selectExpr("scorer_id AS node", "assist_id AS target")
     edges = materialize(assisted.groupBy("node", "target").agg(F.count("*").alias("weight")))
     ends = edges.selectExpr("stack(2, node, weight, 0L, target, 0L, weight) AS (node, scored, assists)")
-    members = materialize(ends.groupBy("node").agg(F.sum("scored").alias("scored"), F.sum("assists").alias("assists")))
-    links = edges.join(members, "node").select("node", "target", (F.col("weight") / F.col("scored") * damping).alias("share"))
-    solved = fixed_point.solve(members.selectExpr("node", "1D AS value"), links, PAGERANK_TOLERANCE)
-    mean = solved.agg(F.avg("value")).first()[0]
-    return members.join(solved, "node").select(F.col("node").alias("member_id"), "assists", (F.col("value") / mean).alias("score"))
+    members = lookup(ends, ["node"], F.sum("scored").alias("scored"), F.sum("assists").alias("assists"))
+    share = F.col("weight") / F.col("scored") * damping
+    solved = fixed_point.solve(
+        base=members.selectExpr("node", "1D AS value"),
+        links=edges.join(members, "node").select("node", "target", share.alias("share")),
+        tolerance=PAGERANK_TOLERANCE,
+    )
+    score = F.col("value") / solved.agg(F.avg("value")).first()[0]
+    return members.join(solved, "node").select(F.col("node").alias("member_id"), "assists", score.alias("score"))
 
 
 def _elo_month(ratings: DataFrame, meetings: DataFrame, k: float) -> DataFrame:
-    """All ratings so far, after one month. ``matches`` is 0 for the clubs that did not play in it."""
+    """All ratings so far, after one month. ``matches`` is null for the clubs that did not play in it."""
     for side in ("home", "away"):
-        meetings = meetings.join(ratings.selectExpr(f"club AS {side}_club", f"rating AS {side}"), f"{side}_club", "left")
-    gap = f"coalesce(away, {ELO_START}) - coalesce(home, {ELO_START})"
-    moves = meetings.withColumn("gain", F.expr(f"score - games / (1 + pow(10, ({gap}) / {ELO_SCALE}))") * k).selectExpr(
+        known = ratings.selectExpr(f"club AS {side}_club", f"rating AS {side}_rating")
+        meetings = meetings.join(known, f"{side}_club", "left")
+    gap = f"coalesce(away_rating, {ELO_START}) - coalesce(home_rating, {ELO_START})"
+    gain = F.expr(f"home_score - games / (1 + pow(10, ({gap}) / {ELO_SCALE}))") * k
+    moves = meetings.withColumn("gain", gain).selectExpr(
         "stack(2, home_club, gain, away_club, -gain) AS (club, change)", "month_start", "games"
     )
-    earlier = ratings.selectExpr("club", f"rating - {ELO_START}", "NULL", "0")
-    return (
-        moves.union(earlier)
-        .groupBy("club")
-        .agg(*map(F.expr, ("max(month_start) AS month_start", "sum(games) AS matches", f"sum(change) + {ELO_START} AS rating")))
+    earlier = ratings.selectExpr("club", f"rating - {ELO_START} AS change")
+    by_club = union_all([moves, earlier]).groupBy("club")
+    return by_club.agg(
+        F.max("month_start").alias("month_start"),
+        F.sum("games").alias("matches"),
+        (F.sum("change") + ELO_START).alias("rating"),
     )

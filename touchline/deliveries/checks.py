@@ -41,7 +41,8 @@ def key_faults(keys: DataFrame) -> DataFrame:
 
 def expected_tables(files: DataFrame) -> DataFrame:
     """Ten rows per delivery, one for each table, with whether it was ``delivered``."""
-    tables = files.where(F.col("table_name").isin(*TABLES)).groupBy(*DELIVERY).agg(F.collect_set("table_name").alias("have"))
+    declared = files.where(F.col("table_name").isin(*TABLES))
+    tables = declared.groupBy(*DELIVERY).agg(F.collect_set("table_name").alias("have"))
     expected = tables.withColumn("table_name", F.explode(F.lit(list(TABLES))))
     return expected.select(*TABLE, F.array_contains("have", F.col("table_name")).alias("delivered"))
 

@@ -141,7 +141,8 @@ def _stadium_facts(page: Element) -> tuple:
 
 
 def _scoreboard(page: Element) -> list[tuple]:
-    return [(side, goals.text, share.text) for side, goals, share in zip((HOME, AWAY), _scores(page), _possession(page))]
+    sides = zip((HOME, AWAY), _scores(page), _possession(page))
+    return [(side, goals.text, share.text) for side, goals, share in sides]
 
 
 def _team_sheets(page: Element) -> list[tuple]:
@@ -161,11 +162,12 @@ def _statistics_rows(page: Element) -> list[tuple]:
 
 
 def _statistics(page: Element) -> list[tuple]:
-    rows = ((family, table_no, _cells(row)) for family, table_no, _, row in _statistics_rows(page))
-    return [
-        (family, table_no, cells.get("player"), [cells.get(CELL_NAMES.get(name, name)) for name in FAMILY_MEASURES[family]])
-        for family, table_no, cells in rows
-    ]
+    rows = []
+    for family, table_no, _, row in _statistics_rows(page):
+        cells = _cells(row)
+        texts = [cells.get(CELL_NAMES.get(measure, measure)) for measure in FAMILY_MEASURES[family]]
+        rows.append((family, table_no, cells.get("player"), texts))
+    return rows
 
 
 def _statistics_grid(page: Element) -> list[tuple]:

@@ -37,7 +37,8 @@ def _reach(mean: Column) -> Column:
 
 def _probability(goals: Column, mean: Column) -> Column:
     """Computed in logarithms, because powers and factorials overflow long before the result does."""
-    return F.when(mean > 0, F.exp(goals * F.log(mean) - mean - _log_factorial(goals))).otherwise((goals == 0).cast("double"))
+    logarithm = goals * F.log(mean) - mean - _log_factorial(goals)
+    return F.when(mean > 0, F.exp(logarithm)).when(goals == 0, 1.0).otherwise(0.0)
 
 
 def _log_factorial(count: Column) -> Column:

@@ -71,10 +71,11 @@ def club_stats(reports: DataFrame) -> Facts:
 
 def page_rejects(parsed: DataFrame, fixture: DataFrame) -> DataFrame:
     """The fetches of reports that are incomplete, or complete but not for a known match."""
-    incomplete = parsed.where("NOT complete").withColumn("reason", F.lit("incomplete_page"))
-    unknown = parsed.where("complete").join(fixture, "match_id", "left_anti").withColumn("reason", F.lit("unknown_match"))
+    unknown = parsed.where("complete").join(fixture, "match_id", "left_anti")
+    reason = F.when(F.col("complete"), "unknown_match").otherwise("incomplete_page")
     nobody = F.lit(None).cast(TEXT)
-    return incomplete.unionByName(unknown).withColumns({"side": nobody, "player_name": nobody}).select(*REJECTS.names)
+    rejected = parsed.where("NOT complete").unionByName(unknown)
+    return rejected.withColumns({"reason": reason, "side": nobody, "player_name": nobody}).select(*REJECTS.names)
 
 
 def _registered(fielded: DataFrame) -> DataFrame:

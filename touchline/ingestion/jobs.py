@@ -118,9 +118,10 @@ def _extract_all(spark: SparkSession, source: str) -> tuple[DataFrame, list[Fact
 
 def _pending_reports(spark: SparkSession, source: str, stored: DataFrame, *sections: Section) -> DataFrame:
     """The current reports of the known matches that a table lacks. No other page is parsed."""
-    pending = loading.without_loaded(read_table(spark, source, "fixture"), stored)
-    parsed = parse_sections(match_reports.with_clubs(read_pages(spark, source), pending), *sections)
-    return materialize(match_reports.current_reports(parsed))
+    fixture = read_table(spark, source, "fixture")
+    pages = read_pages(spark, source).join(loading.without_loaded(fixture, stored), "match_id", "left_semi")
+    reports = match_reports.current_reports(parse_sections(pages, *sections))
+    return materialize(match_reports.with_clubs(reports, fixture))
 
 
 def _ingest_by_player(

@@ -58,7 +58,8 @@ def forecast(fixture: DataFrame, results: DataFrame, cutoff: str) -> DataFrame:
 def evaluate(forecasts: DataFrame, results: DataFrame, cutoff: str) -> DataFrame:
     """One row: the log loss of the forecasts that have an outcome, and that of the shares before the cutoff."""
     given = F.coalesce(*(F.when(F.col("outcome") == name, F.col(f"p_{name}")) for name in OUTCOMES))
-    since = forecasts.dropna(subset=["outcome"]).groupBy("outcome").agg(F.count("*").alias("n"), F.sum(F.log(given)).alias("fit"))
+    played = forecasts.dropna(subset=["outcome"])
+    since = played.groupBy("outcome").agg(F.count("*").alias("n"), F.sum(F.log(given)).alias("fit"))
     before = results.where(F.col("date") < cutoff).groupBy("outcome").agg(F.count("*").alias("earlier"))
     return since.join(before, "outcome", "full").selectExpr(
         "coalesce(sum(n), 0) AS matches",

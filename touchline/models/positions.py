@@ -9,7 +9,16 @@ from touchline.plans.profiles import MIN_MINUTES, STYLE_MEASURES, regular_rates
 from touchline.schemas import POSITIONS
 from touchline.workspace import materialize
 
-ACTIONS = (*STYLE_MEASURES, "blocks", "throw_ins", "corner_kicks", "offsides", "shot_creating_actions", "recoveries", "saves")
+ACTIONS = (
+    *STYLE_MEASURES,
+    "blocks",
+    "throw_ins",
+    "corner_kicks",
+    "offsides",
+    "shot_creating_actions",
+    "recoveries",
+    "saves",
+)
 
 
 def infer_positions(player: DataFrame, player_stat: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFrame:

@@ -28,6 +28,6 @@ def describe_styles(assigned: DataFrame) -> DataFrame:
 
 def distances_to_centre(assigned: DataFrame, styles: DataFrame) -> DataFrame:
     """How far each player is from the mean of their cluster, and so how untypical. ``styles`` has k rows."""
-    squared = F.expr("aggregate(zip_with(vector, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, part) -> total + part)")
+    squared = F.aggregate(F.zip_with("vector", "centre", lambda a, b: (a - b) ** 2), F.lit(0.0), lambda a, b: a + b)
     with_centres = assigned.join(F.broadcast(styles.select("cluster", "centre")), "cluster")
     return with_centres.select("member_id", "minutes", "cluster", F.sqrt(squared).alias("distance"))

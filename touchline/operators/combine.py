@@ -1,7 +1,6 @@
 """Putting DataFrames together."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,11 @@ from pyspark.sql.types import StructType
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matching columns by name. A column that a part lacks is null there."""
-    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+    parts = list(parts)
+    # Halving keeps the plan shallow when there are hundreds of parts.
+    if half := len(parts) // 2:
+        return union_all(parts[:half]).unionByName(union_all(parts[half:]), allowMissingColumns=True)
+    return parts[0]
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

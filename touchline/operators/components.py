@@ -12,7 +12,7 @@ from touchline.workspace import materialize
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each non-null ``node`` in the two columns of ``edges``, a ``component`` shared by all it reaches."""
-    both_ways = edges.toDF("a", "b").selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
+    both_ways = edges.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, other)")
     everything = materialize(both_ways.where("node IS NOT NULL").distinct())
     links, merges = everything.where("node <> other"), []
     while not links.isEmpty():

@@ -39,8 +39,8 @@ def solve(base: DataFrame, links: DataFrame, tolerance: float, links_per_piece:
         state = materialize(state)
         weights, smallest = _extrapolate(_inner_products(state), smallest)
         # After i plain passes the estimate has absorbed the residuals before r_i, and r_i is what remains.
-        absorbed = 1 - np.cumsum(weights[:-1])
-        state = state.select("node", "pieces", (F.col("value") + _mix(absorbed)).alias("value"), _mix(weights).alias("r0"))
+        value = F.col("value") + _mix(1 - np.cumsum(weights[:-1]))
+        state = state.select("node", "pieces", value.alias("value"), _mix(weights).alias("r0"))
     raise ArithmeticError(f"No solution within {tolerance} after {MAX_CYCLES} cycles.")
 
 

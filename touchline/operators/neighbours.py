@@ -6,8 +6,6 @@ descends the levels by joins and visits only the cells whose bounding box is tha
 """
 
 import math
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -69,14 +67,16 @@ def _split_cells(sites: DataFrame, level: int, dimensions: int) -> DataFrame:
     )
     splits = sites.groupBy("cell").agg(F.array_max(F.array(*axes)).alias("split"))
     child = F.size(F.filter("split.cuts", lambda cut: cut < F.get("vector", F.col("split.axis")) + jitter))
-    return sites.join(_per_cell(splits, level), "cell").withColumn("cell", F.col("cell") * _CHILDREN + child).drop("split")
+    with_cuts = sites.join(_per_cell(splits, level), "cell")
+    return with_cuts.withColumn("cell", F.col("cell") * _CHILDREN + child).drop("split")
 
 
 def _cells_in_reach(queries: DataFrame, sites: DataFrame, levels: int, dimensions: int) -> DataFrame:
     """Each query once for every other cell whose bounding box lies within its radius."""
-    corners = [F.expr(f"{end}(vector[{axis}]) AS {end}{axis}") for axis in range(dimensions) for end in ("min", "max")]
-    gaps = (F.expr(f"pow(greatest(min{axis} - vector[{axis}], vector[{axis}] - max{axis}, 0), 2)") for axis in range(dimensions))
-    in_reach = F.sqrt(reduce(add, gaps)) <= F.col("radius")
+    axes = range(dimensions)
+    corners = [F.expr(f"{end}(vector[{axis}]) AS {end}{axis}") for axis in axes for end in ("min", "max")]
+    gaps = (f"pow(greatest(min{axis} - vector[{axis}], vector[{axis}] - max{axis}, 0), 2)" for axis in axes)
+    in_reach = f"sqrt({' + '.join(gaps)}) <= radius"
     visits = queries.selectExpr("site", "vector", "radius", "cell AS home", "0L AS cell")
     for level in range(1, levels + 1):
         ancestor = F.expr(f"cell div {_CHILDREN ** (levels - level)} AS cell")
@@ -105,7 +105,9 @@ def _search_cell(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
         last = min(count, len(ids)) - 1
         limits = np.minimum(np.partition(distances, last)[:, last], radii[chunk])
         rows, columns = np.nonzero(distances <= limits[:, None])
-        found.append(pa.table({"site": sites[chunk][rows], "neighbour": ids[columns], "distance": distances[rows, columns]}))
+        found.append(
+            pa.table({"site": sites[chunk][rows], "neighbour": ids[columns], "distance": distances[rows, columns]})
+        )
     return pa.concat_tables(found)
 
 

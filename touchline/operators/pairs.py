@@ -46,7 +46,8 @@ def _in_oversized_teams(rows: DataFrame, known_pairs: DataFrame, min_teams: int)
     """One row per candidate pair and oversized team that holds both members."""
     habitual = rows.join(_frequent(rows, "member", min_teams), "member", "left_semi")
     firsts, seconds = (habitual.selectExpr("team", f"member AS {name}") for name in PAIR)
-    candidates = known_pairs.select(*PAIR).union(firsts.join(seconds, "team").where("member_a < member_b").select(*PAIR))
+    habitual_pairs = firsts.join(seconds, "team").where("member_a < member_b")
+    candidates = known_pairs.select(*PAIR).union(habitual_pairs.select(*PAIR))
     with_first = candidates.distinct().join(rows.withColumnRenamed("member", "member_a"), "member_a")
     return with_first.join(rows.selectExpr("team", "member AS member_b"), ["team", "member_b"], "left_semi")
 

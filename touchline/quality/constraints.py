@@ -43,7 +43,9 @@ def broken_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def unlisted_goal_values(goal: DataFrame) -> DataFrame:
     """One row per goal and column whose non-null value is not exactly one of those allowed."""
-    unlisted = (F.when(~F.col(name).isin(*allowed), F.col(name)).alias(name) for name, allowed in ALLOWED_VALUES.items())
+    unlisted = (
+        F.when(~F.col(name).isin(*allowed), F.col(name)).alias(name) for name, allowed in ALLOWED_VALUES.items()
+    )
     values = goal.select("goal_id", *unlisted).unpivot("goal_id", list(ALLOWED_VALUES), "column_name", "bad_value")
     return values.where("bad_value IS NOT NULL")
 

@@ -93,7 +93,8 @@ def rerun_cleanup(spark: SparkSession, source: str, target: str | None = None) -
     def clean(name: str) -> DataFrame:
         rows, row_id = read_table(spark, source, name), primary_key(name)
         removed = materialize(repairs.repeated_rows(rows, row_id))
-        versioned_table(spark, target, name).replace(rows.join(removed, F.col(row_id) == F.col("removed_id"), "left_anti"))
+        kept = rows.join(removed, F.col(row_id) == F.col("removed_id"), "left_anti")
+        versioned_table(spark, target, name).replace(kept)
         return removed.select(F.lit(name).alias("table_name"), "*")
 
     return union_all(run_together(spark, [partial(clean, name) for name in FACT_TABLES]))

@@ -37,7 +37,8 @@ def name_suggestions(fielded: DataFrame, club_member: DataFrame, max_edits: int
     )
     close = close_spellings(names.select("club", "text").distinct(), spellings, ["club"], max_edits)
     nearest = earliest(close, ["club", "text"], ["distance", "member_id"])
-    return names.join(nearest, ["club", "text"], "left").select("club", "player_name", "matches", "member_id", "distance")
+    suggestions = names.join(nearest, ["club", "text"], "left")
+    return suggestions.select("club", "player_name", "matches", "member_id", "distance")
 
 
 def former_clubs(player_stat: DataFrame, club_member: DataFrame, fixture: DataFrame) -> DataFrame:

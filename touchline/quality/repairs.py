@@ -59,7 +59,8 @@ def _rows_to_remove(name: str, tables: Mapping[str, DataFrame], removed: Mapping
     for key in foreign_keys_of(name):
         parent_key, kept = primary_key(key.parent), f"{key.column}_kept"
         parents = tables[key.parent].join(removed[key.parent], parent_key, "left")
-        rows = rows.join(parents.selectExpr(f"{parent_key} AS {key.column}", f"fate IS NULL AS {kept}"), key.column, "left")
+        verdicts = parents.selectExpr(f"{parent_key} AS {key.column}", f"fate IS NULL AS {kept}")
+        rows = rows.join(verdicts, key.column, "left")
         missing = F.isnotnull(key.column) & F.isnull(kept)
         orphaned |= missing
         failures.append(F.when(missing | ~F.col(kept), key.column))

@@ -25,9 +25,10 @@ class Feed:
 
     def start(self, inbox: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Start where the job last stopped. With an ``interval`` it keeps running, else until it has caught up."""
-        arrivals = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        writer = self.sink(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/progress")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.sink(arrivals).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def run(self, inbox: str | None, interval: str | None, history: Callable[[], DataFrame], batches: int) -> None:
         """Follow an inbox or, without one, replay the history."""

@@ -51,8 +51,10 @@ def loaded_matches(spark: SparkSession, target: str) -> DataFrame:
     tables = {name: versioned_table(spark, target, name).read() for name in FACT_TABLES}
     touches = tables["player_stat"].groupBy("match_id").agg(F.sum("touches").alias("touches"))
     # The home row is numbered before the away row. Club names could not tell them apart if they are null or equal.
-    scores = tables["club_stat"].groupBy("match_id").agg(
+    sides = tables["club_stat"].groupBy("match_id")
+    scores = sides.agg(
         F.min_by("goals_scored", "club_stat_id").alias("home_goals"),
         F.max_by("goals_scored", "club_stat_id").alias("away_goals"),
     )
-    return loading.rows_per_match(tables).join(touches, "match_id", "left").fillna({"touches": 0}).join(scores, "match_id")
+    counts = loading.rows_per_match(tables)
+    return counts.join(touches, "match_id", "left").fillna({"touches": 0}).join(scores, "match_id")
