@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from tests.messy import fill_messily
 from tests.support import League
 from touchline.session import build_session
 
@@ -13,13 +14,24 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", help="the data set in TEST_DATA_DIR on which to compare results, such as sf0.1")
+    parser.addoption("--seed", type=int, default=1, help="the seed of the made-up messy league")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # The suite is thousands of tiny jobs, so it pays to cut what each costs to start.
+            "spark.default.parallelism": "2",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -50,13 +62,16 @@ def large(data_root):
     return str(data_root / "sf0.1")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session")
 def sample(request, data_root):
-    """The medium data set, and its copy with extra nulls and repeats where that is provided."""
-    folder = data_root / request.param
-    if not folder.is_dir():
-        pytest.skip(f"no {request.param} data set")
-    return str(folder)
+    """The data set that --sample names; else the medium one, in its copy with extra nulls if that is provided."""
+    default = "odd" if (data_root / "odd").is_dir() else "sf0.01"
+    return str(data_root / (request.config.getoption("sample") or default))
+
+
+@pytest.fixture(scope="session")
+def messy(request, tmp_path_factory):
+    return fill_messily(League(tmp_path_factory.mktemp("messy") / "league"), request.config.getoption("seed"))
 
 
 @pytest.fixture

@@ -16,7 +16,7 @@ from touchline.operators.merge import upsert
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.ordering import look_back, number_rows, running_total
 from touchline.operators.pairs import frequent_pairs
-from touchline.operators.salting import with_group_extent
+from touchline.operators.salting import lookup, with_group_extent
 from touchline.operators.spelling import close_spellings
 
 
@@ -56,6 +56,20 @@ def test_group_extents_span_all_salts(spark):
     assert_same_rows(extents, [(None, 19_997, 3, 19_999, 19_997), *((n, 1, n, n, 1) for n in range(3))])
 
 
+def test_a_hot_key_is_split_when_it_meets_a_lookup(spark, capsys):
+    eager_to_split = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    table = spark.range(40_000, numPartitions=4).selectExpr("id", "if(id % 4 = 0, id, 0) AS key")
+    with settings_changed(spark, eager_to_split):
+        joined = table.join(lookup(table, ["key"], F.count("*").alias("size")), "key")
+        assert Counter(row.size for row in joined.collect()) == {30_001: 30_001, 1: 9_999}
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_upsert_treats_nulls_as_values_but_not_as_keys(spark):
     stored = small_table(spark, [(1, 5), (1, None), (2, None), (3, 3), (None, 4)], "k int, v int")
     kept, inserted = upsert(stored, small_table(spark, [(1, None), (2, 2), (9, 9)], "k int, v int"), ["k"], ["v"])
