@@ -69,7 +69,9 @@ def test_every_awkward_value_is_judged_alike_in_every_column(spark, league, targ
         files.append(file(number, name, "\n".join([",".join(header), *lines])))
     mailbox = Mailbox(league.fill(csv_file=files))
     assert_same_rows(jobs.check_cell_types(spark, league.path, target), mailbox.check_cell_types())
-    assert spark.read.parquet(f"{target}/quarantine").count() == sum(bool(record.faults) for record in mailbox.records)
+    assert spark.read.parquet(f"{target}/quarantine/faulty_records").count() == sum(
+        bool(record.faults) for record in mailbox.records
+    )
     for name, schema in TABLES.items():
         sound = [tuple(record.row.values()) for record in mailbox.well_formed(name) if not record.faults]
         assert_same_rows(spark.read.parquet(f"{target}/typed/{name}").select(*schema.names), sound)
@@ -138,13 +140,20 @@ def test_backfilling_its_own_output_changes_nothing(spark, league, target):
     )
     expected = [(1, 1, 1, 47, 1), (1, 2, 2, 47, 2), (1, 3, None, None, None), (2, 1, 4, 47, 1), (2, 2, 5, 47, 2)]
     assert_same_rows(jobs.goal_clock_backfill(spark, league.path, f"{target}/1"), expected)
-    assert rows(spark.read.parquet(f"{target}/1/ragged").select("record_no", "fields")) == [(4, ["90"])]
-    written = csv_lines(f"{target}/1/goal")
+    assert rows(
+        spark.read.parquet(f"{target}/1/quarantine/ragged_goals").select("record_no", "fields")
+    ) == [(4, ["90"])]
+    written = csv_lines(f"{target}/1/goal.csv")
     assert any(line.startswith("1,47,1,lots,") and ",Other," in line and ",NA" in line for line in written)
 
     again = jobs.goal_clock_backfill(spark, f"{target}/1", f"{target}/2")
     assert_same_rows(again.drop("file_id", "record_no"), [record[2:] for record in expected])
-    assert csv_lines(f"{target}/2/goal") == written
+    assert csv_lines(f"{target}/2/goal.csv") == written
+
+
+def test_the_backfill_refuses_to_overwrite_its_input(spark, league):
+    with pytest.raises(ValueError, match="must not be the folder"):
+        jobs.goal_clock_backfill(spark, league.path, league.path + "/")
 
 
 def test_goals_of_the_newest_delivery_are_appended_once(spark, league, target):
@@ -185,5 +194,5 @@ def test_the_newest_usable_contract_record_wins(spark, league, target, runs):
     result = [jobs.contract_upsert(spark, league.path, target) for _ in range(runs)][-1]
     assert_same_rows(result, [(*values, action) for values, action in zip(merged, actions)])
     assert_same_rows(read_table(spark, target, "contract"), merged)
-    reasons = spark.read.parquet(f"{target}/quarantine").select("record_no", "reason")
+    reasons = spark.read.parquet(f"{target}/quarantine/contract_records").select("record_no", "reason")
     assert_same_rows(reasons, [(4, "unreadable"), (5, "null_key"), (6, "ragged")])

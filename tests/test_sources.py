@@ -15,7 +15,7 @@ from touchline.session import run_together
 from touchline.sources import catalog, files, jdbc
 from touchline.sources.csv import read_csv, write_csv
 from touchline.sources.pages import read_pages
-from touchline.sources.tables import conform, read_table
+from touchline.sources.tables import conform, read_table, versioned_table
 from touchline.sources.versioned import VersionedTable
 from touchline.warehouse import jobs
 from touchline.workspace import materialize, shared_folder, short_lived_stages
@@ -111,10 +111,16 @@ def test_an_export_reads_back_exactly_except_for_missing_tokens(spark, league, t
     kept = [*AWKWARD_NAMES, None, None, None, None]
     expected = [(n, name, datetime.date(1500, 2, 3), name, "x", Decimal("-1.80")) for n, name in enumerate(kept)]
     assert_same_rows(jobs.csv_export_members(spark, league.path, target), expected)
-    assert '4,"say ""hi""",1500-02-03,"say ""hi""",x,-1.80' in csv_lines(f"{target}/club_member")
+    assert '4,"say ""hi""",1500-02-03,"say ""hi""",x,-1.80' in csv_lines(f"{target}/club_member.csv")
 
     assert rows(jobs.csv_export_members(spark, league.fill(club_member=[]), target)) == []
-    assert_same_rows(read_csv(spark, f"{target}/club_member", TABLES["club_member"]), expected)
+    assert_same_rows(read_csv(spark, f"{target}/club_member.csv", TABLES["club_member"]), expected)
+
+
+def test_an_export_into_the_league_folder_leaves_the_table_alone(spark, league):
+    versioned_table(spark, league.path, "manager").append(conform(spark.sql("SELECT 1 AS member_id"), "manager"))
+    exported = jobs.csv_export_members(spark, league.path, league.path, table="manager")
+    assert rows(exported) == rows(read_table(spark, league.path, "manager")) == [(1, None, None)]
 
 
 def test_reading_csv_with_other_columns_fails_instead_of_mixing_them_up(spark, target):

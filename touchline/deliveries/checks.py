@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.deliveries.records import DELIVERY, cell, per_table
-from touchline.functions.values import is_missing, parse
+from touchline.functions.values import is_missing, parse, parse_sql
 from touchline.operators.combine import union_all
-from touchline.schemas import ALLOWED_VALUES, FOREIGN_KEYS, ID, TABLES, TEXT, foreign_keys_of
+from touchline.schemas import ALLOWED_VALUES, FOREIGN_KEYS, TABLES, TEXT, ForeignKey, foreign_keys_of, primary_key
 
 TABLE = [*DELIVERY, "table_name"]
 
@@ -27,10 +27,21 @@ def cell_faults(checked: DataFrame) -> DataFrame:
     return faults.select("file_id", "record_no", "column_name", "table_name", "rule", "cell_text")
 
 
-def key_counts(records: DataFrame) -> DataFrame:
+def with_keys(records: DataFrame) -> DataFrame:
+    """Add each record's primary ``key_value`` and its foreign keys as ``links``, in a form in which they compare."""
+
+    def link(key: ForeignKey) -> str:
+        value = _key(key.table, key.column)
+        return f"struct('{key.column}' AS column_name, '{key.parent}' AS parent, {value} AS value)"
+
+    keys = {name: _key(name, primary_key(name)) for name in TABLES}
+    links = {name: f"array({', '.join(map(link, foreign_keys_of(name)))})" for name in TABLES}
+    return records.withColumns({"key_value": _by_table(keys), "links": _by_table(links)})
+
+
+def key_counts(keyed: DataFrame) -> DataFrame:
     """The number of well-formed ``records`` per delivery, table and primary key; null if it is unreadable."""
-    key = _as_key("cells[0]", F.col("table_name")).alias("key_value")
-    return records.where("NOT ragged").groupBy(*TABLE, key).agg(F.count("*").alias("records"))
+    return _tally(keyed.where("NOT ragged").select(*TABLE, "key_value"))
 
 
 def key_faults(keys: DataFrame) -> DataFrame:
@@ -48,10 +59,13 @@ def expected_tables(files: DataFrame) -> DataFrame:
 
 
 def violations(files: DataFrame, checked: DataFrame) -> DataFrame:
-    """Everything that is wrong with each delivery: the rule, the column and value, and how many records."""
+    """Everything that is wrong with each delivery: the rule, the column and value, and how many records.
+
+    ``checked`` has the records of the files with their keys and faults.
+    """
     keys = key_counts(checked)
     lost = expected_tables(files).where("NOT delivered").selectExpr(*TABLE, "'missing_table' AS rule", "0L AS records")
-    key_names = per_table({name: schema.names[0] for name, schema in TABLES.items()}, "string")
+    key_names = per_table({name: primary_key(name) for name in TABLES}, "string")
     bad_keys = key_faults(keys).withColumnRenamed("key_value", "value").withColumn("column_name", key_names)
     bad_cells = _tally(checked.select(*TABLE, F.inline("faults")).withColumnRenamed("cell_text", "value"))
     shared = _tally(_values(checked, "club", "stadium", "not_unique")).where("records > 1")
@@ -65,20 +79,7 @@ def violations(files: DataFrame, checked: DataFrame) -> DataFrame:
 
 def _orphans(records: DataFrame, keys: DataFrame) -> DataFrame:
     """The foreign key values without a parent. They are tallied first, so a popular one is looked up once."""
-    links = per_table(
-        {
-            table: [
-                {"column_name": key.column, "index": schema.names.index(key.column), "parent": key.parent}
-                for key in foreign_keys_of(table)
-            ]
-            for table, schema in TABLES.items()
-        },
-        "array<struct<column_name string, index int, parent string>>",
-    )
-    value = _as_key("cells[index]", F.col("parent"))
-    used = records.select(*TABLE, "cells", F.inline(links)).select(
-        *TABLE, F.lit("orphan").alias("rule"), "column_name", "parent", value.alias("value")
-    )
+    used = records.select(*TABLE, F.lit("orphan").alias("rule"), F.inline("links"))
     parents = keys.where(F.col("table_name").isin(sorted({key.parent for key in FOREIGN_KEYS})))
     present = parents.selectExpr(*DELIVERY, "table_name AS parent", "key_value AS value")
     return _tally(used.dropna(subset=["value"])).join(present, [*DELIVERY, "parent", "value"], "left_anti")
@@ -96,7 +97,11 @@ def _tally(findings: DataFrame) -> DataFrame:
     return findings.groupBy(*findings.columns).agg(F.count("*").alias("records"))
 
 
-def _as_key(text: str, table: Column) -> Column:
-    """A text as a primary key of the table: a name as it is, an id in plain digits."""
-    keyed_by_name = [name for name, schema in TABLES.items() if schema[0].dataType == TEXT]
-    return F.when(table.isin(keyed_by_name), parse(text, TEXT)).otherwise(parse(text, ID).cast("string"))
+def _key(table: str, column: str) -> str:
+    """A name as it is, an id in plain digits."""
+    return f"string({parse_sql(cell(table, column), TABLES[table][column].dataType)})"
+
+
+def _by_table(expressions: dict[str, str]) -> Column:
+    cases = " ".join(f"WHEN '{name}' THEN {expression}" for name, expression in expressions.items())
+    return F.expr(f"CASE table_name {cases} END")

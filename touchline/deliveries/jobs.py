@@ -47,16 +47,17 @@ def check_cell_types(spark: SparkSession, source: str, target: str | None = None
     """Find ragged records, and cells that do not fit the type or length of their column.
 
     The sound records are written typed to ``<target>/typed/<table>``, the others as they came to
-    ``<target>/quarantine``.
+    ``<target>/quarantine/faulty_records``.
     """
     target = output_folder(spark, target)
-    checked = _checked_records(read_delivered_files(spark, source))
+    checked = _stage_checked(records.table_records(read_delivered_files(spark, source)))
     sound = F.size("faults") == 0
+    faulty = checked.where(~sound).select(*RECORD, "faults", "header", "fields")
     run_together(
         spark,
         [
             lambda: refresh.write_typed_tables(checked.where(sound), f"{target}/typed", "league", *RECENCY),
-            lambda: write_output(checked.where(~sound).drop("cells"), f"{target}/quarantine"),
+            lambda: write_output(faulty, f"{target}/quarantine/faulty_records"),
         ],
     )
     return checks.cell_faults(checked)
@@ -64,7 +65,8 @@ def check_cell_types(spark: SparkSession, source: str, target: str | None = None
 
 def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find the primary keys that are repeated or missing within a delivery."""
-    return checks.key_faults(checks.key_counts(records.table_records(read_delivered_files(spark, source))))
+    keyed = checks.with_keys(records.table_records(read_delivered_files(spark, source)))
+    return checks.key_faults(checks.key_counts(keyed))
 
 
 def csv_full_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -75,7 +77,7 @@ def csv_full_refresh(spark: SparkSession, source: str, target: str | None = None
     """
     target = output_folder(spark, target)
     files = read_delivered_files(spark, source)
-    checked = _checked_records(files)
+    checked = _stage_checked(checks.with_keys(records.table_records(files)))
     violations = write_output(checks.violations(files, checked), f"{target}/violations")
     return refresh.publish(files, checked, violations, target)
 
@@ -83,16 +85,20 @@ def csv_full_refresh(spark: SparkSession, source: str, target: str | None = None
 def goal_clock_backfill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn the match clocks in delivered goal files, such as 45+2, into a minute and a half.
 
-    The records are written to the CSV folder ``<target>/goal`` and ragged ones to ``<target>/ragged``;
-    the delivered files stay as they are. Returns each record's id, minute and half.
+    The records are written to the CSV folder ``<target>/goal.csv`` and ragged ones to
+    ``<target>/quarantine/ragged_goals``; the delivered files stay as they are. Returns each record's id, minute
+    and half.
     """
     target = output_folder(spark, target)
+    if target.rstrip("/") == source.rstrip("/"):
+        raise ValueError("The backfill writes goal.csv, so its target must not be the folder that it reads.")
     found = materialize(records.table_records(read_delivered_files(spark, source), "goal"))
+    ragged = found.where("ragged").select(*RECORD, "header", "fields")
     run_together(
         spark,
         [
-            lambda: write_csv(goals.backfill_clocks(found), f"{target}/goal"),
-            lambda: write_output(found.where("ragged").select(*RECORD, "header", "fields"), f"{target}/ragged"),
+            lambda: write_csv(goals.backfill_clocks(found), f"{target}/goal.csv"),
+            lambda: write_output(ragged, f"{target}/quarantine/ragged_goals"),
         ],
     )
     return goals.goal_clocks(found)
@@ -109,12 +115,12 @@ def contract_upsert(spark: SparkSession, source: str, target: str | None = None)
     """Bring ``contract`` up to date: each member's newest delivered record replaces the stored row.
 
     Returns the whole table, with the ``action`` that this run took on each row. Records that cannot be
-    used are written to ``<target>/quarantine`` with the reason.
+    used are written to ``<target>/quarantine/contract_records`` with the reason.
     """
     target = output_folder(spark, target)
     table = working_copy(spark, source, target, "contract")
     judged = materialize(records.with_rejection(records.table_records(read_delivered_files(spark, source), "contract")))
-    write_output(records.rejected(judged), f"{target}/quarantine")
+    write_output(records.rejected(judged), f"{target}/quarantine/contract_records")
     key, *values = TABLES["contract"].names
     newest = latest(records.accepted(judged, "contract"), [key], RECENCY).select(key, *values)
     kept, inserted = upsert(table.read(), newest, [key], values)
@@ -123,8 +129,8 @@ def contract_upsert(spark: SparkSession, source: str, target: str | None = None)
     return merged
 
 
-def _checked_records(files: DataFrame) -> DataFrame:
-    """All records with their faults, stored by table. Only the faulty ones keep their raw form."""
-    checked = records.with_faults(records.table_records(files))
+def _stage_checked(found: DataFrame) -> DataFrame:
+    """The records with their faults, stored by table. Only the faulty ones keep their raw form."""
+    checked = records.with_faults(found)
     raw = {name: F.when(F.size("faults") > 0, F.col(name)) for name in ("header", "fields")}
     return materialize(checked.withColumns(raw), "table_name")

@@ -48,7 +48,10 @@ def new_rows(found: Facts, stored: DataFrame, first_id: int) -> DataFrame:
     """
     order = ["match_id", match_reports.home_first(), "place"]
     numbered = number_rows(without_loaded(found.rows, stored), order, primary_key(found.table), first_id)
-    return numbered if found.measures is None else numbered.join(found.measures, match_reports.PLAYER_KEY, "left")
+    if found.measures is None:
+        return numbered
+    # Spark would size the measures by the compressed pages that they come from, and broadcast far too much.
+    return numbered.join(found.measures.hint("merge"), match_reports.PLAYER_KEY, "left")
 
 
 def append_new_matches(found: Facts, table: VersionedTable) -> DataFrame:

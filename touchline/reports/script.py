@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.combine import small_table
@@ -43,8 +43,8 @@ def split_questions(script: str) -> list[Question]:
 def answer_questions(spark: SparkSession, tables: Mapping[str, DataFrame], script: str, target: str) -> DataFrame:
     """Write each answer to ``<target>/question_<number>`` and return a log with one row per question.
 
-    A question that Spark rejects, say for a misspelt column, is logged as 'failed' and the others still
-    run. Only queries are accepted, so a script cannot change a table.
+    A question that fails, say on a misspelt column or a division by zero, is logged as 'failed' and the others
+    still run. Only queries are accepted, so a script cannot change a table.
     """
     jobs = [partial(_answer, spark, tables, question, target) for question in split_questions(script)]
     return small_table(spark, run_together(spark, jobs), _LOG_SCHEMA)
@@ -57,6 +57,6 @@ def _answer(spark: SparkSession, tables: Mapping[str, DataFrame], question: Ques
     try:
         answer = spark.sql(f"WITH {names} (\n{query}\n)", **tables)
         row_count = write_output(answer, f"{target}/question_{question.number:02d}").count()
-    except AnalysisException as error:
+    except PySparkException as error:
         return question.number, question.title, "failed", None, str(error).strip().splitlines()[0]
     return question.number, question.title, "answered", row_count, None

@@ -51,8 +51,9 @@ def read_delivered_files(spark: SparkSession, source: str) -> DataFrame:
 def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files anywhere under a folder, numbered in path order.
 
-    ``goal.csv``, ``goal-2.csv`` and ``goal/anything.csv`` all belong to the table ``goal``. Folders named
-    ``league=<name>`` and ``delivery=<number>`` say where a file is from; without them there is one delivery.
+    ``goal.csv``, ``goal-2.csv`` and any file in a folder ``goal`` or ``goal.csv`` belong to the table ``goal``.
+    Folders named ``league=<name>`` and ``delivery=<number>`` say where a file is from; without them there is one
+    delivery.
     """
     found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
     ids = number_rows(found.select("path"), ["path"], "file_id")
@@ -67,7 +68,7 @@ def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(from_path(r"/delivery=(\d+)/").cast("int"), F.lit(1)).alias("delivery"),
         F.coalesce(
             from_path(rf"/({tables})(?:[-.][^/]*)?\.csv$"),
-            from_path(rf"/({tables})/[^/]+$"),
+            from_path(rf"/({tables})(?:\.csv)?/[^/]+$"),
             from_path(r"([^/]*)\.csv$"),
         ).alias("table_name"),
         F.col("modificationTime").alias("arrived_at"),

@@ -10,7 +10,7 @@ from touchline.ingestion.facts import Facts
 from touchline.operators.latest import earliest
 from touchline.schemas import FACT_TABLES
 from touchline.session import run_together
-from touchline.sources.tables import read_table, spread, versioned_table
+from touchline.sources.tables import read_table, spread, versioned_table, working_copy
 from touchline.streaming.tables import near_matches_of
 from touchline.workspace import materialize
 
@@ -25,7 +25,7 @@ def ingest_batch(source: str, target: str, pages: DataFrame, batch_id: int) -> N
     parsed = materialize(parse_sections(spread(pages, "page_id"), *loading.REPORT_SECTIONS))
     nearby = near_matches_of(parsed)
     fixture = read_table(spark, source, "fixture").where(nearby)
-    tables = {name: versioned_table(spark, target, name) for name in FACT_TABLES}
+    tables = {name: working_copy(spark, target, target, name) for name in FACT_TABLES}
     stored = {name: table.read().where(nearby) for name, table in tables.items()}
     first_pages = earliest(parsed.where("complete"), ["match_id"], ["page_id"])
     reports = materialize(with_clubs(first_pages, loading.without_loaded(fixture, stored["club_stat"])))

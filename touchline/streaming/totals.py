@@ -22,13 +22,13 @@ APPEARANCE_ROWS = StructType(
 
 def league_table(spark: SparkSession, target: str) -> VersionedTable:
     """The published league table. It has a version for every batch."""
-    return VersionedTable(spark, f"{target}/league_table", schema_of(club_name=TEXT, **_RECORD))
+    return VersionedTable(spark, f"{target}/live_league_table", schema_of(club_name=TEXT, **_RECORD))
 
 
 def player_totals(spark: SparkSession, target: str) -> VersionedTable:
     """The published player totals. They have a version for every batch."""
     schema = schema_of(member_id=ID, name=TEXT, position=TEXT, appearances=COUNT, **_PLAYER_MEASURES)
-    return VersionedTable(spark, f"{target}/player_totals", schema)
+    return VersionedTable(spark, f"{target}/live_player_totals", schema)
 
 
 def update_league_table(source: str, target: str, club_stat: DataFrame, batch_id: int) -> None:
