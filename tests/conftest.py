@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from hypothesis import HealthCheck, settings
 
 from tests.messy import fill_messily
 from tests.support import League
+from touchline.cli import all_jobs
 from touchline.session import build_session
 
 settings.register_profile(
@@ -74,6 +76,24 @@ def messy(request, tmp_path_factory):
     return fill_messily(League(tmp_path_factory.mktemp("messy") / "league"), request.config.getoption("seed"))
 
 
+@pytest.fixture(scope="module")
+def outputs(request, spark):
+    """The finished run of every (job, data) that the module's selected tests name.
+
+    Small jobs leave most cores idle, so they run side by side. A failure is raised in the test that it belongs to.
+    """
+
+    def run(job, folder):
+        return all_jobs()[job](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (case["job"], case["data"]): pool.submit(run, case["job"], request.getfixturevalue(case["data"]))
+            for case in cases
+        }
+
+
 @pytest.fixture
 def league(tmp_path):
     """An empty league folder for a test to fill."""

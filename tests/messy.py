@@ -3,6 +3,7 @@
 import csv
 import datetime
 import io
+import itertools
 import random
 
 from tests import made_up
@@ -28,6 +29,7 @@ VALUES = {
     "yards_out": [18, 19],
     "goals_scored": [0, 1, 1, 2, -1],
 }
+NEW_MATCHES = range(200, 215)
 ROWS = {"venue": 4, "club": 5, "fixture": 118, "club_stat": 1500, "goal": 900, "player_stat": 8000}
 
 
@@ -38,6 +40,10 @@ def fill_messily(league: League, seed: int) -> str:
     for name in ("club_stat", "goal", "player_stat"):
         unloaded = rng.sample(range(15), 9)
         tables[name] = [row for row in tables[name] if row["match_id"] not in unloaded]
+    # Some new matches are between clubs at which every name is registered, so that many names resolve.
+    registered = enumerate(itertools.product(PEOPLE[1:], CLUBS[:2]), 100)
+    tables["club_member"] += [{"member_id": n, "name": name, "club": club} for n, (name, club) in registered]
+    tables["fixture"] += [(match_id, None, *CLUBS[:2]) for match_id in NEW_MATCHES]
     pages = [_page(rng, page_id) for page_id in range(150)]
     files = [_file(rng, file_id) for file_id in range(90)] + made_up.delivery(7) + made_up.delivery(8)
     return league.fill(**tables, saved_page=pages + rng.sample(pages, 20), csv_file=files)
@@ -119,7 +125,7 @@ def _page(rng, page_id):
 
     kind, match_id = rng.choice(["report"] * 4 + ["schedule", "standings", "stadium"]), None
     if kind == "report":
-        url, match_id = f"https://stats.example/{rng.randrange(40)}", rng.choice([None, 999, *range(20)])
+        url, match_id = f"https://stats.example/{rng.randrange(40)}", rng.choice([None, 999, *range(20), *NEW_MATCHES])
         score, shares = (text(0, 1), text(0, 1)), (text("55%"), text("45%"))
         html = made_up.report(score, shares, sheet(), sheet(), some(statistics, 8), some(shot), some(shot))
     elif kind == "schedule":

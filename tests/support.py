@@ -85,9 +85,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_definition(result: DataFrame, folder: str, job: str) -> None:
+def assert_matches_definition(actual: pa.Table, folder: str, job: str) -> None:
     """The result has the columns, types and rows of the job's SQL definition."""
-    actual, expected = result.toArrow(), run_sql(folder, sql_definitions()[job])
+    expected = run_sql(folder, sql_definitions()[job])
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

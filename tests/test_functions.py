@@ -102,7 +102,17 @@ def test_stray_quotes_and_long_fields_do_not_swallow_records(spark):
 
 
 def test_poisson_chances_equal_the_double_sum(spark):
-    means = [(0.0, 0.0), (0.0, 1.5), (1.5, 0.0), (0.01, 0.02), (1.3, 2.1), (19.0, 23.0), (0.5, 300.0), (800.0, 790.0)]
+    means = [
+        (0.0, 0.0),
+        (0.0, 1.5),
+        (1.5, 0.0),
+        (0.01, 0.02),
+        (1.3, 2.1),
+        (19.0, 23.0),
+        (0.5, 300.0),
+        (40.0, 3.0),
+        (800.0, 790.0),
+    ]
 
     def distribution(mean):
         return [
@@ -116,3 +126,8 @@ def test_poisson_chances_equal_the_double_sum(spark):
         own, other = map(distribution, pair)
         assert found["win"] == pytest.approx(sum(p * sum(other[:n]) for n, p in enumerate(own)), abs=1e-10)
         assert found["draw"] == pytest.approx(sum(p * q for p, q in zip(own, other)), abs=1e-10)
+
+
+def test_an_absurdly_lopsided_match_is_a_certain_win(spark):
+    [(found,)] = rows(spark.range(1).select(outcome_chances(F.lit(1e12), F.lit(2.0))))
+    assert found == pytest.approx({"win": 1, "draw": 0}, abs=1e-12)

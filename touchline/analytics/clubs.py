@@ -97,7 +97,7 @@ def _season_records(games: DataFrame) -> DataFrame:
 
 
 def _ranked(records: DataFrame, table: list[str], name: str) -> DataFrame:
-    """Add the rank within each ``table`` by points and goal difference; ties share a rank.
+    """Rank and sort the clubs within each ``table`` by points and goal difference; ties share a rank.
 
     One table may hold most clubs, but only few distinct totals. Those are ranked in place of the clubs.
     """
@@ -105,7 +105,7 @@ def _ranked(records: DataFrame, table: list[str], name: str) -> DataFrame:
     ahead = Window.partitionBy(*table).orderBy(F.desc("points"), F.desc("difference"))
     clubs = materialize(records.withColumn("difference", F.col("goals_for") - F.col("goals_against")))
     ranks = clubs.groupBy(*totals).count().withColumn(name, F.sum("count").over(ahead) - F.col("count") + 1)
-    return clubs.join(ranks, totals).select(*records.columns, name)
+    return clubs.join(ranks, totals).select(*records.columns, name).orderBy(*table, name, "club")
 
 
 def _in_order(games: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from touchline.plans.facts import appearances
 from touchline.plans.profiles import MIN_MINUTES, STYLE_MEASURES
 from touchline.plans.results import match_dates
 from touchline.schemas import TOTAL
-from touchline.workspace import materialize
 
 FORM_DAYS = 30
 MIN_STARTS = 10
@@ -93,7 +92,7 @@ def starting_partnerships(
             "bigint(goals_for) - goals_against AS goal_difference",
         )
     )
-    pairs = frequent_pairs(materialize(starts), ["points", "goal_difference"], min_starts)
+    pairs = frequent_pairs(starts, ["points", "goal_difference"], min_starts)
     return pairs.join(clubs.withColumnRenamed("member_id", "member_a"), "member_a").selectExpr(
         "member_a", "member_b", "club", "teams AS starts", "points", "goal_difference"
     )

@@ -13,22 +13,28 @@ _LARGEST_FACTORIAL = 20
 def outcome_chances(own: Column, other: Column) -> Column:
     """A struct of the probabilities to ``win`` and to ``draw`` with these non-negative mean goals.
 
-    The sum runs over the scores that the own side can reach. ``behind`` carries the probability that the
-    other side has fewer, starting from the lowest score that either side can reach.
+    The sum runs over the scores that the weaker side can reach, carrying each side's probability of having
+    fewer. Beyond those, the own side wins whenever it gets there, so a lopsided match costs no more terms.
     """
     lowest = F.greatest(F.floor(F.least(own - _reach(own), other - _reach(other))), F.lit(0))
-    scores = F.sequence(lowest, F.ceil(own + _reach(own)))
+    weaker = F.least(own, other)
+    scores = F.sequence(lowest, F.ceil(weaker + _reach(weaker)))
     chances = F.transform(scores, lambda goals: F.array(_probability(goals, own), _probability(goals, other)))
-    start = F.struct(*(F.lit(0.0).alias(name) for name in ("win", "draw", "behind")))
+    start = F.struct(*(F.lit(0.0).alias(name) for name in ("win", "draw", "own_fewer", "other_fewer")))
 
     def add_score(so_far: Column, chance: Column) -> Column:
         return F.struct(
-            (so_far["win"] + chance[0] * so_far["behind"]).alias("win"),
+            (so_far["win"] + chance[0] * so_far["other_fewer"]).alias("win"),
             (so_far["draw"] + chance[0] * chance[1]).alias("draw"),
-            (so_far["behind"] + chance[1]).alias("behind"),
+            (so_far["own_fewer"] + chance[0]).alias("own_fewer"),
+            (so_far["other_fewer"] + chance[1]).alias("other_fewer"),
         )
 
-    return F.aggregate(chances, start, add_score)
+    def add_rest(total: Column) -> Column:
+        rest = (1 - total["own_fewer"]) * total["other_fewer"]
+        return F.struct((total["win"] + rest).alias("win"), total["draw"].alias("draw"))
+
+    return F.aggregate(chances, start, add_score, add_rest)
 
 
 def _reach(mean: Column) -> Column:

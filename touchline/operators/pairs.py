@@ -23,8 +23,7 @@ def frequent_pairs(
     A frequent pair either meets in some small team, or both its members are in ``min_teams`` oversized ones.
     So oversized teams are only looked up for those candidates, and one giant team yields no pairs itself.
     """
-    regulars = _frequent(memberships, "member", min_teams)
-    rows = materialize(memberships.join(regulars, "member", "left_semi"))
+    rows = materialize(memberships)
     oversized = materialize(_frequent(rows, "team", small_team + 1))
     totals = [F.sum(name).alias(name) for name in ("teams", *values)]
     pairs = (

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schemas import TABLES
+from touchline.sources import files
 from touchline.sources.tables import conform
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database and those of its typed tables that do not exist yet."""
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+    escaped = files.absolute(spark, location).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{escaped}'")
     for name, schema in TABLES.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, name)} ({schema.toDDL()}) USING parquet")

@@ -14,6 +14,7 @@ from touchline.operators.combine import union_all
 from touchline.operators.latest import latest
 from touchline.operators.salting import lookup
 from touchline.sources.versioned import VersionedTable
+from touchline.workspace import materialize
 
 COMPACT_EVERY = 64
 
@@ -68,7 +69,8 @@ class LiveTotals:
         """Take in a batch and return the totals after it. Rows with a null key are ignored."""
         arrived = batch.select(*self.rows.log.schema.names).dropna(subset=list(self.rows.keys))
         history = self.rows.log.read(batch_id).where(near_matches_of(arrived))
-        before = self.rows.winners(history.join(lookup(arrived, self.scope), list(self.scope), "left_semi"))
+        touched = history.join(lookup(arrived, self.scope), list(self.scope), "left_semi")
+        before = materialize(self.rows.winners(touched))
         after = self.rows.winners(before.unionByName(arrived))
 
         sums = [field for field in self.totals.schema if field.name not in self.keys]
