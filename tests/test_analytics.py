@@ -98,8 +98,11 @@ def test_elo_ratings_equal_a_month_by_month_replay(spark, sample):
     assert_same_rows(jobs.elo_ratings(spark, sample), expected)
 
 
-def test_colley_ratings_solve_their_equations(spark, sample):
-    games = results_of(sample)
+def test_colley_ratings_solve_their_equations_even_if_one_pairing_dominates(spark, sample, league):
+    fields = ("date", "home_club", "away_club", "home_goals", "away_goals")
+    played = [tuple(map(game.get, fields)) for game in results_of(sample)]
+    source = with_results(league, *played, *played[:1] * 20_000)
+    games = results_of(source)
     matches = Counter(game[side] for game in games for side in ("home_club", "away_club"))
     clubs = list(matches)
     matrix, right = 2 * np.eye(len(clubs)), np.ones(len(clubs))
@@ -108,7 +111,7 @@ def test_colley_ratings_solve_their_equations(spark, sample):
         matrix[np.ix_(pair, pair)] += [[1, -1], [-1, 1]]
         right[pair] += (HOME_SCORE[game["outcome"]] - 0.5) * np.array([1, -1])
     expected = zip(clubs, matches.values(), np.linalg.solve(matrix, right).tolist())
-    assert_same_rows(jobs.schedule_adjusted_ratings(spark, sample), expected, tolerance=5e-7)
+    assert_same_rows(jobs.schedule_adjusted_ratings(spark, source), expected, tolerance=5e-7)
 
 
 def test_assist_scores_are_the_stationary_distribution(spark, sample):

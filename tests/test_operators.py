@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.by_hand.values import edit_distance
 from tests.support import assert_same_rows, rows, settings_changed
-from touchline.operators import fixed_point
+from touchline.operators import linear
 from touchline.operators.combine import small_table
 from touchline.operators.components import connected_components
 from touchline.operators.latest import earliest, latest
@@ -93,22 +93,38 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert sorted(map(sorted, groups.values())) == [list(range(301)), list(range(1000, 1200)), [2000], [3000]]
 
 
-def test_fixed_point_equals_the_direct_solution_with_a_split_hub(spark):
+def test_a_damped_system_equals_the_direct_solution_with_a_split_hub(spark):
     size, rng = 60, np.random.default_rng(1)
     shares = (rng.random((size, size)) < 0.04) * rng.random((size, size))
     shares[0, 1:] = 1
     shares *= 0.6 / np.maximum(shares.sum(axis=1, keepdims=True), 1e-9)
     base = rng.normal(size=size)
     links = [(int(a), int(b), shares[a, b]) for a, b in zip(*shares.nonzero())]
-    solved = fixed_point.solve(
-        small_table(spark, enumerate(base), "node int, value double"),
-        small_table(spark, links, "node int, target int, share double"),
+    solved = linear.solve(
+        small_table(spark, enumerate(base), "node int, base double").withColumn("scale", F.lit(1)),
+        small_table(spark, links, "node int, target int, weight double"),
         tolerance=1e-10,
         links_per_piece=7,
     )
     assert_same_rows(solved, enumerate(np.linalg.solve(np.eye(size) - shares.T, base).tolist()), tolerance=1e-8)
 
 
+def test_one_overwhelming_link_does_not_stall_the_solver(spark):
+    size, rng = 30, np.random.default_rng(5)
+    games = np.triu(rng.integers(0, 3, (size, size)), 1).astype(float)
+    games[0, 1] = 1e7
+    games += games.T
+    scale, base = 2 + games.sum(axis=1), rng.normal(size=size) + np.r_[5e6, -5e6, np.zeros(size - 2)]
+    links = [(int(a), int(b), games[a, b] / scale[a]) for a, b in zip(*games.nonzero())]
+    solved = linear.solve(
+        small_table(spark, zip(range(size), base, scale), "node int, base double, scale double"),
+        small_table(spark, links, "node int, target int, weight double"),
+        tolerance=1e-6,
+    )
+    ratings = [value / scale[node] for node, value in sorted(rows(solved))]
+    assert ratings == pytest.approx(np.linalg.solve(np.diag(scale) - games, base), abs=5e-7)
+
+
 @pytest.mark.parametrize(("count", "cell_points"), [(1, 50), (4, 50), (900, 40)])
 def test_neighbours_equal_comparing_all_pairs(spark, count, cell_points):
     # Coarse coordinates make ties. A third of the points are copies of one, and one lies far away.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators import fixed_point
+from touchline.operators import linear
 from touchline.operators.combine import small_table, union_all
 from touchline.operators.components import connected_components
 from touchline.operators.salting import lookup, with_group_extent
@@ -55,10 +55,10 @@ def colley_ratings(games: DataFrame) -> DataFrame:
     pairs = games.groupBy(F.col("club").alias("node"), F.col("opponent").alias("target"))
     net_wins = F.expr("count_if(goals_for > goals_against) - count_if(goals_for < goals_against)")
     meetings = materialize(pairs.agg(F.count("*").alias("games"), net_wins.alias("net_wins")))
-    clubs = lookup(meetings, ["node"], F.sum("games").alias("matches"), F.sum("net_wins").alias("surplus"))
-    solved = fixed_point.solve(
-        base=clubs.selectExpr("node", "surplus / 2 AS value"),
-        links=meetings.join(clubs, "node").selectExpr("node", "target", "games / (2 + matches) AS share"),
+    clubs = lookup(meetings, ["node"], F.sum("games").alias("matches"), (F.sum("net_wins") / 2).alias("base"))
+    solved = linear.solve(
+        nodes=clubs.selectExpr("node", "base", "2 + matches AS scale"),
+        links=meetings.join(clubs, "node").selectExpr("node", "target", "games / (2 + matches) AS weight"),
         tolerance=COLLEY_TOLERANCE,
     )
     return clubs.join(solved, "node").selectExpr("node AS club", "matches", "0.5 + value / (2 + matches) AS rating")
@@ -74,12 +74,8 @@ def assist_network_rank(goals: DataFrame, damping: float = DAMPING) -> DataFrame
     edges = materialize(assisted.groupBy("node", "target").agg(F.count("*").alias("weight")))
     ends = edges.selectExpr("stack(2, node, weight, 0L, target, 0L, weight) AS (node, scored, assists)")
     members = lookup(ends, ["node"], F.sum("scored").alias("scored"), F.sum("assists").alias("assists"))
-    share = F.col("weight") / F.col("scored") * damping
-    solved = fixed_point.solve(
-        base=members.selectExpr("node", "1D AS value"),
-        links=edges.join(members, "node").select("node", "target", share.alias("share")),
-        tolerance=PAGERANK_TOLERANCE,
-    )
+    shares = edges.join(members, "node").withColumn("weight", F.col("weight") / F.col("scored") * damping)
+    solved = linear.solve(members.selectExpr("node", "1D AS base", "1 AS scale"), shares, PAGERANK_TOLERANCE)
     score = F.col("value") / solved.agg(F.avg("value")).first()[0]
     return members.join(solved, "node").select(F.col("node").alias("member_id"), "assists", score.alias("score"))
 
