@@ -3,7 +3,7 @@
 Plain iteration can take thousands of passes when a few links are very heavy. Here the residual is pushed along
 the links a few times, and the estimate then jumps to the mix of those steps and of the last few estimates that
 has the smallest residual (restarted GMRES with memory; Baker, Jessup and Manteuffel, 2005). The mix follows from
-one row of inner products, the only thing that is collected.
+a dozen rows of inner products, the only thing that is collected.
 """
 
 from collections.abc import Sequence
@@ -86,11 +86,9 @@ def _push(state: DataFrame, dealt: DataFrame, column: str, name: str) -> DataFra
 
 
 def _inner_products(state: DataFrame, residuals: Sequence[str]) -> np.ndarray:
-    upper = np.triu_indices(len(residuals))
-    sums = (f"sum({residuals[i]} * {residuals[j]} / scale)" for i, j in zip(*upper))
-    products = np.zeros((len(residuals), len(residuals)))
-    products[upper] = state.selectExpr(f"array({', '.join(sums)})").first()[0]
-    return products + np.triu(products, 1).T
+    lines = state.selectExpr("*", f"posexplode(array({', '.join(residuals)})) AS (line, residual)")
+    sums = ", ".join(f"sum(residual / scale * {other})" for other in residuals)
+    return np.array([products for _, products in sorted(lines.groupBy("line").agg(F.expr(f"array({sums})")).collect())])
 
 
 def _best_mix(products: np.ndarray, smallest: float) -> tuple[np.ndarray, float]:
