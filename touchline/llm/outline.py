@@ -30,7 +30,7 @@ _NOISE_WORDS = set(
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-_MAIN_WORDS = set("article content entry main post story".split())
+_MAIN_WORDS = set("article body content entry main post story".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -152,8 +152,8 @@ class _Reader:
 def _role(tag: str, words: list[str], within: int) -> int:
     """What the markup says an element is. An article's own header holds its title and is no noise."""
     marks = _NOISE_WORDS.intersection(words) | _NOISE_TAGS & {tag}
-    if marks and not (marks == {"header"} and within == ARTICLE):
+    if marks and not (marks == {"header"} and within > PLAIN):
         return NOISE
     if tag == "article":
         return ARTICLE
-    return MAIN if tag == "main" or not _MAIN_WORDS.isdisjoint(words) else PLAIN
+    return MAIN if tag == "main" or tag in _GROUPS and words and _MAIN_WORDS.issuperset(words) else PLAIN

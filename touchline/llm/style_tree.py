@@ -11,6 +11,7 @@ a branch's importance is also weighed by what its markup says it is, and by its
 import math
 from collections.abc import Iterator
 from itertools import compress
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,18 +96,18 @@ def _branch_sums(page: Outline, per_block: list) -> list:
     return sums
 
 
-def _importances(page: Outline, measures: list[dict]) -> list[float]:
+def _importances(page: Outline, measures: list[dict], left: list[bool]) -> list[float]:
     """Each container's composite importance: that of its layout, blended with the mean of all that it holds.
 
-    A block's importance is relative to the page's most varied block. Its entropy is measured against all pages that
-    have the container's parent, so a part that only a few copies share is no template.
+    A block's importance is relative to the most varied of those ``left``. Its entropy is measured against all pages
+    that have the container's parent, so a part that only a few copies share is no template.
     """
     scales = [math.log(max(measures[parent]["pages"], 2)) for parent in page.parents]
     variety = [max(1 - measures[owner]["content_entropy"] / scales[owner], 1e-3) for owner in page.owners]
-    chars, most = _branch_sums(page, list(map(len, page.blocks))), max(variety, default=1)
+    chars, most = _branch_sums(page, list(map(len, page.blocks))), max(compress(variety, left), default=1)
     held, importances = [0.0] * len(chars), [0.0] * len(chars)
     for block, owner, share in zip(page.blocks, page.owners, variety):
-        held[owner] += len(block) * share / most
+        held[owner] += len(block) * min(share / most, 1)
     for node in (node for node in reversed(range(len(chars))) if chars[node]):
         inherited = max(ATTENUATION ** measures[node]["layouts"], 0.5)
         layout = measures[node]["layout_entropy"] / scales[node]
@@ -115,7 +116,7 @@ def _importances(page: Outline, measures: list[dict]) -> list[float]:
     return importances
 
 
-def _main_blocks(page: Outline, measures: list[dict], threshold: float) -> list[str]:
+def _main_blocks(page: Outline, measures: list[dict], threshold: float) -> Iterator[str]:
     """The blocks that are left when the noisy branches are gone.
 
     A branch is noisy if neither it nor any descendant is important, or if it is marked so, unless the mark is on a
@@ -123,29 +124,35 @@ def _main_blocks(page: Outline, measures: list[dict], threshold: float) -> list[
     """
     sizes = list(map(len, page.blocks))
     chars, unlinked, titles = (_branch_sums(page, values) for values in (sizes, page.unlinked, page.titles))
-    kept = [False] * len(chars)
-    for node, importance in reversed(list(enumerate(_importances(page, measures)))):
+    wrappers = (title and 2 * prose > unlinked[0] for title, prose in zip(titles, unlinked))
+    noise = _blocks_under(page, [role == NOISE and not wraps for role, wraps in zip(page.roles, wrappers)])
+    left = _article(page, [not marked for marked in noise])
+
+    important = [False] * len(chars)
+    for node, importance in reversed(list(enumerate(_importances(page, measures, left)))):
         prose = 1 if titles[node] else min(1.5 * unlinked[node] / max(chars[node], 1), 1)
-        marked = page.roles[node] == NOISE and not (titles[node] and 2 * unlinked[node] > unlinked[0])
-        kept[node] = not marked and (kept[node] or prose * importance >= threshold)
-        kept[page.parents[node]] |= kept[node]
+        important[node] |= prose * importance >= threshold
+        important[page.parents[node]] |= important[node]
+    return compress(page.blocks, _article(page, [stays and important[node] for stays, node in zip(left, page.owners)]))
+
+
+def _blocks_under(page: Outline, chosen: list[bool]) -> list[bool]:
+    """Which blocks lie in or below a chosen container."""
     for node, parent in enumerate(page.parents):
-        kept[node] &= kept[parent]
-    inside = _article(page, [kept[owner] for owner in page.owners])
-    return [block for block, owner in zip(page.blocks, page.owners) if kept[owner] and inside[owner]]
+        chosen[node] |= chosen[parent]
+    return [chosen[owner] for owner in page.owners]
 
 
 def _article(page: Outline, left: list[bool]) -> list[bool]:
-    """Which containers lie in the part marked as the article, or else as the main part; all, if there is neither.
+    """Those of the blocks left that are marked as the article, or else as the main part; all, if there is neither.
 
-    A mark is believed if the part has the title or a third of the text that is left.
+    A mark is believed if the part has the title or over a third of the text that is left. The title stays anyway.
     """
     total = sum(compress(page.unlinked, left))
     for role in ARTICLE, MAIN:
-        inside = [own == role for own in page.roles]
-        for node, parent in enumerate(page.parents):
-            inside[node] |= inside[parent]
-        marked = [stays and inside[owner] for stays, owner in zip(left, page.owners)]
-        if any(compress(page.titles, marked)) or 3 * sum(compress(page.unlinked, marked)) > total:
-            return inside
-    return [True] * len(page.paths)
+        marked = list(map(and_, left, _blocks_under(page, [own == role for own in page.roles])))
+        if any(compress(page.titles, marked)):
+            return marked
+        if 3 * sum(compress(page.unlinked, marked)) > total:
+            return list(map(or_, marked, map(and_, left, page.titles)))
+    return left
