@@ -42,9 +42,14 @@ _HARMLESS = """0 00 000 0000 00000 0000000 (0000) 0000-0000 0000-00-00 00.00.000
 
 @dataclass(frozen=True)
 class SpanModel:
-    """A trained tagger. Tags ``2k + 1`` and ``2k + 2`` begin and continue a span of ``kinds[k]``."""
+    """A trained tagger. Tags ``2k + 1`` and ``2k + 2`` begin and continue a span of ``kinds[k]``.
+
+    Where a kind's examples have digits or signs, a span must have one of these ``signs`` too. In billions of plain
+    words, a small network would otherwise always find a few that it takes for the end of an address.
+    """
 
     kinds: list[str]
+    signs: dict[str, set[int]]
     weights: tagger.Weights
 
     def spans(self, texts: list[str], min_confidence: float) -> list[list[Span]]:
@@ -61,7 +66,11 @@ class SpanModel:
                 first += int(start[window])
                 if len(chances := chances[: max(len(texts[owner[window]]) - first, 0)]):
                     pieces[owner[window]].append((kind, first, first + len(chances), float(chances.sum())))
-        return [reconcile(own, min_confidence) for own in pieces]
+        found = (reconcile(own, min_confidence) for own in pieces)
+        return [[span for span in spans if self._has_sign(text, *span)] for text, spans in zip(texts, found)]
+
+    def _has_sign(self, text: str, kind: str, start: int, end: int) -> bool:
+        return kind not in self.signs or not self.signs[kind].isdisjoint(map(_symbol, text[start:end]))
 
     def _decode(self, codes: np.ndarray) -> Iterator[tuple[int, str, int, np.ndarray]]:
         """The Viterbi spans: their window, kind and start, and the chance of that kind at each of their characters."""
@@ -125,7 +134,7 @@ def fit_span_model(labelled: DataFrame, examples: int = 500, steps: int = 300, s
     random = np.random.default_rng(seed)
     weights = tagger.new_weights(SYMBOLS, 2 * len(kinds) + 1, random)
     tagger.train(weights, _batches(sample, kinds, random), steps if kinds else 0)
-    return SpanModel(kinds, weights)
+    return SpanModel(kinds, {kind: signs for kind in kinds if (signs := _signs(sample, kind))}, weights)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, min_confidence: float = 0.9) -> DataFrame:
@@ -184,6 +193,15 @@ def _excerpts(text: str | None, spans: list[dict] | None) -> Iterator[tuple[str,
         yield stratum, text[low:high], inside
 
 
+def _signs(sample: list[Row], kind: str) -> set[int]:
+    """The digits and signs in a kind's spans, however spelled. None, if over a tenth of the spans have none."""
+    spans = [row.text[span.start : span.end] for row in sample for span in row.spans if span.kind == kind]
+    if sum(not _UNUSUAL.search(span) for span in spans) > len(spans) / 10:
+        return set()
+    spans += [re.sub(*respelling, span) for respelling in _RESPELLINGS.get(kind, ()) for span in spans]
+    return set(map(_symbol, _UNUSUAL.findall("".join(spans))))
+
+
 def _batches(sample: list[Row], kinds: list[str], random: np.random.Generator) -> Iterator[np.ndarray]:
     """Endless batches of codes and tags, taking the strata in turn so that a rare kind is learned as well."""
     strata = {}
