@@ -99,18 +99,6 @@ def csv_lines(folder: str) -> list[str]:
     return [parts[0][0], *sorted(line for part in parts for line in part[1:])]
 
 
-@contextmanager
-def settings_changed(spark, settings: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_before_writing(table: str, change: str, after: int = 0):
     """Expect the block to fail when it is about to append to or replace this table, ``after`` so many writes."""

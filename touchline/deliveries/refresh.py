@@ -44,9 +44,10 @@ def publish(files: DataFrame, checked: DataFrame, violations: DataFrame, target:
     )
     offers = before.withColumn("fresh", F.lit(False)).unionByName(accepted.withColumn("fresh", F.lit(True)))
     live = materialize(latest(offers, ["league"], ["delivery", "fresh"]))
-    going_live = checked.join(live.where("fresh"), DELIVERY, "left_semi").withColumn("load", F.lit(load))
-    write_typed_tables(going_live, published.load_folder(target, load), *DELIVERY, "load")
-    register.replace(live)
+    if not live.where("fresh").isEmpty():
+        going_live = checked.join(live.where("fresh"), DELIVERY, "left_semi").withColumn("load", F.lit(load))
+        write_typed_tables(going_live, published.load_folder(target, load), *DELIVERY, "load")
+        register.replace(live)
 
     status = F.when(F.col("refused"), "refused").when(F.col("fresh"), "published").otherwise("superseded")
     records = F.zeroifnull("count")

@@ -1,18 +1,51 @@
-"""The ten tables as a database in the Spark catalog, where SQL finds them by name."""
+"""The ten tables as a database in the Spark catalog, where SQL finds them by name.
+
+The rows lie in a folder and belong to no session. Where the catalog does not outlive its session, as without a
+metastore, a later session calls :func:`open_database` with the same name and folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schemas import TABLES
-from touchline.sources import files
+from touchline.sources import files, published
 from touchline.sources.tables import conform
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database and those of its typed tables that do not exist yet."""
-    escaped = files.absolute(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{escaped}'")
+def open_database(spark: SparkSession, database: str, folder: str) -> None:
+    """Make ``<database>.<table>`` name the tables in a folder: its published deliveries, or else the database's own."""
+    if published.register(spark, folder).version() and not files.exists(spark, f"{folder}/{database}"):
+        expose_published(spark, database, folder)
+    else:
+        create_database(spark, database, folder)
+
+
+def create_database(spark: SparkSession, database: str, folder: str) -> None:
+    """Declare the database and its typed tables at ``<folder>/<database>``, keeping any rows that are there."""
+    _declare_database(spark, database, folder)
+    known = {row.tableName for row in spark.sql(f"SHOW TABLES IN {_quote(database)}").collect()}
     for name, schema in TABLES.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, name)} ({schema.toDDL()}) USING parquet")
+        table, location = qualified(database, name), _address(spark, f"{folder}/{database}/{name}")
+        if name in known:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        else:
+            spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {location}")
+
+
+def expose_published(spark: SparkSession, database: str, folder: str) -> None:
+    """Declare ten views of the deliveries that are live in a folder now, with ``league`` and ``delivery`` in front."""
+    _declare_database(spark, database, folder)
+    folder = files.absolute(spark, folder)
+    [live], loads = published.register(spark, folder).folders() or [None], published.live_loads(spark, folder)
+    for name in TABLES:
+        schema = published.schema(name)
+        if loads:
+            rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quote(f'{load}/{name}')}" for load in loads)
+            columns = ", ".join(map(_quote, schema.names))
+            query = f"SELECT {columns} FROM ({rows}) SEMI JOIN parquet.{_quote(live)} USING (league, delivery, load)"
+        else:
+            columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quote(f.name)}" for f in schema)
+            query = f"SELECT {columns} WHERE false"
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {query}")
 
 
 def insert_rows(rows: DataFrame, database: str, name: str, overwrite: bool = False) -> None:
@@ -25,5 +58,15 @@ def qualified(database: str, name: str) -> str:
     return f"{_quote(database)}.{_quote(name)}"
 
 
+def _declare_database(spark: SparkSession, database: str, folder: str) -> None:
+    """Dropping a database deletes its own folder, so that is an empty one apart from the rows."""
+    location = _address(spark, f"{folder}/_catalog/{database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {location}")
+
+
 def _quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _address(spark: SparkSession, path: str) -> str:
+    return "'" + files.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"

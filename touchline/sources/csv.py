@@ -5,7 +5,7 @@ have their own, which that reader would silently mix up, so they are read as row
 split by ``touchline.deliveries.records``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,20 +18,24 @@ from touchline.sources.tables import spread
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "nullValue": "NULL", "dateFormat": "yyyy-MM-dd"}
 
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of CSV with headers that keeps every text exactly."""
+    return rows.write.format("csv").options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> bool:
-    """Write a CSV folder with headers, keeping every text exactly, and say whether there were rows.
+    """Write a CSV folder and say whether there were rows.
 
     No rows leave the folder as it is: an empty extraction is more often a failure than a result.
     """
     if rows.isEmpty():
         return False
-    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.mode(mode).options(**_DIALECT, **exact).csv(folder)
+    csv_writer(rows).mode(mode).save(folder)
     return True
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Load a folder that :func:`write_csv` made. Texts that are missing tokens become null.
+def read_csv(spark: SparkSession, folder: str | list[str], schema: StructType) -> DataFrame:
+    """Load a folder, or files of it, that :func:`write_csv` made. Texts that are missing tokens become null.
 
     A header or a value that does not fit the schema fails the job instead of turning into nulls.
     """
@@ -53,7 +57,7 @@ def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     ``goal.csv``, ``goal-2.csv`` and any file in a folder ``goal`` or ``goal.csv`` belong to the table ``goal``.
     Folders named ``league=<name>`` and ``delivery=<number>`` say where a file is from; without them there is one
-    delivery.
+    delivery. Such folders may also stand inside the table's.
     """
     found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
     ids = number_rows(found.select("path"), ["path"], "file_id")
@@ -62,13 +66,15 @@ def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
     def from_path(pattern: str) -> Column:
         return null_if_empty(F.regexp_extract("path", pattern, 1))
 
+    league = from_path("/league=([^/]+)/")
+    unescaped = F.try_url_decode(F.replace(league, F.lit("+"), F.lit("%2B")))
     return found.join(ids, "path").select(
         "file_id",
-        F.coalesce(from_path("/league=([^/]+)/"), F.lit("default")).alias("league"),
+        F.coalesce(unescaped, league, F.lit("default")).alias("league"),
         F.coalesce(from_path(r"/delivery=(\d+)/").cast("int"), F.lit(1)).alias("delivery"),
         F.coalesce(
             from_path(rf"/({tables})(?:[-.][^/]*)?\.csv$"),
-            from_path(rf"/({tables})(?:\.csv)?/[^/]+$"),
+            from_path(rf"/({tables})(?:\.csv)?/(?:[^/]+=[^/]*/)*[^/]+$"),
             from_path(r"([^/]*)\.csv$"),
         ).alias("table_name"),
         F.col("modificationTime").alias("arrived_at"),

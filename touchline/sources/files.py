@@ -1,7 +1,10 @@
-"""Looking at paths on any file system that Spark can read."""
+"""Paths on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
 
+# Writer options that make sure of the file _SUCCESS in a finished folder.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system wants it."""
@@ -26,3 +29,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     filesystem, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    filesystem, location = locate(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for one that the caller has made itself, under a new name, in this run."""
+    filesystem, location = locate(spark, path)
+    filesystem.delete(location, True)
+    filesystem.cancelDeleteOnExit(location)

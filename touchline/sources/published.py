@@ -22,11 +22,21 @@ def load_folder(folder: str, load: str) -> str:
     return f"{folder}/loads/{load}"
 
 
+def live_loads(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of those runs of the refresh that still have a league live."""
+    loads = register(spark, folder).read().select("load").distinct().collect()
+    return sorted(load_folder(folder, row.load) for row in loads)
+
+
+def schema(name: str) -> StructType:
+    """The columns of a published table."""
+    return StructType([*schema_of(league=TEXT, delivery=INT), *TABLES[name]])
+
+
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of every league's live delivery, with ``league`` and ``delivery`` in front."""
     live = register(spark, folder).read()
-    schema = StructType([*live.schema, *TABLES[name]])
-    # One row per earlier run of the refresh that still has a league live.
-    parts = [f"{load_folder(folder, row.load)}/{name}" for row in live.select("load").distinct().collect()]
-    rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    stored = StructType([*live.schema, *TABLES[name]])
+    parts = [f"{load}/{name}" for load in live_loads(spark, folder)]
+    rows = spark.read.schema(stored).parquet(*parts) if parts else spark.createDataFrame([], stored)
     return rows.join(live, live.columns, "left_semi").drop("load")

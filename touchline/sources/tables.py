@@ -1,7 +1,8 @@
 """League folders: the ten stored tables side by side under one path. Schemas are declared, never inferred.
 
-A table is looked for in three forms, in this order: the versioned table ``<folder>/<name>`` that jobs
-change, plain Parquet at ``<folder>/<name>.parquet``, and the deliveries published in the folder.
+A folder starts from plain Parquet at ``<folder>/<name>.parquet``, or from the deliveries published in it. Jobs keep
+their changes in a versioned table that belongs to that start. So a new publication replaces all ten tables for every
+reader, whatever was changed before.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from touchline.sources.versioned import VersionedTable, select_as
 
 
 def versioned_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
-    """The changeable form of a stored table."""
+    """The changeable form of a stored table, since the folder's last publication if it has had one."""
+    if publication := published.register(spark, folder).version():
+        folder = f"{folder}/changed_since/{publication}"
     return VersionedTable(spark, f"{folder}/{name}", TABLES[name])
 
 
@@ -22,10 +25,10 @@ def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     table, plain = versioned_table(spark, folder, name), f"{folder}/{name}.parquet"
     if table.version():
         return table.read()
-    if files.exists(spark, plain):
-        return spark.read.schema(TABLES[name]).parquet(plain)
     if published.register(spark, folder).version():
         return published.read_published(spark, folder, name).drop("league", "delivery")
+    if files.exists(spark, plain):
+        return spark.read.schema(TABLES[name]).parquet(plain)
     return None
 
 
@@ -56,9 +59,9 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return select_as(rows.withColumns(absent), TABLES[name])
 
 
-def write_output(rows: DataFrame, folder: str) -> DataFrame:
+def write_output(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Replace a plain Parquet folder by a result that can be computed again, and return it as stored."""
-    rows.write.parquet(folder, mode="overwrite")
+    rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

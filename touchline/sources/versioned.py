@@ -44,14 +44,14 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or were at ``version``. Later changes do not affect the result."""
-        return self._read(self._folders(version))
+        return self._read(self.folders(version))
 
     def next_id(self) -> int:
         """The id after the highest in the first column, or 1 for an empty table.
 
         The highest is nearly always in the newest change, and file statistics then rule out the older ones.
         """
-        key, folders, highest = F.col(self.schema.names[0]), self._folders(), None
+        key, folders, highest = F.col(self.schema.names[0]), self.folders(), None
         for part in filter(None, (folders[-1:], folders[:-1])):
             rows = self._read(part) if highest is None else self._read(part).where(key > highest)
             highest = rows.agg(F.coalesce(F.max(key), F.lit(highest))).first()[0]
@@ -73,8 +73,7 @@ class VersionedTable:
                 return self._read([change.folder])
         version = version or (changes[-1].version + 1 if changes else 1)
         folder = f"{self.path}/{version:010d}-{kind}-{uuid4().hex[:8]}"
-        writer = select_as(rows, self.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        select_as(rows, self.schema).write.options(**files.MARK_SUCCESS).parquet(folder)
         return self._read([folder])
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -82,7 +81,8 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _folders(self, version: int | None = None) -> list[str]:
+    def folders(self, version: int | None = None) -> list[str]:
+        """The subfolders that make up the table now, or did at ``version``, oldest first."""
         folders = []
         for change in self._changes():
             if version is None or change.version <= version:

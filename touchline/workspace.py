@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.files import locate
+from touchline.sources.files import locate, remove
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -64,6 +64,4 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _open_stages.reset(token)
         for folder in stages:
-            filesystem, path = locate(spark, folder)
-            filesystem.delete(path, True)
-            filesystem.cancelDeleteOnExit(path)
+            remove(spark, folder)
