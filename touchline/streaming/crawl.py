@@ -9,6 +9,14 @@ from touchline.schemas import COUNT, TEXT, schema_of
 from touchline.sources.versioned import VersionedTable
 from touchline.streaming.tables import UpsertTable
 
+# One id per page ever seen would outgrow the heap, so the state is kept on disk and only its changes are uploaded.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def hourly_counts(pages: DataFrame) -> DataFrame:
     """Failed, incomplete and complete fetches per kind and UTC hour, each ``page_id`` counted once.

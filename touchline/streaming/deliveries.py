@@ -1,5 +1,7 @@
 """A typed player statistics table that follows the CSV files as they arrive, in any order."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -8,7 +10,7 @@ from touchline.schemas import ID, INT, TABLES, TEXT, schema_of
 from touchline.session import run_together
 from touchline.sources.tables import spread
 from touchline.sources.versioned import VersionedTable
-from touchline.streaming.tables import UpsertTable
+from touchline.streaming.tables import Retention, UpsertTable
 from touchline.workspace import materialize
 
 
@@ -24,14 +26,15 @@ def rejected_records(spark: SparkSession, target: str) -> VersionedTable:
     return VersionedTable(spark, f"{target}/rejected_records", records.REJECTED)
 
 
-def load_batch(target: str, files: DataFrame, batch_id: int) -> None:
+def load_batch(target: str, retention: Retention, files: DataFrame, batch_id: int) -> None:
     """Upsert the sound records of these files, and quarantine the others."""
     spark = files.sparkSession
     judged = materialize(records.with_rejection(records.table_records(spread(files, "file_id"), "player_stat")))
+    table = replace(delivered_player_stats(spark, target), retention=retention)
     run_together(
         spark,
         [
-            lambda: delivered_player_stats(spark, target).upsert(records.accepted(judged, "player_stat"), batch_id),
+            lambda: table.upsert(records.accepted(judged, "player_stat"), batch_id),
             lambda: rejected_records(spark, target).append(records.rejected(judged), batch_id + 1),
         ],
     )

@@ -1,34 +1,53 @@
 """Running a streaming job over a folder of arriving Parquet files, or over history replayed as arrivals."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from touchline.session import PAGE_SCANS, settings_changed
+from touchline.sources import files
 from touchline.workspace import short_lived_stages
 
 REPLAY_BATCHES = 3
-FILES_PER_BATCH = 10_000
+BATCH_BYTES = 64 << 30
+# About as many pages or delivered files, and as many fact rows, as make BATCH_BYTES.
+FILE_ROWS = 500_000
+FACT_ROWS = 1_000_000_000
+
+Sink = Callable[[DataFrame], DataStreamWriter]
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A streaming job: what arrives, and the ``sink`` that it flows into. Progress is kept in ``folder``."""
+    """A streaming job: what arrives, and the ``sink`` that it flows into. Progress is kept in ``folder``.
+
+    A batch takes up to ``batch_bytes`` of an inbox, or about ``batch_rows`` of a history. File times say nothing about
+    ids, so a sink that needs its rows in order must take all waiting files, with ``batch_bytes`` None, and cut them up
+    by id itself, as :func:`each_id_range` does.
+    """
 
     spark: SparkSession
     schema: StructType
-    sink: Callable[[DataFrame], DataStreamWriter]
+    sink: Sink
     folder: str
+    batch_rows: int = FACT_ROWS
+    batch_bytes: int | None = BATCH_BYTES
+    settings: Mapping[str, str] = field(default_factory=dict)
 
-    def start(self, inbox: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
         """Start where the job last stopped. With an ``interval`` it keeps running, else until it has caught up."""
-        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        writer = self.sink(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/progress")
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        with settings_changed(self.spark, {**PAGE_SCANS, **self.settings}):
+            arrivals = self.spark.readStream.schema(self.schema).options(**limit).parquet(inbox)
+            writer = self.sink(arrivals).option("checkpointLocation", f"{self.folder}/progress")
+            return writer.trigger(**trigger).start()
 
     def run(self, inbox: str | None, interval: str | None, history: Callable[[], DataFrame], batches: int) -> None:
         """Follow an inbox or, without one, replay the history."""
@@ -38,19 +57,39 @@ class Feed:
             self.replay(history(), batches)
 
     def replay(self, history: DataFrame, batches: int = REPLAY_BATCHES) -> None:
-        """Backfill: deliver stored rows in the order of their first column, restarting the job for each batch."""
-        order, inbox = self.schema.names[0], f"{self.folder}/replayed"
-        ends = sorted(set(history.approxQuantile(order, [part / batches for part in range(1, batches)], 0.01)))
-        remaining = history.select(*self.schema.names)
-        for end in [*ends, None]:
-            due = F.lit(True) if end is None else F.col(order) <= int(end)
-            remaining.where(due).write.parquet(inbox, mode="append")
-            remaining = remaining.where(~due)
-            # All files of one delivery must share a batch, because among them there is no order.
-            self.start(inbox, files_per_batch=2**31 - 1).awaitTermination()
-
-
-def each_batch(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame], DataStreamWriter]:
+        """Backfill: deliver stored rows in at least ``batches`` ranges of their first column, lowest first.
+
+        A range is delivered by giving its finished folder the name of its last id. So a later replay first lets the
+        job catch up with those folders, and then delivers only higher ids.
+        """
+        order, inbox = self.schema.names[0], f"{self.folder}/through_*"
+        rows = history.select(*self.schema.names)
+        if delivered := files.matching(self.spark, inbox):
+            self.start(inbox).awaitTermination()
+            rows = rows.where(F.col(order) > max(int(folder.rpartition("_")[2]) for folder in delivered))
+        if not (ends := range_ends(rows, self.batch_rows, batches)):
+            return
+        staged = f"{self.folder}/staged-{uuid4().hex}"
+        ranged = rows.withColumn("through", _range_end(F.col(order), ends))
+        ranged.write.partitionBy("through").parquet(staged)
+        for end in ends:
+            if files.exists(self.spark, f"{staged}/through={end}"):
+                files.rename(self.spark, f"{staged}/through={end}", f"{self.folder}/through_{end}")
+                self.start(inbox).awaitTermination()
+
+
+def range_ends(rows: DataFrame, range_rows: int, at_least: int = 1) -> list[int]:
+    """The last ids of equal ranges of the first column, with at most about ``range_rows`` rows each."""
+    count, highest = rows.agg(F.count(rows.columns[0]), F.max(rows.columns[0])).first()
+    if not count:
+        return []
+    parts = max(math.ceil(count / range_rows), at_least)
+    shares = [part / parts for part in range(1, parts)]
+    cuts = rows.approxQuantile(rows.columns[0], shares, 0.05 / parts) if shares else []
+    return sorted({highest, *(min(int(cut), highest) for cut in cuts)})
+
+
+def each_batch(handle: Callable[[DataFrame, int], None]) -> Sink:
     """A sink that hands every micro-batch and its number to ``handle``, and clears up its working space."""
 
     def handle_tidily(batch: DataFrame, batch_id: int) -> None:
@@ -58,3 +97,26 @@ def each_batch(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame]
             handle(batch, batch_id)
 
     return lambda arrivals: arrivals.writeStream.foreachBatch(handle_tidily)
+
+
+def each_id_range(handle: Callable[[DataFrame], None], range_rows: int) -> Sink:
+    """A sink that hands on every micro-batch in ranges of its first column, lowest first.
+
+    After a stop all ranges of the batch come again, so ``handle`` must not mind rows that it has had.
+    """
+
+    def handle_in_order(batch: DataFrame, batch_id: int) -> None:
+        order, rest = F.col(batch.columns[0]), batch
+        for end in range_ends(batch, range_rows):
+            with short_lived_stages(batch.sparkSession):
+                handle(rest.where(order <= end))
+            rest = batch.where(order > end)
+
+    return lambda arrivals: arrivals.writeStream.foreachBatch(handle_in_order)
+
+
+def _range_end(value: Column, ends: Sequence[int]) -> Column:
+    """The first of the ascending ends that is not below the value, by binary search."""
+    if half := len(ends) // 2:
+        return F.when(value <= ends[half - 1], _range_end(value, ends[:half])).otherwise(_range_end(value, ends[half:]))
+    return F.lit(ends[0])

@@ -2,7 +2,8 @@
 
 Each follows the Parquet files that arrive in ``inbox``, from where it last stopped with the same ``target``.
 It ends once it has caught up or, given an ``interval`` such as "1 minute", keeps running. Without an inbox it
-backfills: the table in ``source`` is replayed as arrivals, in ``batches`` parts. It returns the resulting table.
+backfills: the table in ``source`` is replayed as arrivals, in at least ``batches`` parts of at most about
+``batch_rows`` rows, leaving out what an earlier backfill delivered. It returns the resulting table.
 """
 
 from functools import partial
@@ -15,7 +16,8 @@ from touchline.sources.csv import read_delivered_files
 from touchline.sources.pages import read_pages
 from touchline.sources.tables import read_table
 from touchline.streaming import crawl, deliveries, matches, totals
-from touchline.streaming.feeds import REPLAY_BATCHES, Feed, each_batch
+from touchline.streaming.feeds import FACT_ROWS, FILE_ROWS, REPLAY_BATCHES, Feed, each_batch, each_id_range
+from touchline.streaming.tables import Retention
 from touchline.workspace import output_folder
 
 __all__ = [
@@ -34,14 +36,15 @@ def stream_match_ingest(
     inbox: str | None = None,
     interval: str | None = None,
     batches: int = REPLAY_BATCHES,
+    batch_rows: int = FILE_ROWS,
 ) -> DataFrame:
     """Load each match into the three fact tables once, when its first complete report arrives.
 
     Bad pages and unknown names go to ``<target>/rejects``. Returns a summary row per loaded match.
     """
     target = output_folder(spark, target)
-    sink = each_batch(partial(matches.ingest_batch, source, target))
-    feed = Feed(spark, SAVED_PAGE, sink, f"{target}/feeds/match_ingest")
+    sink = each_id_range(partial(matches.ingest_batch, source, target), batch_rows)
+    feed = Feed(spark, SAVED_PAGE, sink, f"{target}/feeds/match_ingest", batch_rows, batch_bytes=None)
     feed.run(inbox, interval, partial(read_pages, spark, source), batches)
     return matches.loaded_matches(spark, target)
 
@@ -53,13 +56,15 @@ def stream_csv_load(
     inbox: str | None = None,
     interval: str | None = None,
     batches: int = REPLAY_BATCHES,
+    batch_rows: int = FILE_ROWS,
 ) -> DataFrame:
     """Keep the leagues' delivered player statistics current, however late or out of order their files come.
 
     All typed columns are stored; the main ones are returned.
     """
     target = output_folder(spark, target)
-    feed = Feed(spark, CSV_FILE, each_batch(partial(deliveries.load_batch, target)), f"{target}/feeds/csv_load")
+    sink = each_batch(partial(deliveries.load_batch, target, Retention()))
+    feed = Feed(spark, CSV_FILE, sink, f"{target}/feeds/csv_load", batch_rows)
     feed.run(inbox, interval, partial(read_delivered_files, spark, source), batches)
     table = deliveries.delivered_player_stats(spark, target).read()
     return table.select("league", "stat_id", "delivery", "match_id", "member_id", "minutes", "goals", "xg", "started")
@@ -72,11 +77,12 @@ def stream_league_table(
     inbox: str | None = None,
     interval: str | None = None,
     batches: int = REPLAY_BATCHES,
+    batch_rows: int = FACT_ROWS,
 ) -> DataFrame:
     """Publish the league table after every batch of club rows, with corrected scores replacing earlier ones."""
     target = output_folder(spark, target)
-    sink = each_batch(partial(totals.update_league_table, source, target))
-    feed = Feed(spark, totals.SCORE_ROWS, sink, f"{target}/feeds/league_table")
+    sink = each_batch(partial(totals.update_league_table, source, target, Retention()))
+    feed = Feed(spark, totals.SCORE_ROWS, sink, f"{target}/feeds/league_table", batch_rows)
     feed.run(inbox, interval, partial(read_table, spark, source, "club_stat"), batches)
     return totals.league_table(spark, target).read()
 
@@ -88,11 +94,12 @@ def stream_player_totals(
     inbox: str | None = None,
     interval: str | None = None,
     batches: int = REPLAY_BATCHES,
+    batch_rows: int = FACT_ROWS,
 ) -> DataFrame:
     """Publish every player's totals after each batch of appearances, with reruns replacing earlier rows."""
     target = output_folder(spark, target)
-    sink = each_batch(partial(totals.update_player_totals, source, target))
-    feed = Feed(spark, totals.APPEARANCE_ROWS, sink, f"{target}/feeds/player_totals")
+    sink = each_batch(partial(totals.update_player_totals, source, target, Retention()))
+    feed = Feed(spark, totals.APPEARANCE_ROWS, sink, f"{target}/feeds/player_totals", batch_rows)
     feed.run(inbox, interval, partial(read_table, spark, source, "player_stat"), batches)
     return totals.player_totals(spark, target).read()
 
@@ -104,6 +111,7 @@ def stream_crawl_health(
     inbox: str | None = None,
     interval: str | None = None,
     batches: int = REPLAY_BATCHES,
+    batch_rows: int = FILE_ROWS,
 ) -> DataFrame:
     """Count failed, incomplete and complete fetches per hour, to notice when a site blocks the crawl."""
     target = output_folder(spark, target)
@@ -112,6 +120,6 @@ def stream_crawl_health(
     def sink(pages: DataFrame) -> DataStreamWriter:
         return crawl.hourly_counts(pages).writeStream.outputMode("update").foreachBatch(table.upsert)
 
-    feed = Feed(spark, SAVED_PAGE, sink, f"{target}/feeds/crawl_health")
+    feed = Feed(spark, SAVED_PAGE, sink, f"{target}/feeds/crawl_health", batch_rows, settings=crawl.STATE_ON_DISK)
     feed.run(inbox, interval, partial(read_pages, spark, source), batches)
     return table.read()

@@ -15,7 +15,7 @@ from touchline.streaming.tables import near_matches_of
 from touchline.workspace import materialize
 
 
-def ingest_batch(source: str, target: str, pages: DataFrame, batch_id: int) -> None:
+def ingest_batch(source: str, target: str, pages: DataFrame) -> None:
     """Append the new matches among these pages to the fact tables in ``target``.
 
     Every match has rows in ``club_stat``, which is written last and so says which matches are loaded. A later
@@ -31,19 +31,25 @@ def ingest_batch(source: str, target: str, pages: DataFrame, batch_id: int) -> N
     reports = materialize(with_clubs(first_pages, loading.without_loaded(fixture, stored["club_stat"])))
     players, goals, clubs = found = loading.all_facts(reports, read_table(spark, source, "club_member"))
 
-    def new_rows(facts: Facts) -> DataFrame:
+    def new_rows(facts: Facts) -> DataFrame | None:
         return loading.new_rows(facts, stored[facts.table], tables[facts.table].next_id())
 
+    def append(name: str, rows: DataFrame | None) -> None:
+        if rows is not None:
+            tables[name].append(rows)
+        elif not tables[name].version():
+            tables[name].append(stored[name])
+
     *_, club_rows = run_together(
         spark,
         [
-            lambda: tables["player_stat"].append(new_rows(players)),
-            lambda: tables["goal"].append(new_rows(goals)),
+            lambda: append("player_stat", new_rows(players)),
+            lambda: append("goal", new_rows(goals)),
             lambda: loading.record_rejects(loading.all_rejects(parsed, fixture, found), target),
             lambda: new_rows(clubs),
         ],
     )
-    tables["club_stat"].append(club_rows)
+    append("club_stat", club_rows)
 
 
 def loaded_matches(spark: SparkSession, target: str) -> DataFrame:

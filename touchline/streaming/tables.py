@@ -5,7 +5,7 @@ a batch after a stop, the writes that had finished are skipped and the others co
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,40 @@ from pyspark.sql import functions as F
 from touchline.operators.combine import union_all
 from touchline.operators.latest import latest
 from touchline.operators.salting import lookup
+from touchline.sources import files
 from touchline.sources.versioned import VersionedTable
 from touchline.workspace import materialize
 
 COMPACT_EVERY = 64
+KEPT_VERSIONS = 3
+
+
+class Retention:
+    """Writes a run's batches, and removes those of its own that the last ``kept`` versions no longer need.
+
+    A repeated batch reads the version before its own, so at least two are kept. What an earlier run wrote stays.
+    """
+
+    def __init__(self, kept: int = KEPT_VERSIONS):
+        self.kept, self.written = max(kept, 2), {}
+
+    def append(self, table: VersionedTable, rows: DataFrame, version: int) -> DataFrame:
+        """As :meth:`VersionedTable.append`."""
+        return self._write(table, table.append, rows, version)
+
+    def replace(self, table: VersionedTable, rows: DataFrame, version: int) -> DataFrame:
+        """As :meth:`VersionedTable.replace`."""
+        return self._write(table, table.replace, rows, version)
+
+    def _write(self, table: VersionedTable, write: Callable, rows: DataFrame, version: int) -> DataFrame:
+        own, is_new = self.written.setdefault(table.path, []), table.version() < version
+        stored = write(rows, version)
+        if is_new:
+            own.append(table.folders(version)[-1])
+        needed = table.folders(version - self.kept + 1)
+        while own and needed and own[0] < needed[0]:
+            files.remove(table.spark, own.pop(0))
+        return stored
 
 
 @dataclass(frozen=True)
@@ -31,6 +61,7 @@ class UpsertTable:
     keys: Sequence[str]
     order: Sequence[str]
     compact_every: int = COMPACT_EVERY
+    retention: Retention = field(default_factory=Retention)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -44,10 +75,10 @@ class UpsertTable:
         """Take in a batch."""
         version = batch_id + 1
         if version % self.compact_every:
-            self.log.append(rows, version)
+            self.retention.append(self.log, rows, version)
         else:
             everything = self.log.read(batch_id).unionByName(rows.selectExpr(*self.log.schema.names))
-            self.log.replace(self.winners(everything).orderBy(*self.keys), version)
+            self.retention.replace(self.log, self.winners(everything).orderBy(*self.keys), version)
 
 
 @dataclass(frozen=True)
@@ -73,12 +104,12 @@ class LiveTotals:
         before = materialize(self.rows.winners(touched))
         after = self.rows.winners(before.unionByName(arrived))
 
-        sums = [field for field in self.totals.schema if field.name not in self.keys]
-        withdrawn = self.contribution(before).withColumns({field.name: -F.col(field.name) for field in sums})
+        sums = [f for f in self.totals.schema if f.name not in self.keys]
+        withdrawn = self.contribution(before).withColumns({f.name: -F.col(f.name) for f in sums})
         entries = union_all([self.totals.read(batch_id), withdrawn, self.contribution(after)])
         totals = entries.groupBy(*self.keys).agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums))
         self.rows.upsert(arrived, batch_id)
-        return self.totals.replace(totals, batch_id + 1)
+        return self.rows.retention.replace(self.totals, totals, batch_id + 1)
 
 
 def near_matches_of(batch: DataFrame) -> Column:

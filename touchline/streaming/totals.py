@@ -8,7 +8,7 @@ from touchline.plans.standings import registered_club_records, score_margins
 from touchline.schemas import COUNT, ID, NATURAL_KEYS, TABLES, TEXT, TOTAL, primary_key, schema_of
 from touchline.sources.tables import read_table
 from touchline.sources.versioned import VersionedTable
-from touchline.streaming.tables import LiveTotals, UpsertTable
+from touchline.streaming.tables import LiveTotals, Retention, UpsertTable
 
 _PLAYER_MEASURES = {"minutes": COUNT, "goals": COUNT, "assists": COUNT, "xg": TOTAL}
 _RECORD = dict.fromkeys(("games_played", "wins", "draws", "losses", "points", "goal_difference"), COUNT)
@@ -21,48 +21,51 @@ APPEARANCE_ROWS = StructType(
 
 
 def league_table(spark: SparkSession, target: str) -> VersionedTable:
-    """The published league table. It has a version for every batch."""
+    """The published league table. Every batch writes a version."""
     return VersionedTable(spark, f"{target}/live_league_table", schema_of(club_name=TEXT, **_RECORD))
 
 
 def player_totals(spark: SparkSession, target: str) -> VersionedTable:
-    """The published player totals. They have a version for every batch."""
+    """The published player totals. Every batch writes a version."""
     schema = schema_of(member_id=ID, name=TEXT, position=TEXT, appearances=COUNT, **_PLAYER_MEASURES)
     return VersionedTable(spark, f"{target}/live_player_totals", schema)
 
 
-def update_league_table(source: str, target: str, club_stat: DataFrame, batch_id: int) -> None:
+def update_league_table(source: str, target: str, retention: Retention, club_stat: DataFrame, batch_id: int) -> None:
     """Take in a batch of club rows. A match counts as soon as its second side has arrived."""
     spark = club_stat.sparkSession
     margins = LiveTotals(
-        rows=_current_rows(spark, target, "club_stat", SCORE_ROWS),
+        rows=_current_rows(spark, target, "club_stat", SCORE_ROWS, retention),
         scope=["match_id"],
         contribution=score_margins,
         totals=VersionedTable(spark, f"{target}/state/club_margins", schema_of(club=TEXT, margin=COUNT, games=COUNT)),
         keys=["club", "margin"],
     )
     records = registered_club_records(margins.update(club_stat, batch_id), read_table(spark, source, "club"))
-    league_table(spark, target).replace(records, batch_id + 1)
+    retention.replace(league_table(spark, target), records, batch_id + 1)
 
 
-def update_player_totals(source: str, target: str, player_stat: DataFrame, batch_id: int) -> None:
+def update_player_totals(source: str, target: str, retention: Retention, player_stat: DataFrame, batch_id: int) -> None:
     """Take in a batch of appearances. Sums are kept for everyone, so a player registered later lacks nothing."""
     spark = player_stat.sparkSession
     schema = schema_of(member_id=ID, appearances=COUNT, **_PLAYER_MEASURES)
     sums = LiveTotals(
-        rows=_current_rows(spark, target, "player_stat", APPEARANCE_ROWS),
+        rows=_current_rows(spark, target, "player_stat", APPEARANCE_ROWS, retention),
         scope=NATURAL_KEYS["player_stat"],
         contribution=_appearance_values,
         totals=VersionedTable(spark, f"{target}/state/member_sums", schema),
         keys=["member_id"],
     )
     people = read_table(spark, source, "club_member").join(read_table(spark, source, "player"), "member_id")
-    player_totals(spark, target).replace(sums.update(player_stat, batch_id).join(people, "member_id"), batch_id + 1)
+    named = sums.update(player_stat, batch_id).join(people, "member_id")
+    retention.replace(player_totals(spark, target), named, batch_id + 1)
 
 
-def _current_rows(spark: SparkSession, target: str, table: str, schema: StructType) -> UpsertTable:
+def _current_rows(
+    spark: SparkSession, target: str, table: str, schema: StructType, retention: Retention
+) -> UpsertTable:
     log = VersionedTable(spark, f"{target}/state/{table}", schema)
-    return UpsertTable(log, NATURAL_KEYS[table], [primary_key(table)])
+    return UpsertTable(log, NATURAL_KEYS[table], [primary_key(table)], retention=retention)
 
 
 def _appearance_values(rows: DataFrame) -> DataFrame:
