@@ -1,12 +1,16 @@
 import datetime
+from pathlib import Path
 
 import pytest
 
 from tests.made_up import ONE_NIL, fetch, listing, page, report, row, table, two_clubs
-from tests.support import assert_same_rows, records, rows, stopped_before_writing
-from touchline.ingestion import jobs
+from tests.support import assert_same_rows, csv_lines, records, rows, stopped_before_writing
+from touchline.extraction.pages import parse_sections
+from touchline.ingestion import incremental, jobs
 from touchline.ingestion.loading import rejects_table
-from touchline.schemas import FACT_TABLES
+from touchline.schemas import FACT_TABLES, TABLES
+from touchline.sources.csv import read_csv
+from touchline.sources.csv_table import CsvTable
 from touchline.sources.tables import read_table
 
 
@@ -144,3 +148,52 @@ def test_corrections_reach_every_stored_copy_or_none(spark, league, target):
     assert_same_rows(
         jobs.corrected_score_merge(spark, league.path, target), [(*values, "unchanged") for values in merged]
     )
+
+
+def test_a_rerun_parses_only_new_pages_and_those_whose_basis_has_changed(spark, league, target, monkeypatch):
+    def load():
+        seen.clear()
+        return {row[0]: row[2:] for row in rows(jobs.match_report_ingest(spark, league.path, target))}
+
+    def parse(pages, *sections):
+        seen.extend(page_id for (page_id,) in rows(pages.select("page_id")))
+        return parse_sections(pages, *sections)
+
+    seen, pages = [], [fetch(1, "report", report(home=["Stranger"]), match_id=1), fetch(2, "report", None, match_id=2)]
+    monkeypatch.setattr(incremental, "parse_sections", parse)
+    two_clubs(league, *pages)
+    assert load()[1] == ("loaded", 0, 0, 2)
+    written = set(Path(target).rglob("*"))
+    assert load()[1] == ("skipped", 0, 0, 0) and seen == [] and set(Path(target).rglob("*")) == written
+    two_clubs(league, *pages, fetch(3, "report", ONE_NIL, match_id=2))
+    assert load()[2] == ("loaded", 3, 1, 2) and seen == [3]
+    league.fill(club_member=[(9, "Stranger", None, None, "Ashby")])
+    assert load() == {1: ("resumed", 1, 0, 0), 2: ("skipped", 0, 0, 0)}
+
+
+def test_fact_files_get_the_rows_that_the_tables_would_even_across_a_stop(spark, source, target, monkeypatch):
+    def stop(table, incoming):
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(CsvTable, "_admit", stop)
+        jobs.pages_to_fact_files(spark, source, target)
+    assert {row[3] for row in rows(jobs.pages_to_fact_files(spark, source, target))} == {0}
+    jobs.match_report_ingest(spark, source, f"{target}/tables")
+    for name in FACT_TABLES:
+        written = read_csv(spark, f"{target}/{name}.csv", TABLES[name])
+        assert_same_rows(written, read_table(spark, f"{target}/tables", name))
+    header, *lines = csv_lines(f"{target}/player_stat.csv")
+    assert header == ",".join(TABLES["player_stat"].names) and lines[-1].endswith(",NULL,FALSE,FALSE,TRUE")
+
+
+def test_fact_files_start_at_id_one_and_have_control_totals(spark, league):
+    totals = rows(jobs.pages_to_fact_files(spark, two_clubs(league, fetch(1, "report", ONE_NIL, match_id=1))))
+    assert len(totals) == 46 + 12 + 5
+    assert {
+        ("player_stat", "stat_id", 3, 3, 3, 6),
+        ("player_stat", "touches", 3, 3, 2, 42),
+        ("player_stat", "started", 3, 3, 3, 3),
+        ("goal", "assist_id", 1, 1, 0, 0),
+        ("club_stat", "club", 2, 2, 2, 10),
+    } <= set(totals)

@@ -8,21 +8,24 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.extraction import layouts, match_reports, schedules
 from touchline.extraction.jobs import read_sections
 from touchline.extraction.layouts import Section
 from touchline.extraction.pages import parse_sections
-from touchline.ingestion import facts, loading, merges
+from touchline.ingestion import facts, incremental, loading, merges
 from touchline.ingestion.facts import Facts
-from touchline.schemas import FACT_TABLES
-from touchline.session import run_together
+from touchline.operators.combine import union_all
+from touchline.schemas import FACT_TABLES, TABLES
+from touchline.sources.csv_table import CsvTable
 from touchline.sources.pages import read_pages
 from touchline.sources.tables import read_table, working_copy
 from touchline.workspace import materialize, output_folder
 
 __all__ = [
     "match_report_ingest",
+    "pages_to_fact_files",
     "ingest_player_stats",
     "ingest_goals",
     "ingest_club_stats",
@@ -33,21 +36,31 @@ __all__ = [
 
 
 def match_report_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the saved match reports into ``player_stat``, ``goal`` and ``club_stat``, parsing each page once.
+    """Load the saved match reports into ``player_stat``, ``goal`` and ``club_stat``, parsing only new pages.
 
     Returns a row per fetched match with the rows appended and a status: 'bad_page' without a complete
     fetch, 'unknown_match' without a fixture, 'skipped' if there was nothing to add, 'resumed' if an earlier
     load had got part of the way, else 'loaded'. What had to be dropped is added to ``<target>/rejects``.
     """
     target = output_folder(spark, target)
-    fixture = read_table(spark, source, "fixture")
-    copies = [partial(working_copy, spark, source, target, name) for name in FACT_TABLES]
-    (parsed, found), *tables = run_together(spark, [partial(_extract_all, spark, source), *copies])
-    before = [table.read() for table in tables]
-    appends = [partial(loading.append_new_matches, *pair) for pair in zip(found, tables)]
-    rejects = loading.all_rejects(parsed, fixture, found)
-    *appended, _ = run_together(spark, [*appends, partial(loading.record_rejects, rejects, target)])
-    return loading.load_summary(parsed, fixture, before, dict(zip(FACT_TABLES, appended)))
+    return incremental.load_reports(spark, source, target, partial(working_copy, spark, source, target))
+
+
+def pages_to_fact_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Keep the three fact tables as the CSV folders ``<target>/<table>.csv``, appending the rows of new reports.
+
+    A folder starts as a copy of the stored table, and from then on alone says which matches and ids are taken. What
+    had to be dropped is added to ``<target>/rejects``. Returns control totals per column, read back from the files.
+    """
+    target = output_folder(spark, target)
+    tables = {name: CsvTable(spark, f"{target}/{name}.csv", TABLES[name]) for name in FACT_TABLES}
+
+    def open_table(name: str) -> CsvTable:
+        return tables[name].open(read_table(spark, source, name))
+
+    summary = incremental.load_reports(spark, source, target, open_table)
+    added = summary.agg(*map(F.sum, loading.ROW_COUNT_COLUMNS.values())).first()
+    return union_all(_control_totals(name, tables[name].read(), rows or 0) for name, rows in zip(FACT_TABLES, added))
 
 
 def ingest_player_stats(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -78,8 +91,11 @@ def ingest_rejects(spark: SparkSession, source: str, target: str | None = None)
 
     Loads nothing, and covers matches that are loaded already. The rejects are added to ``<target>/rejects``.
     """
-    parsed, found = _extract_all(spark, source)
-    rejects = materialize(loading.all_rejects(parsed, read_table(spark, source, "fixture"), found))
+    fixture = read_table(spark, source, "fixture")
+    parsed = materialize(read_sections(spark, source, *loading.REPORT_SECTIONS))
+    reports = materialize(match_reports.with_clubs(match_reports.current_reports(parsed), fixture))
+    found = loading.all_facts(reports, read_table(spark, source, "club_member"))
+    rejects = materialize(loading.all_rejects(parsed, fixture, found))
     loading.record_rejects(rejects, output_folder(spark, target))
     return rejects
 
@@ -109,11 +125,16 @@ def corrected_score_merge(spark: SparkSession, source: str, target: str | None =
     return merged
 
 
-def _extract_all(spark: SparkSession, source: str) -> tuple[DataFrame, list[Facts]]:
-    """All fetches of reports, parsed, and the facts of the current ones in the order of ``FACT_TABLES``."""
-    parsed = materialize(read_sections(spark, source, *loading.REPORT_SECTIONS))
-    reports = match_reports.with_clubs(match_reports.current_reports(parsed), read_table(spark, source, "fixture"))
-    return parsed, loading.all_facts(materialize(reports), read_table(spark, source, "club_member"))
+def _control_totals(name: str, rows: DataFrame, appended: int) -> DataFrame:
+    """Per column: its rows, its filled cells, and the sum of its numbers, true flags or text lengths."""
+    amounts = {"string": "length({})", "boolean": "int({})"}
+    columns = ", ".join(
+        f"struct('{column}', count(*), {appended}L, count({column}),"
+        f" CAST(zeroifnull(sum(CAST({amounts.get(kind, '{}').format(column)} AS decimal(22, 2)))) AS decimal(38, 2)))"
+        for column, kind in rows.dtypes
+    )
+    totals = rows.selectExpr(f"array({columns}) AS columns").selectExpr(f"'{name}'", "inline(columns)")
+    return totals.toDF("table_name", "column_name", "row_count", "appended_rows", "filled_count", "total")
 
 
 def _pending_reports(spark: SparkSession, source: str, stored: DataFrame, *sections: Section) -> DataFrame:

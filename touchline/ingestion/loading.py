@@ -4,7 +4,7 @@ Each table is judged on its own: it takes the matches that it does not hold yet,
 A second run therefore adds nothing, and a run after a stop completes just the tables that were left out.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,12 @@ from touchline.operators.combine import union_all
 from touchline.operators.ordering import number_rows
 from touchline.operators.salting import lookup
 from touchline.schemas import primary_key
+from touchline.sources.csv_table import CsvTable
 from touchline.sources.versioned import VersionedTable
 from touchline.workspace import materialize
 
+FactTable = VersionedTable | CsvTable
+
 REPORT_SECTIONS = (layouts.SCOREBOARD, layouts.TEAM_SHEETS, layouts.STATISTICS, layouts.SHOTS)
 
 ROW_COUNT_COLUMNS = {"player_stat": "player_rows", "goal": "goal_rows", "club_stat": "club_rows"}
@@ -41,22 +44,26 @@ def without_loaded(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(lookup(stored, ["match_id"]), "match_id", "left_anti")
 
 
-def new_rows(found: Facts, stored: DataFrame, first_id: int) -> DataFrame:
-    """The rows of the matches that the stored table lacks, numbered from ``first_id``.
+def new_rows(found: Facts, stored: DataFrame, first_id: int) -> DataFrame | None:
+    """The rows of the matches that the stored table lacks, numbered from ``first_id``, or None if there are none.
 
     Ids run without gaps by match, home before away, and then in the order of the page.
     """
     order = ["match_id", match_reports.home_first(), "place"]
     numbered = number_rows(without_loaded(found.rows, stored), order, primary_key(found.table), first_id)
+    if numbered.isEmpty():
+        return None
     if found.measures is None:
         return numbered
     # Spark would size the measures by the compressed pages that they come from, and broadcast far too much.
     return numbered.join(found.measures.hint("merge"), match_reports.PLAYER_KEY, "left")
 
 
-def append_new_matches(found: Facts, table: VersionedTable) -> DataFrame:
-    """Append the rows of the matches that the table lacks, continuing its ids, and return them."""
-    return table.append(new_rows(found, table.read(), table.next_id()))
+def append_new_matches(found: Facts, table: FactTable) -> DataFrame:
+    """Append the rows of the matches that the table lacks, if any, continuing its ids, and return them."""
+    stored = table.read()
+    rows = new_rows(found, stored, table.next_id())
+    return stored.limit(0) if rows is None else table.append(rows)
 
 
 def rejects_table(spark: SparkSession, target: str) -> VersionedTable:
@@ -64,23 +71,29 @@ def rejects_table(spark: SparkSession, target: str) -> VersionedTable:
     return VersionedTable(spark, f"{target}/rejects", REJECTS)
 
 
-def record_rejects(rejects: DataFrame, target: str) -> DataFrame:
-    """Add those rejects to the table that it does not list yet, and return them."""
+def record_rejects(rejects: DataFrame, target: str) -> None:
+    """Add those rejects to the table that it does not list yet. Only its rows for their range of pages are read."""
     table = rejects_table(rejects.sparkSession, target)
-    return table.append(rejects.subtract(table.read()))
+    if not table.version():
+        table.append(rejects.distinct())
+        return
+    rejects = materialize(rejects)
+    nearby = F.col("page_id").between(*rejects.agg(F.min("page_id"), F.max("page_id")).first())
+    if not (unlisted := rejects.subtract(table.read().where(nearby))).isEmpty():
+        table.append(unlisted)
+
 
+def load_summary(fetches: DataFrame, states: DataFrame, added: DataFrame) -> DataFrame:
+    """What a load did with each match that has a fetch.
 
-def load_summary(
-    parsed: DataFrame, fixture: DataFrame, before: Iterable[DataFrame], appended: dict[str, DataFrame]
-) -> DataFrame:
-    """What a load did with each match that has a fetch, given the tables ``before`` and the rows it added."""
+    ``states`` says per fixture, as ``in_<table>``, which tables held it before, and ``added`` counts its new rows.
+    """
     current_page = F.max_by("page_id", F.when(F.col("complete"), F.struct("fetched_at", "page_id")))
-    fetched = parsed.dropna(subset=["match_id"]).groupBy("match_id").agg(current_page.alias("page_id"))
-    known = fixture.select("match_id", F.lit(True).alias("known"))
-    held = union_all(table.select("match_id", F.lit(True).alias("held")) for table in before).distinct()
+    fetched = fetches.dropna(subset=["match_id"]).groupBy("match_id").agg(current_page.alias("page_id"))
+    known = states.select("match_id", F.greatest(*(f"in_{name}" for name in ROW_COUNT_COLUMNS)).alias("held"))
     status = (
         F.when(F.isnull("page_id"), "bad_page")
-        .when(F.isnull("known"), "unknown_match")
+        .when(F.isnull("held"), "unknown_match")
         .when(F.isnull("club_rows"), "skipped")
         .when(F.col("held"), "resumed")
         .otherwise("loaded")
@@ -88,13 +101,12 @@ def load_summary(
     counts = (F.zeroifnull(column).alias(column) for column in ROW_COUNT_COLUMNS.values())
     return (
         fetched.join(known, "match_id", "left")
-        .join(held, "match_id", "left")
-        .join(rows_per_match(appended), "match_id", "left")
+        .join(added, "match_id", "left")
         .select("match_id", "page_id", status.alias("status"), *counts)
     )
 
 
-def rows_per_match(tables: dict[str, DataFrame]) -> DataFrame:
+def rows_per_match(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows each of the three fact tables has for every match that any of them holds."""
     rows = union_all(table.select("match_id", F.lit(name).alias("table")) for name, table in tables.items())
     counts = (F.count_if(F.col("table") == name).alias(column) for name, column in ROW_COUNT_COLUMNS.items())
