@@ -1,5 +1,6 @@
 import csv
 import io
+import re
 from collections import Counter, defaultdict
 
 from tests.by_hand.values import MISSING, clock, read
@@ -28,7 +29,9 @@ class Record:
         self.usable = self.key is not None and all(rule == "too_long" for _, rule, _ in self.faults)
 
     def timed(self):
-        minute, half = clock(self.text.get("minute"))
+        minute, half = clock(text := self.text.get("minute") or "")
+        if re.fullmatch(" *[0-9]{4,} *", text) and int(text) < 2**31:
+            minute, half = int(text), 1 if int(text) <= 45 else 2
         return {**self.row, "minute": minute, "half": half if self.row["half"] is None else self.row["half"]}
 
 
@@ -135,3 +138,19 @@ def is_sound(tables):
         and all(used(key.table, key.column) <= keys[key.parent] for key in FOREIGN_KEYS)
         and all(used("goal", column) <= set(allowed) for column, allowed in ALLOWED_VALUES.items())
     )
+
+    def delivery_changes(self):
+        for table in TABLES:
+            snapshots = {(file["league"], file["delivery"]): {} for file in self.files if file["table_name"] == table}
+            for record in sorted(self.well_formed(table), key=lambda record: record.place):
+                row = record.timed() if table == "goal" else record.row
+                if (key := row[TABLES[table].names[0]]) is not None:
+                    snapshots[record.league, record.delivery][str(key)] = row
+            for (league, delivery), after in snapshots.items():
+                previous = max((n for name, n in snapshots if name == league and n < delivery), default=None)
+                before = snapshots.get((league, previous), {})
+                for key in before.keys() ^ after.keys():
+                    yield league, delivery, table, key, previous, "inserted" if key in after else "deleted", None
+                for key in before.keys() & after.keys():
+                    if changed := [name for name in TABLES[table].names if before[key][name] != after[key][name]]:
+                        yield league, delivery, table, key, previous, "updated", ",".join(changed)

@@ -6,10 +6,11 @@ import pytest
 
 from tests.by_hand.deliveries import Mailbox
 from tests.made_up import SOUND_FILES, delivery, file
-from tests.support import assert_same_rows, csv_lines, rows, stopped_before_writing
+from tests.support import assert_same_rows, rows, stopped_before_writing
 from tests.test_functions import AWKWARD_VALUES
 from touchline.deliveries import jobs
 from touchline.schemas import TABLES
+from touchline.sources.csv import read_delivered_files
 from touchline.sources.published import read_published
 from touchline.sources.tables import read_table
 
@@ -133,6 +134,10 @@ def test_a_plain_folder_of_csv_files_is_a_delivery(spark, tmp_path, target):
     assert rows(read_table(spark, target, "venue")) == [("Mill Lane", None, 900, None)]
 
 
+def goal_files(spark, folder):
+    return sorted(rows(read_delivered_files(spark, folder).select("league", "delivery", "table_name", "content")))
+
+
 def test_backfilling_its_own_output_changes_nothing(spark, league, target):
     old = "minute,goal_id,club,xg\n45+2,1,NA,lots\n47,2, A ,0.5\n45+,x,B,\n90\n"
     league.fill(
@@ -143,12 +148,25 @@ def test_backfilling_its_own_output_changes_nothing(spark, league, target):
     assert rows(
         spark.read.parquet(f"{target}/1/quarantine/ragged_goals").select("record_no", "fields")
     ) == [(4, ["90"])]
-    written = csv_lines(f"{target}/1/goal.csv")
-    assert any(line.startswith("1,47,1,lots,") and ",Other," in line and ",NA" in line for line in written)
+    written = goal_files(spark, f"{target}/1")
+    assert written == [
+        ("North", 1, "goal", "goal_id,minute,half,body_part\n4,47,1,Head\n5,47,2,\n"),
+        ("North", 1, "goal", "minute,goal_id,club,xg,half\n47,1,NA,lots,1\n47,2, A ,0.5,2\nNULL,x,B,,NULL\n"),
+    ]
 
     again = jobs.goal_clock_backfill(spark, f"{target}/1", f"{target}/2")
     assert_same_rows(again.drop("file_id", "record_no"), [record[2:] for record in expected])
-    assert csv_lines(f"{target}/2/goal.csv") == written
+    assert goal_files(spark, f"{target}/2") == written
+
+
+def test_backfilled_files_keep_their_own_columns_league_and_delivery(spark, league, target):
+    noted = 'note,minute\n"a, ""b""\nc",999+1\nd,1000\ne,1000+1\nf,2147483648\n'
+    league.fill(csv_file=[file(1, "goal", noted, 7, "A/B + é 5%"), file(2, "goal", "goal_id"), file(3, "goal", "")])
+    jobs.goal_clock_backfill(spark, league.path, target)
+    assert goal_files(spark, target) == [
+        ("A/B + é 5%", 7, "goal", 'note,minute,half\n"a, ""b""\nc",1000,2\nd,1000,2\ne,NULL,NULL\nf,NULL,NULL\n'),
+        ("North", 1, "goal", "goal_id,minute,half\n"),
+    ]
 
 
 def test_the_backfill_refuses_to_overwrite_its_input(spark, league):

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.deliveries.records import DELIVERY, cell, per_table
-from touchline.functions.values import is_missing, parse, parse_sql
+from touchline.deliveries.records import DELIVERY, cell
+from touchline.functions.values import is_missing, parse_sql
 from touchline.operators.combine import union_all
-from touchline.schemas import ALLOWED_VALUES, FOREIGN_KEYS, TABLES, TEXT, ForeignKey, foreign_keys_of, primary_key
+from touchline.schemas import ALLOWED_VALUES, FOREIGN_KEYS, TABLES, primary_key
+from touchline.workspace import materialize
 
 TABLE = [*DELIVERY, "table_name"]
 
@@ -28,15 +29,8 @@ def cell_faults(checked: DataFrame) -> DataFrame:
 
 
 def with_keys(records: DataFrame) -> DataFrame:
-    """Add each record's primary ``key_value`` and its foreign keys as ``links``, in a form in which they compare."""
-
-    def link(key: ForeignKey) -> str:
-        value = _key(key.table, key.column)
-        return f"struct('{key.column}' AS column_name, '{key.parent}' AS parent, {value} AS value)"
-
-    keys = {name: _key(name, primary_key(name)) for name in TABLES}
-    links = {name: f"array({', '.join(map(link, foreign_keys_of(name)))})" for name in TABLES}
-    return records.withColumns({"key_value": _by_table(keys), "links": _by_table(links)})
+    """Add each record's primary ``key_value``, in a form in which keys compare."""
+    return records.withColumn("key_value", _by_table({name: _key(name, primary_key(name)) for name in TABLES}))
 
 
 def key_counts(keyed: DataFrame) -> DataFrame:
@@ -61,36 +55,37 @@ def expected_tables(files: DataFrame) -> DataFrame:
 def violations(files: DataFrame, checked: DataFrame) -> DataFrame:
     """Everything that is wrong with each delivery: the rule, the column and value, and how many records.
 
-    ``checked`` has the records of the files with their keys and faults.
+    ``checked`` has the records of the files with their keys and faults. They are read once: each names the values
+    that some rule is about, and the rules then work on one tally of those.
     """
-    keys = key_counts(checked)
+    tally = materialize(_tally(checked.select(*TABLE, F.inline(_mentions()))))
+    keys = tally.where("rule = 'duplicate_key'")
     lost = expected_tables(files).where("NOT delivered").selectExpr(*TABLE, "'missing_table' AS rule", "0L AS records")
-    key_names = per_table({name: primary_key(name) for name in TABLES}, "string")
-    bad_keys = key_faults(keys).withColumnRenamed("key_value", "value").withColumn("column_name", key_names)
-    bad_cells = _tally(checked.select(*TABLE, F.inline("faults")).withColumnRenamed("cell_text", "value"))
-    shared = _tally(_values(checked, "club", "stadium", "not_unique")).where("records > 1")
-    unlisted = (
-        _tally(_values(checked, "goal", column, "not_allowed").where(~F.col("value").isin(*allowed)))
-        for column, allowed in ALLOWED_VALUES.items()
-    )
-    found = union_all([lost, bad_keys, bad_cells, shared, *unlisted, _orphans(checked, keys)])
-    return found.select(*TABLE, "rule", "column_name", "value", "records")
-
-
-def _orphans(records: DataFrame, keys: DataFrame) -> DataFrame:
-    """The foreign key values without a parent. They are tallied first, so a popular one is looked up once."""
-    used = records.select(*TABLE, F.lit("orphan").alias("rule"), F.inline("links"))
+    broken = tally.where("rule <> 'orphan' AND (records > 1 OR rule NOT IN ('duplicate_key', 'not_unique'))")
     parents = keys.where(F.col("table_name").isin(sorted({key.parent for key in FOREIGN_KEYS})))
-    present = parents.selectExpr(*DELIVERY, "table_name AS parent", "key_value AS value")
-    return _tally(used.dropna(subset=["value"])).join(present, [*DELIVERY, "parent", "value"], "left_anti")
-
-
-def _values(records: DataFrame, table: str, column: str, rule: str) -> DataFrame:
-    value = parse(cell(table, column), TEXT)
-    found = records.where(F.col("table_name") == table).select(
-        *TABLE, F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), value.alias("value")
-    )
-    return found.dropna(subset=["value"])
+    present = parents.selectExpr(*DELIVERY, "table_name AS parent", "value")
+    orphans = tally.where("rule = 'orphan'").join(present, [*DELIVERY, "parent", "value"], "left_anti")
+    return union_all([lost, broken, orphans]).select(*TABLE, "rule", "column_name", "value", "records")
+
+
+def _mentions() -> Column:
+    """A record's faults, and its keys and listed values, each with the rule that it might break."""
+
+    def mention(rule: str, column: str, value: str, parent: str = "string(NULL)") -> str:
+        return f"struct({rule} AS rule, {column} AS column_name, {value} AS value, {parent} AS parent)"
+
+    key_rule = "if(key_value IS NULL, 'null_key', 'duplicate_key')"
+    parts = {name: [mention(key_rule, f"'{primary_key(name)}'", "key_value")] for name in TABLES}
+    for key in FOREIGN_KEYS:
+        parts[key.table].append(mention("'orphan'", f"'{key.column}'", _key(key.table, key.column), f"'{key.parent}'"))
+    parts["club"].append(mention("'not_unique'", "'stadium'", _key("club", "stadium")))
+    for column, allowed in ALLOWED_VALUES.items():
+        unlisted = f"if({cell('goal', column)} IN {allowed}, NULL, {_key('goal', column)})"
+        parts["goal"].append(mention("'not_allowed'", f"'{column}'", unlisted))
+    named = _by_table({name: f"array({', '.join(own)})" for name, own in parts.items()})
+    filled = F.filter(named, lambda part: part["value"].isNotNull() | (part["rule"] == "null_key"))
+    faults = F.expr(f"transform(faults, fault -> {mention('fault.rule', 'fault.column_name', 'fault.cell_text')})")
+    return F.when(F.col("ragged"), faults).otherwise(F.concat(faults, filled))
 
 
 def _tally(findings: DataFrame) -> DataFrame:

@@ -3,41 +3,56 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.deliveries.records import cell, typed_cells
-from touchline.functions.football import clock_half, clock_minute
+from touchline.deliveries.records import DELIVERY, FILE, RECORD, cell, typed_cells
+from touchline.functions.delimited import csv_fields, csv_records
+from touchline.functions.football import clock_half, clock_minute, half_of
 from touchline.functions.values import parse
 from touchline.ingestion.loading import without_loaded
+from touchline.operators.combine import union_all
 from touchline.operators.ordering import number_rows
 from touchline.schemas import ID, INT, TABLES
+from touchline.sources.csv import csv_writer
 
 GOAL_COLUMNS = TABLES["goal"].names
-ORIGIN = ["league", "delivery", "file_id", "record_no"]
 
 
 def goal_clocks(records: DataFrame) -> DataFrame:
     """The id, minute and half of each well-formed goal record."""
-    columns = {"goal_id": parse(cell("goal", "goal_id"), ID), **_clock()}
+    columns = {"goal_id": parse(cell("goal", "goal_id"), ID), **clock_columns()}
     return records.where("NOT ragged").withColumns(columns).select("file_id", "record_no", *columns)
 
 
-def backfill_clocks(records: DataFrame) -> DataFrame:
-    """The well-formed goal records with an integer minute and half, and every other cell as it was written.
+def backfilled_lines(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``fields`` of each goal file's header, as record 0, and of its well-formed records, with minute and half.
 
-    A column that the file lacked is empty or has its default. Further columns say where the record is from,
-    and ``other_cells`` keeps those that the table does not declare, as JSON. A file that has these further
-    columns already, because it was rewritten before, keeps them.
+    Every other cell stays as and where it was written. A file that lacks either column gets it at the end.
     """
-    known = [*GOAL_COLUMNS, *ORIGIN, "other_cells"]
-    pairs = F.zip_with("header", "fields", lambda name, text: F.array(name, text))
-    others = F.filter(pairs, lambda pair: ~pair[0].isin(known))
-    further = {name: F.col(name).cast("string") for name in ORIGIN}
-    further["other_cells"] = F.when(F.size(others) > 0, F.to_json(others))
-    columns = {
-        **{name: F.expr(cell("goal", name)) for name in GOAL_COLUMNS},
-        **{name: F.coalesce(_field(name), value) for name, value in further.items()},
-        **_clock(),
-    }
-    return records.where("NOT ragged").withColumns(columns).select(*known)
+    heads = files.where("table_name = 'goal'").withColumn("header", csv_fields(F.get(csv_records(F.col("content")), 0)))
+    lines = union_all([records.where("NOT ragged"), heads.select(*FILE, "header", F.lit(0).alias("record_no"))])
+    clock = {name: value.cast("string") for name, value in clock_columns().items()}
+    names = F.concat("header", F.array_except(F.lit(list(clock)), "header"))
+
+    def field(name: Column, at: Column) -> Column:
+        is_clock = name.isin(*clock) & (F.array_position("names", name) == at + 1)
+        return F.when(~is_clock, F.get("fields", at)).when(name == "minute", F.col("minute")).otherwise(F.col("half"))
+
+    fields = F.when(F.col("record_no") == 0, F.col("names")).otherwise(F.transform("names", field)).alias("fields")
+    return lines.where("header IS NOT NULL").withColumns({"names": names, **clock}).select(*RECORD, fields)
+
+
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Replace a folder by one CSV file per delivered file, under ``league=/delivery=/file_id=``.
+
+    Spark's writer takes a fixed number of columns, so there is one write for each width of header.
+    """
+    widths = sorted(width for (width,) in lines.select(F.size("fields")).distinct().collect())
+    place = [*DELIVERY, "file_id"]
+    for width in widths:
+        alike = lines.where(F.size("fields") == width)
+        ordered = alike.repartition("file_id").sortWithinPartitions(*place, "record_no")
+        cells = ordered.select(*place, *(F.col("fields")[at].alias(f"field_{at}") for at in range(width)))
+        writer = csv_writer(cells).options(header=False, emptyValue="").partitionBy(*place)
+        writer.mode("overwrite" if width == widths[0] else "append").save(folder)
 
 
 def newest_goal_files(files: DataFrame) -> DataFrame:
@@ -49,16 +64,18 @@ def newest_goal_files(files: DataFrame) -> DataFrame:
 
 def new_goals(records: DataFrame, goal: DataFrame, first_id: int) -> DataFrame:
     """The goal records of matches that the table lacks, typed, with ids from ``first_id`` in place of their own."""
-    typed = records.withColumns({**typed_cells("goal"), **_clock()}).select("file_id", "record_no", *GOAL_COLUMNS)
+    typed = records.withColumns(typed_cells("goal") | clock_columns()).select("file_id", "record_no", *GOAL_COLUMNS)
     unloaded = without_loaded(typed.dropna(subset=["match_id"]), goal)
     return number_rows(unloaded, ["file_id", "record_no"], "goal_id", first_id)
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"get(fields, int(array_position(header, '{name}')) - 1)")
+def clock_columns() -> dict[str, Column]:
+    """A goal record's ``minute`` and ``half``, such that reading them again changes nothing.
 
-
-def _clock() -> dict[str, Column]:
-    """A record's own half wins. Without that, a second run would move minute 47 of the first half into the second."""
+    So its own half wins, or minute 47 of the first half would move into the second. And a minute without added time
+    may have more digits than a clock, as 999+1 does afterwards.
+    """
     clock = F.expr(cell("goal", "minute"))
-    return {"minute": clock_minute(clock), "half": F.coalesce(parse(cell("goal", "half"), INT), clock_half(clock))}
+    plain = F.when(clock.rlike(r"\A *\d+ *\z"), clock.try_cast(INT))
+    half = F.coalesce(parse(cell("goal", "half"), INT), clock_half(clock), half_of(plain))
+    return {"minute": F.coalesce(clock_minute(clock), plain), "half": half}

@@ -7,13 +7,13 @@ job changes. That table is copied to ``target`` on first use and changed there.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.deliveries import checks, goals, records, refresh
+from touchline.deliveries import changes, checks, goals, records, refresh
 from touchline.deliveries.records import RECENCY, RECORD
 from touchline.operators.latest import latest
 from touchline.operators.merge import upsert
 from touchline.schemas import TABLES
 from touchline.session import run_together
-from touchline.sources.csv import read_delivered_files, write_csv
+from touchline.sources.csv import read_delivered_files
 from touchline.sources.tables import working_copy, write_output
 from touchline.workspace import materialize, output_folder
 
@@ -26,6 +26,7 @@ __all__ = [
     "goal_clock_backfill",
     "csv_append_goals",
     "contract_upsert",
+    "delivery_changes",
 ]
 
 
@@ -85,19 +86,20 @@ def csv_full_refresh(spark: SparkSession, source: str, target: str | None = None
 def goal_clock_backfill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn the match clocks in delivered goal files, such as 45+2, into a minute and a half.
 
-    The records are written to the CSV folder ``<target>/goal.csv`` and ragged ones to
-    ``<target>/quarantine/ragged_goals``; the delivered files stay as they are. Returns each record's id, minute
-    and half.
+    Each file is written again, with its own columns, under ``<target>/goal.csv/league=<name>/delivery=<number>``, and
+    ragged records go to ``<target>/quarantine/ragged_goals``. The delivered files stay as they are. Returns each
+    record's id, minute and half.
     """
     target = output_folder(spark, target)
     if target.rstrip("/") == source.rstrip("/"):
         raise ValueError("The backfill writes goal.csv, so its target must not be the folder that it reads.")
-    found = materialize(records.table_records(read_delivered_files(spark, source), "goal"))
+    files = read_delivered_files(spark, source)
+    found = materialize(records.table_records(files, "goal"))
     ragged = found.where("ragged").select(*RECORD, "header", "fields")
     run_together(
         spark,
         [
-            lambda: write_csv(goals.backfill_clocks(found), f"{target}/goal.csv"),
+            lambda: goals.write_lines(materialize(goals.backfilled_lines(files, found)), f"{target}/goal.csv"),
             lambda: write_output(ragged, f"{target}/quarantine/ragged_goals"),
         ],
     )
@@ -129,6 +131,16 @@ def contract_upsert(spark: SparkSession, source: str, target: str | None = None)
     return merged
 
 
+def delivery_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Turn each league's successive full snapshots into a log of the rows inserted, updated and deleted.
+
+    The log, with each row's values before and after, is written to ``<target>/change_log``. It is made anew from all
+    files, since a late file also changes what the delivery after it means.
+    """
+    log = changes.snapshot_changes(read_delivered_files(spark, source))
+    return write_output(log, f"{output_folder(spark, target)}/change_log").drop("before", "after")
+
+
 def _stage_checked(found: DataFrame) -> DataFrame:
     """The records with their faults, stored by table. Only the faulty ones keep their raw form."""
     checked = records.with_faults(found)

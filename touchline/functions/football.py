@@ -18,6 +18,11 @@ def season(date: Column) -> Column:
     return F.year(F.add_months(date, -6))
 
 
+def season_start(year: int | None) -> str:
+    """The day on which ages are taken for a season: 11 August of its first year. ``SEASON_START`` without one."""
+    return SEASON_START if year is None else f"{year:04d}-08-11"
+
+
 def age(date_of_birth: Column, on: Column) -> Column:
     """Completed years of age on a date."""
     years = F.timestamp_diff("YEAR", date_of_birth.cast("timestamp_ntz"), on.cast("timestamp_ntz"))
@@ -45,7 +50,11 @@ def clock_minute(clock: Column) -> Column:
 
 def clock_half(clock: Column) -> Column:
     """The half of a match clock, decided before added time: 1 for "45+2", but 2 for "47"."""
-    base = _clock_part(clock, 0)
+    return half_of(_clock_part(clock, 0))
+
+
+def half_of(base: Column) -> Column:
+    """The half that a minute without added time falls in."""
     return F.when(base <= HALF_MINUTES, 1).when(base > HALF_MINUTES, 2)
 
 
