@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from touchline.extraction.jobs import read_fielded_players
 from touchline.operators.combine import small_table, union_all
-from touchline.quality import constraints, people, plausibility, repairs
+from touchline.quality import constraints, merging, people, plausibility, repairs
 from touchline.quality.repairs import DEPENDENT, ORPHAN
-from touchline.schemas import FACT_TABLES, NATURAL_KEYS, primary_key
+from touchline.schemas import FACT_TABLES, ID, NATURAL_KEYS, primary_key, schema_of
 from touchline.session import run_together
 from touchline.sources.tables import read_table, read_tables, versioned_table, write_output
+from touchline.sources.versioned import VersionedTable
 from touchline.workspace import materialize, output_folder
 
 __all__ = [
@@ -27,6 +28,7 @@ __all__ = [
     "former_clubs",
     "rerun_cleanup",
     "quarantine_orphans",
+    "member_merge",
 ]
 
 
@@ -120,3 +122,25 @@ def quarantine_orphans(spark: SparkSession, source: str, target: str | None = No
     every_table = small_table(spark, [(name,) for name in tables], "table_name string")
     counts = (F.count_if(F.col("fate") == fate).alias(f"{fate}_rows") for fate in ("kept", ORPHAN, DEPENDENT))
     return union_all([every_table, *fates]).groupBy("table_name").agg(*counts)
+
+
+def member_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the six tables that name members to ``target``, with each person of ``duplicate_members`` as one member.
+
+    ``<target>/retired_members`` maps every id ever merged away to its main id. The register is written last, so a
+    stopped merge finds the same people again, and until then every id that a table names is still registered.
+    Returns a summary row per remaining member.
+    """
+    target = output_folder(spark, target)
+    tables = read_tables(spark, source, *merging.MEMBER_COLUMNS)
+    twins = people.duplicate_members(tables["club_member"]).where("member_id <> main_id")
+    moves = materialize(twins.selectExpr("member_id AS retired_id", "main_id"))
+    retired = VersionedTable(spark, f"{target}/retired_members", schema_of(retired_id=ID, main_id=ID))
+    retired.replace(merging.repoint(retired.read(), "main_id", moves).unionByName(moves).distinct())
+
+    def merge(name: str) -> DataFrame:
+        return versioned_table(spark, target, name).replace(merging.merge_members(name, tables[name], moves))
+
+    *children, register = tables
+    merged = [*run_together(spark, [partial(merge, name) for name in children]), merge(register)]
+    return merging.member_summary(dict(zip(tables, merged)), moves)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.operators.combine import union_all
 from touchline.operators.salting import with_group_extent
 from touchline.plans.facts import club_scores
+from touchline.plans.results import match_results
 from touchline.schemas import FIXTURE_IDENTITY, primary_key
 
 # Per table, what cannot happen in football, as conditions on one row.
@@ -47,28 +48,30 @@ def impossible_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_fixtures(fixture: DataFrame, club_stat: DataFrame) -> DataFrame:
-    """The fixtures that share date and clubs with another, the lowest id among them, and which have a score."""
+    """The fixtures that share date and clubs with another, the lowest id among them, and which count as a result."""
     copies = with_group_extent(fixture.dropna(), FIXTURE_IDENTITY, "match_id", "copies").where("copies.size > 1")
-    scored = club_stat.groupBy("match_id").agg(F.count("goals_scored").alias("scores"))
-    return copies.join(scored, "match_id", "left").selectExpr(
-        *fixture.columns, "copies.lowest AS main_id", "coalesce(scores > 0, false) AS has_score"
+    results = match_results(fixture, club_stat).select("match_id", "outcome")
+    return copies.join(results, "match_id", "left").selectExpr(
+        *fixture.columns, "copies.lowest AS main_id", "outcome IS NOT NULL AS has_score"
     )
 
 
 def incomplete_matches(club_stat: DataFrame, goal: DataFrame, player_stat: DataFrame) -> DataFrame:
     """The matches that some fact table holds while a part is missing.
 
-    A whole match has two clubs' scores and player rows, and goal rows if one of its players has scored.
+    A whole match has two clubs' scores and player rows. It has goal rows too if one of its players has scored, or if
+    its scoreline has more goals than the own goals known of, which the goal table leaves out.
     """
     parts = [
         club_scores(club_stat).selectExpr("match_id", "goals_scored AS score"),
-        player_stat.selectExpr("match_id", "stat_id", "goals"),
+        player_stat.selectExpr("match_id", "stat_id", "goals", "own_goals"),
         goal.select("match_id", "goal_id"),
     ]
+    scored = "count_if(goals > 0) > 0 OR sum(greatest(score, 0)) > sum(greatest(own_goals, 0))"
     gaps = {
         "lacks_score": "count(score) < 2",
         "lacks_players": "count(stat_id) = 0",
-        "lacks_goals": "count(goal_id) = 0 AND count_if(goals > 0) > 0",
+        "lacks_goals": f"count(goal_id) = 0 AND ({scored})",
     }
     matches = union_all(parts).where("match_id IS NOT NULL").groupBy("match_id")
     return matches.agg(*(F.expr(test).alias(name) for name, test in gaps.items())).where(" OR ".join(gaps))

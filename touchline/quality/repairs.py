@@ -7,7 +7,8 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.salting import with_group_extent
+from touchline.operators.combine import union_all
+from touchline.operators.salting import lookup, with_group_extent
 from touchline.schemas import TABLES, foreign_keys_of, primary_key
 from touchline.session import run_together
 from touchline.workspace import materialize
@@ -58,8 +59,8 @@ def _rows_to_remove(name: str, tables: Mapping[str, DataFrame], removed: Mapping
     rows, orphaned, failures = tables[name], F.lit(False), []
     for key in foreign_keys_of(name):
         parent_key, kept = primary_key(key.parent), f"{key.column}_kept"
-        parents = tables[key.parent].join(removed[key.parent], parent_key, "left")
-        verdicts = parents.selectExpr(f"{parent_key} AS {key.column}", f"fate IS NULL AS {kept}")
+        parents = union_all([tables[key.parent].select(parent_key), removed[key.parent].select(parent_key, "fate")])
+        verdicts = lookup(parents, [parent_key], (F.count("fate") == 0).alias(kept)).toDF(key.column, kept)
         rows = rows.join(verdicts, key.column, "left")
         missing = F.isnotnull(key.column) & F.isnull(kept)
         orphaned |= missing
