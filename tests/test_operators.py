@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand.values import edit_distance
-from tests.support import assert_same_rows, rows, settings_changed
+from tests.support import assert_same_rows, rows
 from touchline.operators import linear
 from touchline.operators.combine import small_table
 from touchline.operators.components import connected_components
@@ -15,9 +15,10 @@ from touchline.operators.latest import earliest, latest
 from touchline.operators.merge import upsert
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.ordering import look_back, number_rows, running_total
-from touchline.operators.pairs import frequent_pairs
+from touchline.operators.pairs import frequent_pairs, oversized_candidates
 from touchline.operators.salting import lookup, with_group_extent
 from touchline.operators.spelling import close_spellings
+from touchline.session import settings_changed
 
 
 def test_the_winning_row_keeps_its_nulls(spark):
@@ -161,6 +162,14 @@ def test_one_giant_team_is_not_paired_up(spark):
     assert frequent_pairs(members, [], min_teams=2).count() == 50_000
 
 
+def test_a_giant_team_of_habitual_members_gives_candidates_in_proportion(spark):
+    teams = "explode(array(-1, id div 30 * 3, id div 30 * 3 + 1, id div 30 * 3 + 2)) AS team"
+    members = spark.range(9000).selectExpr("id AS member", teams)
+    sized = members.selectExpr("*", "if(team = -1, 9000, 30) AS size")
+    assert oversized_candidates(sized, min_teams=3).count() == 9000 * 29
+    assert frequent_pairs(members, [], min_teams=4).count() == 9000 * 29 // 2
+
+
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
 def test_close_spellings_miss_no_pair(spark, max_edits):
     rng = random.Random(4)

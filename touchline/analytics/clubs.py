@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.functions.football import POINTS_FOR_DRAW, POINTS_FOR_WIN, season
-from touchline.operators.components import connected_components
+from touchline.analytics.divisions import division_games, season_divisions
+from touchline.functions.football import POINTS_FOR_DRAW, POINTS_FOR_WIN
 from touchline.operators.ordering import look_back, number_rows, running_total
-from touchline.operators.salting import with_group_extent
-from touchline.plans.results import scheduled_matches
 from touchline.workspace import materialize
 
 FORM_GAMES = 5
@@ -21,17 +19,9 @@ def season_standings(games: DataFrame) -> DataFrame:
 
 
 def division_standings(games: DataFrame, fixture: DataFrame) -> DataFrame:
-    """Each club's record per season, ranked within its division.
-
-    The tables name no competitions, so a division is a group of clubs that one season's fixtures connect.
-    It is called after its first club.
-    """
-    year = season(F.col("date")).alias("season")
-    ends = (F.struct(year, F.col(side).alias("club")) for side in ("home_club", "away_club"))
-    components = materialize(connected_components(scheduled_matches(fixture).select(*ends)))
-    grouped = with_group_extent(components.select("node.*", "component"), ["component"], "club", "clubs")
-    divisions = grouped.selectExpr("season", "club", "clubs.lowest AS division")
-    return _ranked(divisions.join(_season_records(games), ["season", "club"]), ["season", "division"], "place")
+    """Each club's record per season in the games within its division, ranked in that division."""
+    records = _season_records(division_games(games, season_divisions(fixture)), "division")
+    return _ranked(records, ["season", "division"], "place")
 
 
 def club_form(games: DataFrame, form_games: int = FORM_GAMES) -> DataFrame:
@@ -82,8 +72,8 @@ def head_to_head(games: DataFrame) -> DataFrame:
     )
 
 
-def _season_records(games: DataFrame) -> DataFrame:
-    return games.groupBy("season", "club").agg(
+def _season_records(games: DataFrame, *keys: str) -> DataFrame:
+    return games.groupBy("season", "club", *keys).agg(
         F.count("*").alias("games_played"),
         _count(_WON).alias("wins"),
         _count(_DRAWN).alias("draws"),

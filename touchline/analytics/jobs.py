@@ -5,16 +5,18 @@ Unless a job says otherwise, a match that was loaded more than once counts once,
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.analytics import clubs, finances, goals, players, ratings
+from touchline.analytics import clubs, divisions, finances, goals, mart, players, ratings
 from touchline.plans import results
 from touchline.plans.facts import distinct_goals
 from touchline.plans.profiles import MIN_MINUTES, style_profiles
-from touchline.sources.tables import read_table, read_tables
+from touchline.sources.tables import read_table, read_tables, write_output
+from touchline.workspace import materialize, output_folder
 
 __all__ = [
     "match_results",
     "season_standings",
     "division_standings",
+    "season_projection",
     "club_form",
     "unbeaten_runs",
     "head_to_head",
@@ -22,6 +24,7 @@ __all__ = [
     "comebacks",
     "goal_breakdown",
     "scorer_assister_pairs",
+    "appearance_mart",
     "player_season_rates",
     "player_rolling_form",
     "starting_partnerships",
@@ -52,6 +55,13 @@ def division_standings(spark: SparkSession, source: str) -> DataFrame:
     return clubs.division_standings(_games(spark, source), read_table(spark, source, "fixture"))
 
 
+def season_projection(spark: SparkSession, source: str, runs: int = divisions.RUNS) -> DataFrame:
+    """Estimate each club's chances of ending the latest season first, and last, in its division."""
+    fixture, played = read_table(spark, source, "fixture"), materialize(match_results(spark, source))
+    standings = clubs.division_standings(results.club_results(played), fixture)
+    return divisions.project_season(standings, fixture, played, runs)
+
+
 def club_form(spark: SparkSession, source: str, form_games: int = clubs.FORM_GAMES) -> DataFrame:
     """Follow each club game by game: points so far in the season, recent form and days of rest."""
     return clubs.club_form(_games(spark, source), form_games)
@@ -88,6 +98,17 @@ def scorer_assister_pairs(spark: SparkSession, source: str, k: int = goals.BEST_
     return goals.scorer_assister_pairs(_goals(spark, source), read_table(spark, source, "club_member"), k)
 
 
+def appearance_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish one wide row per appearance, with the player, the club that they played for then, and its result.
+
+    The table replaces ``<target>/appearance_mart``, has a folder per season and holds all measures and flags. The main
+    columns are returned.
+    """
+    tables = read_tables(spark, source, "player_stat", "fixture", "club_member", "player", "club_stat")
+    written = write_output(mart.appearance_mart(**tables), f"{output_folder(spark, target)}/appearance_mart", "season")
+    return written.select(*mart.CONTEXT, "minutes", "goals", "xg")
+
+
 def player_season_rates(spark: SparkSession, source: str, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """Give regular players' output per 90 minutes in each season, and their standing within their position."""
     tables = read_tables(spark, source, "player_stat", "fixture", "player")

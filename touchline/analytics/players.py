@@ -12,6 +12,7 @@ from touchline.plans.facts import appearances
 from touchline.plans.profiles import MIN_MINUTES, STYLE_MEASURES
 from touchline.plans.results import match_dates
 from touchline.schemas import TOTAL
+from touchline.workspace import materialize
 
 FORM_DAYS = 30
 MIN_STARTS = 10
@@ -65,7 +66,7 @@ def rolling_form(player_stat: DataFrame, fixture: DataFrame, days: int = FORM_DA
     The window runs over one row per member and day, so its size is bounded by the calendar.
     """
     measures = ("minutes", "goals", "xg")
-    dated = appearances(player_stat, *measures).join(match_dates(fixture), "match_id")
+    dated = materialize(appearances(player_stat, *measures).join(match_dates(fixture), "match_id"))
     daily = dated.groupBy("member_id", "date").agg(
         F.count("*").alias("appearances"), *(F.zeroifnull(F.sum(name)).alias(name) for name in measures)
     )

@@ -1,4 +1,4 @@
-WITH RECURSIVE links AS (
+WITH RECURSIVE pairings AS (
     SELECT DISTINCT
         CAST(year(date) - CAST(month(date) < 7 AS INTEGER) AS INTEGER) AS season,
         unnest([home_club, away_club]) AS club,
@@ -6,6 +6,18 @@ WITH RECURSIVE links AS (
     FROM fixture
     WHERE date IS NOT NULL AND home_club <> away_club
 ),
+close AS (
+    SELECT DISTINCT p.*
+    FROM pairings AS p
+    JOIN pairings AS q ON q.season = p.season AND q.club = p.club
+    JOIN pairings AS r ON r.season = p.season AND r.club = p.other AND r.other = q.other
+),
+links AS (
+    SELECT * FROM close
+    UNION ALL
+    SELECT * FROM pairings AS p
+    WHERE NOT EXISTS (SELECT * FROM close WHERE close.season = p.season AND close.club IN (p.club, p.other))
+),
 reachable AS (
     SELECT * FROM links
     UNION
@@ -13,6 +25,9 @@ reachable AS (
     FROM reachable
     JOIN links ON links.season = reachable.season AND links.club = reachable.other
 ),
+divisions AS (
+    SELECT season, club, min(other) AS division FROM reachable GROUP BY ALL
+),
 scores AS (
     SELECT * FROM club_stat
     QUALIFY row_number() OVER (PARTITION BY match_id, club ORDER BY club_stat_id DESC) = 1
@@ -53,5 +68,6 @@ SELECT
     CAST(sum(CASE WHEN at_home THEN 0 ELSE points END) AS BIGINT) AS away_points,
     rank() OVER (PARTITION BY season, division ORDER BY sum(points) DESC, sum(goals_for - goals_against) DESC) AS place
 FROM games
-JOIN (SELECT season, club, min(other) AS division FROM reachable GROUP BY ALL) USING (season, club)
+JOIN divisions USING (season, club)
+JOIN (SELECT season, club AS opponent, division FROM divisions) USING (season, opponent, division)
 GROUP BY season, club, division

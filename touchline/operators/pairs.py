@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.salting import lookup
@@ -20,11 +20,11 @@ def frequent_pairs(
     """The pairs that share at least ``min_teams`` teams, with that number as ``teams`` and the summed ``values``.
 
     ``memberships`` has one row per ``team`` and ``member``, with the team's values. The result is exact.
-    A frequent pair either meets in some small team, or both its members are in ``min_teams`` oversized ones.
+    A frequent pair either meets in some small team, or shares ``min_teams`` oversized ones.
     So oversized teams are only looked up for those candidates, and one giant team yields no pairs itself.
     """
     rows = materialize(memberships)
-    oversized = materialize(_frequent(rows, "team", small_team + 1))
+    oversized = materialize(lookup(rows, ["team"], F.count("*").alias("size")).where(F.col("size") > small_team))
     totals = [F.sum(name).alias(name) for name in ("teams", *values)]
     pairs = (
         rows.join(oversized, "team", "left_anti")
@@ -36,20 +36,26 @@ def frequent_pairs(
         .agg(*totals)
     )
     if not oversized.isEmpty():
-        shared = _in_oversized_teams(rows.join(oversized, "team", "left_semi"), pairs, min_teams)
+        shared = _in_oversized_teams(rows.join(oversized, "team"), pairs, min_teams)
         pairs = pairs.unionByName(shared.selectExpr(*PAIR, "1 AS teams", *values)).groupBy(*PAIR).agg(*totals)
     return pairs.where(F.col("teams") >= min_teams)
 
 
+def oversized_candidates(rows: DataFrame, min_teams: int) -> DataFrame:
+    """Pairs, some repeated, among which are all that share ``min_teams`` of these teams of known ``size``.
+
+    Each member's ``min_teams - 1`` largest teams are left out. The smallest team that a frequent pair shares is not
+    among those for either member, since all teams are ranked in one order.
+    """
+    place = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("size"), "team"))
+    largest = rows.withColumn("place", place).where(F.col("place") < min_teams)
+    smaller = rows.join(largest, ["member", "team"], "left_anti")
+    firsts, seconds = (smaller.selectExpr("team", f"member AS {name}") for name in PAIR)
+    return firsts.join(seconds, "team").where("member_a < member_b").select(*PAIR)
+
+
 def _in_oversized_teams(rows: DataFrame, known_pairs: DataFrame, min_teams: int) -> DataFrame:
     """One row per candidate pair and oversized team that holds both members."""
-    habitual = rows.join(_frequent(rows, "member", min_teams), "member", "left_semi")
-    firsts, seconds = (habitual.selectExpr("team", f"member AS {name}") for name in PAIR)
-    habitual_pairs = firsts.join(seconds, "team").where("member_a < member_b")
-    candidates = known_pairs.select(*PAIR).union(habitual_pairs.select(*PAIR))
+    candidates = known_pairs.select(*PAIR).union(oversized_candidates(rows, min_teams))
     with_first = candidates.distinct().join(rows.withColumnRenamed("member", "member_a"), "member_a")
     return with_first.join(rows.selectExpr("team", "member AS member_b"), ["team", "member_b"], "left_semi")
-
-
-def _frequent(rows: DataFrame, column: str, at_least: int) -> DataFrame:
-    return lookup(rows, [column], F.count("*").alias("rows")).where(F.col("rows") >= at_least).select(column)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.football import POINTS_FOR_DRAW, POINTS_FOR_WIN
 
 
-def score_margins(club_stat: DataFrame) -> DataFrame:
+def score_margins(club_stat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How often each club met another club's row of the same match with each goal ``margin``.
 
     Pairing the rows themselves would be quadratic in a match that was stored many times. Instead each
@@ -16,11 +16,12 @@ def score_margins(club_stat: DataFrame) -> DataFrame:
     are taken off again. So ``games`` is a signed weight that only means something once it is summed.
     """
     rows = club_stat.dropna(subset=["match_id", "club"]).withColumn("goals", F.col("goals_scored").cast("long"))
-    own = rows.groupBy("match_id", "club", "goals").agg(F.count("*").alias("copies"))
-    everyone = rows.groupBy("match_id", F.col("goals").alias("conceded")).agg(F.count("*").alias("weight"))
-    oneself = own.selectExpr("match_id", "club", "goals AS conceded", "-copies AS weight")
-    meetings = own.join(everyone, "match_id").unionByName(own.join(oneself, ["match_id", "club"]))
-    return meetings.selectExpr("club", "goals - conceded AS margin", "copies * weight AS games")
+    match = [*by, "match_id"]
+    own = rows.groupBy(*match, "club", "goals").agg(F.count("*").alias("copies"))
+    everyone = own.groupBy(*match, F.col("goals").alias("conceded")).agg(F.sum("copies").alias("weight"))
+    oneself = own.selectExpr(*match, "club", "goals AS conceded", "-copies AS weight")
+    meetings = own.join(everyone, match).unionByName(own.join(oneself, [*match, "club"]))
+    return meetings.selectExpr(*by, "club", "goals - conceded AS margin", "copies * weight AS games")
 
 
 def league_records(margins: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,7 +42,7 @@ def league_records(margins: DataFrame, keys: Sequence[str]) -> DataFrame:
     return records.where(F.col("games_played") > 0)
 
 
-def registered_club_records(margins: DataFrame, club: DataFrame) -> DataFrame:
+def registered_club_records(margins: DataFrame, club: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The records of the clubs that the club table lists. Their opponents need not be listed."""
-    records = league_records(margins.withColumnRenamed("club", "club_name"), ["club_name"])
-    return records.join(club.select(F.col("name").alias("club_name")), "club_name")
+    records = league_records(margins.withColumnRenamed("club", "club_name"), [*by, "club_name"])
+    return records.join(club.select(*by, F.col("name").alias("club_name")), [*by, "club_name"])
