@@ -1,19 +1,28 @@
-"""Entry points of the standard reports. ``source`` is a league folder."""
+"""Entry points of the standard reports. ``source`` is a league folder.
+
+A report covers all stored matches, or with ``season`` those from July of that year to the next June.
+"""
 
 from collections.abc import Sequence
 from functools import partial
 from importlib import resources
+from itertools import count
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.football import PENALTY_BOX_YARDS, SEASON_START
-from touchline.operators.combine import small_table
-from touchline.reports import standard
+from touchline.deliveries.jobs import csv_full_refresh
+from touchline.functions.football import PENALTY_BOX_YARDS, season_start
+from touchline.operators.combine import small_table, union_all
+from touchline.plans.results import match_dates
+from touchline.reports import pack, standard
 from touchline.reports.script import answer_questions
+from touchline.schemas import FACT_TABLES
 from touchline.session import run_together
-from touchline.sources.tables import read_tables, write_output
-from touchline.workspace import output_folder
+from touchline.sources import catalog, published
+from touchline.sources.tables import read_table, read_tables
+from touchline.workspace import materialize, output_folder
 
 __all__ = [
     "venues_by_age",
@@ -32,9 +41,13 @@ __all__ = [
     "defensive_ranking",
     "goalkeeping",
     "report_pack",
+    "season_reports",
+    "csv_to_reports",
     "sql_script_run",
 ]
 
+_REPORTED_TABLES = ("venue", "club", "club_member", "player", "contract", *FACT_TABLES)
+
 
 def venues_by_age(spark: SparkSession, source: str) -> DataFrame:
     """List the venues from the oldest to the newest."""
@@ -46,24 +59,26 @@ def members_of_nationality(spark: SparkSession, source: str, nationality: str =
     return standard.members_of_nationality(**read_tables(spark, source, "club_member"), nationality=nationality)
 
 
-def long_range_goals(spark: SparkSession, source: str, yards: int = PENALTY_BOX_YARDS) -> DataFrame:
+def long_range_goals(
+    spark: SparkSession, source: str, yards: int = PENALTY_BOX_YARDS, season: int | None = None
+) -> DataFrame:
     """Count the goals scored from outside the penalty box."""
-    return standard.long_range_goals(**read_tables(spark, source, "goal"), yards=yards)
+    return standard.long_range_goals(**_tables(spark, source, season, "goal"), yards=yards)
 
 
-def biggest_score(spark: SparkSession, source: str, k: int = 1) -> DataFrame:
+def biggest_score(spark: SparkSession, source: str, k: int = 1, season: int | None = None) -> DataFrame:
     """Find the most goals that a club has scored in one match."""
-    return standard.biggest_score(**read_tables(spark, source, "club_stat"), k=k)
+    return standard.biggest_score(**_tables(spark, source, season, "club_stat"), k=k)
 
 
-def possession_ranking(spark: SparkSession, source: str) -> DataFrame:
+def possession_ranking(spark: SparkSession, source: str, season: int | None = None) -> DataFrame:
     """Rank clubs by how much of the ball they have on average."""
-    return standard.possession_ranking(**read_tables(spark, source, "club_stat"))
+    return standard.possession_ranking(**_tables(spark, source, season, "club_stat"))
 
 
-def top_scorers(spark: SparkSession, source: str) -> DataFrame:
+def top_scorers(spark: SparkSession, source: str, season: int | None = None) -> DataFrame:
     """Rank players by goals."""
-    return standard.top_scorers(**_player_tables(spark, source))
+    return standard.top_scorers(**_player_tables(spark, source, season))
 
 
 def highest_paid_player(spark: SparkSession, source: str, k: int = 1) -> DataFrame:
@@ -71,46 +86,52 @@ def highest_paid_player(spark: SparkSession, source: str, k: int = 1) -> DataFra
     return standard.highest_paid_player(**read_tables(spark, source, "club_member", "contract", "player"), k=k)
 
 
-def substitute_scorers(spark: SparkSession, source: str) -> DataFrame:
+def substitute_scorers(spark: SparkSession, source: str, season: int | None = None) -> DataFrame:
     """Rank players by goals from the bench."""
-    return standard.substitute_scorers(**_player_tables(spark, source))
+    return standard.substitute_scorers(**_player_tables(spark, source, season))
 
 
-def goal_contributions(spark: SparkSession, source: str, as_of: str = SEASON_START) -> DataFrame:
+def goal_contributions(
+    spark: SparkSession, source: str, as_of: str | None = None, season: int | None = None
+) -> DataFrame:
     """Rank players by goals plus assists, beside their market value and age."""
-    return standard.goal_contributions(**_player_tables(spark, source), as_of=as_of)
+    return standard.goal_contributions(**_player_tables(spark, source, season), as_of=as_of or season_start(season))
 
 
-def league_table(spark: SparkSession, source: str) -> DataFrame:
-    """Rank clubs by points and goal difference over all stored matches."""
-    return standard.league_table(**read_tables(spark, source, "club", "club_stat"))
+def league_table(spark: SparkSession, source: str, season: int | None = None) -> DataFrame:
+    """Rank clubs by points and goal difference."""
+    return standard.league_table(**_tables(spark, source, season, "club", "club_stat"))
 
 
-def club_xg_shortfall(spark: SparkSession, source: str, k: int = 1) -> DataFrame:
+def club_xg_shortfall(spark: SparkSession, source: str, k: int = 1, season: int | None = None) -> DataFrame:
     """Find the club that has wasted the most expected goals."""
-    return standard.club_xg_shortfall(**read_tables(spark, source, "club_stat", "player_stat", "club_member"), k=k)
+    return standard.club_xg_shortfall(**_tables(spark, source, season, "club_stat", "player_stat", "club_member"), k=k)
 
 
-def finishing(spark: SparkSession, source: str, min_xg: float = standard.MIN_XG) -> DataFrame:
+def finishing(
+    spark: SparkSession, source: str, min_xg: float = standard.MIN_XG, season: int | None = None
+) -> DataFrame:
     """Rank players by goals scored beyond their expected goals."""
-    return standard.finishing(**_player_tables(spark, source, "club"), min_xg=min_xg)
+    return standard.finishing(**_player_tables(spark, source, season, "club"), min_xg=min_xg)
 
 
-def shot_creators(spark: SparkSession, source: str) -> DataFrame:
+def shot_creators(spark: SparkSession, source: str, season: int | None = None) -> DataFrame:
     """Rank players by the actions with which they set up shots."""
-    return standard.shot_creators(**_player_tables(spark, source))
+    return standard.shot_creators(**_player_tables(spark, source, season))
 
 
 def defensive_ranking(
-    spark: SparkSession, source: str, positions: Sequence[str] = standard.DEFENSIVE_POSITIONS
+    spark: SparkSession, source: str, positions: Sequence[str] = standard.DEFENSIVE_POSITIONS, season: int | None = None
 ) -> DataFrame:
     """Rank defenders and midfielders by their defensive work."""
-    return standard.defensive_ranking(**_player_tables(spark, source), positions=positions)
+    return standard.defensive_ranking(**_player_tables(spark, source, season), positions=positions)
 
 
-def goalkeeping(spark: SparkSession, source: str, min_saves: int = standard.MIN_SAVES) -> DataFrame:
+def goalkeeping(
+    spark: SparkSession, source: str, min_saves: int = standard.MIN_SAVES, season: int | None = None
+) -> DataFrame:
     """Rank goalkeepers by the goals that they prevented."""
-    return standard.goalkeeping(**_player_tables(spark, source), min_saves=min_saves)
+    return standard.goalkeeping(**_player_tables(spark, source, season), min_saves=min_saves)
 
 
 def report_pack(
@@ -120,40 +141,72 @@ def report_pack(
     nationality: str = standard.NATIONALITY,
     yards: int = PENALTY_BOX_YARDS,
     k: int = 1,
-    as_of: str = SEASON_START,
+    as_of: str | None = None,
     min_xg: float = standard.MIN_XG,
     positions: Sequence[str] = standard.DEFENSIVE_POSITIONS,
     min_saves: int = standard.MIN_SAVES,
+    season: int | None = None,
 ) -> DataFrame:
     """Publish all fifteen reports and return how many rows each has.
 
     Each replaces the Parquet folder ``<target>/<report>``, whose files hold its rows in name order.
     """
+    options = {"nationality": nationality, "yards": yards, "k": k, "min_xg": min_xg, "min_saves": min_saves}
+    tables = _tables(spark, source, season, *_REPORTED_TABLES)
+    reports = pack.build_reports(tables, as_of=as_of or season_start(season), positions=positions, **options)
+    written = pack.write_reports(reports, output_folder(spark, target))
+    counts = run_together(spark, [report.count for report in written.values()])
+    return small_table(spark, zip(written, count(1), counts), "report string, report_no int, row_count bigint")
+
+
+def season_reports(
+    spark: SparkSession, source: str, target: str | None = None, seasons: Sequence[int] = ()
+) -> DataFrame:
+    """Publish all fifteen reports for each season, by default for every one that has a dated fixture.
+
+    The facts are split by season once. A season's reports replace ``<target>/season=<year>/<report>`` and leave the
+    other seasons' alone. Returns each report's number of rows and the name and value in its first row.
+    """
+    target, tables = output_folder(spark, target), read_tables(spark, source, *_REPORTED_TABLES)
+    matches = match_dates(read_table(spark, source, "fixture")).drop("date")
+    seasons = sorted(set(seasons) or {row.season for row in matches.select("season").distinct().collect()})
+    matches = matches.where(F.col("season").isin(seasons))
+    splits = [partial(materialize, tables[name].join(matches, "match_id"), "season") for name in FACT_TABLES]
+    facts = dict(zip(FACT_TABLES, run_together(spark, splits)))
+
+    def publish(season: int) -> DataFrame:
+        own = {name: rows.where(F.col("season") == season).drop("season") for name, rows in facts.items()}
+        reports = pack.build_reports(tables | own, as_of=season_start(season))
+        written = pack.write_reports(reports, f"{target}/season={season}")
+        return pack.headlines(written).withColumn("season", F.lit(season))
+
+    none = small_table(spark, [], "season int, report string, row_count long, leader string, top_value decimal(24, 2)")
+    found = union_all([none, *map(publish, seasons)])
+    return pack.with_empty_reports(found, small_table(spark, zip(seasons), "season int"))
+
+
+def csv_to_reports(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    database: str = "delivered",
+    location: str | None = None,
+) -> DataFrame:
+    """Load every league's newest sound CSV delivery into a lasting database, and publish its fifteen reports.
+
+    The tables and the violations are kept in ``location``, by default ``<target>/database``, as by
+    ``csv_full_refresh``. SQL finds the tables as ``delivered.club`` and so on, each row with its league; another
+    session does after ``catalog.open_database``. The reports replace ``<target>/<report>``. Returns, per league, each
+    report's number of rows and the name and value in its first row.
+    """
     target = output_folder(spark, target)
-    reports = [
-        partial(venues_by_age),
-        partial(members_of_nationality, nationality=nationality),
-        partial(long_range_goals, yards=yards),
-        partial(biggest_score, k=k),
-        partial(possession_ranking),
-        partial(top_scorers),
-        partial(highest_paid_player, k=k),
-        partial(substitute_scorers),
-        partial(goal_contributions, as_of=as_of),
-        partial(league_table),
-        partial(club_xg_shortfall, k=k),
-        partial(finishing, min_xg=min_xg),
-        partial(shot_creators),
-        partial(defensive_ranking, positions=positions),
-        partial(goalkeeping, min_saves=min_saves),
-    ]
-
-    def write(number: int, report: partial[DataFrame]) -> tuple[str, int, int]:
-        name = report.func.__name__
-        return name, number, write_output(report(spark, source), f"{target}/{name}").count()
-
-    written = run_together(spark, [partial(write, *numbered) for numbered in enumerate(reports, 1)])
-    return small_table(spark, written, "report string, report_no int, row_count bigint")
+    location = location or f"{target}/database"
+    csv_full_refresh(spark, source, location)
+    catalog.expose_published(spark, database, location)
+    tables = {name: spark.table(catalog.qualified(database, name)).drop("delivery") for name in _REPORTED_TABLES}
+    leagues = published.register(spark, location).read().drop("load")
+    written = pack.write_reports(pack.league_reports(tables, leagues), target)
+    return pack.with_empty_reports(pack.headlines(written, "league"), leagues)
 
 
 def sql_script_run(
@@ -162,12 +215,22 @@ def sql_script_run(
     """Answer a file of SQL questions about the ten tables and write every answer.
 
     ``script`` is the file's local path; without one, the bundled season review is answered.
-    Returns a log with each question's title, status and number of rows.
+    Each run writes to a new folder ``<target>/run_<n>``. Returns its log, with each question's title, status and
+    number of rows.
     """
     file = Path(script) if script else resources.files(__package__) / "season_review.sql"
     questions = file.read_text(encoding="utf-8-sig")
     return answer_questions(spark, read_tables(spark, source), questions, output_folder(spark, target))
 
 
-def _player_tables(spark: SparkSession, source: str, *others: str) -> dict[str, DataFrame]:
-    return read_tables(spark, source, "club_member", "player", "player_stat", *others)
+def _tables(spark: SparkSession, source: str, season: int | None, *names: str) -> dict[str, DataFrame]:
+    """These tables, the facts among them only for the matches that are dated in the season, if one is given."""
+    tables = read_tables(spark, source, *names)
+    if season is None:
+        return tables
+    matches = match_dates(read_table(spark, source, "fixture")).where(F.col("season") == season)
+    return tables | {name: tables[name].join(matches, "match_id", "left_semi") for name in names if name in FACT_TABLES}
+
+
+def _player_tables(spark: SparkSession, source: str, season: int | None, *others: str) -> dict[str, DataFrame]:
+    return _tables(spark, source, season, "club_member", "player", "player_stat", *others)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.combine import small_table
 from touchline.session import run_together
+from touchline.sources import files
 from touchline.sources.tables import write_output
 
-_LOG_SCHEMA = "question_no int, title string, status string, row_count bigint, error string"
+_LOG_SCHEMA = "question_no int, title string, status string, row_count bigint, error string, run int"
 
 # Quoted text and comments, inside which a semicolon does not end a statement.
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
@@ -41,13 +43,29 @@ def split_questions(script: str) -> list[Question]:
 
 
 def answer_questions(spark: SparkSession, tables: Mapping[str, DataFrame], script: str, target: str) -> DataFrame:
-    """Write each answer to ``<target>/question_<number>`` and return a log with one row per question.
+    """Write each answer to ``<target>/run_<n>/question_<number>``, and beside them a ``log``, which is also returned.
 
     A question that fails, say on a misspelt column or a division by zero, is logged as 'failed' and the others
-    still run. Only queries are accepted, so a script cannot change a table.
+    still run. Every run has the next number, so no earlier answer can pass for its own. Only queries are accepted,
+    so a script cannot change a table.
     """
-    jobs = [partial(_answer, spark, tables, question, target) for question in split_questions(script)]
-    return small_table(spark, run_together(spark, jobs), _LOG_SCHEMA)
+    earlier = (re.search(r"/run_(\d+)$", folder) for folder in files.matching(spark, f"{target}/run_*"))
+    run = max((int(found[1]) for found in earlier if found), default=0) + 1
+    folder = f"{target}/run_{run:03d}"
+    jobs = [partial(_answer, spark, tables, question, folder) for question in split_questions(script)]
+    log = small_table(spark, [(*entry, run) for entry in run_together(spark, jobs)], _LOG_SCHEMA)
+    return write_output(log.coalesce(1), f"{folder}/log")
+
+
+def unique_names(names: list[str]) -> list[str]:
+    """The column names with _2, _3 and so on after repeats, which Parquet refuses even in another case."""
+    taken, unique = {name.lower() for name in names}, []
+    for name in names:
+        if name.lower() in map(str.lower, unique):
+            name = next(f"{name}_{n}" for n in count(2) if f"{name}_{n}".lower() not in taken)
+            taken.add(name.lower())
+        unique.append(name)
+    return unique
 
 
 def _answer(spark: SparkSession, tables: Mapping[str, DataFrame], question: Question, target: str) -> tuple:
@@ -56,6 +74,7 @@ def _answer(spark: SparkSession, tables: Mapping[str, DataFrame], question: Ques
     query = question.sql.replace("{", "{{").replace("}", "}}")
     try:
         answer = spark.sql(f"WITH {names} (\n{query}\n)", **tables)
+        answer = answer.toDF(*unique_names(answer.columns))
         row_count = write_output(answer, f"{target}/question_{question.number:02d}").count()
     except PySparkException as error:
         return question.number, question.title, "failed", None, str(error).strip().splitlines()[0]

@@ -5,19 +5,24 @@ has the figures that repeated loads cannot distort.
 
 Player reports total ``player_stat`` per member before any join. The largest table is thereby reduced
 inside the scanning tasks, however many of its rows one member holds.
+
+``by`` names columns that all the tables have, such as a league. Each report is then made for every value of them, in
+one plan, and rows of different values never meet.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.football import PENALTY_BOX_YARDS, SEASON_START, age
 from touchline.plans.standings import registered_club_records, score_margins
 from touchline.schemas import PERCENT, TOTAL
 
+Scope = Sequence[str]
+
 NATIONALITY = "Spain"
 MIN_XG = 5
 MIN_SAVES = 50
@@ -35,112 +40,120 @@ DEFENSIVE_ACTIONS = (
 )
 
 
-def venues_by_age(venue: DataFrame) -> DataFrame:
+def venues_by_age(venue: DataFrame, by: Scope = ()) -> DataFrame:
     """All venues from the oldest to the newest; those of unknown age come first."""
-    return venue.select("name", "city", "year_opened").orderBy("year_opened", "name")
+    return venue.select(*by, "name", "city", "year_opened").orderBy(*by, "year_opened", "name")
 
 
-def members_of_nationality(club_member: DataFrame, nationality: str = NATIONALITY) -> DataFrame:
+def members_of_nationality(club_member: DataFrame, nationality: str = NATIONALITY, by: Scope = ()) -> DataFrame:
     """The number of players and managers with exactly this nationality."""
-    return club_member.where(F.col("nationality") == nationality).agg(F.count("*").alias("spanish_members"))
+    members = club_member.where(F.col("nationality") == nationality)
+    return members.groupBy(*by).agg(F.count("*").alias("spanish_members"))
 
 
-def long_range_goals(goal: DataFrame, yards: int = PENALTY_BOX_YARDS) -> DataFrame:
+def long_range_goals(goal: DataFrame, yards: int = PENALTY_BOX_YARDS, by: Scope = ()) -> DataFrame:
     """The number of goals from farther out than ``yards``."""
-    return goal.where(F.col("yards_out") > yards).agg(F.count("*").alias("goals_outside_box"))
+    return goal.where(F.col("yards_out") > yards).groupBy(*by).agg(F.count("*").alias("goals_outside_box"))
 
 
-def biggest_score(club_stat: DataFrame, k: int = 1) -> DataFrame:
+def biggest_score(club_stat: DataFrame, k: int = 1, by: Scope = ()) -> DataFrame:
     """The ``k`` highest scores by one club in one match."""
-    return _best_first(club_stat.select("club", "goals_scored"), "goals_scored").limit(k)
+    return _best_first(club_stat.select(*by, "club", "goals_scored"), by, "goals_scored", k=k)
 
 
-def possession_ranking(club_stat: DataFrame) -> DataFrame:
+def possession_ranking(club_stat: DataFrame, by: Scope = ()) -> DataFrame:
     """Clubs by mean possession, rounded half up to two places."""
     # avg would round to six places first, and rounding twice can tip the last digit.
     mean = F.try_divide(F.sum("possession"), F.count("possession")).cast(PERCENT)
-    means = club_stat.groupBy("club").agg(mean.alias("avg_possession_percentage"))
-    return _best_first(means, "avg_possession_percentage")
+    means = club_stat.groupBy(*by, "club").agg(mean.alias("avg_possession_percentage"))
+    return _best_first(means, by, "avg_possession_percentage")
 
 
-def top_scorers(club_member: DataFrame, player: DataFrame, player_stat: DataFrame) -> DataFrame:
+def top_scorers(club_member: DataFrame, player: DataFrame, player_stat: DataFrame, by: Scope = ()) -> DataFrame:
     """Everyone who has played, by goals. Namesakes in one club and position share a row."""
-    totals = _player_totals(player_stat, player, club_member, goals="goals")
-    scorers = totals.groupBy("name", "position", "club").agg(F.zeroifnull(F.sum("goals")).alias("total_goals"))
-    return _best_first(scorers, "total_goals")
+    totals = _player_totals(player_stat, player, club_member, by, goals="goals")
+    scorers = totals.groupBy(*by, "name", "position", "club").agg(F.zeroifnull(F.sum("goals")).alias("total_goals"))
+    return _best_first(scorers, by, "total_goals")
 
 
-def highest_paid_player(club_member: DataFrame, contract: DataFrame, player: DataFrame, k: int = 1) -> DataFrame:
+def highest_paid_player(
+    club_member: DataFrame, contract: DataFrame, player: DataFrame, k: int = 1, by: Scope = ()
+) -> DataFrame:
     """The ``k`` players with the highest weekly wage. Managers who do not play are left out."""
-    paid = contract.join(player, "member_id", "left_semi").join(club_member, "member_id")
-    return _best_first(paid.select("name", "weekly_wage_pounds"), "weekly_wage_pounds").limit(k)
+    paid = contract.join(player, [*by, "member_id"], "left_semi").join(club_member, [*by, "member_id"])
+    return _best_first(paid.select(*by, "name", "weekly_wage_pounds"), by, "weekly_wage_pounds", k=k)
 
 
-def substitute_scorers(player_stat: DataFrame, club_member: DataFrame, player: DataFrame) -> DataFrame:
+def substitute_scorers(player_stat: DataFrame, club_member: DataFrame, player: DataFrame, by: Scope = ()) -> DataFrame:
     """Everyone who has come on as a substitute, by goals in those appearances."""
-    totals = _player_totals(player_stat.where("subbed_in"), player, club_member, goals="goals")
-    groups = totals.groupBy("name", "position", "market_value_euros", "club")
-    return _best_first(groups.agg(F.sum("goals").alias("goals_as_sub")), "goals_as_sub")
+    totals = _player_totals(player_stat.where("subbed_in"), player, club_member, by, goals="goals")
+    groups = totals.groupBy(*by, "name", "position", "market_value_euros", "club")
+    return _best_first(groups.agg(F.sum("goals").alias("goals_as_sub")), by, "goals_as_sub")
 
 
 def goal_contributions(
-    club_member: DataFrame, player: DataFrame, player_stat: DataFrame, as_of: str = SEASON_START
+    club_member: DataFrame, player: DataFrame, player_stat: DataFrame, as_of: str = SEASON_START, by: Scope = ()
 ) -> DataFrame:
     """Players by goals plus assists, with their age on ``as_of``. A row lacking either adds nothing."""
-    totals = _player_totals(player_stat, player, club_member, both=_row_total("goals", "assists"))
+    totals = _player_totals(player_stat, player, club_member, by, both=_row_total("goals", "assists"))
     years = age(F.col("date_of_birth"), F.lit(as_of)).alias("age_at_season_start")
-    groups = totals.groupBy("name", "position", "market_value_euros", years)
-    return _best_first(groups.agg(F.zeroifnull(F.sum("both")).alias("goal_contributions")), "goal_contributions")
+    groups = totals.groupBy(*by, "name", "position", "market_value_euros", years)
+    return _best_first(groups.agg(F.zeroifnull(F.sum("both")).alias("goal_contributions")), by, "goal_contributions")
 
 
-def league_table(club: DataFrame, club_stat: DataFrame) -> DataFrame:
-    """The all-time table of the registered clubs, by points and then goal difference."""
-    return _best_first(registered_club_records(score_margins(club_stat), club), "points", "goal_difference")
+def league_table(club: DataFrame, club_stat: DataFrame, by: Scope = ()) -> DataFrame:
+    """The table of the registered clubs over all given matches, by points and then goal difference."""
+    records = registered_club_records(score_margins(club_stat, by), club, by)
+    return _best_first(records, by, "points", "goal_difference")
 
 
 def club_xg_shortfall(
-    club_stat: DataFrame, player_stat: DataFrame, club_member: DataFrame, k: int = 1
+    club_stat: DataFrame, player_stat: DataFrame, club_member: DataFrame, k: int = 1, by: Scope = ()
 ) -> DataFrame:
     """The ``k`` clubs whose goals fall furthest short of their present members' expected goals.
 
     Only matches for which a club has both a score and player rows are compared.
     """
-    chances = (
-        player_stat.join(club_member, "member_id").groupBy("club", "match_id").agg(F.sum("xg").alias("xg"))
-    )
-    scores = club_stat.groupBy("club", "match_id").agg(F.sum("goals_scored").alias("goals"))
+    side = [*by, "club", "match_id"]
+    chances = player_stat.join(club_member, [*by, "member_id"]).groupBy(*side).agg(F.sum("xg").alias("xg"))
+    scores = club_stat.groupBy(*side).agg(F.sum("goals_scored").alias("goals"))
     shortfalls = (
-        chances.join(scores, ["club", "match_id"])
-        .groupBy("club")
+        chances.join(scores, side)
+        .groupBy(*by, "club")
         .agg(
             F.sum("xg").cast(TOTAL).alias("total_xg"),
             F.sum("goals").alias("total_goals"),
             (F.sum("xg") - F.sum("goals")).cast(TOTAL).alias("xg_minus_goals"),
         )
     )
-    return _best_first(shortfalls, "xg_minus_goals").limit(k)
+    return _best_first(shortfalls, by, "xg_minus_goals", k=k)
 
 
 def finishing(
-    player_stat: DataFrame, club_member: DataFrame, player: DataFrame, club: DataFrame, min_xg: float = MIN_XG
+    player_stat: DataFrame,
+    club_member: DataFrame,
+    player: DataFrame,
+    club: DataFrame,
+    min_xg: float = MIN_XG,
+    by: Scope = (),
 ) -> DataFrame:
     """Players of registered clubs with at least ``min_xg`` expected goals, by goals beyond that."""
     regulars = (
-        _player_totals(player_stat, player, club_member, goals="goals", xg="xg")
-        .groupBy("name", "position", "club")
+        _player_totals(player_stat, player, club_member, by, goals="goals", xg="xg")
+        .groupBy(*by, "name", "position", "club")
         .agg(F.sum("goals").alias("total_goals"), F.sum("xg").cast(TOTAL).alias("total_xg"))
         .where(F.col("total_xg") >= min_xg)
-        .join(club.select(F.col("name").alias("club"), "founding_year"), "club")
+        .join(club.select(*by, F.col("name").alias("club"), "founding_year"), [*by, "club"])
     )
     surplus = (F.col("total_goals") - F.col("total_xg")).cast(TOTAL).alias("overperformance")
-    report = regulars.select("name", "position", "club", "founding_year", "total_goals", "total_xg", surplus)
-    return _best_first(report, "overperformance")
+    report = regulars.select(*by, "name", "position", "club", "founding_year", "total_goals", "total_xg", surplus)
+    return _best_first(report, by, "overperformance")
 
 
-def shot_creators(player_stat: DataFrame, player: DataFrame, club_member: DataFrame) -> DataFrame:
+def shot_creators(player_stat: DataFrame, player: DataFrame, club_member: DataFrame, by: Scope = ()) -> DataFrame:
     """Players by shot-creating actions. Namesakes keep separate rows."""
-    totals = _player_totals(player_stat, player, club_member, total_sca="shot_creating_actions")
-    return _best_first(totals.select("name", "club", "position", "total_sca"), "total_sca")
+    totals = _player_totals(player_stat, player, club_member, by, total_sca="shot_creating_actions")
+    return _best_first(totals.select(*by, "name", "club", "position", "total_sca"), by, "total_sca")
 
 
 def defensive_ranking(
@@ -148,20 +161,22 @@ def defensive_ranking(
     player: DataFrame,
     club_member: DataFrame,
     positions: Sequence[str] = DEFENSIVE_POSITIONS,
+    by: Scope = (),
 ) -> DataFrame:
     """Players of these positions by defensive actions. A row lacking any of them adds nothing."""
     defenders = player.where(F.col("position").isin(list(positions)))
-    totals = _player_totals(player_stat, defenders, club_member, defensive_score=_row_total(*DEFENSIVE_ACTIONS))
-    return _best_first(totals.select("name", "club", "position", "defensive_score"), "defensive_score")
+    totals = _player_totals(player_stat, defenders, club_member, by, defensive_score=_row_total(*DEFENSIVE_ACTIONS))
+    return _best_first(totals.select(*by, "name", "club", "position", "defensive_score"), by, "defensive_score")
 
 
 def goalkeeping(
-    player_stat: DataFrame, player: DataFrame, club_member: DataFrame, min_saves: int = MIN_SAVES
+    player_stat: DataFrame, player: DataFrame, club_member: DataFrame, min_saves: int = MIN_SAVES, by: Scope = ()
 ) -> DataFrame:
     """Goalkeepers with at least ``min_saves`` saves, by post-shot expected goals that they kept out."""
     sums = {"total_saves": "saves", "total_goals_against": "goals_against", "faced": "psxg_against"}
-    keepers = _player_totals(player_stat, player.where(F.col("position") == "Goalkeeper"), club_member, **sums)
+    keepers = _player_totals(player_stat, player.where(F.col("position") == "Goalkeeper"), club_member, by, **sums)
     report = keepers.where(F.col("total_saves") >= min_saves).select(
+        *by,
         "name",
         "club",
         "position",
@@ -170,15 +185,16 @@ def goalkeeping(
         F.col("faced").cast(TOTAL).alias("total_psxg_against"),
         (F.col("faced") - F.col("total_goals_against")).cast(TOTAL).alias("overperformance"),
     )
-    return _best_first(report, "overperformance")
+    return _best_first(report, by, "overperformance")
 
 
 def _player_totals(
-    player_stat: DataFrame, player: DataFrame, club_member: DataFrame, **sums: Column | str
+    player_stat: DataFrame, player: DataFrame, club_member: DataFrame, by: Scope, **sums: Column | str
 ) -> DataFrame:
     """Sums per registered player, beside the player's and the member's columns."""
-    totals = player_stat.groupBy("member_id").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    return totals.join(player, "member_id").join(club_member, "member_id")
+    member = [*by, "member_id"]
+    totals = player_stat.groupBy(*member).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    return totals.join(player, member).join(club_member, member)
 
 
 def _row_total(*measures: str) -> Column:
@@ -186,7 +202,16 @@ def _row_total(*measures: str) -> Column:
     return reduce(add, (F.col(measure).cast("long") for measure in measures))
 
 
-def _best_first(report: DataFrame, *measures: str) -> DataFrame:
-    """Sort by the measures descending, nulls last. The other columns break ties, so the order is fixed."""
-    others = [column for column in report.columns if column not in measures]
-    return report.orderBy(*(F.desc(measure) for measure in measures), *others)
+def _best_first(report: DataFrame, by: Scope, *measures: str, k: int | None = None) -> DataFrame:
+    """Sort by the measures descending, nulls last, and keep the first ``k`` rows of each scope if that is given.
+
+    The other columns break ties, so the order is fixed.
+    """
+    others = [column for column in report.columns if column not in (*by, *measures)]
+    order = [*(F.desc(measure) for measure in measures), *others]
+    if k is None:
+        return report.orderBy(*by, *order)
+    if not by:
+        return report.orderBy(*order).limit(k)
+    placed = report.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return placed.where(F.col("place") <= k).orderBy(*by, "place").drop("place")
