@@ -5,10 +5,10 @@ clubs, their squads, and which tables hold the match. A page is parsed again onl
 and that basis has changed, because only then could it give other rows or rejects.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -16,7 +16,9 @@ from touchline.extraction import match_reports
 from touchline.extraction.layouts import REPORT
 from touchline.extraction.pages import parse_sections
 from touchline.ingestion import loading
+from touchline.ingestion.facts import Facts
 from touchline.ingestion.loading import ROW_COUNT_COLUMNS, FactTable
+from touchline.operators.combine import union_all
 from touchline.schemas import FACT_TABLES, FLAG, ID, TEXT, schema_of
 from touchline.session import run_together
 from touchline.sources.pages import read_pages
@@ -34,63 +36,79 @@ def ledger_table(spark: SparkSession, target: str) -> VersionedTable:
 
 
 def load_reports(spark: SparkSession, source: str, target: str, open_table: Callable[[str], FactTable]) -> DataFrame:
-    """Append what the fact tables lack, record the rejects, and return :func:`loading.load_summary`.
+    """Append what the fact tables lack and record the rejects. Returns a status and row counts per fetched match.
 
     The ledger is written last, so a stopped load deals with the same pages again.
     """
     fixture, members = read_table(spark, source, "fixture"), read_table(spark, source, "club_member")
     pages, ledger = read_pages(spark, source).where(F.col("kind") == REPORT), ledger_table(spark, target)
-    judged, first_load = ledger.read(), not ledger.version()
-    unseen = pages if first_load else _pages_among(pages, pages.select("page_id").subtract(judged.select("page_id")))
-
-    def open_tables() -> tuple[dict[str, FactTable], DataFrame]:
-        opened = dict(zip(FACT_TABLES, run_together(spark, [partial(open_table, name) for name in FACT_TABLES])))
-        return opened, _match_states(fixture, members, {name: table.read() for name, table in opened.items()})
-
-    parsed, (tables, states) = run_together(spark, [lambda: materialize(_parse(unseen)), open_tables])
-    fetches = parsed.select(*_FETCH).unionByName(judged.where("basis IS NULL").select(*_FETCH))
-    due = match_reports.current_reports(fetches).join(states, "match_id").withColumn("basis", _basis())
-    if not first_load:
-        due = materialize(due.join(judged, ["page_id", "basis"], "left_anti"))
-        again = _pages_among(pages, due.join(judged, "page_id", "left_semi"))
-        parsed = parsed.join(due, "page_id", "left_semi").unionByName(_parse(again))
-    reports = materialize(match_reports.with_clubs(match_reports.current_reports(parsed), fixture))
-
-    found = loading.all_facts(reports, members) if first_load or not reports.isEmpty() else []
-    appends = [partial(loading.append_new_matches, facts, tables[facts.table]) for facts in found]
-    rejects = partial(loading.record_rejects, loading.all_rejects(fetches, fixture, found), target)
-    *appended, _, due = run_together(spark, [*appends, rejects, partial(materialize, due)])
-    appended = appended or [table.read().limit(0) for table in tables.values()]
-    added = loading.rows_per_match(dict(zip(FACT_TABLES, appended)))
-
-    held = {f"in_{name}": F.expr(f"in_{name} OR zeroifnull({rows}) > 0") for name, rows in ROW_COUNT_COLUMNS.items()}
-    handled = due.join(added, "match_id", "left").withColumns(held).select(*_FETCH, _basis().alias("basis"))
-    if first_load or not (unseen.isEmpty() and due.isEmpty()):
-        new_fetches = fetches.join(judged, "page_id", "left_anti")
-        ledger.append(new_fetches.unionByName(handled, allowMissingColumns=True))
-    return loading.load_summary(fetches, states, added)
-
-
-def _parse(pages: DataFrame) -> DataFrame:
-    return parse_sections(pages, *loading.REPORT_SECTIONS)
-
-
-def _pages_among(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    judged, handled = ledger.read().where("basis IS NULL"), ledger.read().where("basis IS NOT NULL")
+
+    def open_tables() -> tuple[list[FactTable], DataFrame]:
+        opened = run_together(spark, [partial(open_table, name) for name in FACT_TABLES])
+        return opened, materialize(_match_states(fixture, members, [table.read() for table in opened]))
+
+    def extract(chosen: DataFrame) -> tuple[DataFrame, list[Facts]]:
+        parsed = materialize(parse_sections(chosen, *loading.REPORT_SECTIONS))
+        rivals = judged.join(parsed, "page_id", "left_anti").withColumn("handled", F.lit(True))
+        current = match_reports.current_reports(union_all([parsed, rivals])).where("handled IS NULL")
+        return parsed, loading.all_facts(materialize(match_reports.with_clubs(current, fixture)), members)
+
+    if not ledger.version():
+        (tables, states), (parsed, found) = run_together(spark, [open_tables, partial(extract, pages)])
+    else:
+        tables, states = open_tables()
+        unchanged = _matches(judged, states, [table.read().limit(0) for table in tables])
+        stale = unchanged.where("basis IS NOT NULL").join(handled, ["page_id", "basis"], "left_anti")
+        due = materialize(pages.select("page_id").subtract(judged.select("page_id")).union(stale.select("page_id")))
+        if due.isEmpty():
+            return _summary(unchanged)
+        parsed, found = extract(_pages_among(pages, due))
+
+    appends = [partial(loading.append_new_matches, *pair) for pair in zip(found, tables)]
+    rejects = partial(loading.record_rejects, loading.all_rejects(parsed, fixture, found), target)
+    *appended, _ = run_together(spark, [*appends, rejects])
+    new_fetches = parsed.select(*_FETCH).join(judged, "page_id", "left_anti")
+    matches = materialize(_matches(union_all([judged, new_fetches]), states, appended))
+    extracted = matches.where("basis IS NOT NULL").join(handled, ["page_id", "basis"], "left_anti")
+    ledger.append(union_all([new_fetches, extracted]))
+    return _summary(matches)
+
+
+def _pages_among(pages: DataFrame, ids: DataFrame) -> DataFrame:
     """The pages with these ids. The range of the ids reaches the scan, which skips the files of older pages."""
-    ids = materialize(wanted.select("page_id"))
     lowest, highest = ids.agg(F.min("page_id"), F.max("page_id")).first()
     return pages.where(F.col("page_id").between(lowest, highest)).join(ids, "page_id", "left_semi")
 
 
-def _match_states(fixture: DataFrame, club_member: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Per fixture: its clubs, a checksum of each club's members, and ``in_<table>`` for the three fact tables."""
+def _match_states(fixture: DataFrame, club_member: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    """Per fixture: a checksum of its ``sides`` and their members, and ``in_<table>`` for the three fact tables."""
     squads = club_member.groupBy("club").agg(F.bit_xor(F.xxhash64("member_id", "name")))
-    states = fixture.join(loading.rows_per_match(stored), "match_id", "left")
+    states = fixture.join(loading.rows_per_match(dict(zip(FACT_TABLES, stored))), "match_id", "left")
     for side in "home", "away":
         states = states.join(squads.toDF(f"{side}_club", f"{side}_squad"), f"{side}_club", "left")
+    sides = "xxhash64(to_json(struct(home_club, home_squad, away_club, away_squad))) AS sides"
     held = (f"zeroifnull({rows}) > 0 AS in_{name}" for name, rows in ROW_COUNT_COLUMNS.items())
-    return states.selectExpr("match_id", "struct(home_club, home_squad, away_club, away_squad) AS sides", *held)
+    return states.selectExpr("match_id", sides, *held)
 
 
-def _basis() -> Column:
-    return F.xxhash64(F.to_json("sides"), *(f"in_{name}" for name in FACT_TABLES))
+def _matches(fetches: DataFrame, states: DataFrame, appended: list[DataFrame]) -> DataFrame:
+    """Per fetched match: its current page, its state, the rows appended and, if it can be loaded, its basis now."""
+    current_page = F.max_by("page_id", F.when(F.col("complete"), F.struct("fetched_at", "page_id")))
+    fetched = fetches.dropna(subset=["match_id"]).groupBy("match_id").agg(current_page.alias("page_id"))
+    added = loading.rows_per_match(dict(zip(FACT_TABLES, appended)))
+    matches = fetched.join(states, "match_id", "left").join(added, "match_id", "left").fillna(0, added.columns)
+    held = (F.expr(f"in_{name} OR {rows} > 0") for name, rows in ROW_COUNT_COLUMNS.items())
+    loadable = F.isnotnull("page_id") & F.isnotnull("sides")
+    return matches.withColumn("basis", F.when(loadable, F.xxhash64("sides", *held)))
+
+
+def _summary(matches: DataFrame) -> DataFrame:
+    status = (
+        F.when(F.isnull("page_id"), "bad_page")
+        .when(F.isnull("sides"), "unknown_match")
+        .when(F.greatest(*ROW_COUNT_COLUMNS.values()) == 0, "skipped")
+        .when(F.greatest(*(f"in_{name}" for name in FACT_TABLES)), "resumed")
+        .otherwise("loaded")
+    )
+    return matches.select("match_id", "page_id", status.alias("status"), *ROW_COUNT_COLUMNS.values())

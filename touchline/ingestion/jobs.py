@@ -159,5 +159,5 @@ def _ingest_by_player(
     fielded = materialize(match_reports.fielded_players(reports, read_table(spark, source, "club_member")))
     found = extract(reports, fielded)
     # Rejects go first: once the matches are in the table, no later run looks at their pages.
-    loading.record_rejects(found.rejects, target)
+    loading.record_rejects(found.rejects.distinct(), target)
     return loading.append_new_matches(found, table)

@@ -72,10 +72,10 @@ def rejects_table(spark: SparkSession, target: str) -> VersionedTable:
 
 
 def record_rejects(rejects: DataFrame, target: str) -> None:
-    """Add those rejects to the table that it does not list yet. Only its rows for their range of pages are read."""
+    """Add those of the distinct rejects that the table does not list yet. Only their range of pages is read of it."""
     table = rejects_table(rejects.sparkSession, target)
     if not table.version():
-        table.append(rejects.distinct())
+        table.append(rejects)
         return
     rejects = materialize(rejects)
     nearby = F.col("page_id").between(*rejects.agg(F.min("page_id"), F.max("page_id")).first())
@@ -83,29 +83,6 @@ def record_rejects(rejects: DataFrame, target: str) -> None:
         table.append(unlisted)
 
 
-def load_summary(fetches: DataFrame, states: DataFrame, added: DataFrame) -> DataFrame:
-    """What a load did with each match that has a fetch.
-
-    ``states`` says per fixture, as ``in_<table>``, which tables held it before, and ``added`` counts its new rows.
-    """
-    current_page = F.max_by("page_id", F.when(F.col("complete"), F.struct("fetched_at", "page_id")))
-    fetched = fetches.dropna(subset=["match_id"]).groupBy("match_id").agg(current_page.alias("page_id"))
-    known = states.select("match_id", F.greatest(*(f"in_{name}" for name in ROW_COUNT_COLUMNS)).alias("held"))
-    status = (
-        F.when(F.isnull("page_id"), "bad_page")
-        .when(F.isnull("held"), "unknown_match")
-        .when(F.isnull("club_rows"), "skipped")
-        .when(F.col("held"), "resumed")
-        .otherwise("loaded")
-    )
-    counts = (F.zeroifnull(column).alias(column) for column in ROW_COUNT_COLUMNS.values())
-    return (
-        fetched.join(known, "match_id", "left")
-        .join(added, "match_id", "left")
-        .select("match_id", "page_id", status.alias("status"), *counts)
-    )
-
-
 def rows_per_match(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows each of the three fact tables has for every match that any of them holds."""
     rows = union_all(table.select("match_id", F.lit(name).alias("table")) for name, table in tables.items())
