@@ -1,21 +1,20 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from touchline.workspace import materialize
+
 CHUNK_CHARS = 1 << 18
 CHUNK_ROWS = 256
 BROADCAST_BYTES = 32 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def whole_text() -> Column:
     """The column ``text``, with null as the empty text."""
@@ -64,15 +63,18 @@ def sized_join(
     return salted_join(rows, facts, key, spread_by, how)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release each action's shuffle files when it ends, in a block that stores all its results."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def sample_per_group(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """At most ``size`` different rows of each group, chosen by their 64-bit ``hash``.
+
+    A cut on the hash, set by the group's count, leaves little more than that, and only those rows are ranked.
+    """
+    rows = materialize(rows.distinct())
+    counts = rows.groupBy(group).count()
+    count_bytes = counts.agg(F.sum(F.octet_length(group) + 32)).first()[0] or 0
+    share = F.shiftrightunsigned("hash", 11) / 2.0**53
+    likely = sized_join(rows, counts, group, "hash", count_bytes).where(share * F.col("count") <= 1.2 * size + 10)
+    place = F.row_number().over(Window.partitionBy(group).orderBy(share, *rows.columns))
+    return likely.withColumn("place", place).where(F.col("place") <= size).select(*rows.columns)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[list[str]]:

@@ -11,11 +11,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import annotate, text_chunks
+from touchline.llm.frames import annotate, sample_per_group, text_chunks
 from touchline.llm.text import encode, is_mark
+from touchline.workspace import materialize
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
@@ -135,8 +136,7 @@ def _centroids(labelled: DataFrame, idf: np.ndarray, clusters: int, sample_size:
         return pa.table({"lang": sample["lang"][: len(found)], "cluster": range(len(found)), "centroid": found})
 
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = hashed.drop("text").distinct().withColumn("place", place).where(F.col("place") <= sample_size)
+    chosen = materialize(sample_per_group(hashed.drop("text"), "lang", sample_size))
     # At most sample_size hashes for each of a checked number of languages.
     sample = hashed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").distinct()
     vectors = annotate(sample, vectorize, "buckets binary, weights binary").select("lang", "buckets", "weights")

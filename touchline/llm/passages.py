@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.chaining import Anchor, align_chain, collinear_chains
-from touchline.llm.frames import annotate, expand, short_lived_shuffles
+from touchline.llm.frames import annotate, expand
 from touchline.llm.text import gram_hashes, split_words, window_sums
 from touchline.operators.salting import lookup
+from touchline.session import settings_changed
 from touchline.workspace import materialize
 
 SEED_WORDS = 8
@@ -28,6 +29,9 @@ SEED_WINDOW = 16
 FLANK_WORDS = 96
 _CODE_BYTES = 4
 
+# Each step's result is stored, so Spark may release the step's shuffle files as soon as it ends.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SEEDS = "doc_id long, at array<int>, seed array<long>"
 _ANCHORS = "array<struct<at: int, source_at: int, size: int>>"
 _PASSAGES = "array<struct<start: long, end: long, n_words: long, source_id: long, source_word: long, identity: double>>"
@@ -47,7 +51,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: fl
     if min_words < SEED_WORDS + SEED_WINDOW - 1:
         raise ValueError(f"min_words must be at least {SEED_WORDS + SEED_WINDOW - 1}.")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    with short_lived_shuffles(docs.sparkSession):
+    with settings_changed(docs.sparkSession, _RELEASE_SHUFFLES):
         coded = annotate(texts.where("doc_id IS NOT NULL"), _word_codes, "codes binary").select("doc_id", "codes")
         coded = materialize(coded.where(F.length("codes") >= min_words * min_identity * _CODE_BYTES))
         sparse = materialize(_anchors(expand(coded, _minimizer_seeds, _SEEDS), SEED_WORDS))

@@ -59,9 +59,7 @@ def write_archives(fetches: DataFrame, folder: str, min_revisit_bytes: int = 0,
     members = expand(fields, _capture_bytes, "value binary").select(F.col("value").cast("string"))
     members.write.options(lineSep="\0", maxRecordsPerFile=per_file, compression="none").text(folder)
     for written in files.matching(fetches.sparkSession, f"{folder}/part-*.txt"):
-        filesystem, path = files.locate(fetches.sparkSession, written)
-        if not filesystem.rename(path, files.locate(fetches.sparkSession, f"{written[:-4]}.warc.gz")[1]):
-            raise OSError(f"Could not name {written} as an archive.")
+        files.rename(fetches.sparkSession, written, f"{written.removesuffix('.txt')}.warc.gz")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
