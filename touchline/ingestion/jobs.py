@@ -20,7 +20,7 @@ from touchline.operators.combine import union_all
 from touchline.schemas import FACT_TABLES, TABLES
 from touchline.sources.csv_table import CsvTable
 from touchline.sources.pages import read_pages
-from touchline.sources.tables import read_table, working_copy
+from touchline.sources.tables import find_table, read_table, working_copy
 from touchline.workspace import materialize, output_folder
 
 __all__ = [
@@ -49,14 +49,14 @@ def match_report_ingest(spark: SparkSession, source: str, target: str | None = N
 def pages_to_fact_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the three fact tables as the CSV folders ``<target>/<table>.csv``, appending the rows of new reports.
 
-    A folder starts as a copy of the stored table, and from then on alone says which matches and ids are taken. What
+    A folder starts as a copy of any stored table, and from then on alone says which matches and ids are taken. What
     had to be dropped is added to ``<target>/rejects``. Returns control totals per column, read back from the files.
     """
     target = output_folder(spark, target)
     tables = {name: CsvTable(spark, f"{target}/{name}.csv", TABLES[name]) for name in FACT_TABLES}
 
     def open_table(name: str) -> CsvTable:
-        return tables[name].open(read_table(spark, source, name))
+        return tables[name].open(find_table(spark, source, name))
 
     summary = incremental.load_reports(spark, source, target, open_table)
     added = summary.agg(*map(F.sum, loading.ROW_COUNT_COLUMNS.values())).first()

@@ -25,11 +25,12 @@ class CsvTable:
     path: str
     schema: StructType
 
-    def open(self, first_rows: DataFrame) -> "CsvTable":
-        """Make the folder whole: start it with ``first_rows`` if it is absent, and complete any stopped append."""
+    def open(self, first_rows: DataFrame | None = None) -> "CsvTable":
+        """Make the folder whole: start it with any ``first_rows`` if it is absent, and complete any stopped append."""
         if not files.exists(self.spark, self.path):
             parent, _, name = self.path.rpartition("/")
-            files.rename(self.spark, self._write(first_rows, f"{parent}/_{name}"), self.path)
+            rows = self.spark.createDataFrame([], self.schema) if first_rows is None else first_rows
+            files.rename(self.spark, self._write(rows, f"{parent}/_{name}"), self.path)
         for marker in files.matching(self.spark, f"{self.path}/_incoming-*/_SUCCESS"):
             self._admit(marker.removesuffix("/_SUCCESS"))
         return self

@@ -15,17 +15,16 @@ from touchline.sources.versioned import VersionedTable, select_as
 
 def versioned_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
     """The changeable form of a stored table, since the folder's last publication if it has had one."""
-    if publication := published.register(spark, folder).version():
-        folder = f"{folder}/changed_since/{publication}"
-    return VersionedTable(spark, f"{folder}/{name}", TABLES[name])
+    return _changes_since(spark, folder, name, published.register(spark, folder).version())
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """One stored table of a league folder, or None if the folder does not have it."""
-    table, plain = versioned_table(spark, folder, name), f"{folder}/{name}.parquet"
+    publication = published.register(spark, folder).version()
+    table, plain = _changes_since(spark, folder, name, publication), f"{folder}/{name}.parquet"
     if table.version():
         return table.read()
-    if published.register(spark, folder).version():
+    if publication:
         return published.read_published(spark, folder, name).drop("league", "delivery")
     if files.exists(spark, plain):
         return spark.read.schema(TABLES[name]).parquet(plain)
@@ -73,3 +72,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+
+
+def _changes_since(spark: SparkSession, folder: str, name: str, publication: int) -> VersionedTable:
+    place = f"{folder}/changed_since/{publication}" if publication else folder
+    return VersionedTable(spark, f"{place}/{name}", TABLES[name])

@@ -35,10 +35,9 @@ def ingest_batch(source: str, target: str, pages: DataFrame) -> None:
         return loading.new_rows(facts, stored[facts.table], tables[facts.table].next_id())
 
     def append(name: str, rows: DataFrame | None) -> None:
-        if rows is not None:
-            tables[name].append(rows)
-        elif not tables[name].version():
-            tables[name].append(stored[name])
+        """No rows make no version, except the first, by which readers find the table."""
+        if rows is not None or not tables[name].version():
+            tables[name].append(stored[name] if rows is None else rows)
 
     *_, club_rows = run_together(
         spark,
