@@ -76,6 +76,11 @@ def messy(request, tmp_path_factory):
     return fill_messily(League(tmp_path_factory.mktemp("messy") / "league"), request.config.getoption("seed"))
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return League(tmp_path_factory.mktemp("empty") / "league").path
+
+
 @pytest.fixture(scope="module")
 def outputs(request, spark):
     """The finished run of every (job, data) that the module's selected tests name.
