@@ -4,7 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import decontamination, language, mixing, passages, pii, quality, secret_scan, simhash, style_tree
+from touchline.llm.captures import assemble_captures, resolve_revisits
 from touchline.llm.pii_patterns import KINDS
+from touchline.llm.warc import read_records
+
+__all__ = [
+    "archive_captures",
+    "main_texts",
+    "document_languages",
+    "quality_verdicts",
+    "near_duplicates",
+    "repeated_passages",
+    "benchmark_leaks",
+    "personal_data",
+    "leaked_secrets",
+    "source_mix",
+]
 
 SOURCE_WEIGHTS = (5, 2, 1)
 BASE_SECRETS = ("assign", "access", "hex")
@@ -15,6 +30,11 @@ def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> D
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def archive_captures(spark: SparkSession, source: str) -> DataFrame:
+    """Turn a folder of WARC files into one nested row per capture, each revisit with its original."""
+    return resolve_revisits(assemble_captures(read_records(spark, source)))
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Name the language of every document. A quarter of them is held out from learning, to judge the model by."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
