@@ -61,6 +61,17 @@ def test_markup_and_links_give_away_what_varies_but_is_no_article(spark):
     assert texts_of(spark, htmls) == [f"Title {n}\n{prose(90, n)}\nitem {n}" for n in range(6)]
 
 
+def test_bare_pages_lose_an_occasional_notice_and_their_comments(spark):
+    def page(n, article):
+        notice = f"<div>{prose(20, 'notice')}</div>" * (n % 2)
+        comments = "".join(f"<div>{prose(25, (n, reader))}</div>" for reader in range(n % 3))
+        return f"{notice}<div>{prose(30, 'top')}</div><div>{article}</div><div>{comments}</div><div>{prose(9, 'end')}"
+
+    articles = ["", *(f"Title {n}\n{prose(80, n)}" for n in range(1, 40))]
+    htmls = [page(n, text and "<h1>" + text.replace("\n", "</h1><p>")) for n, text in enumerate(articles)]
+    assert texts_of(spark, htmls) == articles
+
+
 def test_copies_keep_their_article(spark):
     def page(n, body):
         return f"<div class='ad'>{prose(9, n)}</div><article><h1>Title</h1><p>{body}</article>"

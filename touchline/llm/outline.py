@@ -40,6 +40,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Classes such as has-sidebar or tag-social describe the page, not the element.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -84,15 +86,24 @@ def read_outline(html: str) -> Outline:
         elif markup[3]:
             reader.start(markup[3].lower(), markup[4])
     reader.text(html[done:])
-    reader.end_block()
-    return reader.outline
+    return reader.finish()
 
 
 class _Reader:
     def __init__(self):
         self.outline = Outline([0], [0], [PLAIN], [], [], [], [])
         self.stack = [_Open("", "", 0, False, False, PLAIN)]
-        self.open_tags, self.siblings, self.parts, self.linked = Counter(), Counter(), [], 0
+        self.open_tags, self.labels, self.parts, self.linked = Counter(), [], [], 0
+
+    def finish(self) -> Outline:
+        """Name each container by its place among siblings of its label. Bare tags also need how many there are."""
+        self.end_block()
+        paths, totals, seen = self.outline.paths, Counter(self.labels), Counter()
+        for parent, label in self.labels:
+            seen[parent, label] += 1
+            among = "" if " " in label else totals[parent, label]
+            paths.append(text_hash(f"{label} {seen[parent, label]}/{among}", paths[parent]))
+        return self.outline
 
     def text(self, raw: str) -> None:
         if not self.stack[-1].unread:
@@ -117,9 +128,9 @@ class _Reader:
             return
         attributes = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(raw_attributes.lower())}
         names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-        words = re.findall("[a-z]+", names) if names else []
+        words = re.findall("[a-z]+", _STATE_CLASS.sub("", names)) if names else []
         _, block, node, unread, linked, within = self.stack[-1]
-        role = _role(tag, words, within)
+        role = PLAIN if block == "pre" else _role(tag, words, within)
         unread |= tag in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         if tag not in _BLOCKS:
             unread, linked = unread or role == NOISE, linked or "href" in attributes
@@ -142,11 +153,10 @@ class _Reader:
                 return
 
     def _add_container(self, parent: int, label: str, role: int) -> int:
-        self.siblings[parent, label] += 1
-        self.outline.paths.append(text_hash(f"{label} {self.siblings[parent, label]}", self.outline.paths[parent]))
+        self.labels.append((parent, label))
         self.outline.parents.append(parent)
         self.outline.roles.append(role)
-        return len(self.outline.paths) - 1
+        return len(self.labels)
 
 
 def _role(tag: str, words: list[str], within: int) -> int:

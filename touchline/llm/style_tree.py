@@ -9,9 +9,10 @@ a branch's importance is also weighed by what its markup says it is, and by its
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import compress
-from operator import and_, or_
+from operator import and_, mul, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,15 +100,17 @@ def _branch_sums(page: Outline, per_block: list) -> list:
 def _importances(page: Outline, measures: list[dict], left: list[bool]) -> list[float]:
     """Each container's composite importance: that of its layout, blended with the mean of all that it holds.
 
-    A block's importance is relative to the most varied of those ``left``. Its entropy is measured against all pages
-    that have the container's parent, so a part that only a few copies share is no template.
+    Content is measured against the most varied container that has blocks ``left``, or has text only on other pages.
+    Entropy is scaled by all pages that have the container's parent, so a part that a few copies share is no template.
     """
     scales = [math.log(max(measures[parent]["pages"], 2)) for parent in page.parents]
-    variety = [max(1 - measures[owner]["content_entropy"] / scales[owner], 1e-3) for owner in page.owners]
-    chars, most = _branch_sums(page, list(map(len, page.blocks))), max(compress(variety, left), default=1)
+    entropies = enumerate(node["content_entropy"] for node in measures)
+    variety = {node: max(1 - entropy / scales[node], 1e-3) for node, entropy in entropies if entropy is not None}
+    most = max(map(variety.get, [*compress(page.owners, left), *variety.keys() - page.owners]), default=1)
+    chars = _branch_sums(page, list(map(len, page.blocks)))
     held, importances = [0.0] * len(chars), [0.0] * len(chars)
-    for block, owner, share in zip(page.blocks, page.owners, variety):
-        held[owner] += len(block) * min(share / most, 1)
+    for block, owner in zip(page.blocks, page.owners):
+        held[owner] += len(block) * min(variety[owner] / most, 1)
     for node in (node for node in reversed(range(len(chars))) if chars[node]):
         inherited = max(ATTENUATION ** measures[node]["layouts"], 0.5)
         layout = measures[node]["layout_entropy"] / scales[node]
@@ -126,14 +129,16 @@ def _main_blocks(page: Outline, measures: list[dict], threshold: float) -> Itera
     chars, unlinked, titles = (_branch_sums(page, values) for values in (sizes, page.unlinked, page.titles))
     wrappers = (title and 2 * prose > unlinked[0] for title, prose in zip(titles, unlinked))
     noise = _blocks_under(page, [role == NOISE and not wraps for role, wraps in zip(page.roles, wrappers)])
-    left = _article(page, [not marked for marked in noise])
+    left = [not marked for marked in noise]
+    left = _article(page, left) or left
 
     important = [False] * len(chars)
     for node, importance in reversed(list(enumerate(_importances(page, measures, left)))):
         prose = 1 if titles[node] else min(1.5 * unlinked[node] / max(chars[node], 1), 1)
         important[node] |= prose * importance >= threshold
         important[page.parents[node]] |= important[node]
-    return compress(page.blocks, _article(page, [stays and important[node] for stays, node in zip(left, page.owners)]))
+    left = [stays and important[node] for stays, node in zip(left, page.owners)]
+    return compress(page.blocks, _article(page, left) or _around_title(page, left))
 
 
 def _blocks_under(page: Outline, chosen: list[bool]) -> list[bool]:
@@ -143,8 +148,8 @@ def _blocks_under(page: Outline, chosen: list[bool]) -> list[bool]:
     return [chosen[owner] for owner in page.owners]
 
 
-def _article(page: Outline, left: list[bool]) -> list[bool]:
-    """Those of the blocks left that are marked as the article, or else as the main part; all, if there is neither.
+def _article(page: Outline, left: list[bool]) -> list[bool] | None:
+    """Those of the blocks left that are marked as the article, or else as the main part; None if there is neither.
 
     A mark is believed if the part has the title or over a third of the text that is left. The title stays anyway.
     """
@@ -155,4 +160,19 @@ def _article(page: Outline, left: list[bool]) -> list[bool]:
             return marked
         if 3 * sum(compress(page.unlinked, marked)) > total:
             return list(map(or_, marked, map(and_, left, page.titles)))
-    return left
+    return None
+
+
+def _around_title(page: Outline, left: list[bool]) -> list[bool]:
+    """The blocks left in the smallest branch that has the title, the fullest container and over a third of the text.
+
+    On a page without marks, this parts the article from reader comments, which vary just as much.
+    """
+    sizes, own = list(map(mul, page.unlinked, left)), Counter()
+    for owner, size in zip(page.owners, sizes):
+        own[owner] += size
+    held, titles = _branch_sums(page, sizes), _branch_sums(page, list(map(and_, page.titles, left)))
+    node = max(own, key=own.get, default=0)
+    while node and not (titles[node] and 3 * held[node] > held[0]):
+        node = page.parents[node]
+    return list(map(and_, left, _blocks_under(page, [other == node for other in range(len(held))])))
