@@ -5,7 +5,8 @@ Chaining is sparse dynamic programming (Abouelhoda and Ohlebusch, 2005). Alignme
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 ANCHOR_REWARD = 192
@@ -36,12 +37,25 @@ class Alignment(NamedTuple):
         return 1 - self.edits / (self.end - self.start)
 
 
+def thin_tandems(anchors: Iterable[Anchor]) -> list[Anchor]:
+    """Of overlapping matches with one place in the source, as a word said over and over gives, enough to cover them."""
+    kept = []
+    for anchor in sorted(anchors, key=lambda anchor: (anchor[1:], anchor.at)):
+        if len(kept) > 1 and kept[-2][1:] == anchor[1:] and anchor.at <= kept[-2].at + anchor.size:
+            kept.pop()
+        kept.append(anchor)
+    return kept
+
+
 def collinear_chains(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
     """Split the anchors into chains that advance in both sequences, the best chain first.
 
     A chain earns ``ANCHOR_REWARD`` per anchor and pays 1 for each word from one anchor to the next in either sequence.
     That cost separates into a term per anchor, so the best predecessor is a prefix maximum in a Fenwick tree.
     """
+    if len(anchors) == 1:
+        yield list(anchors)
+        return
     anchors = sorted(anchors, key=lambda anchor: (anchor.at, -anchor.source_at))
     places = sorted({anchor.source_at for anchor in anchors})
     tree, scores, parents = [(0, -1)] * (len(places) + 1), [], []
@@ -66,6 +80,19 @@ def collinear_chains(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
             yield chain[::-1]
 
 
+def may_align(words: list[int], source: list[int], chain: Sequence[Anchor], size: int, min_identity: float) -> bool:
+    """False only if no stretch of ``size`` words along the chain can have the identity.
+
+    By the q-gram lemma, an edit spoils at most two of a stretch's word pairs, and both sides have all the others. This
+    spares aligning the many short chains that common lines give.
+    """
+    if chain[-1].at + chain[-1].size - chain[0].at >= size or min_identity <= 0.5:
+        return True
+    reach = int(len(source) / min_identity)
+    near, intact = words[max(chain[0].at - reach, 0) : chain[-1].at + reach], int(size * (2 * min_identity - 1)) - 1
+    return _pairs_also_in(source, near) >= intact and _pairs_also_in(near, source) >= intact
+
+
 def align_chain(
     words: list[int], source: list[int], chain: Sequence[Anchor], min_identity: float, covered: bytearray
 ) -> list[Alignment]:
@@ -97,6 +124,10 @@ def align_chain(
     return found
 
 
+def _pairs_also_in(words: list[int], other: list[int]) -> int:
+    return sum(map(set(pairwise(other)).__contains__, pairwise(words)))
+
+
 def _run(words: list[int], source: list[int], at: int, source_at: int, step: int) -> int:
     """How many words are the same from these places on, in the direction ``step``."""
     most = min(len(words) - at, len(source) - source_at) if step > 0 else min(at, source_at) + 1

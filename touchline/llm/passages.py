@@ -3,11 +3,12 @@
 1. Seeds: each document gives the minimizers of its word k-mers.
 2. Anchors: every occurrence of a seed is joined to its first occurrence in the corpus. A passage in a million
    documents therefore gives a million comparisons, not all pairs.
-3. Where all seeds of a stretch come first in yet other places, they could hide the copy that holds the whole stretch.
-   There, every k-mer as long as a passage becomes a seed too. So no exact repeat is lost.
+3. Where all seeds of a stretch occur in a third place too, that could hide the copy which holds the whole stretch.
+   There, every k-mer as long as a passage becomes a seed as well. So no exact repeat is lost.
 4. The anchors between two documents are chained, and each chain is aligned with the words that it spans in the source.
 """
 
+import json
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -17,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.chaining import Anchor, align_chain, collinear_chains
+from touchline.llm.chaining import Anchor, align_chain, collinear_chains, may_align, thin_tandems
 from touchline.llm.frames import annotate, expand
 from touchline.llm.text import gram_hashes, split_words, window_sums
 from touchline.operators.salting import lookup
@@ -33,7 +34,6 @@ _CODE_BYTES = 4
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _SEEDS = "doc_id long, at array<int>, seed array<long>"
-_ANCHORS = "array<struct<at: int, source_at: int, size: int>>"
 _PASSAGES = "array<struct<start: long, end: long, n_words: long, source_id: long, source_word: long, identity: double>>"
 
 
@@ -85,7 +85,7 @@ def _minimizer_seeds(doc_id: int, codes: bytes) -> Iterator[tuple]:
 
 
 def _long_seeds(coded: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
-    """A seed for every ``size`` words whose short seeds all come first elsewhere and have a third occurrence."""
+    """A seed for every ``size`` words whose short seeds all occur more than twice."""
 
     def seed(doc_id: int, codes: bytes, crowded: list[int]) -> Iterator[tuple]:
         words = np.frombuffer(codes, np.uint32)
@@ -98,47 +98,53 @@ def _long_seeds(coded: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
 
 
 def _anchors(seeded: DataFrame, size: int) -> DataFrame:
-    """Every occurrence of a seed but its first, with the place of the first and the number of ``occurrences``."""
+    """Every occurrence of a repeated seed, with the place of the first and the number of ``occurrences``."""
     seeds = seeded.select("doc_id", F.inline(F.arrays_zip("at", "seed")))
     place = F.struct("doc_id", "at")
     shared = lookup(seeds, ["seed"], F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    later = seeds.join(materialize(shared.where("occurrences > 1")), "seed").where(place != F.col("first"))
+    repeated = seeds.join(materialize(shared.where("occurrences > 1")), "seed")
     source = F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")
-    return later.select("doc_id", "at", *source, F.lit(size).alias("size"), "occurrences")
+    return repeated.select("doc_id", "at", *source, F.lit(size).alias("size"), "occurrences")
 
 
 def _chains(anchors: DataFrame) -> DataFrame:
-    """The chains of each document with each source. A document has at most two anchors per word."""
+    """The chains of each document with each source. A document has at most two anchors per word.
+
+    Anchors travel as JSON, which Python reads many times faster than nested Arrow values.
+    """
     shift, cell = F.expr("source_at - at AS shift"), F.expr(f"at div {SEED_WORDS}")
     overlapping = anchors.where("doc_id <> source_id").groupBy("doc_id", "source_id", shift, cell)
     runs = overlapping.agg(F.min("at").alias("at"), F.expr("max(at + size) - min(at)").alias("size"))
-    gathered = runs.groupBy("doc_id").agg(F.collect_list(F.array("source_id", "at", "shift", "size")).alias("runs"))
+    packed_runs = F.to_json(F.collect_list(F.array("source_id", "at", "shift", "size"))).alias("runs")
 
-    def chain(doc_id: int, runs: list[list[int]]) -> Iterator[tuple]:
-        for source_id, own in groupby(sorted(runs), itemgetter(0)):
-            for found in collinear_chains([Anchor(at, at + shift, size) for _, at, shift, size in own]):
-                yield doc_id, source_id, [tuple(anchor) for anchor in found]
+    def chain(doc_id: int, runs: str) -> Iterator[tuple]:
+        for source_id, own in groupby(sorted(json.loads(runs)), itemgetter(0)):
+            for found in collinear_chains(thin_tandems(Anchor(at, at + shift, size) for _, at, shift, size in own)):
+                source_end = max(source_at + size for _, source_at, size in found)
+                yield doc_id, source_id, found[0].source_at, source_end, json.dumps(found)
 
-    return expand(gathered, chain, f"doc_id long, source_id long, anchors {_ANCHORS}")
+    schema = "doc_id long, source_id long, source_start int, source_end int, anchors string"
+    return expand(runs.groupBy("doc_id").agg(packed_runs), chain, schema)
 
 
 def _with_source_words(chains: DataFrame, coded: DataFrame, flank: int) -> DataFrame:
     """Per document, its ``chains``, each with only the part of its source that it spans and a flank on both sides."""
-    first = F.greatest(F.col("anchors")[0]["source_at"] - flank, F.lit(0))
-    end = F.array_max(F.transform("anchors", lambda anchor: anchor["source_at"] + anchor["size"])) + flank
+    first, end = F.greatest(F.col("source_start") - flank, F.lit(0)), F.col("source_end") + flank
     part = F.substring("codes", first * _CODE_BYTES + 1, (end - first) * _CODE_BYTES)
-    chain = F.struct("source_id", first.alias("first"), part.alias("codes"), "anchors").alias("chain")
+    chain = F.struct("source_id", first.alias("first"), "anchors", part.alias("codes")).alias("chain")
     paired = chains.join(coded.withColumnRenamed("doc_id", "source_id"), "source_id").select("doc_id", chain)
     return paired.groupBy("doc_id").agg(F.collect_list("chain").alias("chains"))
 
 
 def _cut_passages(text: str | None, chains: list[dict], min_words: int, min_identity: float) -> tuple:
-    """Align a text's chains, those with most anchors first, and cut the passages that they show."""
+    """Align a text's chains, the longest first, and cut the passages that they show."""
     words = next(split_words([text or ""]))
     codes, covered, passages = words.hashes.astype(np.uint32).tolist(), bytearray(len(words.hashes)), []
-    for chain in sorted(chains, key=lambda c: (-len(c["anchors"]), c["source_id"], *c["anchors"][0].values())):
-        anchors = [Anchor(a["at"], a["source_at"] - chain["first"], a["size"]) for a in chain["anchors"]]
+    for chain in sorted(chains, key=lambda chain: (-len(chain["codes"]), *chain.values())):
+        anchors = [Anchor(at, source_at - chain["first"], size) for at, source_at, size in json.loads(chain["anchors"])]
         source = np.frombuffer(chain["codes"], np.uint32).tolist()
+        if not may_align(codes, source, anchors, min_words, min_identity):
+            continue
         for found in align_chain(codes, source, anchors, min_identity, covered):
             if (size := found.end - found.start) >= min_words:
                 covered[found.start : found.end] = b"\1" * size
