@@ -54,6 +54,7 @@ def fit_languages(docs: DataFrame, clusters: int = 4, sample_size: int = 1000) -
 
     Document frequencies and the usual cosines come from all these rows. The ``clusters`` centroids of a language are
     fitted on at most ``sample_size`` of its different texts, chosen by hash. No rows give a model of no language.
+    Labels that would need over ``MAX_CENTROIDS`` centroids are refused.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     if docs.select("lang").dropna().distinct().count() * clusters > MAX_CENTROIDS:

@@ -43,7 +43,7 @@ def plan_mix(
     target = F.least("cap", F.col("weight") * _words_per_weight(sources, budget * (words or 0)))
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
     rates = sources.select("group", "source_size", target.alias("target"), rate.alias("rate"))
-    rated = sized_join(sized, rates, "group", "row.doc_id", table_bytes or 0)
+    rated = sized_join(sized, rates, "group", "draw", table_bytes or 0)
     copies = F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("long")
     return unpacked(rated.withColumn("copies", copies), "size", "source_size", "target", "rate", "copies")
 
