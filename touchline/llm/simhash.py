@@ -4,12 +4,13 @@ The bit masks are built so that two fingerprints within the radius agree on all
 missed, unlike with sampled bits.
 """
 
+import json
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import cycle, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import annotate, document_key, expand, packed, salted_join, unpacked
@@ -20,6 +21,9 @@ from touchline.workspace import materialize
 
 HASH_SEED = 42
 
+# Each bit of a signed 64-bit integer.
+_BITS = [*(1 << place for place in range(63)), -1 << 63]
+
 
 def fingerprint(text: str, shingle_words: int) -> int:
     """The signed 64 bits that are set in the XXH64 of over half the shingles, with A to Z in lower case."""
@@ -30,23 +34,16 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
-def covering_masks(fixed: Column, radius: int) -> Column:
+def covering_masks(fixed: int, radius: int) -> list[int]:
     """``2^(radius + 1) - 1`` masks with the bits of ``fixed``. Any ``radius`` other bits lie outside one of them.
 
     Each free bit gets a non-zero label of ``radius + 1`` bits, and mask ``v`` takes those whose label has an odd
     product with ``v``. So few labels cannot span the space, and some ``v`` is orthogonal to them all. The first
     labels are a basis, so every mask takes a new bit as long as more than ``radius`` are free.
     """
-    tables = 2 ** (radius + 1) - 1
-    labels = F.lit(sorted(range(1, tables + 1), key=int.bit_count))
-    every_bit = F.array(*(F.shiftleft(F.lit(1).cast("long"), place) for place in range(64)))
-    free = F.filter(every_bit, lambda bit: bit.bitwiseAND(fixed) == 0)
-
-    def mask(table: Column) -> Column:
-        taken = F.transform(free, lambda bit, place: bit * (F.bit_count(labels[place % tables].bitwiseAND(table)) % 2))
-        return F.aggregate(taken, fixed, lambda bits, bit: bits.bitwiseOR(bit))
-
-    return F.array_distinct(F.transform(labels, mask))
+    labels = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
+    free = list(zip((bit for bit in _BITS if not bit & fixed), cycle(labels)))
+    return sorted({fixed | sum(bit for bit, label in free if (label & table).bit_count() % 2) for table in labels})
 
 
 def fingerprint_links(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFrame:
@@ -61,16 +58,17 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, bucket_size: int) ->
     def span(members: list[int]) -> Iterator[tuple[int, int]]:
         return _spanning_links(np.sort(np.array(members, np.int64)), radius)
 
-    crowded, small = fingerprints.select("bits", F.lit(0).cast("long").alias("fixed")), []
-    while not small or not crowded.isEmpty():
-        # A few masks for each mask of the level before, however many rows there are.
-        masks = crowded.select("fixed").distinct().withColumn("masks", covering_masks(F.col("fixed"), radius))
-        spread = crowded.join(F.broadcast(masks), "fixed").select("bits", "fixed", F.explode("masks").alias("mask"))
-        entries = spread.withColumn("shown", F.col("bits").bitwiseAND(F.col("mask")))
+    crowded, crowded_masks, small = fingerprints.select("bits", F.lit(0).cast("long").alias("fixed")), [0], []
+    while crowded_masks:
+        finer = F.lit(json.dumps({fixed: covering_masks(fixed, radius) for fixed in crowded_masks}))
+        masks = F.explode(F.from_json(finer, "map<string, array<long>>")[F.col("fixed").cast("string")])
+        entries = crowded.withColumn("mask", masks).withColumn("shown", F.col("bits").bitwiseAND(F.col("mask")))
         sizes = lookup(entries, bucket, F.count("*").alias("size")).where("size > 1")
         shared = materialize(entries.join(sizes, bucket))
         small.append(shared.where(F.col("size") <= keep_whole))
         crowded = shared.where(F.col("size") > keep_whole).selectExpr("bits", "mask AS fixed").distinct()
+        # At most the masks made above, however many rows there are.
+        crowded_masks = [row.fixed for row in crowded.select("fixed").distinct().collect()]
     buckets = union_all(small).groupBy(*bucket).agg(F.collect_set("bits").alias("members"))
     return expand(buckets.select("members"), span, "bits long, other long")
 
