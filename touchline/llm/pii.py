@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchline.llm import tagger
-from touchline.llm.frames import annotate, expand
+from touchline.llm.frames import annotate, expand, sample_per_group
 from touchline.llm.pii_patterns import KINDS, Span, pattern_spans
 from touchline.llm.text import encode
 
@@ -128,8 +128,7 @@ def fit_span_model(labelled: DataFrame, examples: int = 500, steps: int = 300, s
     and symbols, and as many of any text, all chosen by hash from the whole input. Without spans, the model finds none.
     """
     excerpts = expand(labelled.select("text", "spans"), _excerpts, f"stratum string, text string, spans {SPANS}")
-    place = F.row_number().over(Window.partitionBy("stratum").orderBy(F.xxhash64("text"), "spans"))
-    sample = sorted(excerpts.distinct().withColumn("place", place).where(F.col("place") <= examples).collect())
+    sample = sorted(sample_per_group(excerpts.withColumn("hash", F.xxhash64("text")), "stratum", examples).collect())
     kinds = sorted({span.kind for row in sample for span in row.spans})
     random = np.random.default_rng(seed)
     weights = tagger.new_weights(SYMBOLS, 2 * len(kinds) + 1, random)
