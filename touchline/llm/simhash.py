@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import annotate, document_key, expand, packed, salted_join, unpacked
+from touchline.llm.frames import annotate, document_key, expand, packed, salted_join, sized_join, unpacked
 from touchline.operators.combine import union_all
 from touchline.operators.components import connected_components
 from touchline.operators.salting import lookup
@@ -21,6 +21,7 @@ from touchline.workspace import materialize
 
 HASH_SEED = 42
 
+_KEY_BYTES = 48
 # Each bit of a signed 64-bit integer.
 _BITS = [*(1 << place for place in range(63)), -1 << 63]
 
@@ -107,10 +108,15 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """One row, with all its columns, of each group of :func:`near_duplicate_groups`, even if that row is repeated."""
-    kept = near_duplicate_groups(docs, shingle_words, radius).where("kept").select("key")
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    rows = docs.select(document_key(), packed()).groupBy("key").agg(F.min_by("row", other_columns).alias("row"))
-    return unpacked(rows.join(kept, "key", "left_semi"))
+    verdicts = near_duplicate_groups(docs, shingle_words, radius).groupBy("key", "kept").count()
+    special = materialize(verdicts.where("NOT kept OR count > 1"))
+    keys, repeated = special.agg(F.count("*"), F.count_if("kept")).first()
+    rows = docs.select(document_key(), packed())
+    left = sized_join(rows, special, "key", "key", keys * _KEY_BYTES, "left_anti")
+    if repeated:
+        one_copy = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+        left = left.unionByName(rows.join(special.where("kept"), "key", "left_semi").groupBy("key").agg(one_copy))
+    return unpacked(left)
 
 
 def _spanning_links(members: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
