@@ -134,7 +134,7 @@ def test_odd_rows_have_no_spans(spark, model):
 
 
 def test_without_labels_only_the_patterns_find_anything(spark):
-    model = pii.fit_span_model(pii.label_by_patterns(documents(spark, [])))
+    model = pii.fit_span_model(documents(spark, []))
     assert rows(pii.find_personal_data(documents(spark, []), model)) == []
     found = pii.find_personal_data(documents(spark, [(1, "a@1.2.3.4!")]), model)
     assert rows(found.select("masked")) == [("[EMAIL]!",)]

@@ -68,7 +68,7 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
     """List the personal data in every document, found by the patterns and by a tagger trained on their matches."""
     docs = read_corpus(spark, source).select("doc_id", "text")
-    found = pii.find_personal_data(docs, pii.fit_span_model(pii.label_by_patterns(docs)))
+    found = pii.find_personal_data(docs, pii.fit_span_model(docs))
     return _span_report(found, F.col("base_spans"), KINDS)
 
 

@@ -116,18 +116,20 @@ def reconcile(pieces: Iterable[tuple[str, int, int, float]], min_confidence: flo
     return chosen[::-1]
 
 
-def label_by_patterns(docs: DataFrame) -> DataFrame:
-    """Add the ``spans`` that the patterns find, as labels for a corpus that nobody has annotated."""
-    return annotate(docs, lambda texts: ((list(pattern_spans(text)),) for text in texts), f"spans {SPANS}")
-
-
-def fit_span_model(labelled: DataFrame, examples: int = 500, steps: int = 300, seed: int = 0) -> SpanModel:
-    """Train on ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``.
+def fit_span_model(docs: DataFrame, examples: int = 500, steps: int = 300, seed: int = 0) -> SpanModel:
+    """Train on ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``; without that column, on the patterns'.
 
     The sample is bounded: at most ``examples`` excerpts around the spans of each kind, as many of unlabelled digits
     and symbols, and as many of any text, all chosen by hash from the whole input. Without spans, the model finds none.
     """
-    excerpts = expand(labelled.select("text", "spans"), _excerpts, f"stratum string, text string, spans {SPANS}")
+    annotated = "spans" in docs.columns
+
+    def cut(text: str, spans: list[dict] | None = None) -> Iterator[tuple]:
+        given = ((s["kind"], s["start"], s["end"]) for s in spans or () if s and None not in s.values())
+        return _excerpts(text, given if annotated else pattern_spans(text))
+
+    labelled = docs.where("text <> ''").select(["text", "spans"] if annotated else "text")
+    excerpts = expand(labelled, cut, f"stratum string, text string, spans {SPANS}")
     sample = sorted(sample_per_group(excerpts.withColumn("hash", F.xxhash64("text")), "stratum", examples).collect())
     kinds = sorted({span.kind for row in sample for span in row.spans})
     random = np.random.default_rng(seed)
@@ -176,11 +178,9 @@ def _symbol(character: str) -> int:
     return 128 if character.isalpha() else 129 if character.isspace() else 130
 
 
-def _excerpts(text: str | None, spans: list[dict] | None) -> Iterator[tuple[str, str, list[Span]]]:
+def _excerpts(text: str, labels: Iterable[Span]) -> Iterator[tuple[str, str, list[Span]]]:
     """Text around each span, around one place picked by hash, and around the next digit or symbol after that."""
-    if not text:
-        return
-    spans = sorted((s["end"], s["start"], s["kind"]) for s in spans or () if s and None not in s.values())
+    spans = sorted((end, start, kind) for kind, start, end in labels)
     ends, place = [end for end, _, _ in spans], zlib.crc32(text.encode()) % len(text)
     centres = [(f"kind {kind}", start, end) for end, start, kind in spans] + [("any", place, place)]
     if (odd := _UNUSUAL.search(text, place)) and not any(start <= odd.start() < end for end, start, _ in spans):
