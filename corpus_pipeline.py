@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``[EMAIL]`` and correct ``n_chars``. All other rows stay as they are."""
-    model = pii.fit_span_model(pii.label_by_patterns(docs.select("text")))
+    model = pii.fit_span_model(docs.select("text"))
     found = pii.find_personal_data(docs.select("text", packed()), model)
     masked = F.col("row").withField("text", F.col("masked")).withField("n_chars", F.length("masked").cast("long"))
     return unpacked(found.select(F.when(F.isnull("masked"), F.col("row")).otherwise(masked).alias("row")))
