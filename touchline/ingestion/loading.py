@@ -5,6 +5,7 @@ A second run therefore adds nothing, and a run after a stop completes just the t
 """
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from touchline.operators.combine import union_all
 from touchline.operators.ordering import number_rows
 from touchline.operators.salting import lookup
 from touchline.schemas import primary_key
+from touchline.session import run_together
 from touchline.sources.csv_table import CsvTable
 from touchline.sources.versioned import VersionedTable
 from touchline.workspace import materialize
@@ -50,13 +52,13 @@ def new_rows(found: Facts, stored: DataFrame, first_id: int) -> DataFrame | None
     Ids run without gaps by match, home before away, and then in the order of the page.
     """
     order = ["match_id", match_reports.home_first(), "place"]
-    numbered = number_rows(without_loaded(found.rows, stored), order, primary_key(found.table), first_id)
-    if numbered.isEmpty():
-        return None
+    number = partial(number_rows, without_loaded(found.rows, stored), order, primary_key(found.table), first_id)
     if found.measures is None:
-        return numbered
-    # Spark would size the measures by the compressed pages that they come from, and broadcast far too much.
-    return numbered.join(found.measures.hint("merge"), match_reports.PLAYER_KEY, "left")
+        rows = numbered = number()
+    else:
+        numbered, measures = run_together(stored.sparkSession, [number, partial(materialize, found.measures)])
+        rows = numbered.join(measures, match_reports.PLAYER_KEY, "left")
+    return None if numbered.isEmpty() else rows
 
 
 def append_new_matches(found: Facts, table: FactTable) -> DataFrame:
