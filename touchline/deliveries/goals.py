@@ -47,9 +47,11 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     """
     widths = sorted(width for (width,) in lines.select(F.size("fields")).distinct().collect())
     place = [*DELIVERY, "file_id"]
+    # Many small files cost more than their bytes, by which Spark would leave them all to one task.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for width in widths:
         alike = lines.where(F.size("fields") == width)
-        ordered = alike.repartition("file_id").sortWithinPartitions(*place, "record_no")
+        ordered = alike.repartition(tasks, "file_id").sortWithinPartitions(*place, "record_no")
         cells = ordered.select(*place, *(F.col("fields")[at].alias(f"field_{at}") for at in range(width)))
         writer = csv_writer(cells).options(header=False, emptyValue="").partitionBy(*place)
         writer.mode("overwrite" if width == widths[0] else "append").save(folder)
