@@ -53,7 +53,7 @@ def annotated(seed, lead=None):
 @pytest.fixture(scope="module")
 def model(spark):
     labelled = [*map(annotated, range(400)), (None, None), ("", []), ("no spans", [None, (None, 1, 2)])]
-    return pii.fit_span_model(small_table(spark, labelled, f"text string, spans {pii.SPANS}"))
+    return pii.fit_span_model(small_table(spark, labelled, f"text string, marked {pii.SPANS}"), labels="marked")
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
@@ -127,12 +127,36 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_harmless_numbers(spark, mode
     assert found["masked"] == sentence("[IP]", "[PHONE]")
 
 
+@pytest.mark.parametrize(
+    ("kind", "value", "stands"),
+    [
+        ("card", "378282246310005", True),
+        ("card", "4111111111111112", False),
+        ("ip", "10.0.0.999", False),
+        ("phone", "202-555-0143", True),
+        ("member", "12345678", True),
+    ],
+)
+def test_a_tagged_part_of_a_number_grows_to_the_whole_and_must_pass_its_check(kind, value, stands):
+    added = pii.added_spans(f"ka {value} ri", [(kind, 4, 2 + len(value))], [])
+    assert list(added) == ([(kind, 3, 3 + len(value))] if stands else [])
+
+
+def test_many_tags_in_one_long_number_give_one_span():
+    tagged = [("member", at, at + 10) for at in range(5, 299_000, 20)]
+    assert list(pii.added_spans("7" * 300_000, tagged, [])) == [("member", 0, 300_000)]
+
+
 def test_odd_rows_have_no_spans(spark, model):
     found = pii.find_personal_data(with_clashing_columns(documents(spark, odd_rows())), model)
     expected = [(row[0], [], None, "theirs") for row in odd_rows()]
     assert rows(found.select("doc_id", "spans", "masked", "row")) == expected
 
 
+def test_fitting_takes_odd_rows_and_no_other_column_for_labels(spark):
+    assert pii.fit_span_model(with_clashing_columns(documents(spark, odd_rows()))).kinds == []
+
+
 def test_without_labels_only_the_patterns_find_anything(spark):
     model = pii.fit_span_model(documents(spark, []))
     assert rows(pii.find_personal_data(documents(spark, []), model)) == []
@@ -147,4 +171,4 @@ def test_the_samples_report_has_the_base_spans_and_leaves_clean_documents_alone(
         assert doc["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert sum(doc[f"n_{kind}"] for kind in PLAIN_PATTERNS) == len(base)
         assert set(base) <= set(doc["spans"].split(","))
-        assert base or not doc["spans"] or re.search(r"\d{12}", texts[doc["doc_id"]])
+        assert base or not doc["spans"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import tagger
 from touchline.llm.frames import annotate, expand, sample_per_group
-from touchline.llm.pii_patterns import KINDS, Span, pattern_spans
+from touchline.llm.pii_patterns import KINDS, Span, is_refuted, pattern_spans
 from touchline.llm.text import encode
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -116,19 +116,21 @@ def reconcile(pieces: Iterable[tuple[str, int, int, float]], min_confidence: flo
     return chosen[::-1]
 
 
-def fit_span_model(docs: DataFrame, examples: int = 500, steps: int = 300, seed: int = 0) -> SpanModel:
-    """Train on ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``; without that column, on the patterns'.
+def fit_span_model(
+    docs: DataFrame, labels: str | None = None, examples: int = 500, steps: int = 300, seed: int = 0
+) -> SpanModel:
+    """Train on ``text`` and the spans of ``kind``, ``start`` and ``end`` in the column ``labels``, or the patterns'.
 
     The sample is bounded: at most ``examples`` excerpts around the spans of each kind, as many of unlabelled digits
     and symbols, and as many of any text, all chosen by hash from the whole input. Without spans, the model finds none.
+    Null and empty texts, null spans and other columns are ignored, and a repeated excerpt counts once.
     """
-    annotated = "spans" in docs.columns
 
     def cut(text: str, spans: list[dict] | None = None) -> Iterator[tuple]:
         given = ((s["kind"], s["start"], s["end"]) for s in spans or () if s and None not in s.values())
-        return _excerpts(text, given if annotated else pattern_spans(text))
+        return _excerpts(text, given if labels else pattern_spans(text))
 
-    labelled = docs.where("text <> ''").select(["text", "spans"] if annotated else "text")
+    labelled = docs.where("text <> ''").select(["text", F.col(labels).alias("spans")] if labels else "text")
     excerpts = expand(labelled, cut, f"stratum string, text string, spans {SPANS}")
     sample = sorted(sample_per_group(excerpts.withColumn("hash", F.xxhash64("text")), "stratum", examples).collect())
     kinds = sorted({span.kind for row in sample for span in row.spans})
@@ -141,7 +143,7 @@ def fit_span_model(docs: DataFrame, examples: int = 500, steps: int = 300, seed:
 def find_personal_data(docs: DataFrame, model: SpanModel, min_confidence: float = 0.9) -> DataFrame:
     """Add the patterns' ``base_spans``, all ``spans``, and the ``masked`` text if there are any.
 
-    The tagger reads every character and adds those of its spans that touch no base span. Spans are in code points
+    The tagger reads every character, and :func:`added_spans` says which of its spans count. Spans are in code points
     from 0, the end exclusive, by kind and then start. Null and empty texts have none. Every row stays, repeated or
     not, and the three columns replace any of the same names.
     """
@@ -149,16 +151,33 @@ def find_personal_data(docs: DataFrame, model: SpanModel, min_confidence: float
 
     def find(texts: list[str]) -> Iterator[tuple]:
         for text, tagged in zip(texts, model.spans(texts, min_confidence)):
-            base, known = list(pattern_spans(text)), np.zeros(len(text), bool)
-            for _, start, end in base:
-                known[start:end] = True
-            spans = base + [(kind, start, end) for kind, start, end in tagged if not known[start:end].any()]
-            spans.sort(key=lambda span: (order.index(span[0]), span[1]))
+            base = list(pattern_spans(text))
+            spans = sorted([*base, *added_spans(text, tagged, base)], key=lambda span: (order.index(span[0]), span[1]))
             yield base, spans, _masked(text, spans) if spans else None
 
     return annotate(docs, find, f"base_spans {SPANS}, spans {SPANS}, masked string")
 
 
+def added_spans(text: str, tagged: list[Span], base: list[Span]) -> Iterator[Span]:
+    """The tagged spans that overlap no base span and that their kind's check does not refute.
+
+    A span that starts or ends inside a number first grows to all of it, so that no number is half masked.
+    """
+    taken = np.zeros(len(text), bool)
+    for _, start, end in base:
+        taken[start:end] = True
+    for kind, start, end in tagged:
+        if taken[start:end].any():
+            continue
+        while start and not taken[start - 1] and text[start - 1 : start + 1].isdigit():
+            start -= 1
+        while end < len(text) and not taken[end] and text[end - 1 : end + 1].isdigit():
+            end += 1
+        taken[start:end] = True
+        if not is_refuted(kind, text[start:end]):
+            yield kind, start, end
+
+
 def _masked(text: str, spans: list[Span]) -> str:
     """The text with ``[KIND]`` for every span. Overlapping spans share the first one's mark."""
     parts, done = [], 0

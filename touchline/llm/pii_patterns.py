@@ -15,6 +15,8 @@ _PATTERNS = {
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),
 }
 _DIGITS = "0123456789"
+# Some issuers' numbers are this short. The pattern leaves them to the tagger, which sees their context.
+_SHORTEST_CARD = 13
 
 
 def pattern_spans(text: str) -> Iterator[Span]:
@@ -26,11 +28,17 @@ def pattern_spans(text: str) -> Iterator[Span]:
             yield from ((kind, *match.span()) for match in matches if _is_valid(kind, match[1]))
 
 
-def _is_valid(kind: str, found: str) -> bool:
+def is_refuted(kind: str, found: str) -> bool:
+    """Whether a text has the plain form of a kind but cannot be one, as a card number with a wrong check digit."""
+    match = kind in _PATTERNS and _PATTERNS[kind].fullmatch(found)
+    return bool(match and match[1]) and not _is_valid(kind, found, _SHORTEST_CARD)
+
+
+def _is_valid(kind: str, found: str, shortest_card: int = 16) -> bool:
     digits = [int(character) for character in found if character in _DIGITS]
     if kind == "ip":
         return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in found.split("."))
     if kind == "card":
         luhn = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-        return 16 <= len(digits) <= 19 and luhn % 10 == 0
+        return shortest_card <= len(digits) <= 19 and luhn % 10 == 0
     return kind == "email" or 8 <= len(digits) <= 15
