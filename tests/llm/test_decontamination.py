@@ -21,7 +21,7 @@ def best_similarity(text, item):
         return Counter(zip(*(words[skip:] for skip in range(5))))
 
     words, size, wanted = text.split(), len(item.split()), shingles(item.split())
-    windows = (shingles(words[at : at + size]) for at in range(len(words) - size + 1))
+    windows = (shingles(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1))
     return max(((window & wanted).total() / (window | wanted).total() for window in windows), default=0)
 
 
@@ -54,6 +54,14 @@ def test_leaks_are_placed_in_code_points_whatever_their_case_and_punctuation(spa
     assert [text[leak["start"] : leak["end"]] for leak in found["leaks"]] == [shouted, ITEMS[2]]
 
 
+def test_a_document_that_is_most_of_an_item_is_a_leak(spark):
+    words = ITEMS[3].split()
+    most, half = " ".join(words[2:-1]), " ".join(words[:30])
+    found = flag_contamination(documents(spark, [(1, most), (2, half)]), benchmark(spark))
+    leaks = found.selectExpr("doc_id", "inline(leaks)").drop("distance")
+    assert_same_rows(leaks, [(1, 0, len(most), 3, best_similarity(most, ITEMS[3]))])
+
+
 def test_instructions_that_all_items_share_are_no_leak(spark):
     instructions = prose(60, "instructions")
     items = [f"{instructions} {prose(6, n)}" for n in range(20)]

@@ -97,12 +97,13 @@ class ItemIndex:
                 taken[size, item] = np.zeros(len(shingles), bool)
             if not (window := taken[size, item][start : start + size]).any():
                 window[:] = True
-                place = int(words.starts[start]), int(words.ends[start + size + self.matching.shingle_words - 2])
+                place = int(words.starts[start]), int(words.ends[start + len(window) + self.matching.shingle_words - 2])
                 yield *place, self.items[size][item][0], -dissimilarity, distance
 
     def _verified(self, shingles: np.ndarray) -> Iterator[tuple]:
         for size, starts in self._possible_windows(shingles):
-            for window, item, distance in self.indexes[size].search(self._fingerprints(shingles, starts, size)):
+            prints = self._fingerprints(shingles, starts, min(size, len(shingles)))
+            for window, item, distance in self.indexes[size].search(prints):
                 start = int(starts[window])
                 similarity = self._similarity(shingles[start : start + size], self.items[size][item][1])
                 if similarity >= self.matching.min_similarity:
@@ -120,7 +121,8 @@ class ItemIndex:
         for size in set(sizes.tolist()):
             weights, shared = self._weigh(shingles), np.zeros(len(shingles), np.int64)
             shared[places[sizes == size]] = weights[places[sizes == size]]
-            share = window_sums(shared, size) / window_sums(weights, size)
+            width = min(size, len(shingles))
+            share = window_sums(shared, width) / window_sums(weights, width)
             if len(starts := np.flatnonzero(share >= self.matching.min_similarity)):
                 for nearby in np.split(starts, np.flatnonzero(np.diff(starts // WINDOWS_AT_ONCE)) + 1):
                     yield size, nearby
@@ -147,7 +149,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     A leak has a ``start`` and ``end`` in code points, the ``item_id``, the ``similarity`` and the bit ``distance``.
     Words are runs of letters and digits in any case. Items shorter than a shingle, null ones included, match nothing;
-    items with equal texts go by their smallest id. A document shorter than an item has no window for it. Documents are
+    items with equal texts go by their smallest id. A document shorter than an item is one window for it. Documents are
     not shuffled: the items come to them, in passes of bounded size that do not affect the result.
     """
     items = materialize(benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id")))
