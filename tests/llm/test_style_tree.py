@@ -27,8 +27,9 @@ def texts_of(spark, htmls, url="https://site.example/{}"):
         ("<ul><li>a<li>b<ul><li>c</ul></ul>d</div></b>", ["a", "b", "c", "d"]),
         ("<p hidden>a</p><p>b<button>c</button><span style='display: none'>d</span><svg/>e<p>f<a href=", ["be", "f"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", ["\ufffd A \ufffd"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks_of_awkward_markup(html, blocks):
     assert read_outline(html).blocks == blocks

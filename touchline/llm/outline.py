@@ -43,6 +43,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # Classes such as has-sidebar or tag-social describe the page, not the element.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses to read a number of thousands of digits. Eight are already beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Outline(NamedTuple):
@@ -107,7 +109,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self.stack[-1].unread:
-            self.parts.append(unescape(raw))
+            self.parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self.linked += len(self.parts[-1]) * self.stack[-1].linked
 
     def end_block(self) -> None:
