@@ -98,7 +98,7 @@ def test_decoding_finds_the_best_of_all_paths(seed):
     paths, totals = path_scores(weights, codes)
     scores, best = tagger.emissions(weights, codes), paths[totals.argmax(axis=0)].T
     assert (tagger.best_paths(scores, weights["transitions"]) == best).all()
-    assert not best[:, tagger.surely_outside(scores, weights["transitions"])].any()
+    assert (tagger.surely_outside(scores, weights["transitions"]) == ~best.any(axis=0)).all()
 
 
 def test_held_out_spans_are_found_exactly(model):

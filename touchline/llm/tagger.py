@@ -38,12 +38,14 @@ def emissions(weights: Weights, codes: np.ndarray) -> np.ndarray:
 
 
 def surely_outside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The sequences whose best path is all outside, since no other tag makes up for its score by any transition."""
-    gain = transitions.max(axis=0) - transitions[0, 0] + np.maximum(transitions[:, 0] - transitions[0, 0], 0)
-    lead = np.full(scores.shape[1:], -np.inf, scores.dtype)
-    for score in scores:
-        np.maximum(lead, score - score[0], out=lead)
-    return (lead[1:] + gain[1:, None] < 0).all(axis=0)
+    """The sequences whose best path is all outside. Most are, and this tells them without storing any path."""
+    best, outside = scores[0], scores[0, 0]
+    moves = transitions[:, :, None].repeat(scores.shape[2], axis=2)
+    reached = np.empty_like(moves)
+    for score in scores[1:]:
+        best = score + np.add(best[:, None], moves, out=reached).max(axis=0)
+        outside = score[0] + (outside + transitions[0, 0])
+    return best.max(axis=0) <= outside
 
 
 def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
