@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -57,6 +58,32 @@ def test_exact_and_fuzzy_copies_are_cut_and_the_first_stays(spark):
         assert (doc["text"], doc["n_cut_words"]) == ((text.replace(copy, ""), len(copy.split())) if copy else (text, 0))
 
 
+def test_every_copy_within_the_edit_distance_is_cut(spark):
+    # The damage is made up for the test: words are changed, dropped and added at random, or changed at even steps.
+    pick, pairs = random.Random(2), []
+    for size, percent, _ in product((50, 60, 80, 100), (10, 15, 20), range(20)):
+        source = prose(size, f"source {len(pairs)}").split()
+        copy = list(source)
+        for at in sorted(pick.sample(range(2, size - 2), size * percent // 100), reverse=True):
+            copy[at : at + 1] = pick.choice([["changed"], ["changed"], [], ["added", source[at]]])
+        pairs.append((source, copy))
+    for step in range(5, 11):
+        source = prose(60, f"step {step}")
+        pairs.append((source.split(), edited(source, *range(2, 58, step)).split()))
+    middles = [" ".join(words) for pair in pairs for words in pair]
+    texts = [f"{prose(30, n)} {middle} {prose(30, -n)}" for n, middle in enumerate(middles, 1)]
+    found = records(cut_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id"))
+    due = {n for n, (old, new) in enumerate(pairs) if len(new) >= max(50, 5 * edit_distance(old, new))}
+    assert len(due) > 180 and due - {n for n, doc in enumerate(found[1::2]) if doc["passages"]} == set()
+    assert not any(doc["passages"] for doc in found[::2])
+    for doc in found:
+        for passage in doc["passages"]:
+            cut = texts[doc["doc_id"]][passage["start"] : passage["end"]].split()
+            source, most = texts[passage["source_id"]].split()[passage["source_word"] :], len(cut) // 5
+            ends = range(len(cut) - most, len(cut) + most + 1)
+            assert len(cut) >= 50 and any(edit_distance(cut, source[:end]) <= most for end in ends)
+
+
 def test_no_exact_repeat_is_lost_where_all_its_parts_come_first_elsewhere(spark):
     pick, words = random.Random(1), prose(300, "shared").split()
     parts = [words[at : at + 30] for at in range(0, 300, 4)]

@@ -6,7 +6,7 @@ Chaining is sparse dynamic programming (Abouelhoda and Ohlebusch, 2005). Alignme
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 ANCHOR_REWARD = 192
@@ -36,6 +36,10 @@ class Alignment(NamedTuple):
         """One minus the edits per word of the text."""
         return 1 - self.edits / (self.end - self.start)
 
+    def holds(self, other: "Alignment") -> bool:
+        """Whether the other's range of the text lies within this one's."""
+        return self.start <= other.start and other.end <= self.end
+
 
 def thin_tandems(anchors: Iterable[Anchor]) -> list[Anchor]:
     """Of overlapping matches with one place in the source, as a word said over and over gives, enough to cover them."""
@@ -94,20 +98,28 @@ def may_align(words: list[int], source: list[int], chain: Sequence[Anchor], size
 
 
 def align_chain(
-    words: list[int], source: list[int], chain: Sequence[Anchor], min_identity: float, covered: bytearray
+    words: list[int],
+    source: list[int],
+    chain: Sequence[Anchor],
+    min_identity: float,
+    covered: bytearray,
+    min_words: int = 0,
 ) -> list[Alignment]:
     """The stretches along a chain that have at least ``min_identity``.
 
     Each anchor grows to its whole exact run, and then across edits in both directions. It is skipped if that run is
     ``covered`` or aligned already. Stretches up to ``MAX_GAP`` words apart are joined if the identity allows.
+    Growth ends where the score is best, which may be short of ``min_words`` although the identity allows more. A run
+    that is left so grows again, to the best stretch that is long enough.
     """
-    found, cost, run_ends = [], 1 / max(1 - min_identity, 1 / DROP / 2), {}
+    found, cost, run_ends, runs = [], 1 / max(1 - min_identity, 1 / DROP / 2), {}, []
     for at, source_at, _ in chain:
         shift = source_at - at
         if at < run_ends.get(shift, 0) or not (ahead := _run(words, source, at, source_at, 1)):
             continue
         start, end = at - _run(words, source, at - 1, source_at - 1, -1), at + ahead
         run_ends[shift] = end
+        runs.append(Alignment(start, end, start + shift, end + shift, 0))
         if covered.find(0, start, end) < 0 or found and found[-1].start <= start and end <= found[-1].end:
             continue
         back, source_back, edits_back = _extend(words, source, start - 1, start + shift - 1, -1, cost)
@@ -121,9 +133,61 @@ def align_chain(
             both = both._replace(edits=first.edits + max(gaps) + second.edits)
             if min(gaps) >= 0 and max(gaps) <= MAX_GAP and both.identity >= min_identity:
                 found[-2:] = [both]
+    long = [stretch for stretch in found if stretch.end - stretch.start >= min_words]
+    for run in runs:
+        if covered.find(0, run.start, run.end) < 0 or any(stretch.holds(run) for stretch in long):
+            continue
+        if stretches := list(_long_enough(words, source, run, min_words, min_identity)):
+            long.append(best := max(stretches, key=lambda stretch: stretch.end - stretch.start - cost * stretch.edits))
+            found = [*(stretch for stretch in found if not best.holds(stretch)), best]
     return found
 
 
+def _long_enough(
+    words: list[int], source: list[int], run: Alignment, min_words: int, min_identity: float
+) -> Iterator[Alignment]:
+    """The stretches around an exact run that have the length and the identity.
+
+    Each side may take the edits of twice ``min_words``, since of any longer stretch one half has the identity too.
+    """
+    most = round(2 * min_words * (1 - min_identity))
+    before = _ends(words, source, run.start - 1, run.source_start - 1, -1, most)
+    after = _ends(words, source, run.end, run.source_end, 1, most)
+    for (back, source_back, edits_back), (on, source_on, edits_on) in product(before, after):
+        source_range = run.source_start - source_back, run.source_end + source_on
+        stretch = Alignment(run.start - back, run.end + on, *source_range, edits_back + edits_on)
+        if stretch.end - stretch.start >= min_words and stretch.identity >= min_identity:
+            yield stretch
+
+
+def _ends(words: list[int], source: list[int], at: int, source_at: int, step: int, most: int) -> Iterator[tuple]:
+    """The words of text and source, and the edits, of the extensions with up to ``most`` edits that end in a match.
+
+    The last word and one of the two before it must match, since a single common word nearby often does by chance.
+    """
+    room, source_room = (len(words) - at, len(source) - source_at) if step > 0 else (at + 1, source_at + 1)
+    front = {0: 0}
+    yield 0, 0, 0
+    for edits in range(1, most + 1):
+        front = _one_edit_on(front, room, source_room)
+        for shift, done in front.items():
+            here, there = at + step * done, source_at + step * (done + shift)
+            if done < room and done + shift < source_room and words[here] == source[there]:
+                front[shift] += (same := _run(words, source, here, there, step))
+                if same > 1 or _run(words, source, here - 2 * step, there - 2 * step, -step):
+                    yield done + same, done + same + shift, edits
+
+
+def _one_edit_on(front: dict[int, int], room: int, source_room: int) -> dict[int, int]:
+    """How far into the text each diagonal gets by one more edit."""
+    reached = {}
+    for shift, done in front.items():
+        for diagonal, taken in (shift, done + 1), (shift - 1, done + 1), (shift + 1, done):
+            if reached.get(diagonal, -1) < taken <= room and taken + diagonal <= source_room:
+                reached[diagonal] = taken
+    return reached
+
+
 def _pairs_also_in(words: list[int], other: list[int]) -> int:
     return sum(map(set(pairwise(other)).__contains__, pairwise(words)))
 
@@ -146,11 +210,7 @@ def _extend(words: list[int], source: list[int], at: int, source_at: int, step:
     room, source_room = (len(words) - at, len(source) - source_at) if step > 0 else (at + 1, source_at + 1)
     front, edits, best, best_score = {0: 0}, 0, (0, 0, 0), 0.0
     while front:
-        edits, reached = edits + 1, {}
-        for shift, done in front.items():
-            for diagonal, taken in (shift, done + 1), (shift - 1, done + 1), (shift + 1, done):
-                if reached.get(diagonal, -1) < taken <= room and taken + diagonal <= source_room:
-                    reached[diagonal] = taken
+        edits, reached = edits + 1, _one_edit_on(front, room, source_room)
         front, lowest = {}, best_score - DROP + cost * edits
         for shift, done in reached.items():
             if done >= lowest:

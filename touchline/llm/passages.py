@@ -1,20 +1,20 @@
 """Finding and cutting passages that repeat across documents, word for word or with small changes.
 
-1. Seeds: each document gives the minimizers of its word k-mers.
+1. Seeds: each document gives all its word k-mers, with k so small that the edits allowed cannot spoil them all.
 2. Anchors: every occurrence of a seed is joined to its first occurrence in the corpus. A passage in a million
    documents therefore gives a million comparisons, not all pairs.
 3. Where all seeds of a stretch occur in a third place too, that could hide the copy which holds the whole stretch.
-   There, every k-mer as long as a passage becomes a seed as well. So no exact repeat is lost.
+   There, all k-mers of ``SEED_WORDS`` and of a passage's length become seeds as well. So no exact repeat is lost.
 4. The anchors between two documents are chained, and each chain is aligned with the words that it spans in the source.
 """
 
 import json
 from collections.abc import Iterator
 from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +26,13 @@ from touchline.session import settings_changed
 from touchline.workspace import materialize
 
 SEED_WORDS = 8
-SEED_WINDOW = 16
 FLANK_WORDS = 96
 _CODE_BYTES = 4
 
 # Each step's result is stored, so Spark may release the step's shuffle files as soon as it ends.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_SEEDS = "doc_id long, at array<int>, seed array<long>"
+_SEEDS = "doc_id long, size int, at array<int>, seed array<long>"
 _PASSAGES = "array<struct<start: long, end: long, n_words: long, source_id: long, source_word: long, identity: double>>"
 
 
@@ -43,20 +42,21 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: fl
     A passage is at least ``min_words`` words that align with a document of a smaller id, with at most
     ``1 - min_identity`` edits per word. It has a ``start`` and ``end`` in code points, and starts at ``source_word``
     of ``source_id``, which keeps its copy. Words are runs of letters and digits in any case. Exact repeats are always
-    found, and fuzzy ones if a seed survives the edits.
+    found. A fuzzy one always shares a seed with its source, and is compared with the first place that has the seed.
 
     Repeats within one id do not count, so repeated rows come back alike. A row with a null id has no place in the
     order and comes back unchanged, as do null and empty texts. Other columns are ignored.
     """
-    if min_words < SEED_WORDS + SEED_WINDOW - 1:
-        raise ValueError(f"min_words must be at least {SEED_WORDS + SEED_WINDOW - 1}.")
+    if min_words < SEED_WORDS:
+        raise ValueError(f"min_words must be at least {SEED_WORDS}.")
+    seed_words = _seed_words(min_words, min_identity)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with settings_changed(docs.sparkSession, _RELEASE_SHUFFLES):
         coded = annotate(texts.where("doc_id IS NOT NULL"), _word_codes, "codes binary").select("doc_id", "codes")
         coded = materialize(coded.where(F.length("codes") >= min_words * min_identity * _CODE_BYTES))
-        sparse = materialize(_anchors(expand(coded, _minimizer_seeds, _SEEDS), SEED_WORDS))
-        dense = _anchors(materialize(_long_seeds(coded, sparse, min_words)), min_words)
-        chains = materialize(_chains(sparse.unionByName(dense)))
+        short = materialize(_anchors(_short_seeds(coded, seed_words)))
+        long = materialize(_anchors(materialize(_long_seeds(coded, short, seed_words, min_words))))
+        chains = materialize(_chains(short.unionByName(long), seed_words))
         work = materialize(_with_source_words(chains, coded, max(FLANK_WORDS, min_words)))
 
     def cut(doc_id: int | None, text: str | None, chains: list[dict] | None) -> Iterator[tuple]:
@@ -70,49 +70,52 @@ def _word_codes(texts: list[str]) -> Iterator[tuple[bytes]]:
     return ((words.hashes.astype(np.uint32).tobytes(),) for words in split_words(texts))
 
 
-def _minimizers(grams: np.ndarray) -> np.ndarray:
-    """The place of the smallest hash in every window of k-mers."""
-    if len(grams) < SEED_WINDOW:
-        return np.zeros(0, int)
-    return sliding_window_view(grams, SEED_WINDOW).argmin(axis=1) + np.arange(len(grams) - SEED_WINDOW + 1)
+def _seed_words(min_words: int, min_identity: float) -> int:
+    """So many words in a row are intact in any passage: e edits in n words leave n - e or more, in e + 1 runs."""
+    intact = min_words * min_identity / (min_words * (1 - min_identity) + 1)
+    return max(1, min(ceil(round(intact, 9)), SEED_WORDS))
 
 
-def _minimizer_seeds(doc_id: int, codes: bytes) -> Iterator[tuple]:
-    grams = gram_hashes(np.frombuffer(codes, np.uint32), SEED_WORDS)
-    at = _minimizers(grams)
-    at = at[np.diff(at, prepend=-1) > 0]
-    yield doc_id, at.astype(np.int32), grams[at].view(np.int64)
+def _short_seeds(coded: DataFrame, size: int) -> DataFrame:
+    """A seed for every ``size`` words."""
 
+    def seed(doc_id: int, codes: bytes) -> Iterator[tuple]:
+        grams = gram_hashes(np.frombuffer(codes, np.uint32), size)
+        yield doc_id, size, np.arange(len(grams), dtype=np.int32), grams.view(np.int64)
 
-def _long_seeds(coded: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
-    """A seed for every ``size`` words whose short seeds all occur more than twice."""
+    return expand(coded, seed, _SEEDS)
+
+
+def _long_seeds(coded: DataFrame, anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+    """A seed for every ``SEED_WORDS`` and every ``min_words`` words whose short seeds all occur more than twice."""
 
     def seed(doc_id: int, codes: bytes, crowded: list[int]) -> Iterator[tuple]:
         words = np.frombuffer(codes, np.uint32)
-        clear = ~np.isin(_minimizers(gram_hashes(words, SEED_WORDS)), crowded)
-        at = np.flatnonzero(window_sums(clear, size - SEED_WORDS - SEED_WINDOW + 2) == 0)
-        yield doc_id, at.astype(np.int32), gram_hashes(words, size)[at].view(np.int64)
+        clear = ~np.isin(np.arange(len(words) - seed_words + 1), crowded)
+        for size in {SEED_WORDS, min_words} - {seed_words}:
+            at = np.flatnonzero(window_sums(clear, size - seed_words + 1) == 0)
+            yield doc_id, size, at.astype(np.int32), gram_hashes(words, size)[at].view(np.int64)
 
     crowded = lookup(anchors.where("occurrences > 2"), ["doc_id"], F.collect_set("at").alias("crowded"))
     return expand(coded.join(crowded, "doc_id"), seed, _SEEDS)
 
 
-def _anchors(seeded: DataFrame, size: int) -> DataFrame:
+def _anchors(seeded: DataFrame) -> DataFrame:
     """Every occurrence of a repeated seed, with the place of the first and the number of ``occurrences``."""
-    seeds = seeded.select("doc_id", F.inline(F.arrays_zip("at", "seed")))
+    seeds = seeded.select("doc_id", "size", F.inline(F.arrays_zip("at", "seed")))
     place = F.struct("doc_id", "at")
     shared = lookup(seeds, ["seed"], F.min(place).alias("first"), F.count("*").alias("occurrences"))
     repeated = seeds.join(materialize(shared.where("occurrences > 1")), "seed")
     source = F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")
-    return repeated.select("doc_id", "at", *source, F.lit(size).alias("size"), "occurrences")
+    return repeated.select("doc_id", "at", *source, "size", "occurrences")
 
 
-def _chains(anchors: DataFrame) -> DataFrame:
-    """The chains of each document with each source. A document has at most two anchors per word.
+def _chains(anchors: DataFrame, seed_words: int) -> DataFrame:
+    """The chains of each document with each source. A document has at most three anchors per word.
 
     Anchors travel as JSON, which Python reads many times faster than nested Arrow values.
     """
-    shift, cell = F.expr("source_at - at AS shift"), F.expr(f"at div {SEED_WORDS}")
+    shift, cell = F.expr("source_at - at AS shift"), F.expr(f"at div {seed_words}")
     overlapping = anchors.where("doc_id <> source_id").groupBy("doc_id", "source_id", shift, cell)
     runs = overlapping.agg(F.min("at").alias("at"), F.expr("max(at + size) - min(at)").alias("size"))
     packed_runs = F.to_json(F.collect_list(F.array("source_id", "at", "shift", "size"))).alias("runs")
@@ -145,7 +148,7 @@ def _cut_passages(text: str | None, chains: list[dict], min_words: int, min_iden
         source = np.frombuffer(chain["codes"], np.uint32).tolist()
         if not may_align(codes, source, anchors, min_words, min_identity):
             continue
-        for found in align_chain(codes, source, anchors, min_identity, covered):
+        for found in align_chain(codes, source, anchors, min_identity, covered, min_words):
             if (size := found.end - found.start) >= min_words:
                 covered[found.start : found.end] = b"\1" * size
                 place = int(words.starts[found.start]), int(words.ends[found.end - 1])
