@@ -100,6 +100,19 @@ def test_no_exact_repeat_is_lost_where_all_its_parts_come_first_elsewhere(spark)
     assert sum(map(bool, expected)) > 5 and [doc["n_cut_words"] for doc in found] == expected
 
 
+def test_an_edited_copy_is_cut_where_all_its_intact_parts_come_first_elsewhere(spark):
+    # The damage is made up for the test: the middle word is changed, dropped or replaced by two.
+    middles, expected = [], []
+    for (size, part), edit in product([(70, 45), (52, 49)], [["changed"], [], ["changed", "added"]]):
+        words = prose(size, f"whole {len(middles)}").split()
+        copy = [*words[: size // 2], *edit, *words[size // 2 + 1 :]]
+        middles += [words[:part], words[-part:], words, copy]
+        expected += [[], [], [], [(len(copy), len(middles) - 2)]]
+    texts = (f"before{n} {' '.join(middle)} after{n}" for n, middle in enumerate(middles))
+    found = records(cut_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id"))
+    assert [[(p["n_words"], p["source_id"]) for p in doc["passages"]] for doc in found] == expected
+
+
 def test_odd_rows(spark):
     ending = " ".join(prose(60_000, "long").split()[-60:])
     docs = documents(spark, [*odd_rows(), (None, ending), (9999, ending), (9999, ending), (9999, PASSAGE)])

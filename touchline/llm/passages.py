@@ -5,6 +5,7 @@
    documents therefore gives a million comparisons, not all pairs.
 3. Where all seeds of a stretch occur in a third place too, that could hide the copy which holds the whole stretch.
    There, all k-mers of ``SEED_WORDS`` and of a passage's length become seeds as well. So no exact repeat is lost.
+   For edited ones, so do all pairs of nearby seeds that come first in different places, whatever lies between them.
 4. The anchors between two documents are chained, and each chain is aligned with the words that it spans in the source.
 """
 
@@ -28,6 +29,7 @@ from touchline.workspace import materialize
 SEED_WORDS = 8
 FLANK_WORDS = 96
 _CODE_BYTES = 4
+_PAIRED_AT_ONCE = 1024
 
 # Each step's result is stored, so Spark may release the step's shuffle files as soon as it ends.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -42,7 +44,8 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: fl
     A passage is at least ``min_words`` words that align with a document of a smaller id, with at most
     ``1 - min_identity`` edits per word. It has a ``start`` and ``end`` in code points, and starts at ``source_word``
     of ``source_id``, which keeps its copy. Words are runs of letters and digits in any case. Exact repeats are always
-    found. A fuzzy one always shares a seed with its source, and is compared with the first place that has the seed.
+    found. A fuzzy one always shares seeds with its source. It is compared with the first place that has one of them,
+    and with the first that has any two of them near each other.
 
     Repeats within one id do not count, so repeated rows come back alike. A row with a null id has no place in the
     order and comes back unchanged, as do null and empty texts. Other columns are ignored.
@@ -55,7 +58,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: fl
         coded = annotate(texts.where("doc_id IS NOT NULL"), _word_codes, "codes binary").select("doc_id", "codes")
         coded = materialize(coded.where(F.length("codes") >= min_words * min_identity * _CODE_BYTES))
         short = materialize(_anchors(_short_seeds(coded, seed_words)))
-        long = materialize(_anchors(materialize(_long_seeds(coded, short, seed_words, min_words))))
+        long = materialize(_anchors(materialize(_long_seeds(coded, short, seed_words, min_words, min_identity))))
         chains = materialize(_chains(short.unionByName(long), seed_words))
         work = materialize(_with_source_words(chains, coded, max(FLANK_WORDS, min_words)))
 
@@ -86,20 +89,41 @@ def _short_seeds(coded: DataFrame, size: int) -> DataFrame:
     return expand(coded, seed, _SEEDS)
 
 
-def _long_seeds(coded: DataFrame, anchors: DataFrame, seed_words: int, min_words: int) -> DataFrame:
-    """A seed for every ``SEED_WORDS`` and every ``min_words`` words whose short seeds all occur more than twice."""
+def _long_seeds(coded: DataFrame, short: DataFrame, seed_words: int, min_words: int, min_identity: float) -> DataFrame:
+    """Seeds made of short ones that occur more than twice: runs of ``SEED_WORDS`` and ``min_words``, and pairs."""
+    reach = round(min_words * (2 - min_identity)) - seed_words
 
-    def seed(doc_id: int, codes: bytes, crowded: list[int]) -> Iterator[tuple]:
+    def seed(doc_id: int, codes: bytes, crowded: str) -> Iterator[tuple]:
         words = np.frombuffer(codes, np.uint32)
-        clear = ~np.isin(np.arange(len(words) - seed_words + 1), crowded)
+        grams, anchors = gram_hashes(words, seed_words), np.array(json.loads(crowded))
+        clear = ~np.isin(np.arange(len(grams)), anchors[:, 0])
         for size in {SEED_WORDS, min_words} - {seed_words}:
             at = np.flatnonzero(window_sums(clear, size - seed_words + 1) == 0)
             yield doc_id, size, at.astype(np.int32), gram_hashes(words, size)[at].view(np.int64)
+        for at, other in _seed_pairs(anchors[anchors[:, 0] < len(grams)], reach):
+            yield doc_id, seed_words, at.astype(np.int32), (3 * grams[at] + grams[other]).view(np.int64)
 
-    crowded = lookup(anchors.where("occurrences > 2"), ["doc_id"], F.collect_set("at").alias("crowded"))
+    anchors = F.to_json(F.sort_array(F.collect_set(F.array("at", "source_id", "source_at"))))
+    crowded = lookup(short.where("occurrences > 2"), ["doc_id"], anchors.alias("crowded"))
     return expand(coded.join(crowded, "doc_id"), seed, _SEEDS)
 
 
+def _seed_pairs(anchors: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of any two of the sorted anchors within ``reach``, unless they are so near in one source as well.
+
+    That source is then the first place of the pair, and the anchors lead to it already.
+    """
+    at, source_id, source_at = anchors.T
+    counts = np.searchsorted(at, at + reach, "right") - np.arange(len(at)) - 1
+    for start in range(0, len(at), _PAIRED_AT_ONCE):
+        own = counts[start : start + _PAIRED_AT_ONCE]
+        first = start + np.repeat(np.arange(len(own)), own)
+        second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(own) - own, own)
+        gap = source_at[second] - source_at[first]
+        if (apart := (source_id[first] != source_id[second]) | (gap <= 0) | (gap > reach)).any():
+            yield at[first[apart]], at[second[apart]]
+
+
 def _anchors(seeded: DataFrame) -> DataFrame:
     """Every occurrence of a repeated seed, with the place of the first and the number of ``occurrences``."""
     seeds = seeded.select("doc_id", "size", F.inline(F.arrays_zip("at", "seed")))
@@ -111,7 +135,7 @@ def _anchors(seeded: DataFrame) -> DataFrame:
 
 
 def _chains(anchors: DataFrame, seed_words: int) -> DataFrame:
-    """The chains of each document with each source. A document has at most three anchors per word.
+    """The chains of each document with each source. A document's anchors grow in proportion to its words.
 
     Anchors travel as JSON, which Python reads many times faster than nested Arrow values.
     """
