@@ -113,6 +113,13 @@ def test_an_edited_copy_is_cut_where_all_its_intact_parts_come_first_elsewhere(s
     assert [[(p["n_words"], p["source_id"]) for p in doc["passages"]] for doc in found] == expected
 
 
+def test_the_smallest_id_is_the_source_over_the_whole_range_of_ids(spark):
+    ids = [(-(2**63), 0), (-1, 1), (2**63 - 2, 2**63 - 1)]
+    texts = [(doc_id, f"{prose(7, doc_id)} {prose(60, pair)}") for pair in ids for doc_id in pair]
+    found = cut_repeated_passages(documents(spark, texts)).selectExpr("doc_id", "inline(passages)")
+    assert_same_rows(found.select("source_id", "doc_id", "source_word"), [(*pair, 7) for pair in ids])
+
+
 def test_odd_rows(spark):
     ending = " ".join(prose(60_000, "long").split()[-60:])
     docs = documents(spark, [*odd_rows(), (None, ending), (9999, ending), (9999, ending), (9999, PASSAGE)])

@@ -29,6 +29,7 @@ from touchline.workspace import materialize
 SEED_WORDS = 8
 FLANK_WORDS = 96
 _CODE_BYTES = 4
+_DOC_PLACES = 1 << 32
 _PAIRED_AT_ONCE = 1024
 
 # Each step's result is stored, so Spark may release the step's shuffle files as soon as it ends.
@@ -58,7 +59,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: fl
         coded = annotate(texts.where("doc_id IS NOT NULL"), _word_codes, "codes binary").select("doc_id", "codes")
         coded = materialize(coded.where(F.length("codes") >= min_words * min_identity * _CODE_BYTES))
         short = materialize(_anchors(_short_seeds(coded, seed_words)))
-        long = materialize(_anchors(materialize(_long_seeds(coded, short, seed_words, min_words, min_identity))))
+        long = _anchors(materialize(_long_seeds(coded, short, seed_words, min_words, min_identity)))
         chains = materialize(_chains(short.unionByName(long), seed_words))
         work = materialize(_with_source_words(chains, coded, max(FLANK_WORDS, min_words)))
 
@@ -125,13 +126,17 @@ def _seed_pairs(anchors: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, n
 
 
 def _anchors(seeded: DataFrame) -> DataFrame:
-    """Every occurrence of a repeated seed, with the place of the first and the number of ``occurrences``."""
+    """Every occurrence of a repeated seed, with the place of the first and the number of ``occurrences``.
+
+    A place is one number, because Spark would sort all seeds to find the least of a struct.
+    """
     seeds = seeded.select("doc_id", "size", F.inline(F.arrays_zip("at", "seed")))
-    place = F.struct("doc_id", "at")
-    shared = lookup(seeds, ["seed"], F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    repeated = seeds.join(materialize(shared.where("occurrences > 1")), "seed")
-    source = F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")
-    return repeated.select("doc_id", "at", *source, "size", "occurrences")
+    place = F.col("doc_id").cast("decimal(19)") * _DOC_PLACES + F.col("at")
+    shared = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
+    source_at = F.expr(f"int(pmod(first, {_DOC_PLACES})) AS source_at")
+    source_id = F.expr(f"(first - pmod(first, {_DOC_PLACES})) div {_DOC_PLACES} AS source_id")
+    repeated = materialize(shared.where("occurrences > 1").select("seed", source_id, source_at, "occurrences"))
+    return seeds.join(repeated, "seed").select("doc_id", "at", "source_id", "source_at", "size", "occurrences")
 
 
 def _chains(anchors: DataFrame, seed_words: int) -> DataFrame:
