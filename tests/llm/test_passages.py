@@ -113,6 +113,13 @@ def test_an_edited_copy_is_cut_where_all_its_intact_parts_come_first_elsewhere(s
     assert [[(p["n_words"], p["source_id"]) for p in doc["passages"]] for doc in found] == expected
 
 
+def test_a_copy_that_says_one_line_over_and_over_is_cut_to_its_end(spark):
+    lines = [(times, prose(30, f"line {times}")) for times in range(3, 10) for _ in range(2)]
+    texts = [line + "".join(f" mark{n}x{m} {line}" for m in range(times)) for n, (times, line) in enumerate(lines)]
+    found = records(cut_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id"))
+    assert [doc["text"] for doc in found] == ["" if n % 2 else text for n, text in enumerate(texts)]
+
+
 def test_the_smallest_id_is_the_source_over_the_whole_range_of_ids(spark):
     ids = [(-(2**63), 0), (-1, 1), (2**63 - 2, 2**63 - 1)]
     texts = [(doc_id, f"{prose(7, doc_id)} {prose(60, pair)}") for pair in ids for doc_id in pair]

@@ -110,7 +110,7 @@ def align_chain(
     Each anchor grows to its whole exact run, and then across edits in both directions. It is skipped if that run is
     ``covered`` or aligned already. Stretches up to ``MAX_GAP`` words apart are joined if the identity allows.
     Growth ends where the score is best, which may be short of ``min_words`` although the identity allows more. A run
-    that is left so grows again, to the best stretch that is long enough.
+    that is left so, or was skipped but could reach words not covered, grows to the best stretch that is long enough.
     """
     found, cost, run_ends, runs = [], 1 / max(1 - min_identity, 1 / DROP / 2), {}, []
     for at, source_at, _ in chain:
@@ -135,7 +135,8 @@ def align_chain(
                 found[-2:] = [both]
     long = [stretch for stretch in found if stretch.end - stretch.start >= min_words]
     for run in runs:
-        if covered.find(0, run.start, run.end) < 0 or any(stretch.holds(run) for stretch in long):
+        reach = max(run.start - len(source), 0), run.end + len(source)
+        if any(stretch.holds(run) for stretch in long) or covered.find(0, *reach) < 0:
             continue
         if stretches := list(_long_enough(words, source, run, min_words, min_identity)):
             long.append(best := max(stretches, key=lambda stretch: stretch.end - stretch.start - cost * stretch.edits))

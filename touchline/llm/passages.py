@@ -178,7 +178,7 @@ def _cut_passages(text: str | None, chains: list[dict], min_words: int, min_iden
         if not may_align(codes, source, anchors, min_words, min_identity):
             continue
         for found in align_chain(codes, source, anchors, min_identity, covered, min_words):
-            if (size := found.end - found.start) >= min_words:
+            if (size := found.end - found.start) >= min_words and covered.find(0, found.start, found.end) >= 0:
                 covered[found.start : found.end] = b"\1" * size
                 place = int(words.starts[found.start]), int(words.ends[found.end - 1])
                 passages.append((*place, size, chain["source_id"], chain["first"] + found.source_start, found.identity))
