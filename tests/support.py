@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.definitions import sql_definitions
@@ -99,6 +99,22 @@ def csv_lines(folder: str) -> list[str]:
     return [parts[0][0], *sorted(line for part in parts for line in part[1:])]
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, settings: dict[str, str]):
+    """Give the session other settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def stopped_before_writing(table: str, change: str, after: int = 0):
     """Expect the block to fail when it is about to append to or replace this table, ``after`` so many writes."""

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from touchline.sources.files import locate, remove
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _open_stages: ContextVar[list[str] | None] = ContextVar("open_stages", default=None)
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +44,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
     This cuts the lineage, so neither a second consumer nor a lost executor repeats the work, and it
     gives the optimizer a true size. The table is removed when the application ends, or earlier by
-    :func:`short_lived_stages`.
+    :func:`release` or :func:`short_lived_stages`.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
@@ -51,7 +53,15 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     filesystem.deleteOnExit(path)
     if (stages := _open_stages.get()) is not None:
         stages.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _stage_folders[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the tables behind these results of :func:`materialize`, once nothing will read them again."""
+    for rows in stored:
+        remove(rows.sparkSession, _stage_folders.pop(rows))
 
 
 @contextmanager
