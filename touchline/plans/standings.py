@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import POINTS_FOR_DRAW, POINTS_FOR_WIN
+from touchline.operators.salting import lookup
 
 
 def score_margins(club_stat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How often each club met another club's row of the same match with each goal ``margin``.
 
-    Pairing the rows themselves would be quadratic in a match that was stored many times. Instead each
-    club's scores meet the few distinct scores of the whole match, and its meetings with its own rows
-    are taken off again. So ``games`` is a signed weight that only means something once it is summed.
+    Pairing the rows themselves would be quadratic in a match that was stored many times. Instead a row meets two
+    tallies of the few distinct scores: that of the whole match counts, and that of its own club is taken off again.
+    So ``games`` is a signed weight that only means something once it is summed.
     """
-    rows = club_stat.dropna(subset=["match_id", "club"]).withColumn("goals", F.col("goals_scored").cast("long"))
-    match = [*by, "match_id"]
-    own = rows.groupBy(*match, "club", "goals").agg(F.count("*").alias("copies"))
-    everyone = own.groupBy(*match, F.col("goals").alias("conceded")).agg(F.sum("copies").alias("weight"))
-    oneself = own.selectExpr(*match, "club", "goals AS conceded", "-copies AS weight")
-    meetings = own.join(everyone, match).unionByName(own.join(oneself, [*match, "club"]))
-    return meetings.selectExpr(*by, "club", "goals - conceded AS margin", "copies * weight AS games")
+    rows = club_stat.dropna(subset=["match_id", "club"]).selectExpr(
+        *by, "match_id", "club", "bigint(goals_scored) AS goals", "stack(2, 1, '', -1, club) AS (sign, scope)"
+    )
+    tally = [*by, "match_id", "sign", "scope"]
+    scores = lookup(rows.withColumnRenamed("goals", "conceded"), [*tally, "conceded"], F.sum("sign").alias("games"))
+    return rows.join(scores, tally).selectExpr(*by, "club", "goals - conceded AS margin", "games")
 
 
 def league_records(margins: DataFrame, keys: Sequence[str]) -> DataFrame:
