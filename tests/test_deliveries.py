@@ -1,8 +1,10 @@
 import datetime
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.by_hand.deliveries import Mailbox
 from tests.made_up import SOUND_FILES, delivery, file
@@ -10,6 +12,7 @@ from tests.support import assert_same_rows, rows, stopped_before_writing
 from tests.test_functions import AWKWARD_VALUES
 from touchline.deliveries import jobs
 from touchline.schemas import TABLES
+from touchline.sources import files as paths
 from touchline.sources.csv import read_delivered_files
 from touchline.sources.published import read_published
 from touchline.sources.tables import read_table
@@ -169,6 +172,28 @@ def test_backfilled_files_keep_their_own_columns_league_and_delivery(spark, leag
     ]
 
 
+def test_a_backfill_writes_once_and_a_stopped_one_leaves_the_earlier_files(spark, league, target, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    def counted(writer, path):
+        writes.append(path)
+        write_text(writer, path)
+
+    jobs.goal_clock_backfill(spark, league.fill(csv_file=[file(1, "goal", "minute\n1")]), target)
+    league.fill(csv_file=[file(2, "goal", "minute,a\n2,x", 2), file(3, "goal", "minute,a,b\n3,x,y", 3)])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(paths, "name_after_folders", stop)
+        jobs.goal_clock_backfill(spark, league.path, target)
+    assert goal_files(spark, target) == [("North", 1, "goal", "minute,half\n1,1\n")]
+
+    writes, write_text = [], DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", counted)
+    jobs.goal_clock_backfill(spark, league.path, target)
+    assert [content for *_, content in goal_files(spark, target)] == ["minute,a,half\n2,x,1\n", "minute,a,b,half\n3,x,y,1\n"]
+    assert len(writes) == 1 and Path(target, "goal.csv/league=North/delivery=3/goal-3.csv").is_file()
+
+
 def test_the_backfill_refuses_to_overwrite_its_input(spark, league):
     with pytest.raises(ValueError, match="must not be the folder"):
         jobs.goal_clock_backfill(spark, league.path, league.path + "/")

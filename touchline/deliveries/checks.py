@@ -1,12 +1,15 @@
 """The rules that a delivery has to meet. Each delivery is judged on its own files alone."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from touchline.deliveries.records import DELIVERY, cell
 from touchline.functions.values import is_missing, parse_sql
 from touchline.operators.combine import union_all
-from touchline.schemas import ALLOWED_VALUES, FOREIGN_KEYS, TABLES, primary_key
+from touchline.schemas import ALLOWED_VALUES, FOREIGN_KEYS, ID, INT, TABLES, TEXT, primary_key
 from touchline.workspace import materialize
 
 TABLE = [*DELIVERY, "table_name"]
@@ -28,6 +31,27 @@ def cell_faults(checked: DataFrame) -> DataFrame:
     return faults.select("file_id", "record_no", "column_name", "table_name", "rule", "cell_text")
 
 
+def record_totals(name: str, rows: DataFrame) -> DataFrame:
+    """Per typed record of a table: its key, how many nulls it has, and the sums of its numbers and text lengths."""
+
+    def total(terms: Iterable[str]) -> str:
+        return " + ".join(terms) or "0"
+
+    fields = TABLES[name]
+    whole = total(f"CAST(zeroifnull({f.name}) AS decimal(19))" for f in fields if f.dataType == ID)
+    small = total(f"bigint(zeroifnull({f.name}))" for f in fields if f.dataType == INT)
+    fractions = total(f"coalesce({f.name}, 0.0)" for f in fields if isinstance(f.dataType, DecimalType))
+    lengths = total(f"bigint(zeroifnull(length({f.name})))" for f in fields if f.dataType == TEXT)
+    return rows.selectExpr(
+        f"'{name}' AS table_name",
+        "record_no",
+        f"string({primary_key(name)}) AS row_key",
+        f"{total(f'int({column} IS NULL)' for column in fields.names)} AS null_cells",
+        f"CAST({whole} + ({small}) + ({fractions}) AS decimal(38, 2)) AS number_total",
+        f"bigint({lengths}) AS text_length",
+    )
+
+
 def with_keys(records: DataFrame) -> DataFrame:
     """Add each record's primary ``key_value``, in a form in which keys compare."""
     return records.withColumn("key_value", _by_table({name: _key(name, primary_key(name)) for name in TABLES}))

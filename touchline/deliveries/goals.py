@@ -3,17 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.deliveries.records import DELIVERY, FILE, RECORD, cell, typed_cells
-from touchline.functions.delimited import csv_fields, csv_records
+from touchline.deliveries.records import DELIVERY, cell, typed_cells
+from touchline.functions.delimited import csv_fields, csv_line, csv_records
 from touchline.functions.football import clock_half, clock_minute, half_of
-from touchline.functions.values import parse
+from touchline.functions.values import integer, parse
 from touchline.ingestion.loading import without_loaded
-from touchline.operators.combine import union_all
 from touchline.operators.ordering import number_rows
 from touchline.schemas import ID, INT, TABLES
-from touchline.sources.csv import csv_writer
 
 GOAL_COLUMNS = TABLES["goal"].names
+_CLOCK = ("minute", "half")
 
 
 def goal_clocks(records: DataFrame) -> DataFrame:
@@ -22,39 +21,35 @@ def goal_clocks(records: DataFrame) -> DataFrame:
     return records.where("NOT ragged").withColumns(columns).select("file_id", "record_no", *columns)
 
 
-def backfilled_lines(files: DataFrame, records: DataFrame) -> DataFrame:
-    """The ``fields`` of each goal file's header, as record 0, and of its well-formed records, with minute and half.
+def backfilled_files(files: DataFrame) -> DataFrame:
+    """The ``name`` and ``content`` of each goal file, or piece of one, with minute and half in its well-formed records.
 
-    Every other cell stays as and where it was written. A file that lacks either column gets it at the end.
+    Every other cell stays as and where it was written. A file that lacks either column gets it at the end. Each row
+    is rewritten on its own, so nothing is shuffled and the widths of the headers do not matter.
     """
-    heads = files.where("table_name = 'goal'").withColumn("header", csv_fields(F.get(csv_records(F.col("content")), 0)))
-    lines = union_all([records.where("NOT ragged"), heads.select(*FILE, "header", F.lit(0).alias("record_no"))])
-    clock = {name: value.cast("string") for name, value in clock_columns().items()}
-    names = F.concat("header", F.array_except(F.lit(list(clock)), "header"))
+    header, names, lines = F.col("header"), F.col("names"), F.col("lines")
 
-    def field(name: Column, at: Column) -> Column:
-        is_clock = name.isin(*clock) & (F.array_position("names", name) == at + 1)
-        return F.when(~is_clock, F.get("fields", at)).when(name == "minute", F.col("minute")).otherwise(F.col("half"))
+    def clocked(fields: Column) -> Column:
+        minute, half = (F.get(fields, F.col(f"{name}_at")) for name in _CLOCK)
+        clock = _read_clock(minute, integer(half))
+        return F.struct(fields.alias("fields"), *(value.cast("string").alias(name) for name, value in clock.items()))
 
-    fields = F.when(F.col("record_no") == 0, F.col("names")).otherwise(F.transform("names", field)).alias("fields")
-    return lines.where("header IS NOT NULL").withColumns({"names": names, **clock}).select(*RECORD, fields)
+    def written(record: Column) -> Column:
+        def field(_: Column, at: Column) -> Column:
+            minute, half = (at == F.col(f"{name}_at") for name in _CLOCK)
+            return F.when(minute, record["minute"]).when(half, record["half"]).otherwise(F.get(record["fields"], at))
 
+        return csv_line(F.transform(names, field))
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Replace a folder by one CSV file per delivered file, under ``league=/delivery=/file_id=``.
-
-    Spark's writer takes a fixed number of columns, so there is one write for each width of header.
-    """
-    widths = sorted(width for (width,) in lines.select(F.size("fields")).distinct().collect())
-    place = [*DELIVERY, "file_id"]
-    # Many small files cost more than their bytes, by which Spark would leave them all to one task.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for width in widths:
-        alike = lines.where(F.size("fields") == width)
-        ordered = alike.repartition(tasks, "file_id").sortWithinPartitions(*place, "record_no")
-        cells = ordered.select(*place, *(F.col("fields")[at].alias(f"field_{at}") for at in range(width)))
-        writer = csv_writer(cells).options(header=False, emptyValue="").partitionBy(*place)
-        writer.mode("overwrite" if width == widths[0] else "append").save(folder)
+    split = files.where("table_name = 'goal'").withColumn("lines", F.explode(F.array(csv_records(F.col("content")))))
+    headed = split.where(F.size(lines) > 0).withColumn("header", csv_fields(lines[0]))
+    named = headed.withColumn("names", F.concat(header, F.array_except(F.lit(list(_CLOCK)), header)))
+    placed = named.withColumns({f"{name}_at": F.array_position(names, name).cast("int") - 1 for name in _CLOCK})
+    records = F.transform(F.slice(lines, 2, F.size(lines)), csv_fields)
+    body = F.transform(F.transform(F.filter(records, lambda own: F.size(own) == F.size(header)), clocked), written)
+    piece = F.when(F.col("records_before") > 0, F.format_string("_%012d", "records_before")).otherwise("")
+    name = F.format_string("goal-%d%s.csv", "file_id", piece).alias("name")
+    return placed.select(*DELIVERY, name, F.concat_ws("\n", csv_line(names), body).alias("content"))
 
 
 def newest_goal_files(files: DataFrame) -> DataFrame:
@@ -77,7 +72,10 @@ def clock_columns() -> dict[str, Column]:
     So its own half wins, or minute 47 of the first half would move into the second. And a minute without added time
     may have more digits than a clock, as 999+1 does afterwards.
     """
-    clock = F.expr(cell("goal", "minute"))
+    return _read_clock(F.expr(cell("goal", "minute")), parse(cell("goal", "half"), INT))
+
+
+def _read_clock(clock: Column, own_half: Column) -> dict[str, Column]:
     plain = F.when(clock.rlike(r"\A *\d+ *\z"), clock.try_cast(INT))
-    half = F.coalesce(parse(cell("goal", "half"), INT), clock_half(clock), half_of(plain))
+    half = F.coalesce(own_half, clock_half(clock), half_of(plain))
     return {"minute": F.coalesce(clock_minute(clock), plain), "half": half}

@@ -4,16 +4,20 @@
 job changes. That table is copied to ``target`` on first use and changed there.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.deliveries import changes, checks, goals, records, refresh
 from touchline.deliveries.records import RECENCY, RECORD
+from touchline.operators.combine import union_all
 from touchline.operators.latest import latest
 from touchline.operators.merge import upsert
+from touchline.operators.salting import lookup
 from touchline.schemas import TABLES
 from touchline.session import run_together
-from touchline.sources.csv import read_delivered_files
+from touchline.sources.csv import read_delivered_files, read_folder, write_named_files
 from touchline.sources.tables import working_copy, write_output
 from touchline.workspace import materialize, output_folder
 
@@ -23,6 +27,7 @@ __all__ = [
     "check_cell_types",
     "check_primary_keys",
     "csv_full_refresh",
+    "large_csv_load",
     "goal_clock_backfill",
     "csv_append_goals",
     "contract_upsert",
@@ -35,7 +40,7 @@ def csv_read_members(spark: SparkSession, source: str) -> DataFrame:
 
     Ragged records are left out. A cell that is missing or unreadable is null, and its row stays.
     """
-    members = records.table_records(read_delivered_files(spark, source), "club_member").where("NOT ragged")
+    members = records.table_records(read_delivered_files(spark, source, "club_member")).where("NOT ragged")
     return members.select("file_id", "record_no", "cells").withColumns(records.typed_cells("club_member")).drop("cells")
 
 
@@ -83,33 +88,54 @@ def csv_full_refresh(spark: SparkSession, source: str, target: str | None = None
     return refresh.publish(files, checked, violations, target)
 
 
+def large_csv_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the ten tables by a folder of one CSV file per table, however large, keeping every record traceable.
+
+    Unlike ``csv_full_refresh`` it refuses nothing: an unreadable cell becomes null, and only a ragged record is left
+    out. ``<target>/quarantine/faulty_records`` lists both with their file and record number, which the stored rows
+    have too. The tables change together, and ``target`` then serves as a league folder. Returns control totals for
+    each stored record.
+    """
+    target = output_folder(spark, target)
+    files = read_folder(spark, source, *TABLES)
+    checked = _stage_checked(records.table_records(files))
+    lossy = F.filter("faults", lambda fault: fault["rule"] != records.TOO_LONG)
+    faulty = checked.withColumn("faults", lossy).where(F.size("faults") > 0)
+    faulty = faulty.join(lookup(files, ["file_id", "path"]), "file_id")
+    columns = "path", "file_id", "table_name", "record_no", "faults", "header", "fields"
+    typed = refresh.typed_tables(checked.where("NOT ragged"), "file_id", "record_no")
+    report = partial(write_output, faulty.select(*columns), f"{target}/quarantine/faulty_records")
+    stored = refresh.publish_league(typed, target, report)
+    return union_all(checks.record_totals(name, rows) for name, rows in stored.items())
+
+
 def goal_clock_backfill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn the match clocks in delivered goal files, such as 45+2, into a minute and a half.
 
-    Each file is written again, with its own columns, under ``<target>/goal.csv/league=<name>/delivery=<number>``, and
-    ragged records go to ``<target>/quarantine/ragged_goals``. The delivered files stay as they are. Returns each
-    record's id, minute and half.
+    Each file is written again, with its own columns, as ``goal-<file_id>.csv`` under
+    ``<target>/goal.csv/league=<name>/delivery=<number>``; a large one as several files in name order. That folder is
+    replaced as a whole. Ragged records go to ``<target>/quarantine/ragged_goals``. The delivered files stay as they are.
+    Returns each record's id, minute and half.
     """
     target = output_folder(spark, target)
     if target.rstrip("/") == source.rstrip("/"):
         raise ValueError("The backfill writes goal.csv, so its target must not be the folder that it reads.")
-    files = read_delivered_files(spark, source)
-    found = materialize(records.table_records(files, "goal"))
-    ragged = found.where("ragged").select(*RECORD, "header", "fields")
+    files = read_delivered_files(spark, source, "goal")
+    ragged = records.split_records(files).where("ragged").select(*RECORD, "header", "fields")
     run_together(
         spark,
         [
-            lambda: goals.write_lines(materialize(goals.backfilled_lines(files, found)), f"{target}/goal.csv"),
+            lambda: write_named_files(goals.backfilled_files(files), f"{target}/goal.csv", *records.DELIVERY),
             lambda: write_output(ragged, f"{target}/quarantine/ragged_goals"),
         ],
     )
-    return goals.goal_clocks(found)
+    return goals.goal_clocks(records.table_records(files, "goal"))
 
 
 def csv_append_goals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the goals of new matches from each league's newest goal files, and return them with their new ids."""
     table = working_copy(spark, source, output_folder(spark, target), "goal")
-    newest = records.table_records(goals.newest_goal_files(read_delivered_files(spark, source)), "goal")
+    newest = records.table_records(goals.newest_goal_files(read_delivered_files(spark, source, "goal")))
     return table.append(goals.new_goals(newest, table.read(), table.next_id()))
 
 
@@ -121,7 +147,7 @@ def contract_upsert(spark: SparkSession, source: str, target: str | None = None)
     """
     target = output_folder(spark, target)
     table = working_copy(spark, source, target, "contract")
-    judged = materialize(records.with_rejection(records.table_records(read_delivered_files(spark, source), "contract")))
+    judged = materialize(records.with_rejection(records.table_records(read_delivered_files(spark, source, "contract"))))
     write_output(records.rejected(judged), f"{target}/quarantine/contract_records")
     key, *values = TABLES["contract"].names
     newest = latest(records.accepted(judged, "contract"), [key], RECENCY).select(key, *values)

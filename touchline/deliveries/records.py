@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructField
 
 from touchline.functions.delimited import csv_fields, csv_records
 from touchline.functions.values import MISSING_TOKENS, is_missing, is_missing_sql, parse, parse_sql, plain_form
-from touchline.schemas import CSV_FILE, DEFAULTS, INT, TABLES, TEXT, schema_of, text_limit
+from touchline.schemas import COUNT, CSV_FILE, DEFAULTS, TABLES, TEXT, schema_of, text_limit
 
 DELIVERY = ["league", "delivery"]
 FILE = ["file_id", *DELIVERY, "table_name"]
@@ -25,7 +25,7 @@ UNREADABLE, TOO_LONG, RAGGED = "unreadable", "too_long", "ragged"
 
 REJECTED = schema_of(
     **{name: CSV_FILE[name].dataType for name in FILE},
-    record_no=INT,
+    record_no=COUNT,
     reason=TEXT,
     faults=ArrayType(schema_of(column_name=TEXT, rule=TEXT, cell_text=TEXT)),
     header=ArrayType(TEXT),
@@ -45,12 +45,11 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
     """
     lines = F.col("lines")
     headed = files.withColumn("lines", csv_records(F.col("content"))).withColumn("header", csv_fields(F.get(lines, 0)))
-    records = headed.withColumns(per_file).select(
-        *FILE, "header", *per_file, F.posexplode(F.slice(lines, 2, F.size(lines))).alias("index", "line")
-    )
-    return records.select(
-        *FILE, (F.col("index") + 1).alias("record_no"), "header", *per_file, csv_fields(F.col("line")).alias("fields")
-    ).withColumn("ragged", F.size("fields") != F.size("header"))
+    body = F.posexplode(F.slice(lines, 2, F.size(lines))).alias("index", "line")
+    records = headed.withColumns(per_file).select(*FILE, "records_before", "header", *per_file, body)
+    number = (F.zeroifnull("records_before") + F.col("index") + 1).alias("record_no")
+    split = records.select(*FILE, number, "header", *per_file, csv_fields(F.col("line")).alias("fields"))
+    return split.withColumn("ragged", F.size("fields") != F.size("header"))
 
 
 def table_records(files: DataFrame, *tables: str) -> DataFrame:

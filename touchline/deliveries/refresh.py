@@ -1,5 +1,6 @@
 """Publishing the newest sound delivery of every league, with all ten of its tables at once."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
 from uuid import uuid4
 
@@ -9,22 +10,45 @@ from pyspark.sql import functions as F
 from touchline.deliveries import checks
 from touchline.deliveries.checks import TABLE
 from touchline.deliveries.records import DELIVERY, typed_cells
+from touchline.operators.combine import small_table
 from touchline.operators.latest import latest
 from touchline.schemas import TABLES
 from touchline.session import run_together
 from touchline.sources import published
+from touchline.sources.csv import DEFAULT_DELIVERY, DEFAULT_LEAGUE
+from touchline.sources.tables import write_output
 from touchline.workspace import materialize
 
 
+def typed_tables(records: DataFrame, *leading: str) -> dict[str, DataFrame]:
+    """Well-formed records as the ten typed tables, with the ``leading`` columns in front."""
+    own = {name: records.where(F.col("table_name") == name).select(*leading, "cells") for name in TABLES}
+    return {name: rows.withColumns(typed_cells(name)).drop("cells") for name, rows in own.items()}
+
+
 def write_typed_tables(records: DataFrame, folder: str, *leading: str) -> None:
-    """Write records without faults as ten typed Parquet tables, with the ``leading`` columns in front."""
+    """Write :func:`typed_tables` as Parquet, the largest first."""
+    tables = reversed(typed_tables(records, *leading).items())
+    writes = [partial(rows.write.parquet, f"{folder}/{name}", mode="overwrite") for name, rows in tables]
+    run_together(records.sparkSession, writes)
 
-    def write(name: str) -> None:
-        rows = records.where(F.col("table_name") == name).select(*leading, "cells")
-        typed = rows.withColumns(typed_cells(name)).drop("cells")
-        typed.write.parquet(f"{folder}/{name}", mode="overwrite")
 
-    run_together(records.sparkSession, [partial(write, name) for name in reversed(TABLES)])
+def publish_league(
+    tables: Mapping[str, DataFrame], target: str, *alongside: Callable[[], object]
+) -> dict[str, DataFrame]:
+    """Make these ten tables, as one delivery, all that is live in ``target``, and return them as stored.
+
+    Readers see them once all are written and the actions ``alongside`` have ended, and the earlier tables until then.
+    """
+    spark, load = tables["club"].sparkSession, uuid4().hex
+    register, folder = published.register(spark, target), published.load_folder(target, load)
+    entry = dict(zip(register.schema.names, (DEFAULT_LEAGUE, DEFAULT_DELIVERY, load)))
+    leading = [F.lit(value).alias(name) for name, value in entry.items()]
+    names = list(reversed(TABLES))
+    writes = [partial(write_output, tables[name].select(*leading, "*"), f"{folder}/{name}") for name in names]
+    stored = dict(zip(names, run_together(spark, [*writes, *alongside])))
+    register.replace(small_table(spark, [tuple(entry.values())], register.schema.toDDL()))
+    return {name: stored[name].drop(*entry) for name in TABLES}
 
 
 def publish(files: DataFrame, checked: DataFrame, violations: DataFrame, target: str) -> DataFrame:

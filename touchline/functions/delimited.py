@@ -1,4 +1,4 @@
-"""Splitting CSV text that is held in a column.
+"""Splitting and writing CSV text that is held in a column.
 
 ``from_csv`` takes one record at a time and needs its columns fixed beforehand, whereas every delivered
 file has its own header, and a record with too few or too many fields has to be noticed.
@@ -11,21 +11,52 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]+|"")*+"'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
+_ALL_CLOSED = rf'\A(?:[^"]+|(?<![^,\r\n]){_QUOTED}|(?<=[^,\r\n])")*+\z'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def csv_records(content: Column) -> Column:
     """A file's records, header included, still as text. Blank lines and a byte order mark are dropped."""
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    return records_in(text)
+
+
+def records_in(text: Column) -> Column:
+    """The records of a text that starts where a record does."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def count_records(text: Column) -> Column:
+    """How many :func:`records_in` finds."""
+    return F.regexp_count(text, F.lit(_RECORD))
+
+
+def leaves_quote_open(text: Column) -> Column:
+    """Whether a text that starts where a record does ends inside a quoted field."""
+    return text.contains('"') & ~text.rlike(_ALL_CLOSED)
+
+
+def closes_quote(text: Column) -> Column:
+    """Whether a quoted field that goes on into this text ends in it."""
+    return text.contains('"') & F.concat(F.lit('"'), text).rlike(rf"\A{_QUOTED}")
+
+
 def csv_fields(record: Column) -> Column:
     """A record's fields without their quoting. Most records have none and take the fast way."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
+def csv_line(fields: Column) -> Column:
+    """The record with these fields, quoted only where they need it. Null is written as ``NULL``."""
+    return F.array_join(F.transform(fields, _quote), ",", "NULL")
+
+
+def _quote(field: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, r'\A"((?:[^"]+|"")*+)"', "$1")
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -41,6 +41,11 @@ def parse_sql(text: str, data_type: DataType) -> str:
     return f"try_cast(if({has_form}, {value}, NULL) AS {data_type.simpleString()})"
 
 
+def integer(text: Column) -> Column:
+    """:func:`parse` of an int, for a text that has no name in SQL, such as the argument of a lambda."""
+    return F.when(text.rlike(rf"\A *{_FORMS[IntegerType]} *\z"), F.substring_index(text, ".", 1).try_cast("int"))
+
+
 def is_missing(cell: str) -> Column:
     """Whether a cell is exactly one of the missing tokens; case and spaces matter."""
     return F.expr(is_missing_sql(cell))

@@ -85,6 +85,9 @@ CSV_FILE = schema_of(
     file_id=ID, league=TEXT, delivery=INT, table_name=TEXT, arrived_at=TimestampType(), content=TEXT
 )
 
+# A file, or a piece of a large one: its header and some records. Null counts as no records before.
+CSV_PIECE = StructType([*CSV_FILE, StructField("records_before", COUNT)])
+
 
 def primary_key(table: str) -> str:
     """The name of a stored table's key column."""

@@ -39,8 +39,8 @@ def expose_published(spark: SparkSession, database: str, folder: str) -> None:
     for name in TABLES:
         schema = published.schema(name)
         if loads:
-            rows = " UNION ALL ".join(f"SELECT * FROM parquet.{_quote(f'{load}/{name}')}" for load in loads)
             columns = ", ".join(map(_quote, schema.names))
+            rows = " UNION ALL ".join(f"SELECT load, {columns} FROM parquet.{_quote(f'{at}/{name}')}" for at in loads)
             query = f"SELECT {columns} FROM ({rows}) SEMI JOIN parquet.{_quote(live)} USING (league, delivery, load)"
         else:
             columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quote(f.name)}" for f in schema)

@@ -1,20 +1,28 @@
 """CSV in and out.
 
 Folders that Spark wrote have one column order and go through Spark's CSV reader. Delivered files each
-have their own, which that reader would silently mix up, so they are read as rows of whole files and
-split by ``touchline.deliveries.records``.
+have their own, which that reader would silently mix up. Nor can it share a file with quoted line breaks
+between tasks. So they are read as rows of text, which ``touchline.deliveries.records`` splits.
 """
 
+import re
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.values import null_if_empty, parse
-from touchline.operators.ordering import number_rows
 from touchline.schemas import CSV_FILE, TABLES, TEXT
 from touchline.sources import files
+from touchline.sources.csv_ranges import record_pieces
 from touchline.sources.tables import spread
 
+# A larger file is read by byte ranges, and comes in pieces of about this size.
+PIECE_BYTES = 8 << 20
+DEFAULT_LEAGUE, DEFAULT_DELIVERY = "default", 1
+
+_NAME_BITS = 53
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "nullValue": "NULL", "dateFormat": "yyyy-MM-dd"}
 
 
@@ -34,6 +42,21 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> bool:
     return True
 
 
+def write_named_files(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Make ``folder`` hold one file per row, with the row's ``name`` and ``content``. Names need no escaping.
+
+    The files are written beside the folder and then take its place, so a stop leaves the old files or the new ones.
+    A folder that was there is kept under a hidden name. Between those two renames there is none.
+    """
+    spark, (parent, _, own_name), run = rows.sparkSession, folder.rpartition("/"), uuid4().hex
+    staged = f"{parent}/_{own_name}-new-{run}"
+    rows.select(*partition_by, "name", "content").write.partitionBy(*partition_by, "name").text(staged)
+    files.name_after_folders(spark, f"{staged}{'/*' * len(partition_by)}/name=*/part-*")
+    if files.exists(spark, folder):
+        files.rename(spark, folder, f"{parent}/_{own_name}-replaced-{run}")
+    files.rename(spark, staged, folder)
+
+
 def read_csv(spark: SparkSession, folder: str | list[str], schema: StructType) -> DataFrame:
     """Load a folder, or files of it, that :func:`write_csv` made. Texts that are missing tokens become null.
 
@@ -44,39 +67,70 @@ def read_csv(spark: SparkSession, folder: str | list[str], schema: StructType) -
     return rows.withColumns({name: parse(f"`{name}`", TEXT) for name in texts})
 
 
-def read_delivered_files(spark: SparkSession, source: str) -> DataFrame:
-    """One row per delivered file, from ``<source>/csv_file.parquet`` or else the CSV files in ``source``."""
+def read_delivered_files(spark: SparkSession, source: str, *tables: str) -> DataFrame:
+    """The delivered files of these tables, or all, from ``<source>/csv_file.parquet`` or else :func:`read_folder`.
+
+    A row is a file, or a piece of one that has ``records_before`` it. That is an int for rows of ``csv_file``, which
+    cannot hold more records, and a bigint for files.
+    """
     table = f"{source}/csv_file.parquet"
-    if files.exists(spark, table):
-        return spread(spark.read.schema(CSV_FILE).parquet(table), "file_id")
-    return _read_folder(spark, source)
+    if not files.exists(spark, table):
+        return read_folder(spark, source, *tables)
+    stored = spark.read.schema(CSV_FILE).parquet(table).where(_among(F.col("table_name"), tables))
+    return spread(stored, "file_id").withColumn("records_before", F.lit(0))
 
 
-def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files anywhere under a folder, numbered in path order.
+def read_folder(spark: SparkSession, folder: str, *tables: str) -> DataFrame:
+    """The ``*.csv`` files of these tables, or all, anywhere under a folder, with their ``path`` within it.
 
     ``goal.csv``, ``goal-2.csv`` and any file in a folder ``goal`` or ``goal.csv`` belong to the table ``goal``.
     Folders named ``league=<name>`` and ``delivery=<number>`` say where a file is from; without them there is one
     delivery. Such folders may also stand inside the table's.
+
+    A ``file_id`` follows from the file's own league, delivery and path, so it stays whatever other files come and go.
+    Ids rise with the first number, up to 1023, in a file's name. A file may have any size; a record must fit in memory.
     """
-    found = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    ids = number_rows(found.select("path"), ["path"], "file_id")
+    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+    address = F.col("_metadata.file_path")
+    wanted, large = _among(_table_of(_unescaped(address)), tables), F.col("_metadata.file_size") > PIECE_BYTES
+    found = spark.read.format("binaryFile").load(folder, **options).where(wanted)
+    described = address.alias("path"), F.col("modificationTime").alias("arrived_at")
+    rows = found.where(~large).select(*described, F.expr("0L AS records_before"), F.col("content").cast("string"))
+    if not (large_files := found.where(large).select(*described)).isEmpty():
+        lines = spark.read.text(folder, lineSep="\n", **options).where(wanted & large)
+        lines = lines.select(address.alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
+        pieces = record_pieces(lines.withColumnRenamed("value", "line"), large_files, PIECE_BYTES)
+        rows = rows.unionByName(pieces)
+
+    site = "^[^/]*(?://[^/]*)?"
+    root = re.sub(site, "", files.absolute(spark, folder))
+    rows = rows.withColumn("path", F.regexp_replace(_unescaped(F.col("path")), site, ""))
+    path, league = F.col("path"), _part_of(F.col("path"), "/league=([^/]+)/")
+    placed = rows.select(
+        F.coalesce(_unescaped(league), league, F.lit(DEFAULT_LEAGUE)).alias("league"),
+        F.coalesce(_part_of(path, r"/delivery=(\d+)/").cast("int"), F.lit(DEFAULT_DELIVERY)).alias("delivery"),
+        _table_of(path).alias("table_name"),
+        *("arrived_at", "content", "records_before"),
+        F.substr(path, F.lit(len(root) + 2)).alias("path"),
+    )
+    number = F.least(F.zeroifnull(_part_of(path, r"(\d+)[^/]*$").try_cast("long")), F.lit(2 ** (63 - _NAME_BITS) - 1))
+    name = F.shiftrightunsigned(F.xxhash64("league", "delivery", "table_name", path), 64 - _NAME_BITS)
+    return placed.select((F.shiftleft(number, _NAME_BITS) + name).alias("file_id"), "*")
+
+
+def _table_of(path: Column) -> Column:
     tables = "|".join(TABLES)
+    patterns = rf"/({tables})(?:[-.][^/]*)?\.csv$", rf"/({tables})(?:\.csv)?/(?:[^/]+=[^/]*/)*[^/]+$", r"([^/]*)\.csv$"
+    return F.coalesce(*(_part_of(path, pattern) for pattern in patterns))
 
-    def from_path(pattern: str) -> Column:
-        return null_if_empty(F.regexp_extract("path", pattern, 1))
-
-    league = from_path("/league=([^/]+)/")
-    unescaped = F.try_url_decode(F.replace(league, F.lit("+"), F.lit("%2B")))
-    return found.join(ids, "path").select(
-        "file_id",
-        F.coalesce(unescaped, league, F.lit("default")).alias("league"),
-        F.coalesce(from_path(r"/delivery=(\d+)/").cast("int"), F.lit(1)).alias("delivery"),
-        F.coalesce(
-            from_path(rf"/({tables})(?:[-.][^/]*)?\.csv$"),
-            from_path(rf"/({tables})(?:\.csv)?/(?:[^/]+=[^/]*/)*[^/]+$"),
-            from_path(r"([^/]*)\.csv$"),
-        ).alias("table_name"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("content").cast("string").alias("content"),
-    )
+
+def _part_of(path: Column, pattern: str) -> Column:
+    return null_if_empty(F.regexp_extract(path, pattern, 1))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _among(table_name: Column, tables: tuple[str, ...]) -> Column:
+    return table_name.isin(*tables) if tables else F.lit(True)

@@ -1,9 +1,12 @@
 """Paths on any file system that Spark can read."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 # Writer options that make sure of the file _SUCCESS in a finished folder.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+RENAMES_AT_ONCE = 16
 
 
 def locate(spark: SparkSession, path: str):
@@ -38,6 +41,24 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}.")
 
 
+def name_after_folders(spark: SparkSession, pattern: str) -> None:
+    """Put each matching file in the place of its folder ``name=<file name>``. Only for what the caller just wrote.
+
+    Spark chooses the names of the files that it writes, but not those of its partition folders.
+    """
+    filesystem, location = locate(spark, pattern)
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+
+    def lift(status) -> None:
+        folder = (file := status.getPath()).getParent()
+        if not filesystem.rename(file, path_of(folder.getParent(), folder.getName().removeprefix("name="))):
+            raise OSError(f"Could not rename {file.toString()}.")
+        filesystem.delete(folder, True)
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(lift, filesystem.globStatus(location) or ()))
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder. Only for one that the caller has made itself, under a new name, in this run."""
     filesystem, location = locate(spark, path)

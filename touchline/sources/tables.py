@@ -64,14 +64,14 @@ def write_output(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to parse.
 
     Pages and CSV text compress so well that Spark may plan a single task for minutes of parsing.
     A scan that has enough tasks already is left alone, so large inputs are never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
 
 
 def _changes_since(spark: SparkSession, folder: str, name: str, publication: int) -> VersionedTable:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.deliveries import records
-from touchline.schemas import ID, INT, TABLES, TEXT, schema_of
+from touchline.schemas import COUNT, ID, INT, TABLES, TEXT, schema_of
 from touchline.session import run_together
 from touchline.sources.tables import spread
 from touchline.sources.versioned import VersionedTable
@@ -16,7 +16,7 @@ from touchline.workspace import materialize
 
 def delivered_player_stats(spark: SparkSession, target: str) -> UpsertTable:
     """Per league and ``stat_id``, all typed columns of the sound record that is newest by delivery."""
-    origin = schema_of(league=TEXT, delivery=INT, file_id=ID, record_no=INT)
+    origin = schema_of(league=TEXT, delivery=INT, file_id=ID, record_no=COUNT)
     log = VersionedTable(spark, f"{target}/delivered_player_stat", StructType([*origin, *TABLES["player_stat"]]))
     return UpsertTable(log, ["league", "stat_id"], records.RECENCY)
 
@@ -29,7 +29,8 @@ def rejected_records(spark: SparkSession, target: str) -> VersionedTable:
 def load_batch(target: str, retention: Retention, files: DataFrame, batch_id: int) -> None:
     """Upsert the sound records of these files, and quarantine the others."""
     spark = files.sparkSession
-    judged = materialize(records.with_rejection(records.table_records(spread(files, "file_id"), "player_stat")))
+    found = records.table_records(spread(files, "file_id", "records_before"), "player_stat")
+    judged = materialize(records.with_rejection(found))
     table = replace(delivered_player_stats(spark, target), retention=retention)
     run_together(
         spark,

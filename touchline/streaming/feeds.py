@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from touchline.session import PAGE_SCANS, settings_changed
+from touchline.session import PAGE_SCANS, session_with
 from touchline.sources import files
-from touchline.workspace import short_lived_stages
+from touchline.workspace import materialize, short_lived_stages
 
 REPLAY_BATCHES = 3
 BATCH_BYTES = 64 << 30
@@ -29,7 +29,7 @@ class Feed:
 
     A batch takes up to ``batch_bytes`` of an inbox, or about ``batch_rows`` of a history. File times say nothing about
     ids, so a sink that needs its rows in order must take all waiting files, with ``batch_bytes`` None, and cut them up
-    by id itself, as :func:`each_id_range` does.
+    by id itself, as :func:`each_id_range` does. The stream runs in a session of its own with the ``settings``.
     """
 
     spark: SparkSession
@@ -44,10 +44,9 @@ class Feed:
         """Start where the job last stopped. With an ``interval`` it keeps running, else until it has caught up."""
         limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with settings_changed(self.spark, {**PAGE_SCANS, **self.settings}):
-            arrivals = self.spark.readStream.schema(self.schema).options(**limit).parquet(inbox)
-            writer = self.sink(arrivals).option("checkpointLocation", f"{self.folder}/progress")
-            return writer.trigger(**trigger).start()
+        own = session_with(self.spark, {**PAGE_SCANS, **self.settings})
+        arrivals = own.readStream.schema(self.schema).options(**limit).parquet(inbox)
+        return self.sink(arrivals).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def run(self, inbox: str | None, interval: str | None, history: Callable[[], DataFrame], batches: int) -> None:
         """Follow an inbox or, without one, replay the history."""
@@ -59,22 +58,22 @@ class Feed:
     def replay(self, history: DataFrame, batches: int = REPLAY_BATCHES) -> None:
         """Backfill: deliver stored rows in at least ``batches`` ranges of their first column, lowest first.
 
-        A range is delivered by giving its finished folder the name of its last id. So a later replay first lets the
-        job catch up with those folders, and then delivers only higher ids.
+        A range is delivered by moving its finished folder into the inbox. A later replay first lets the job catch up
+        with the inbox, and then delivers the ids that are not in it, be they higher or lower than the others.
         """
-        order, inbox = self.schema.names[0], f"{self.folder}/through_*"
+        order, inbox, run = self.schema.names[0], f"{self.folder}/through_*", uuid4().hex
         rows = history.select(*self.schema.names)
-        if delivered := files.matching(self.spark, inbox):
-            self.start(inbox).awaitTermination()
-            rows = rows.where(F.col(order) > max(int(folder.rpartition("_")[2]) for folder in delivered))
-        if not (ends := range_ends(rows, self.batch_rows, batches)):
-            return
-        staged = f"{self.folder}/staged-{uuid4().hex}"
-        ranged = rows.withColumn("through", _range_end(F.col(order), ends))
-        ranged.write.partitionBy("through").parquet(staged)
+        with short_lived_stages(self.spark):
+            if files.matching(self.spark, inbox):
+                self.start(inbox).awaitTermination()
+                rows = _undelivered(rows, self.spark.read.schema(self.schema).parquet(inbox), order)
+            if not (ends := range_ends(rows, self.batch_rows, batches)):
+                return
+            staged = f"{self.folder}/staged-{run}"
+            rows.withColumn("through", _range_end(F.col(order), ends)).write.partitionBy("through").parquet(staged)
         for end in ends:
             if files.exists(self.spark, f"{staged}/through={end}"):
-                files.rename(self.spark, f"{staged}/through={end}", f"{self.folder}/through_{end}")
+                files.rename(self.spark, f"{staged}/through={end}", f"{self.folder}/through_{end}_{run}")
                 self.start(inbox).awaitTermination()
 
 
@@ -115,6 +114,12 @@ def each_id_range(handle: Callable[[DataFrame], None], range_rows: int) -> Sink:
     return lambda arrivals: arrivals.writeStream.foreachBatch(handle_in_order)
 
 
+def _undelivered(rows: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """The rows whose id has not been delivered. Only ids are compared, and their range lets the scan skip files."""
+    due = materialize(rows.select(key).subtract(delivered.select(key)))
+    return rows.where(F.col(key).between(*due.agg(F.min(key), F.max(key)).first())).join(due, key, "left_semi")
+
+
 def _range_end(value: Column, ends: Sequence[int]) -> Column:
     """The first of the ascending ends that is not below the value, by binary search."""
     if half := len(ends) // 2:

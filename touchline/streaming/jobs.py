@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.schemas import CSV_FILE, SAVED_PAGE
+from touchline.schemas import CSV_PIECE, SAVED_PAGE
 from touchline.sources.csv import read_delivered_files
 from touchline.sources.pages import read_pages
 from touchline.sources.tables import read_table
@@ -64,8 +64,8 @@ def stream_csv_load(
     """
     target = output_folder(spark, target)
     sink = each_batch(partial(deliveries.load_batch, target, Retention()))
-    feed = Feed(spark, CSV_FILE, sink, f"{target}/feeds/csv_load", batch_rows)
-    feed.run(inbox, interval, partial(read_delivered_files, spark, source), batches)
+    feed = Feed(spark, CSV_PIECE, sink, f"{target}/feeds/csv_load", batch_rows)
+    feed.run(inbox, interval, partial(read_delivered_files, spark, source, "player_stat"), batches)
     table = deliveries.delivered_player_stats(spark, target).read()
     return table.select("league", "stat_id", "delivery", "match_id", "member_id", "minutes", "goals", "xg", "started")
 
