@@ -5,7 +5,7 @@ Unless a job says otherwise, a match that was loaded more than once counts once,
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.analytics import clubs, divisions, finances, goals, mart, players, ratings
+from touchline.analytics import clubs, divisions, finances, goals, impact, mart, players, ratings
 from touchline.plans import results
 from touchline.plans.facts import distinct_goals
 from touchline.plans.profiles import MIN_MINUTES, style_profiles
@@ -37,6 +37,7 @@ __all__ = [
     "elo_ratings",
     "schedule_adjusted_ratings",
     "assist_network_rank",
+    "player_impact_ratings",
 ]
 
 
@@ -104,8 +105,7 @@ def appearance_mart(spark: SparkSession, source: str, target: str | None = None)
     The table replaces ``<target>/appearance_mart``, has a folder per season and holds all measures and flags. The main
     columns are returned.
     """
-    tables = read_tables(spark, source, "player_stat", "fixture", "club_member", "player", "club_stat")
-    written = write_output(mart.appearance_mart(**tables), f"{output_folder(spark, target)}/appearance_mart", "season")
+    written = write_output(_mart(spark, source), f"{output_folder(spark, target)}/appearance_mart", "season")
     return written.select(*mart.CONTEXT, "minutes", "goals", "xg")
 
 
@@ -175,6 +175,16 @@ def assist_network_rank(spark: SparkSession, source: str, damping: float = ratin
     return ratings.assist_network_rank(_goals(spark, source), damping)
 
 
+def player_impact_ratings(spark: SparkSession, source: str, penalty: float = impact.PENALTY) -> DataFrame:
+    """Rate players by the goal difference that they add per 90 minutes, given team-mates, opponents and venue."""
+    return impact.impact_ratings(_mart(spark, source), match_results(spark, source), penalty)
+
+
+def _mart(spark: SparkSession, source: str) -> DataFrame:
+    names = "player_stat", "fixture", "club_member", "player", "club_stat"
+    return mart.appearance_mart(**read_tables(spark, source, *names))
+
+
 def _games(spark: SparkSession, source: str) -> DataFrame:
     return results.club_results(match_results(spark, source))
 

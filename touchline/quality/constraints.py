@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.combine import union_all
+from touchline.operators.salting import lookup
 from touchline.plans.facts import appearances, club_scores, distinct_goals
 from touchline.schemas import ALLOWED_VALUES, FOREIGN_KEYS, NATURAL_KEYS, ForeignKey, primary_key
 
@@ -50,6 +51,20 @@ def unlisted_goal_values(goal: DataFrame) -> DataFrame:
     return values.where("bad_value IS NOT NULL")
 
 
+def rule_breaking_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per row and column that breaks a reference, a value list or the rule that no clubs share a stadium."""
+    claims = lookup(tables["club"].dropna(subset=["stadium"]), ["stadium"], F.count("*").alias("clubs"))
+    sharing = tables["club"].join(claims.where("clubs > 1"), "stadium")
+    parts = [
+        broken_foreign_keys(tables).selectExpr("'orphan'", "table_name", "column_name", "row_key", "missing_value"),
+        unlisted_goal_values(tables["goal"]).selectExpr(
+            "'not_allowed'", "'goal'", "column_name", "string(goal_id)", "bad_value"
+        ),
+        sharing.selectExpr("'not_unique'", "'club'", "'stadium'", "name", "stadium"),
+    ]
+    return union_all(part.toDF("rule", "table_name", "column_name", "row_key", "value") for part in parts)
+
+
 def scoreline_mismatches(
     club_stat: DataFrame, goal: DataFrame, player_stat: DataFrame, club_member: DataFrame
 ) -> DataFrame:

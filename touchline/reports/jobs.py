@@ -13,15 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.deliveries.jobs import csv_full_refresh
+from touchline.deliveries.refresh import publish_league
+from touchline.extraction.schedules import STATS_SITE
+from touchline.extraction.stadiums import LEAGUE_SITE
 from touchline.functions.football import PENALTY_BOX_YARDS, season_start
+from touchline.ingestion.rebuild import crawled_tables
 from touchline.operators.combine import small_table, union_all
 from touchline.plans.results import match_dates
+from touchline.quality.constraints import rule_breaking_rows
 from touchline.reports import pack, standard
 from touchline.reports.script import answer_questions
 from touchline.schemas import FACT_TABLES
 from touchline.session import run_together
 from touchline.sources import catalog, published
-from touchline.sources.tables import read_table, read_tables
+from touchline.sources.pages import read_pages
+from touchline.sources.tables import read_table, read_tables, write_output
 from touchline.workspace import materialize, output_folder
 
 __all__ = [
@@ -43,6 +49,7 @@ __all__ = [
     "report_pack",
     "season_reports",
     "csv_to_reports",
+    "crawl_to_database",
     "sql_script_run",
 ]
 
@@ -209,6 +216,40 @@ def csv_to_reports(
     return pack.with_empty_reports(pack.headlines(written, "league"), leagues)
 
 
+def crawl_to_database(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    tables: str | None = None,
+    stats_site: str = STATS_SITE,
+    league_site: str = LEAGUE_SITE,
+) -> DataFrame:
+    """Build all ten tables from saved pages and the five hand-kept tables, and publish the fifteen reports.
+
+    Clubs, members, players, managers and contracts come from the league folder ``tables``, by default ``source``. The
+    ten tables of the league folder ``<target>/database`` are replaced together. What could not be used goes to
+    ``<target>/rejects``. Rows that break a rule stay, and are listed in ``<target>/violations``. The reports replace
+    ``<target>/<report>``. Returns the rows of each table and report, and the name and value in a report's first row.
+    """
+    target = output_folder(spark, target)
+    kept = read_tables(spark, tables or source, "club", "club_member", "player", "manager", "contract")
+    crawled, rejects = crawled_tables(read_pages(spark, source), kept["club_member"], stats_site, league_site)
+    stored = publish_league(kept | crawled, f"{target}/database", partial(write_output, rejects, f"{target}/rejects"))
+    written, _ = run_together(
+        spark,
+        [
+            lambda: pack.write_reports(pack.build_reports(stored), target),
+            lambda: write_output(rule_breaking_rows(stored), f"{target}/violations"),
+        ],
+    )
+    listed = [*(("table", name) for name in stored), *(("report", name) for name in written)]
+    rows = union_all(table.select(F.lit(name).alias("name")) for name, table in stored.items())
+    sizes = rows.groupBy("name").agg(F.count("*").alias("row_count"))
+    found = union_all([pack.headlines(written).withColumnRenamed("report", "name"), sizes])
+    summary = small_table(spark, listed, "kind string, name string").join(found, "name", "left")
+    return summary.fillna({"row_count": 0}).select("kind", "name", "row_count", "leader", "top_value")
+
+
 def sql_script_run(
     spark: SparkSession, source: str, target: str | None = None, script: str | None = None
 ) -> DataFrame:
