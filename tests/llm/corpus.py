@@ -17,7 +17,7 @@ SYLLABLES = {
 
 # Names that the operators use for results or on the way to them, and one that needs quoting.
 CLASHING = """row key size group score spans bits kept rate copies copy weight count distance rejected masked shape
-    site chains codes hash place words _salt odd.name""".split()
+    site chains codes hash place words _salt odd.name vector node digest part mask whitened x""".split()
 
 
 def prose(words: int, seed: object, lang: str = "aa") -> str:
@@ -37,6 +37,12 @@ def documents(spark: SparkSession, rows) -> DataFrame:
     return small_table(spark, full, DOCUMENTS)
 
 
+def embeddings(spark: SparkSession, rows, kind: str = "float") -> DataFrame:
+    """A table of (vec_id, embedding), optionally followed by label."""
+    full = [(vec_id, None if vector is None else list(vector), *(label or [0])) for vec_id, vector, *label in rows]
+    return small_table(spark, full, f"vec_id long, embedding array<{kind}>, label int")
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("theirs").alias(name) for name in CLASHING))
 

@@ -1,12 +1,19 @@
-"""The corpus operators as jobs over a folder with ``documents``, ``pages`` and ``benchmark`` as Parquet tables."""
+"""The corpus operators as jobs over a folder of Parquet tables.
+
+The tables are ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import decontamination, language, mixing, passages, pii, quality, secret_scan, simhash, style_tree
+from touchline.llm.audit import audit_filters
 from touchline.llm.captures import assemble_captures, resolve_revisits
+from touchline.llm.embedding_dedup import near_duplicate_vectors
 from touchline.llm.pii_patterns import KINDS
+from touchline.llm.vectors import is_finite
 from touchline.llm.warc import read_records
+from touchline.llm.whitening import fit_whitening, identity_error, whiten
 
 __all__ = [
     "archive_captures",
@@ -19,6 +26,9 @@ __all__ = [
     "personal_data",
     "leaked_secrets",
     "source_mix",
+    "filter_audit",
+    "duplicate_embeddings",
+    "whitened_embeddings",
 ]
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -91,6 +101,48 @@ def main_texts(spark: SparkSession, source: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def filter_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Show per language what five cleaning filters remove, in each of their 120 orders."""
+    labels = read_corpus(spark, source, "labels")
+    return audit_filters(read_corpus(spark, source), labels, part=F.coalesce("lang", F.lit("")))
+
+
+def duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is at least 0.93, and keep the first of each group."""
+    return near_duplicate_vectors(read_corpus(spark, source, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, source: str, components: int = 32) -> DataFrame:
+    """Whiten the embeddings in fixed point, ``floor(64 * entry) + 1000000``, with a row per vector and component.
+
+    ``deviation`` is the vector's exact squared distance from the mean, times ``n`` squared, or null where a bigint
+    cannot hold that. ``explained`` is the component's share of the variance, and ``identity_error`` how far the
+    result's covariance is from the identity. A vector with an entry beyond a bigint is left out, like those that
+    ``fit_whitening`` does not use.
+    """
+    scaled = "double(entry) * 64"
+    fixed_point = f"transform(embedding, entry -> if(abs({scaled}) < 9e18, floor({scaled}) + 1000000, NULL)) AS x"
+    vectors = read_corpus(spark, source, "embeddings").where(is_finite("embedding")).selectExpr("vec_id", fixed_point)
+    # Behind a generator the entries are converted once, not again for each filter.
+    vectors = vectors.withColumn("x", F.explode(F.array("x")))
+    model = fit_whitening(vectors, "x")
+    vectors = vectors.where(model.covers("x"))
+    sums = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    totals, n = F.lit([total for _, total in sorted(sums)]).cast("array<long>"), F.lit(model.count).cast("long")
+    offsets = F.zip_with("x", totals, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda so_far, by: F.try_add(so_far, F.try_multiply(by, by)))
+    whitened = whiten(vectors.withColumn("deviation", deviation), model, components, "x")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(vectors, model, components, "x")).alias("identity_error"),
+    )
+
+
 def _span_report(found: DataFrame, base: Column, kinds: tuple[str, ...]) -> DataFrame:
     """Counts and a digest of the base spans, and all spans as text. It shows nothing of what the spans hold."""
 
