@@ -47,6 +47,11 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("theirs").alias(name) for name in CLASHING))
 
 
+def with_broken_bytes(rows: DataFrame, column: str = "text") -> DataFrame:
+    """The rows with a byte that is no UTF-8, and a space, before each text."""
+    return rows.withColumn(column, F.concat(F.lit(b"\xff "), F.col(column).cast("binary")).cast("string"))
+
+
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Nulls in every column, empty and blank texts, a very long one, a repeated row and an id with two texts."""
     return [

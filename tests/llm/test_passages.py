@@ -1,13 +1,15 @@
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, edited, odd_rows, prose, with_broken_bytes, with_clashing_columns
 from tests.support import assert_same_rows, records, rows
-from touchline.llm.chaining import ANCHOR_REWARD, Anchor, align_chain, collinear_chains
+from touchline.llm import passages, seeds
+from touchline.llm.chaining import ANCHOR_REWARD, Anchor, align_chain, collinear_chains, proven_stretches
 from touchline.llm.passages import cut_repeated_passages
 
 PASSAGE = prose(120, "passage")
@@ -33,6 +35,36 @@ def test_the_first_chain_is_as_good_as_the_quadratic_search_finds(anchors):
     assert sorted(sum(others, first)) == sorted(anchors)
 
 
+def repeating_by_all_pairs(texts, size):
+    """The texts with ``size`` words that have identity 0.8 with a part of an earlier one, by Myers's bit vectors."""
+    numbers = {word: n for n, word in enumerate({word for text in texts for word in text})}
+    coded = [np.array([numbers[word] for word in text]) for text in texts]
+    windows = [np.lib.stride_tricks.sliding_window_view(text, size) for text in coded]
+    owners, windows = np.repeat(np.arange(len(texts)), list(map(len, windows))), np.concatenate(windows)
+    masks, found = np.zeros((len(numbers), len(windows)), int), set()
+    np.bitwise_or.at(masks, (windows, np.arange(len(windows))[:, None]), 1 << np.arange(size))
+    for number, source in enumerate(coded):
+        up, down, edits = np.full(len(windows), -1), np.zeros(len(windows), int), np.full(len(windows), size)
+        for equal in masks[source]:
+            reached = (((equal & up) + up) ^ up) | equal
+            more, fewer = down | ~(reached | up), up & reached
+            edits += (more >> size - 1 & 1) - (fewer >> size - 1 & 1)
+            up, down = fewer << 1 | ~(equal | down | more << 1), more << 1 & (equal | down)
+            found.update(owner for owner in owners[edits <= size // 5].tolist() if owner > number)
+    return found
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_a_proven_stretch_has_no_more_edits_than_it_says(seed):
+    pick = random.Random(seed)
+    source = pick.choices(range(3), k=90)
+    words = [new for old in source for new in (pick.choice([[], [0], [1, old]]) if pick.random() < 0.06 else [old])]
+    anchors = [Anchor(a, b, 8) for a in range(0, 80, 3) for b in range(83) if words[a : a + 8] == source[b : b + 8]]
+    for one in (one for chain in collinear_chains(anchors) for one in proven_stretches(chain, 0.8)):
+        assert edit_distance(words[one.start : one.end], source[one.source_start : one.source_end]) <= one.edits
+        assert one.identity >= 0.8
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_an_alignment_counts_the_fewest_edits(seed):
     pick, source = random.Random(seed), list(range(215))
@@ -113,6 +145,25 @@ def test_an_edited_copy_is_cut_where_all_its_intact_parts_come_first_elsewhere(s
     assert [[(p["n_words"], p["source_id"]) for p in doc["passages"]] for doc in found] == expected
 
 
+def test_copies_among_templates_are_found_as_a_search_of_all_pairs_finds_them(spark, monkeypatch):
+    # The damage is made up for the test. Every second copy keeps no four words of its body in a row.
+    pick, texts = random.Random(3), []
+    for template, (ends, uses) in enumerate([(10, 2), (10, 24), (12, 12)]):
+        header, footer = (prose(ends, (template, end)).split() for end in ("header", "footer"))
+        bodies = [prose(40, (template, n)) for n in range(uses)]
+        for n, body in enumerate(bodies[1:]):
+            bodies.append(edited(body, *(pick.sample(range(40), pick.randint(6, 22)) if n % 2 else [*range(0, 40, 4), 39])))
+        texts += [[*header, *body.split(), *footer] for body in bodies]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = sorted(rows(cut_repeated_passages(docs)))
+    due = set().union(*(repeating_by_all_pairs(texts, size) for size in (50, 55, 60)))
+    assert 2 in due and len(due) > 20 and {doc_id for doc_id, _, cut, *_ in found if cut} == due
+
+    monkeypatch.setattr(seeds, "CHUNK_WORDS", 900)
+    monkeypatch.setattr(passages, "PASS_SEEDS", 4000)
+    assert sorted(rows(cut_repeated_passages(docs.repartition(2)))) == found
+
+
 def test_a_copy_that_says_one_line_over_and_over_is_cut_to_its_end(spark):
     lines = [(times, prose(30, f"line {times}")) for times in range(3, 10) for _ in range(2)]
     texts = [line + "".join(f" mark{n}x{m} {line}" for m in range(times)) for n, (times, line) in enumerate(lines)]
@@ -136,3 +187,8 @@ def test_odd_rows(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert rows(cut_repeated_passages(documents(spark, []))) == []
+
+
+def test_bytes_that_are_no_text_are_replaced(spark):
+    found = cut_repeated_passages(with_broken_bytes(documents(spark, [(1, PASSAGE), (2, PASSAGE)])))
+    assert_same_rows(found.select("doc_id", "text"), [(1, f"\ufffd {PASSAGE}"), (2, "\ufffd ")])

@@ -84,6 +84,26 @@ def collinear_chains(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
             yield chain[::-1]
 
 
+def proven_stretches(chain: Sequence[Anchor], min_identity: float) -> list[Alignment]:
+    """Stretches along a chain that have the identity even if nothing between the anchors matches.
+
+    A gap is bridged if each side has the words to pay for it.
+    """
+    found = []
+    for at, source_at, size in chain:
+        found.append(Alignment(at, at + size, source_at, source_at + size, 0))
+        while len(found) > 1:
+            first, second = found[-2:]
+            gaps = second.start - first.end, second.source_start - first.source_end
+            edits = first.edits + max(gaps) - min(*gaps, 0) + second.edits
+            both = Alignment(first.start, second.end, first.source_start, second.source_end, edits)
+            whole, *parts = ((one.identity - min_identity) * (one.end - one.start) for one in (both, first, second))
+            if whole <= max(parts) or max(gaps) > MAX_GAP or second.source_end < first.source_end:
+                break
+            found[-2:] = [both]
+    return found
+
+
 def may_align(words: list[int], source: list[int], chain: Sequence[Anchor], size: int, min_identity: float) -> bool:
     """False only if no stretch of ``size`` words along the chain can have the identity.
 

@@ -104,7 +104,11 @@ def annotate(docs: DataFrame, describe: Callable[[list[str]], Iterable[tuple]],
 
 
 def expand(rows: DataFrame, produce: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The tuples that ``produce`` makes of each row's columns. Only a few rows at a time are Python objects."""
+    """The tuples that ``produce`` makes of each row's columns. Only a few rows at a time are Python objects.
+
+    In text columns, bytes that are no UTF-8 arrive as U+FFFD.
+    """
+    rows = rows.withColumns({name: F.make_valid_utf8(name) for name, kind in rows.dtypes if kind == "string"})
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 

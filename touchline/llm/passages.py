@@ -1,189 +1,276 @@
 """Finding and cutting passages that repeat across documents, word for word or with small changes.
 
 1. Seeds: each document gives all its word k-mers, with k so small that the edits allowed cannot spoil them all.
-2. Anchors: every occurrence of a seed is joined to its first occurrence in the corpus. A passage in a million
-   documents therefore gives a million comparisons, not all pairs.
-3. Where all seeds of a stretch occur in a third place too, that could hide the copy which holds the whole stretch.
-   There, all k-mers of ``SEED_WORDS`` and of a passage's length become seeds as well. So no exact repeat is lost.
-   For edited ones, so do all pairs of nearby seeds that come first in different places, whatever lies between them.
-4. The anchors between two documents are chained, and each chain is aligned with the words that it spans in the source.
+2. Anchors: an occurrence of a seed is joined to all earlier ones. Once a seed is crowded, later occurrences are joined
+   to the first only, so a passage in a million documents gives a million comparisons, not all pairs.
+3. The first place of a crowded seed may go on differently, as a template does. So a second join meets the different
+   contexts of crowded seeds: every whole passage that has one, and every pair of words near a stock phrase.
+4. The anchors between two documents are chained. A chain is aligned with the words that it spans in the source, unless
+   a better chain's anchors already prove that its words go.
 """
 
-import json
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
-from math import ceil
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from touchline.llm.chaining import Anchor, align_chain, collinear_chains, may_align, thin_tandems
-from touchline.llm.frames import annotate, expand
+from touchline.llm.chaining import Anchor, align_chain, collinear_chains, may_align, proven_stretches, thin_tandems
+from touchline.llm.frames import expand, salted_join
+from touchline.llm.seeds import CHUNKS, Chunk, Matches, Seeds, chunked, differs, join_seeds, mixed
 from touchline.llm.text import gram_hashes, split_words, window_sums
+from touchline.operators.combine import small_table, union_all
 from touchline.operators.salting import lookup
-from touchline.session import settings_changed
-from touchline.workspace import materialize
+from touchline.session import session_with
+from touchline.workspace import materialize, release
 
-SEED_WORDS = 8
+LONGEST_SEED = 8
 FLANK_WORDS = 96
-_CODE_BYTES = 4
-_DOC_PLACES = 1 << 32
-_PAIRED_AT_ONCE = 1024
-
-# Each step's result is stored, so Spark may release the step's shuffle files as soon as it ends.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+CROWD = 8
+# A join of more seeds than this is made in up to so many passes, which bounds the disk that it takes.
+PASS_SEEDS, PASSES = 1 << 24, 4
 
-_SEEDS = "doc_id long, size int, at array<int>, seed array<long>"
+_CODE_BYTES = 4
+_REPEATED, _CROWDED = 1, 2
+_NO_LANDMARK = 0xFFFFFFFF
+
+_SETTINGS = {
+    # Each step's result is stored, so Spark may release the step's shuffle files as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A row can be a chunk of a megabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
+_NOTED = f"{CHUNKS}, chunk long, marks binary, runs binary"
+_CHAINS = """doc_id long, text_hash long, first int, words binary, anchors binary,
+    source_id long, source_first int, source_words int"""
+_FOUND = "start int, n_words int, source_id long, source_word long, identity double"
 _PASSAGES = "array<struct<start: long, end: long, n_words: long, source_id: long, source_word: long, identity: double>>"
 
 
-def cut_repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:
+def cut_repeated_passages(
+    docs: DataFrame, min_words: int = 50, min_identity: float = 0.8, crowd: int = CROWD
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, the ``passages`` that it repeats, ``n_cut_words`` and the ``text`` left.
 
     A passage is at least ``min_words`` words that align with a document of a smaller id, with at most
     ``1 - min_identity`` edits per word. It has a ``start`` and ``end`` in code points, and starts at ``source_word``
-    of ``source_id``, which keeps its copy. Words are runs of letters and digits in any case. Exact repeats are always
-    found. A fuzzy one always shares seeds with its source. It is compared with the first place that has one of them,
-    and with the first that has any two of them near each other.
+    of ``source_id``. Words are runs of letters and digits in any case. Of passages over the same words the longest
+    is listed, in a tie the closest, and then that of the smallest source.
+
+    Exact repeats are always found. A fuzzy one always shares seeds with its source, and is compared with it unless
+    nearly all of these, and of the word pairs around them, have occurred ``crowd`` times before in other company. A
+    ``crowd`` above every seed's count closes that gap, at a cost that grows with its square.
 
     Repeats within one id do not count, so repeated rows come back alike. A row with a null id has no place in the
-    order and comes back unchanged, as do null and empty texts. Other columns are ignored.
+    order and comes back unchanged, as do null and empty texts. Texts of any length are compared whole, and bytes that
+    are no UTF-8 become U+FFFD. No documents give no rows. Other columns are ignored.
     """
-    if min_words < SEED_WORDS:
-        raise ValueError(f"min_words must be at least {SEED_WORDS}.")
-    seed_words = _seed_words(min_words, min_identity)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    with settings_changed(docs.sparkSession, _RELEASE_SHUFFLES):
-        coded = annotate(texts.where("doc_id IS NOT NULL"), _word_codes, "codes binary").select("doc_id", "codes")
-        coded = materialize(coded.where(F.length("codes") >= min_words * min_identity * _CODE_BYTES))
-        short = materialize(_anchors(_short_seeds(coded, seed_words)))
-        long = _anchors(materialize(_long_seeds(coded, short, seed_words, min_words, min_identity)))
-        chains = materialize(_chains(short.unionByName(long), seed_words))
-        work = materialize(_with_source_words(chains, coded, max(FLANK_WORDS, min_words)))
-
-    def cut(doc_id: int | None, text: str | None, chains: list[dict] | None) -> Iterator[tuple]:
-        yield doc_id, *_cut_passages(text, chains or [], min_words, min_identity)
-
+    if min_words < LONGEST_SEED:
+        raise ValueError(f"min_words must be at least {LONGEST_SEED}.")
+    rule = _Rule(min_words, min_identity)
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    # A union belongs to the session of its first part.
+    own_texts = small_table(session_with(docs.sparkSession, _SETTINGS), [], texts.schema.toDDL()).union(texts)
+    chunks = materialize(chunked(own_texts, math.ceil(round(min_words * min_identity, 9))))
+    pass_seeds = max(PASS_SEEDS, math.ceil((chunks.agg(F.sum("seeds")).first()[0] or 0) / PASSES))
+
+    noted = join_seeds(chunks, rule.k_mers, rule.note, _NOTED, crowd, pass_seeds)
+    release(chunks)
+    chain_type = to_arrow_type(StructType.fromDDL(_CHAINS))
+
+    def chain(chunk: Chunk, matches: Matches, _: np.ndarray) -> pa.Table:
+        return pa.Table.from_struct_array(pa.array(list(rule.chains(chunk, matches)), chain_type))
+
+    chains = join_seeds(union_all(noted), rule.contexts, chain, _CHAINS, crowd, pass_seeds)
+    found = materialize(_passages(union_all(chains), union_all(noted), rule))
+    release(*noted, *chains)
+
+    rows = texts.withColumn("key", F.struct("doc_id", "text_hash")).join(found, "key")
     schema = f"doc_id long, n_words long, passages {_PASSAGES}, n_cut_words long, text string"
-    return expand(texts.join(work, "doc_id", "left"), cut, schema)
-
-
-def _word_codes(texts: list[str]) -> Iterator[tuple[bytes]]:
-    return ((words.hashes.astype(np.uint32).tobytes(),) for words in split_words(texts))
-
-
-def _seed_words(min_words: int, min_identity: float) -> int:
-    """So many words in a row are intact in any passage: e edits in n words leave n - e or more, in e + 1 runs."""
-    intact = min_words * min_identity / (min_words * (1 - min_identity) + 1)
-    return max(1, min(ceil(round(intact, 9)), SEED_WORDS))
-
-
-def _short_seeds(coded: DataFrame, size: int) -> DataFrame:
-    """A seed for every ``size`` words."""
-
-    def seed(doc_id: int, codes: bytes) -> Iterator[tuple]:
-        grams = gram_hashes(np.frombuffer(codes, np.uint32), size)
-        yield doc_id, size, np.arange(len(grams), dtype=np.int32), grams.view(np.int64)
-
-    return expand(coded, seed, _SEEDS)
-
-
-def _long_seeds(coded: DataFrame, short: DataFrame, seed_words: int, min_words: int, min_identity: float) -> DataFrame:
-    """Seeds made of short ones that occur more than twice: runs of ``SEED_WORDS`` and ``min_words``, and pairs."""
-    reach = round(min_words * (2 - min_identity)) - seed_words
-
-    def seed(doc_id: int, codes: bytes, crowded: str) -> Iterator[tuple]:
-        words = np.frombuffer(codes, np.uint32)
-        grams, anchors = gram_hashes(words, seed_words), np.array(json.loads(crowded))
-        clear = ~np.isin(np.arange(len(grams)), anchors[:, 0])
-        for size in {SEED_WORDS, min_words} - {seed_words}:
-            at = np.flatnonzero(window_sums(clear, size - seed_words + 1) == 0)
-            yield doc_id, size, at.astype(np.int32), gram_hashes(words, size)[at].view(np.int64)
-        for at, other in _seed_pairs(anchors[anchors[:, 0] < len(grams)], reach):
-            yield doc_id, seed_words, at.astype(np.int32), (3 * grams[at] + grams[other]).view(np.int64)
-
-    anchors = F.to_json(F.sort_array(F.collect_set(F.array("at", "source_id", "source_at"))))
-    crowded = lookup(short.where("occurrences > 2"), ["doc_id"], anchors.alias("crowded"))
-    return expand(coded.join(crowded, "doc_id"), seed, _SEEDS)
-
-
-def _seed_pairs(anchors: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of any two of the sorted anchors within ``reach``, unless they are so near in one source as well.
-
-    That source is then the first place of the pair, and the anchors lead to it already.
-    """
-    at, source_id, source_at = anchors.T
-    counts = np.searchsorted(at, at + reach, "right") - np.arange(len(at)) - 1
-    for start in range(0, len(at), _PAIRED_AT_ONCE):
-        own = counts[start : start + _PAIRED_AT_ONCE]
-        first = start + np.repeat(np.arange(len(own)), own)
-        second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(own) - own, own)
-        gap = source_at[second] - source_at[first]
-        if (apart := (source_id[first] != source_id[second]) | (gap <= 0) | (gap > reach)).any():
-            yield at[first[apart]], at[second[apart]]
-
-
-def _anchors(seeded: DataFrame) -> DataFrame:
-    """Every occurrence of a repeated seed, with the place of the first and the number of ``occurrences``.
-
-    A place is one number, because Spark would sort all seeds to find the least of a struct.
-    """
-    seeds = seeded.select("doc_id", "size", F.inline(F.arrays_zip("at", "seed")))
-    place = F.col("doc_id").cast("decimal(19)") * _DOC_PLACES + F.col("at")
-    shared = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    source_at = F.expr(f"int(pmod(first, {_DOC_PLACES})) AS source_at")
-    source_id = F.expr(f"(first - pmod(first, {_DOC_PLACES})) div {_DOC_PLACES} AS source_id")
-    repeated = materialize(shared.where("occurrences > 1").select("seed", source_id, source_at, "occurrences"))
-    return seeds.join(repeated, "seed").select("doc_id", "at", "source_id", "source_at", "size", "occurrences")
-
-
-def _chains(anchors: DataFrame, seed_words: int) -> DataFrame:
-    """The chains of each document with each source. A document's anchors grow in proportion to its words.
-
-    Anchors travel as JSON, which Python reads many times faster than nested Arrow values.
+    return expand(rows.select("doc_id", "n_words", "found", "text"), _cut, schema)
+
+
+@dataclass(frozen=True)
+class _Rule:
+    """What a passage is, and the steps inside tasks that follow from that."""
+
+    min_words: int
+    min_identity: float
+
+    @property
+    def k(self) -> int:
+        """So many words in a row are intact in any passage: e edits in n words leave n - e or more, in e + 1 runs."""
+        intact = self.min_words * self.min_identity / (self.min_words * (1 - self.min_identity) + 1)
+        return max(1, min(math.ceil(round(intact, 9)), LONGEST_SEED))
+
+    @property
+    def evidence(self) -> int:
+        """The fewest anchored words worth aligning. An edit spoils k seeds, so any passage has this many in seeds."""
+        in_seeds = math.floor(round(self.min_words * (1 - self.k * (1 - self.min_identity)), 9))
+        return max(self.k, min(2 * self.k - 1, in_seeds))
+
+    def k_mers(self, chunk: Chunk) -> Seeds:
+        """A seed for every k words."""
+        fits = chunk.fits(self.k)
+        keys = mixed(*(chunk.codes[skip : skip + len(fits)] for skip in range(self.k)))[fits]
+        return Seeds(keys, np.flatnonzero(fits), np.broadcast_to(self.k, len(keys)))
+
+    def note(self, chunk: Chunk, matches: Matches, crowded: np.ndarray) -> pa.Table:
+        """The chunk with the result of the first join: ``marks`` on its k-mers, and the ``runs`` that they match."""
+        marks = np.zeros(len(chunk.codes), np.uint8)
+        marks[matches.place], marks[crowded] = _REPEATED, _CROWDED
+        runs = np.array(self._runs(chunk, matches), np.int64)
+        near, _, whole = self._crowded_places(chunk, marks)
+        noted = chunk.row.drop_columns("seeds").append_column("seeds", [[2 * len(near) + len(whole)]])
+        return noted.append_column("marks", [[marks.tobytes()]]).append_column("runs", [[runs.tobytes()]])
+
+    def contexts(self, chunk: Chunk) -> Seeds:
+        """The seeds that tell the contexts of crowded k-mers apart.
+
+        A pair of words is keyed by the stock phrase before it, and by that after it, whatever lies between. The k-mer
+        with the least hash in reach stands for the phrase.
+        """
+        near, in_phrase, whole = self._crowded_places(chunk, chunk.note("marks", np.uint8))
+        k_mers = mixed(*(chunk.codes.take(near + skip, mode="clip") for skip in range(self.k)))
+        landmarks, owners = np.where(in_phrase, (k_mers >> 33).view(np.int64), _NO_LANDMARK), chunk.owners[near]
+        keys, places = [], []
+        for side in 1, -1:
+            # With the document's number above the hash, no landmark of a neighbouring document is ever the least.
+            least = _least_ahead((side * owners.astype(np.int64) << 32 | landmarks)[::side], self.min_words)
+            least = least[::side] & _NO_LANDMARK
+            places.append(at := near[least != _NO_LANDMARK])
+            keys.append(mixed(least[least != _NO_LANDMARK] * side, chunk.codes[at], chunk.codes[at + 1]))
+        sizes = np.repeat([2, self.min_words], [sum(map(len, places)), len(whole)])
+        keys.append(gram_hashes(chunk.codes, self.min_words)[whole])
+        return Seeds(np.concatenate(keys), np.concatenate([*places, whole]), sizes)
+
+    def chains(self, chunk: Chunk, matches: Matches) -> Iterator[tuple]:
+        """The chains to align, each with the words that it spans and a flank on both sides."""
+        earlier = chunk.note("runs", np.int64).reshape(len(matches), -1)
+        runs = self._runs(chunk, Matches(*map(np.concatenate, zip(earlier, matches))))
+        runs = runs.take(np.lexsort([runs.source_id, chunk.owners[runs.place]]))
+        owners, flank = chunk.owners[runs.place], max(FLANK_WORDS, self.min_words)
+        columns = owners, runs.source_id, runs.place - chunk.starts[owners], runs.source_at, runs.size
+        text_hashes = chunk.row["text_hash"][0].values.to_numpy()
+        for owner, own in groupby(zip(*(column.tolist() for column in columns)), itemgetter(0)):
+            words = chunk.codes[chunk.starts[owner] :][: chunk.sizes[owner]]
+            for source_id, chain in self._needed_chains(own, len(words)):
+                anchors = np.array(chain, np.int32)
+                first, source_first = (anchors[0, :2] - flank).clip(0).tolist()
+                end, source_end = ((anchors[:, :2] + anchors[:, 2:]).max(axis=0) + flank).tolist()
+                anchors[:, :2] -= first, source_first
+                spanned = first, words[first:end].tobytes(), anchors.tobytes()
+                yield chunk.doc_ids[owner], text_hashes[owner], *spanned, source_id, source_first, source_end - source_first
+
+    def align(self, words: bytes, source: bytes, anchors: bytes) -> set:
+        """The passages along a chain."""
+        words, source = (np.frombuffer(codes, np.uint32).tolist() for codes in (words, source))
+        chain = list(map(Anchor._make, np.frombuffer(anchors, np.int32).reshape(-1, 3).tolist()))
+        # An id may have several texts, and the anchors do not say in which of them they are.
+        chain = [one for one in chain if words[one.at : one.at + one.size] == source[one.source_at : one.source_at + one.size]]
+        if not chain or not may_align(words, source, chain, self.min_words, self.min_identity):
+            return set()
+        found = align_chain(words, source, chain, self.min_identity, bytearray(len(words)), self.min_words)
+        found += proven_stretches(chain, self.min_identity)
+        return {stretch for stretch in found if stretch.end - stretch.start >= self.min_words}
+
+    def _crowded_places(self, chunk: Chunk, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word pairs near a stock phrase, which of them are in it, and the passages that may repeat unseen.
+
+        A stock phrase is k crowded k-mers in a row. Those passages have only repeated k-mers, and a crowded one.
+        """
+        k, reach = self.k, self.min_words
+        phrase = window_sums(np.pad(marks == _CROWDED, k - 1), k) == k
+        in_phrase = window_sums(phrase, k) > 0
+        near = np.flatnonzero((window_sums(np.pad(in_phrase, reach), 2 * reach + 1) > 0)[:-1] & chunk.fits(2))
+        repeated, crowded = (window_sums(marks >= mark, reach - k + 1) for mark in (_REPEATED, _CROWDED))
+        fits = chunk.fits(reach)
+        return near, in_phrase[near], np.flatnonzero(((repeated > reach - k) & (crowded > 0))[: len(fits)] & fits)
+
+    def _runs(self, chunk: Chunk, matches: Matches) -> Matches:
+        """The matches with earlier documents, merged along their diagonals, without those that stand too much alone."""
+        matches = matches.take(matches.source_id < chunk.doc_ids[chunk.owners[matches.place]])
+        diagonal = chunk.owners[matches.place], matches.source_id, matches.source_at - matches.place
+        order, firsts, covered = _clusters(matches, diagonal, 0)
+        runs = matches.take(order[firsts])._replace(size=covered)
+        order, firsts, covered = _clusters(runs, (chunk.owners[runs.place], runs.source_id), 2 * self.min_words)
+        return runs.take(order[np.repeat(covered >= self.evidence, np.diff(firsts, append=len(order)))])
+
+    def _needed_chains(self, runs: Iterator[tuple], n_words: int) -> Iterator[tuple[int, list[Anchor]]]:
+        """A document's chains and their sources, the fullest first, but for those within passages that are proven."""
+        chains, proven = [], bytearray(n_words)
+        for source_id, own in groupby(runs, itemgetter(1)):
+            for chain in collinear_chains(thin_tandems(Anchor(*run[2:]) for run in own)):
+                chains.append((-sum(anchor.size for anchor in chain), source_id, chain))
+        for fullness, source_id, chain in sorted(chains):
+            if -fullness >= self.evidence and any(proven.find(0, at, at + size) >= 0 for at, _, size in chain):
+                yield source_id, chain
+                for start, end, *_ in proven_stretches(chain, self.min_identity):
+                    if end - start >= self.min_words:
+                        proven[start:end] = b"\1" * (end - start)
+
+
+def _clusters(matches: Matches, keys: tuple[np.ndarray, ...], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cluster the matches that agree in the keys and lie at most ``gap`` words apart.
+
+    Returns an order in which clusters are together, where each begins in it, and how many words each covers.
     """
-    shift, cell = F.expr("source_at - at AS shift"), F.expr(f"at div {seed_words}")
-    overlapping = anchors.where("doc_id <> source_id").groupBy("doc_id", "source_id", shift, cell)
-    runs = overlapping.agg(F.min("at").alias("at"), F.expr("max(at + size) - min(at)").alias("size"))
-    packed_runs = F.to_json(F.collect_list(F.array("source_id", "at", "shift", "size"))).alias("runs")
-
-    def chain(doc_id: int, runs: str) -> Iterator[tuple]:
-        for source_id, own in groupby(sorted(json.loads(runs)), itemgetter(0)):
-            for found in collinear_chains(thin_tandems(Anchor(at, at + shift, size) for _, at, shift, size in own)):
-                source_end = max(source_at + size for _, source_at, size in found)
-                yield doc_id, source_id, found[0].source_at, source_end, json.dumps(found)
-
-    schema = "doc_id long, source_id long, source_start int, source_end int, anchors string"
-    return expand(runs.groupBy("doc_id").agg(packed_runs), chain, schema)
-
-
-def _with_source_words(chains: DataFrame, coded: DataFrame, flank: int) -> DataFrame:
-    """Per document, its ``chains``, each with only the part of its source that it spans and a flank on both sides."""
-    first, end = F.greatest(F.col("source_start") - flank, F.lit(0)), F.col("source_end") + flank
-    part = F.substring("codes", first * _CODE_BYTES + 1, (end - first) * _CODE_BYTES)
-    chain = F.struct("source_id", first.alias("first"), "anchors", part.alias("codes")).alias("chain")
-    paired = chains.join(coded.withColumnRenamed("doc_id", "source_id"), "source_id").select("doc_id", chain)
-    return paired.groupBy("doc_id").agg(F.collect_list("chain").alias("chains"))
-
-
-def _cut_passages(text: str | None, chains: list[dict], min_words: int, min_identity: float) -> tuple:
-    """Align a text's chains, the longest first, and cut the passages that they show."""
-    words = next(split_words([text or ""]))
-    codes, covered, passages = words.hashes.astype(np.uint32).tolist(), bytearray(len(words.hashes)), []
-    for chain in sorted(chains, key=lambda chain: (-len(chain["codes"]), *chain.values())):
-        anchors = [Anchor(at, source_at - chain["first"], size) for at, source_at, size in json.loads(chain["anchors"])]
-        source = np.frombuffer(chain["codes"], np.uint32).tolist()
-        if not may_align(codes, source, anchors, min_words, min_identity):
-            continue
-        for found in align_chain(codes, source, anchors, min_identity, covered, min_words):
-            if (size := found.end - found.start) >= min_words and covered.find(0, found.start, found.end) >= 0:
-                covered[found.start : found.end] = b"\1" * size
-                place = int(words.starts[found.start]), int(words.ends[found.end - 1])
-                passages.append((*place, size, chain["source_id"], chain["first"] + found.source_start, found.identity))
+    bits = int((matches.place + matches.size).max(initial=0) + gap).bit_length()
+    order = np.argsort(mixed(*keys).view(np.int64) << bits | matches.place)
+    starts = np.cumsum(differs(*(key[order] for key in keys))) << bits | matches.place[order]
+    reached = np.maximum.accumulate(starts + matches.size[order])
+    before = np.r_[0, reached][:-1]
+    firsts = np.flatnonzero(starts > before + gap)
+    return order, firsts, np.add.reduceat(reached - np.maximum(starts, before), firsts)
+
+
+def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of the ``width`` values from each place on, by doubling."""
+    values, seen = values.copy(), 1
+    while step := min(seen, width - seen):
+        values[:-step] = np.minimum(values[:-step], values[step:])
+        seen += step
+    return values
+
+
+def _passages(chains: DataFrame, chunks: DataFrame, rule: _Rule) -> DataFrame:
+    """Per document ``key``: its ``n_words``, and the passages ``found`` along its chains, each aligned on its own."""
+
+    def align(doc_id: int, text_hash: int, first: int, source_id: int, source_first: int, **chain: bytes) -> Iterator:
+        for found in rule.align(**chain):
+            place = first + found.start, found.end - found.start
+            yield doc_id, text_hash, (*place, source_id, source_first + found.source_start, found.identity)
+
+    sources = chunks.select(F.inline(F.arrays_zip("doc_id", "codes"))).toDF("source_id", "codes")
+    sources = sources.join(lookup(chains, ["source_id"]), "source_id", "left_semi").distinct()
+    part = F.substring("codes", F.col("source_first") * _CODE_BYTES + 1, F.col("source_words") * _CODE_BYTES)
+    paired = salted_join(chains, sources, "source_id", F.struct("doc_id", "first")).withColumn("source", part)
+    aligned = expand(paired.drop("codes", "source_words"), align, f"doc_id long, text_hash long, found struct<{_FOUND}>")
+    sizes = chunks.select(F.inline(F.arrays_zip("doc_id", "text_hash", "n_words")))
+    keyed = union_all([sizes, aligned]).withColumn("key", F.struct("doc_id", "text_hash"))
+    return keyed.groupBy("key").agg(F.max("n_words").alias("n_words"), F.collect_set("found").alias("found"))
+
+
+def _cut(doc_id: int | None, n_words: int, found: list[dict], text: str | None) -> Iterator[tuple]:
+    """Take the passages that have words not taken yet, the longest first, and cut them out of the text."""
+    words, covered, passages = found and next(split_words([text])), bytearray(n_words), []
+    for own in sorted(found, key=lambda own: (-own["n_words"], -own["identity"], own["source_id"], *own.values())):
+        start, size, *origin = own.values()
+        if covered.find(0, start, start + size) >= 0:
+            covered[start : start + size] = b"\1" * size
+            passages.append((int(words.starts[start]), int(words.ends[start + size - 1]), size, *origin))
     kept, done = [], 0
     for start, end, *_ in sorted(passages):
         kept.append(text[done:start])
         done = max(done, end)
-    return len(codes), sorted(passages), covered.count(1), text and "".join(kept) + text[done:]
+    yield doc_id, n_words, sorted(passages), covered.count(1), text and "".join(kept) + text[done:]
