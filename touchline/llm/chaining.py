@@ -13,6 +13,9 @@ ANCHOR_REWARD = 192
 DROP = 30
 MAX_GAP = 24
 
+# Long runs are compared this many words at a time.
+_STRIDE = 16
+
 
 class Anchor(NamedTuple):
     """``size`` words that are the same from ``at`` in the text and from ``source_at`` in the source."""
@@ -219,6 +222,11 @@ def _run(words: list[int], source: list[int], at: int, source_at: int, step: int
     same = 0
     while same < most and words[at + step * same] == source[source_at + step * same]:
         same += 1
+        if same == _STRIDE and step > 0:
+            while same + _STRIDE <= most and (
+                words[at + same : at + same + _STRIDE] == source[source_at + same : source_at + same + _STRIDE]
+            ):
+                same += _STRIDE
     return same
 
 

@@ -23,34 +23,36 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from touchline.llm.chaining import Anchor, align_chain, collinear_chains, may_align, proven_stretches, thin_tandems
-from touchline.llm.frames import expand, salted_join
-from touchline.llm.seeds import CHUNKS, Chunk, Matches, Seeds, chunked, differs, join_seeds, mixed
-from touchline.llm.text import gram_hashes, split_words, window_sums
+from touchline.llm.frames import expand, sized_join
+from touchline.llm.seeds import Chunk, Matches, Seeds, chunked, differs, join_seeds, mixed
+from touchline.llm.text import split_words, window_sums
 from touchline.operators.combine import small_table, union_all
-from touchline.operators.salting import lookup
 from touchline.session import session_with
 from touchline.workspace import materialize, release
 
 LONGEST_SEED = 8
 FLANK_WORDS = 96
 CROWD = 8
+CHAINS_PER_COPY = 64
 # A join of more seeds than this is made in up to so many passes, which bounds the disk that it takes.
 PASS_SEEDS, PASSES = 1 << 24, 4
 
 _CODE_BYTES = 4
 _REPEATED, _CROWDED = 1, 2
-_NO_LANDMARK = 0xFFFFFFFF
+_NO_LANDMARK = 0x7FFFFFFF
 
 _SETTINGS = {
     # Each step's result is stored, so Spark may release the step's shuffle files as soon as it ends.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.enable.dictionary": "false",
     # A row can be a chunk of a megabyte.
     "spark.sql.parquet.columnarReaderBatchSize": "32",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
-_NOTED = f"{CHUNKS}, chunk long, marks binary, runs binary"
+_NOTES = """chunk long, doc_id array<long>, sizes array<long>, seeds long,
+    runs binary, keys binary, places binary, words binary"""
 _CHAINS = """doc_id long, text_hash long, first int, words binary, anchors binary,
     source_id long, source_first int, source_words int"""
 _FOUND = "start int, n_words int, source_id long, source_word long, identity double"
@@ -82,18 +84,19 @@ def cut_repeated_passages(
     # A union belongs to the session of its first part.
     own_texts = small_table(session_with(docs.sparkSession, _SETTINGS), [], texts.schema.toDDL()).union(texts)
     chunks = materialize(chunked(own_texts, math.ceil(round(min_words * min_identity, 9))))
-    pass_seeds = max(PASS_SEEDS, math.ceil((chunks.agg(F.sum("seeds")).first()[0] or 0) / PASSES))
+    passes = min(math.ceil((chunks.agg(F.sum("seeds")).first()[0] or 1) / PASS_SEEDS), PASSES)
 
-    noted = join_seeds(chunks, rule.k_mers, rule.note, _NOTED, crowd, pass_seeds)
-    release(chunks)
+    notes = join_seeds(chunks, chunks, rule.k_mers, rule.note, _NOTES, crowd, passes)
     chain_type = to_arrow_type(StructType.fromDDL(_CHAINS))
 
     def chain(chunk: Chunk, matches: Matches, _: np.ndarray) -> pa.Table:
         return pa.Table.from_struct_array(pa.array(list(rule.chains(chunk, matches)), chain_type))
 
-    chains = join_seeds(union_all(noted), rule.contexts, chain, _CHAINS, crowd, pass_seeds)
-    found = materialize(_passages(union_all(chains), union_all(noted), rule))
-    release(*noted, *chains)
+    noted = chunks.join(union_all(notes).drop("doc_id", "sizes", "seeds"), "chunk")
+    chains = join_seeds(union_all(notes).drop("runs"), noted, _contexts, chain, _CHAINS, crowd, passes)
+    release(*notes)
+    found = materialize(_passages(union_all(chains), chunks, rule))
+    release(chunks, *chains)
 
     rows = texts.withColumn("key", F.struct("doc_id", "text_hash")).join(found, "key")
     schema = f"doc_id long, n_words long, passages {_PASSAGES}, n_cut_words long, text string"
@@ -126,33 +129,20 @@ class _Rule:
         return Seeds(keys, np.flatnonzero(fits), np.broadcast_to(self.k, len(keys)))
 
     def note(self, chunk: Chunk, matches: Matches, crowded: np.ndarray) -> pa.Table:
-        """The chunk with the result of the first join: ``marks`` on its k-mers, and the ``runs`` that they match."""
-        marks = np.zeros(len(chunk.codes), np.uint8)
-        marks[matches.place], marks[crowded] = _REPEATED, _CROWDED
-        runs = np.array(self._runs(chunk, matches), np.int64)
-        near, _, whole = self._crowded_places(chunk, marks)
-        noted = chunk.row.drop_columns("seeds").append_column("seeds", [[2 * len(near) + len(whole)]])
-        return noted.append_column("marks", [[marks.tobytes()]]).append_column("runs", [[runs.tobytes()]])
-
-    def contexts(self, chunk: Chunk) -> Seeds:
-        """The seeds that tell the contexts of crowded k-mers apart.
+        """Notes on a chunk: the ``runs`` that its k-mers match, and the seeds of the contexts of the crowded ones.
 
-        A pair of words is keyed by the stock phrase before it, and by that after it, whatever lies between. The k-mer
-        with the least hash in reach stands for the phrase.
+        A context that lies within one run needs no seed, since the run's source has it and is anchored already.
         """
-        near, in_phrase, whole = self._crowded_places(chunk, chunk.note("marks", np.uint8))
-        k_mers = mixed(*(chunk.codes.take(near + skip, mode="clip") for skip in range(self.k)))
-        landmarks, owners = np.where(in_phrase, (k_mers >> 33).view(np.int64), _NO_LANDMARK), chunk.owners[near]
-        keys, places = [], []
-        for side in 1, -1:
-            # With the document's number above the hash, no landmark of a neighbouring document is ever the least.
-            least = _least_ahead((side * owners.astype(np.int64) << 32 | landmarks)[::side], self.min_words)
-            least = least[::side] & _NO_LANDMARK
-            places.append(at := near[least != _NO_LANDMARK])
-            keys.append(mixed(least[least != _NO_LANDMARK] * side, chunk.codes[at], chunk.codes[at + 1]))
-        sizes = np.repeat([2, self.min_words], [sum(map(len, places)), len(whole)])
-        keys.append(gram_hashes(chunk.codes, self.min_words)[whole])
-        return Seeds(np.concatenate(keys), np.concatenate([*places, whole]), sizes)
+        marks, run_ends = np.zeros(len(chunk.codes), np.uint8), np.zeros(len(chunk.codes), np.int32)
+        marks[matches.place], marks[crowded] = _REPEATED, _CROWDED
+        runs = self._runs(chunk, matches)
+        np.maximum.at(run_ends, runs.place, runs.place + runs.size)
+        run_ends = np.maximum.accumulate(run_ends)
+        parts = [*self._phrase_contexts(chunk, marks, run_ends), self._whole_contexts(chunk, marks, run_ends)]
+        keys, places, sizes = map(np.concatenate, zip(*parts))
+        arrays = {"runs": np.array(runs, np.int64), "keys": keys, "places": np.int32(places), "words": np.int32(sizes)}
+        own = {name: chunk.row[name] for name in ("chunk", "doc_id", "sizes")}
+        return pa.table(own | {"seeds": [len(keys)]} | {name: [values.tobytes()] for name, values in arrays.items()})
 
     def chains(self, chunk: Chunk, matches: Matches) -> Iterator[tuple]:
         """The chains to align, each with the words that it spans and a flank on both sides."""
@@ -184,18 +174,31 @@ class _Rule:
         found += proven_stretches(chain, self.min_identity)
         return {stretch for stretch in found if stretch.end - stretch.start >= self.min_words}
 
-    def _crowded_places(self, chunk: Chunk, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The word pairs near a stock phrase, which of them are in it, and the passages that may repeat unseen.
+    def _phrase_contexts(self, chunk: Chunk, marks: np.ndarray, run_ends: np.ndarray) -> Iterator[Seeds]:
+        """Every pair of words, keyed by the stock phrase after it and by that before it, whatever lies between.
 
-        A stock phrase is k crowded k-mers in a row. Those passages have only repeated k-mers, and a crowded one.
+        A stock phrase is k crowded k-mers in a row. The one in reach with the least hash is its landmark.
         """
-        k, reach = self.k, self.min_words
-        phrase = window_sums(np.pad(marks == _CROWDED, k - 1), k) == k
-        in_phrase = window_sums(phrase, k) > 0
+        k, reach = self.k, min(self.min_words, 0xFFFF)
+        in_phrase = window_sums(window_sums(np.pad(marks == _CROWDED, k - 1), k) == k, k) > 0
         near = np.flatnonzero((window_sums(np.pad(in_phrase, reach), 2 * reach + 1) > 0)[:-1] & chunk.fits(2))
-        repeated, crowded = (window_sums(marks >= mark, reach - k + 1) for mark in (_REPEATED, _CROWDED))
-        fits = chunk.fits(reach)
-        return near, in_phrase[near], np.flatnonzero(((repeated > reach - k) & (crowded > 0))[: len(fits)] & fits)
+        k_mers = mixed(*(chunk.codes.take(near + skip, mode="clip") for skip in range(k)))
+        landmarks = np.where(in_phrase[near], (k_mers >> 34).view(np.int64), _NO_LANDMARK) << 16 | near & 0xFFFF
+        for side in 1, -1:
+            # With the document's number above the hash, no landmark of a neighbouring document is ever the least.
+            least = _least_ahead((side * chunk.owners[near].astype(np.int64) << 47 | landmarks)[::side], reach)[::side]
+            landmark, there = least >> 16 & _NO_LANDMARK, near + side * (side * (least - near) & 0xFFFF)
+            due = (landmark != _NO_LANDMARK) & (run_ends[np.minimum(near, there)] < np.maximum(near + 2, there + k))
+            at = near[due]
+            yield Seeds(mixed(side * landmark[due], chunk.codes[at], chunk.codes[at + 1]), at, np.full(len(at), 2))
+
+    def _whole_contexts(self, chunk: Chunk, marks: np.ndarray, run_ends: np.ndarray) -> Seeds:
+        """Every passage of the least length whose k-mers all repeat, if one of them is crowded."""
+        size, fits = self.min_words, chunk.fits(self.min_words)
+        repeated, crowded = (window_sums(marks >= mark, size - self.k + 1) for mark in (_REPEATED, _CROWDED))
+        at = np.flatnonzero(((repeated > size - self.k) & (crowded > 0))[: len(fits)] & fits)
+        at = at[run_ends[at] < at + size]
+        return Seeds(mixed(*(chunk.codes[at + skip] for skip in range(size))), at, np.full(len(at), size))
 
     def _runs(self, chunk: Chunk, matches: Matches) -> Matches:
         """The matches with earlier documents, merged along their diagonals, without those that stand too much alone."""
@@ -208,18 +211,23 @@ class _Rule:
 
     def _needed_chains(self, runs: Iterator[tuple], n_words: int) -> Iterator[tuple[int, list[Anchor]]]:
         """A document's chains and their sources, the fullest first, but for those within passages that are proven."""
-        chains, proven = [], bytearray(n_words)
+        chains, proven, evidence = [], bytearray(n_words), self.evidence
         for source_id, own in groupby(runs, itemgetter(1)):
             for chain in collinear_chains(thin_tandems(Anchor(*run[2:]) for run in own)):
-                chains.append((-sum(anchor.size for anchor in chain), source_id, chain))
-        for fullness, source_id, chain in sorted(chains):
-            if -fullness >= self.evidence and any(proven.find(0, at, at + size) >= 0 for at, _, size in chain):
+                if (fullness := sum(anchor.size for anchor in chain)) >= evidence:
+                    chains.append((-fullness, source_id, chain))
+        for _, source_id, chain in sorted(chains):
+            if any(proven.find(0, at, at + size) >= 0 for at, _, size in chain):
                 yield source_id, chain
-                for start, end, *_ in proven_stretches(chain, self.min_identity):
+                for start, end, *_ in proven_stretches(chain, self.min_identity) if len(chains) > 1 else ():
                     if end - start >= self.min_words:
                         proven[start:end] = b"\1" * (end - start)
 
 
+def _contexts(chunk: Chunk) -> Seeds:
+    return Seeds(chunk.note("keys", np.uint64), chunk.note("places", np.int32), chunk.note("words", np.int32))
+
+
 def _clusters(matches: Matches, keys: tuple[np.ndarray, ...], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cluster the matches that agree in the keys and lie at most ``gap`` words apart.
 
@@ -251,11 +259,20 @@ def _passages(chains: DataFrame, chunks: DataFrame, rule: _Rule) -> DataFrame:
             place = first + found.start, found.end - found.start
             yield doc_id, text_hash, (*place, source_id, source_first + found.source_start, found.identity)
 
-    sources = chunks.select(F.inline(F.arrays_zip("doc_id", "codes"))).toDF("source_id", "codes")
-    sources = sources.join(lookup(chains, ["source_id"]), "source_id", "left_semi").distinct()
+    # A source with many chains is copied to several tasks.
+    counts = chains.groupBy("source_id").agg(F.ceil(F.count("*") / CHAINS_PER_COPY).alias("copies"))
+    busy = materialize(counts.where("copies > 1"))
+    sources = chunks.select(F.inline(F.arrays_zip("doc_id", "text_hash", "codes"))).where("length(codes) > 0")
+    sources, chains = (
+        sized_join(rows, busy, "source_id", "text_hash", 16 * busy.count(), "left").fillna({"copies": 1})
+        for rows in (sources.withColumnRenamed("doc_id", "source_id"), chains)
+    )
+    sources = sources.selectExpr("source_id", "codes", "explode(sequence(0, copies - 1)) AS copy")
+    chains = chains.withColumn("copy", F.pmod(F.xxhash64("doc_id", "first"), "copies"))
     part = F.substring("codes", F.col("source_first") * _CODE_BYTES + 1, F.col("source_words") * _CODE_BYTES)
-    paired = salted_join(chains, sources, "source_id", F.struct("doc_id", "first")).withColumn("source", part)
-    aligned = expand(paired.drop("codes", "source_words"), align, f"doc_id long, text_hash long, found struct<{_FOUND}>")
+    paired = sources.join(chains, ["source_id", "copy"]).withColumn("source", part)
+    paired = paired.drop("codes", "source_words", "copy", "copies")
+    aligned = expand(paired, align, f"doc_id long, text_hash long, found struct<{_FOUND}>")
     sizes = chunks.select(F.inline(F.arrays_zip("doc_id", "text_hash", "n_words")))
     keyed = union_all([sizes, aligned]).withColumn("key", F.struct("doc_id", "text_hash"))
     return keyed.groupBy("key").agg(F.max("n_words").alias("n_words"), F.collect_set("found").alias("found"))

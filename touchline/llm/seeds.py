@@ -23,8 +23,9 @@ from touchline.workspace import materialize, release
 
 CHUNK_WORDS = 1 << 18
 BUCKET_SEEDS = 1 << 19
-CHUNKS = "doc_id array<long>, text_hash array<long>, n_words array<long>, codes array<binary>, seeds long"
 
+_CHUNKS = """doc_id array<long>, text_hash array<long>, n_words array<long>, sizes array<long>, codes array<binary>,
+    seeds long"""
 _SENT = {"key": np.uint64, "item": np.int32, "doc_id": np.int64, "at": np.int32}
 _ANSWERED = {"item": np.int32, "source_id": np.int64, "source_at": np.int32, "crowded": np.bool_}
 _FILTER_CELLS = 1 << 20
@@ -34,11 +35,15 @@ class Chunk:
     """The words of some documents as one array of 32-bit ``codes``, by rising id. A place is an index into it."""
 
     def __init__(self, row: pa.Table | pa.RecordBatch):
-        self.row, texts = row, row["codes"][0].values
-        self.doc_ids = row["doc_id"][0].values.fill_null(0).to_numpy()
-        self.codes, self.sizes = _joined(texts, np.uint32), pc.binary_length(texts).to_numpy() // 4
+        self.row = row
+        self.doc_ids, self.sizes = (row[name][0].values.fill_null(0).to_numpy() for name in ("doc_id", "sizes"))
         self.starts = np.cumsum(self.sizes) - self.sizes
 
+    @cached_property
+    def codes(self) -> np.ndarray:
+        """The word at each place."""
+        return _joined(self.row["codes"][0].values, np.uint32)
+
     @cached_property
     def owners(self) -> np.ndarray:
         """The number of the document at each place."""
@@ -85,8 +90,9 @@ def chunked(texts: DataFrame, min_words: int) -> DataFrame:
 
     def as_row(docs: list[tuple]) -> pa.RecordBatch:
         ids, hashes, counts, codes = zip(*sorted(docs, key=lambda doc: doc[0] or 0))
-        lists = [pa.array([values], pa.list_(pa.int64())) for values in (ids, hashes, counts)]
-        return pa.record_batch([*lists, [codes], [sum(map(len, codes)) // 4]], CHUNKS.split()[::2])
+        sizes = [len(own) // 4 for own in codes]
+        lists = [pa.array([values], pa.list_(pa.int64())) for values in (ids, hashes, counts, sizes)]
+        return pa.record_batch([*lists, [codes], [sum(sizes)]], _CHUNKS.split()[::2])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, size = [], 0
@@ -102,25 +108,27 @@ def chunked(texts: DataFrame, min_words: int) -> DataFrame:
             yield as_row(docs)
 
     chunk_words = CHUNK_WORDS
-    return texts.mapInArrow(pack, CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
+    return texts.mapInArrow(pack, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
 
 
 def join_seeds(
+    senders: DataFrame,
     chunks: DataFrame,
     seeds_of: Seeder,
     digest: Callable[[Chunk, Matches, np.ndarray], pa.Table],
     schema: str,
     crowd: int,
-    pass_seeds: int,
+    passes: int,
 ) -> list[DataFrame]:
     """Stored tables of what ``digest`` makes of each chunk, its matches and the places of its crowded seeds.
 
     Occurrences are ordered by id and word. Each of a seed's first ``crowd`` occurrences meets all before it, the very
     first meets itself, and any later one meets the first. How documents lie in chunks does not affect that. The join
-    is made in passes of ``pass_seeds``, whose shuffle files need not exist at the same time.
+    is made in ``passes``, whose shuffle files need not exist at the same time. ``senders`` are the chunks with the
+    columns that ``seeds_of`` needs, and with the number of their ``seeds``.
     """
-    total = chunks.agg(F.sum("seeds")).first()[0] or 1
-    passes, tasks = math.ceil(total / pass_seeds), int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = senders.agg(F.sum("seeds")).first()[0] or 0
+    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = passes * max(math.ceil(total / passes / BUCKET_SEEDS), tasks)
     turn = F.pmod(F.xxhash64("chunk"), F.lit(passes))
 
@@ -134,7 +142,7 @@ def join_seeds(
     answers, results = [], []
     for number in range(passes):
         send = partial(_send, seeds_of, crowd, number, passes, buckets)
-        sent = chunks.mapInArrow(send, _ddl("bucket", _SENT) + ", chunk long")
+        sent = senders.mapInArrow(send, _ddl("bucket", _SENT) + ", chunk long")
         answered = sent.groupBy("bucket").applyInArrow(settle, _ddl("chunk", _ANSWERED))
         answers.append(materialize(answered.withColumn("turn", turn), "turn"))
     for number in range(passes):
@@ -153,12 +161,11 @@ def differs(*columns: np.ndarray) -> np.ndarray:
 
 
 def mixed(*columns: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of these integer columns."""
+    """A 64-bit polynomial hash of each row of these integer columns."""
     hashes = np.full(len(columns[0]), len(columns), np.uint64)
     for column in columns:
         np.add(hashes, column, out=hashes, dtype=np.uint64, casting="unsafe")
         hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> 32
     return hashes
 
 
