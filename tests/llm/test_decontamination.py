@@ -1,9 +1,10 @@
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, edited, odd_rows, prose, with_broken_bytes, with_clashing_columns
 from tests.support import assert_same_rows, records, rows, stored
 from touchline.llm import jobs
 from touchline.llm.decontamination import HammingIndex, Matching, drop_contaminated, flag_contamination
@@ -69,6 +70,33 @@ def test_instructions_that_all_items_share_are_no_leak(spark):
     assert rows(drop_contaminated(docs, benchmark(spark, items)).select("doc_id")) == [(1,)]
 
 
+def test_weighted_similarities_equal_those_of_all_windows(spark):
+    items = [f"{prose(12, 'all')} {prose(10, n % 2)} {prose(25, f'own {n}')}" for n in range(6)]
+    changes = [(), (3,), (6, 11), (16,), (30,), (46,), (20, 40)]
+    texts = [edited(items[n % 6], *places) for n, places in enumerate(changes)]
+
+    def shingles(text):
+        return set(zip(*(text.split()[skip:] for skip in range(5))))
+
+    def weight(own):
+        return sum(math.ceil(16 / (1 + math.log2(sum(one in shingles(item) for item in items) or 1))) for one in own)
+
+    pairs = ((n, m, shingles(text), shingles(item)) for n, text in enumerate(texts) for m, item in enumerate(items))
+    scores = [(n, m, weight(own & wanted) / weight(own | wanted)) for n, m, own, wanted in pairs]
+    found = flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    due = [score for score in scores if score[2] >= 0.8]
+    assert_same_rows(found.selectExpr("doc_id", "inline(leaks)").select("doc_id", "item_id", "similarity"), due)
+    assert any(best_similarity(texts[n], items[m]) < 0.8 for n, m, _ in due)
+
+
+def test_items_shorter_than_a_shingle_are_found(spark):
+    items = ["Who wrote this play?", "这部戏是谁写的？", ITEMS[1]]
+    shouted = f"{prose(9, 2)} {items[0].upper()} ka"
+    texts = [items[0], f"{prose(30, 1)} {items[1]} {items[2]}", "who wrote this", shouted]
+    found = flag_contamination(documents(spark, enumerate(texts)), with_broken_bytes(benchmark(spark, items)))
+    assert_same_rows(found.selectExpr("doc_id", "explode(leaks.item_id)"), [(0, 0), (1, 1), (1, 2), (3, 0)])
+
+
 def test_odd_rows_and_odd_items(spark):
     items = benchmark(spark, [None, "", "ka ri", ITEMS[2], ITEMS[2]])
     docs = with_clashing_columns(documents(spark, [(9005, ITEMS[2]), (None, ITEMS[2]), (None, ITEMS[2]), *odd_rows()]))

@@ -8,14 +8,14 @@ that a benchmark's standard instructions do not make a match.
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import annotate, document_key, packed, unpacked
+from touchline.llm.frames import annotate, document_key, packed, text_chunks, unpacked
 from touchline.llm.text import Words, gram_hashes, split_words, window_sums
 from touchline.operators.combine import union_all
 from touchline.operators.ordering import number_rows, running_total
@@ -71,13 +71,13 @@ class HammingIndex:
 
 
 class ItemIndex:
-    """The items of one pass: their shingles, and their fingerprints in one Hamming index per length."""
+    """Items of at least a shingle: their shingles, and their fingerprints in one Hamming index per length."""
 
-    def __init__(self, ids: list, texts: list[str], weights: np.ndarray, matching: Matching):
+    def __init__(self, items: list[tuple[object, Words]], weights: np.ndarray, matching: Matching):
         self.weights, self.matching, self.items = weights, matching, {}
-        for item_id, text in zip(ids, texts):
-            if len(shingles := gram_hashes(next(split_words([text])).hashes, matching.shingle_words)):
-                self.items.setdefault(len(shingles), []).append((item_id, shingles))
+        for item_id, words in items:
+            shingles = gram_hashes(words.hashes, matching.shingle_words)
+            self.items.setdefault(len(shingles), []).append((item_id, shingles))
         self.indexes = {}
         for size, items in self.items.items():
             prints = np.concatenate([self._fingerprints(shingles, np.zeros(1, int), size) for _, shingles in items])
@@ -148,9 +148,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """The ``key`` and the ``leaks`` of each document that holds an item of ``benchmark`` (``item_id``, ``text``).
 
     A leak has a ``start`` and ``end`` in code points, the ``item_id``, the ``similarity`` and the bit ``distance``.
-    Words are runs of letters and digits in any case. Items shorter than a shingle, null ones included, match nothing;
-    items with equal texts go by their smallest id. A document shorter than an item is one window for it. Documents are
-    not shuffled: the items come to them, in passes of bounded size that do not affect the result.
+    Words are runs of letters and digits in any case. An item shorter than a shingle is one shingle of its own length,
+    and one without a word, null included, matches nothing. Items with equal texts go by their smallest id. A document
+    shorter than an item is one window for it, and one of any length is searched whole. No documents or no items give
+    no rows. Documents are not shuffled: the items come to them, in passes of bounded size that do not affect the
+    result.
     """
     items = materialize(benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id")))
     weights = _shingle_weights(items, matching.shingle_words)
@@ -159,10 +161,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     def search(part: DataFrame) -> DataFrame:
         table = part.select("item_id", "text").toArrow()
-        index = ItemIndex(table["item_id"].to_pylist(), table["text"].to_pylist(), weights, matching)
+        by_width = {}
+        for item_id, text in zip(table["item_id"].to_pylist(), chain.from_iterable(text_chunks(table["text"]))):
+            if width := min(len((words := next(split_words([text]))).hashes), matching.shingle_words):
+                by_width.setdefault(width, []).append((item_id, words))
+        indexes = [ItemIndex(own, weights, replace(matching, shingle_words=width)) for width, own in by_width.items()]
 
         def look(texts: list[str]) -> Iterator[tuple[list]]:
-            return ((list(index.leaks(words)),) for words in split_words(texts))
+            return (([leak for index in indexes for leak in index.leaks(words)],) for words in split_words(texts))
 
         searched = annotate(docs.select(document_key(), "text"), look, schema)
         return materialize(searched.select("key", F.explode("leaks").alias("leak")))
