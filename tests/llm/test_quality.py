@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import batched, combinations
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, odd_rows, prose, runs_python, with_clashing_columns
 from tests.support import assert_same_rows, records, rows, stored
 from touchline.llm import frames, jobs
-from touchline.llm.covariance import robust_estimates
+from touchline.llm.covariance import robust_estimates, squared_distance
 from touchline.llm.quality import COUNTS, judge_quality, text_statistics
 from touchline.operators.combine import small_table
 
@@ -49,6 +50,32 @@ def test_a_fifth_of_outliers_does_not_bend_the_estimate(spark, monkeypatch, broa
     assert found["mixed"]["center"] == pytest.approx([3, -2], abs=0.1) and found["mixed"]["vectors"] == 5000
 
 
+def test_the_estimate_and_the_distances_equal_those_of_the_best_of_all_subsets(spark):
+    random = np.random.default_rng(2)
+    shape = [[1, 1], [0, 0.3]]
+    clouds = [np.r_[random.normal(size=(9, 2)) @ shape, random.normal([4, -4], 1, (3, 2))] for _ in range(4)]
+    clouds = [cloud.round(3) for cloud in clouds]
+    vectors = [((name,), n, vector) for name, cloud in enumerate(clouds) for n, vector in enumerate(cloud.tolist())]
+    points = small_table(spark, vectors, "group struct<name: int>, id long, vector array<double>")
+    judged = points.join(robust_estimates(points, [1e-6, 1e-6]), "group").orderBy("group", "id")
+    found = rows(judged.select("center", squared_distance(2)))
+    for cloud, own in zip(clouds, batched(found, 12)):
+        best = min((cloud[list(some)] for some in combinations(range(12), 9)), key=lambda x: np.linalg.det(np.cov(x.T)))
+        offsets = cloud - best.mean(axis=0)
+        # The inner three quarters of a normal cloud in the plane have 1 - ln(4) / 3 of its variance.
+        distances = (offsets @ np.linalg.inv(np.cov(best.T, bias=True)) * offsets).sum(axis=1) * (1 - np.log(4) / 3)
+        assert own[0][0] == pytest.approx(best.mean(axis=0))
+        assert [distance for _, distance in own] == pytest.approx(distances, rel=0.03)
+
+
+def test_junk_is_rejected_in_a_language_of_any_size(spark):
+    sizes = 1, 2, 29, 30
+    texts = [(100 * size + n, prose(90 + 5 * n, (size, n)), f"l{size}") for size in sizes for n in range(1, size)]
+    junk = [(100 * size, " | ".join(prose(100, 0).split()), f"l{size}") for size in sizes]
+    rejected = judge_quality(documents(spark, texts + junk)).where("NOT kept").select("doc_id")
+    assert_same_rows(rejected, [row[:1] for row in junk])
+
+
 def test_each_source_is_judged_by_what_is_usual_in_it(spark):
     def table(seed):
         return " | ".join(prose(100, seed).split())
@@ -60,7 +87,7 @@ def test_each_source_is_judged_by_what_is_usual_in_it(spark):
     judged = judge_quality(with_clashing_columns(documents(spark, usual + strays + others + odd_rows())))
     assert judged.count() == 142 + len(odd_rows()) and not runs_python(judged)
     outliers = judged.where("NOT kept AND NOT base_failed AND doc_id < 9000")
-    assert_same_rows(outliers.select("doc_id"), [(200,), (201,), (202,)])
+    assert_same_rows(outliers.select("doc_id"), [(200,), (201,), (202,), (204,)])
     failed = judged.where("base_failed AND NOT kept AND distance IS NULL").select("doc_id")
     assert_same_rows(failed, [(205,), (206,), (9000,), (9001,), (9002,), (9005,), (None,)])
 

@@ -7,6 +7,7 @@ summed inside the scanning tasks. Matrices are flat arrays, row by row.
 """
 
 import math
+import warnings
 from collections.abc import Sequence
 from statistics import NormalDist
 
@@ -50,7 +51,7 @@ def robust_estimates(
     ``points`` has a ``vector``, and an ``id`` by which a large group can be split. The squares of ``floors`` are added
     to the covariance's diagonal, which keeps it invertible where most vectors share a coordinate. The search starts
     both from the classical estimate and from the medians, and the lower determinant wins. It ends when no
-    log-determinant falls by ``CONVERGED`` any more.
+    log-determinant falls by ``CONVERGED`` any more, or with a warning after ``max_steps``.
     """
     classical = _estimate(points.groupBy("group").agg(*_moments(len(floors))), floors, 1.0)
     starts = classical.withColumn("start", F.lit(0)).unionByName(_medians(points, floors), allowMissingColumns=True)
@@ -60,6 +61,8 @@ def robust_estimates(
         estimates = materialize(_concentrate(sized_join(points, estimates, "group", "id", size), floors, support))
         if not estimates.where(F.col("before") - F.col("log_det") > CONVERGED).count():
             break
+    else:
+        warnings.warn(f"Some estimates were still improving after {max_steps} steps.", RuntimeWarning, stacklevel=2)
     best = F.min_by(F.struct("vectors", "center", "precision"), F.struct("log_det", "start")).alias("best")
     return materialize(estimates.groupBy("group").agg(best).select("group", "best.*"))
 

@@ -54,32 +54,37 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return split.select("doc_id", "lang", "source", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def judge_quality(docs: DataFrame, support: float = 0.75, confidence: float = 0.999, min_group: int = 30) -> DataFrame:
+def judge_quality(docs: DataFrame, support: float = 0.75, confidence: float = 0.999, trust: int = 14) -> DataFrame:
     """Per row: ``doc_id``, the main counts, ``base_failed``, the Mahalanobis ``distance`` and whether it is ``kept``.
 
     A text fails the base rules with under 50 words, null and empty texts included, or with over half of its words
     repeated; it has no distance. The others are measured against the minimum covariance determinant estimate of their
-    language and source, and rejected beyond the chi-square quantile ``confidence``. A source with under ``min_group``
-    such texts in a language uses the estimate of the whole language. If that has too few as well, the texts are kept
-    without a distance. Null is a language or source like any other, and repeated rows each count and each come back.
-    Other columns are ignored.
+    language and source, and rejected beyond the chi-square quantile ``confidence``. Few texts give a poor estimate, so
+    the distance in a group of n is blended with that in its language, where its own share is n^2 / (n^2 + trust^2).
+    That in a language is blended likewise with that in the whole corpus.
+
+    Null is a language or source like any other, and repeated rows each count and each come back. Texts that tie in
+    distance count alike, and of estimates with equal determinants that from the classical start is taken. No documents
+    give no rows. Other columns are ignored.
     """
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     vector = F.when(~failed, F.array(*map(F.expr, FEATURES)))
     measured = materialize(text_statistics(docs).withColumns({"base_failed": failed, "vector": vector}))
 
-    own = F.struct("lang", "source", F.lit(False).alias("pooled"))
-    pooled = F.struct("lang", F.lit(None).cast("string").alias("source"), F.lit(True).alias("pooled"))
-    groups = F.explode(F.array(own, pooled)).alias("group")
+    # The corpus, the language, and the language's source.
+    levels = [F.struct(F.slice(F.array("lang", "source"), 1, depth).alias("names")) for depth in range(3)]
+    groups = F.explode(F.array(*levels)).alias("group")
     points = measured.where("NOT base_failed").select(F.col("doc_id").alias("id"), "vector", groups)
-    estimates = robust_estimates(points, list(FEATURES.values()), support).where(F.col("vectors") >= min_group)
+    estimates = robust_estimates(points, list(FEATURES.values()), support)
 
-    judged, size = measured.withColumn("distance", F.lit(None)), stored_bytes(estimates)
-    for group in own, pooled:
+    judged, size = measured.withColumn("distance", F.lit(None).cast("double")), stored_bytes(estimates)
+    share = f"pow(vectors, 2) / (pow(vectors, 2) + {trust**2})"
+    for group in levels:
         paired = sized_join(judged.withColumn("group", group), estimates, "group", "doc_id", size, "left")
-        distance = F.coalesce("distance", F.sqrt(squared_distance(len(FEATURES))))
-        judged = paired.select(*measured.columns, distance.alias("distance"))
-    near = F.coalesce(F.col("distance") ** 2 <= chi_square_quantile(confidence, len(FEATURES)), F.lit(True))
+        paired = paired.withColumn("own", F.sqrt(squared_distance(len(FEATURES))))
+        blended = f"coalesce(distance + {share} * (own - distance), own) AS distance"
+        judged = paired.selectExpr(*measured.columns, blended)
+    near = F.col("distance") ** 2 <= chi_square_quantile(confidence, len(FEATURES))
     return judged.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & near).alias("kept"), "distance")
 
 
