@@ -1,14 +1,15 @@
 import hashlib
 import random
 import re
-from itertools import product
+from collections import Counter
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, with_broken_bytes, with_clashing_columns
 from tests.support import records, rows, stored
 from touchline.llm import jobs, pii, tagger
 from touchline.llm.pii_patterns import pattern_spans
@@ -114,7 +115,30 @@ def test_spans_across_the_edge_of_a_window_come_out_whole(model):
 def test_pieces_unite_and_the_better_of_overlapping_kinds_wins():
     pieces = [("ip", 0, 8, 8), ("ip", 5, 12, 7), ("card", 10, 26, 16), ("ip", 20, 30, 10)]
     pieces += [("ip", 40, 50, 5), ("ip", 60, 62, 2)]
-    assert pii.reconcile(pieces, 0.9) == [("ip", 0, 12), ("ip", 20, 30)]
+    assert pii.reconcile(pieces, 0.9) == [("ip", 0, 12), ("ip", 20, 30), ("ip", 60, 62)]
+    assert pii.reconcile([("ip", 1, 5, 4), ("phone", 0, 4, 4), ("card", 0, 4, 4)], 0.9) == [("card", 0, 4)]
+
+
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(1, 9), st.sampled_from([0.5, 0.9375, 1])), max_size=7))
+def test_reconciled_spans_are_worth_as_much_as_the_best_of_all_sets(drawn):
+    worth = {(f"kind{n}", at, at + size): size * chance for n, (at, size, chance) in enumerate(drawn)}
+    sure = sorted((span for span in worth if worth[span] >= 0.9 * (span[2] - span[1])), key=lambda span: span[1])
+    sets = (own for size in range(len(sure) + 1) for own in combinations(sure, size))
+    apart = {own: sum(map(worth.get, own)) for own in sets if all(a[2] <= b[1] for a, b in pairwise(own))}
+    chosen = pii.reconcile([(*span, chances) for span, chances in worth.items()], 0.9)
+    assert apart[tuple(chosen)] == max(apart.values())
+
+
+def test_names_that_only_capitals_give_away_and_short_values_are_found(spark):
+    def labelled(seed):
+        kind, value = ("name", prose(2, seed).title()) if seed % 3 else ("pin", f"#{100 + seed % 900}")
+        before = prose(5 + seed % 20, (seed, "before")) + " "
+        return f"{before}{value} {prose(12, (seed, 'after'))}", [(kind, len(before), len(before) + len(value))]
+
+    model = pii.fit_span_model(small_table(spark, map(labelled, range(900)), f"text string, own {pii.SPANS}"), "own")
+    texts, expected = zip(*map(labelled, range(1000, 1300)))
+    right = Counter(spans[0][0] for found, spans in zip(model.spans(list(texts), 0.9), expected) if found == spans)
+    assert right["name"] >= 180 and right["pin"] >= 90
 
 
 def test_the_tagger_adds_to_the_patterns_and_leaves_harmless_numbers(spark, model):
@@ -157,6 +181,12 @@ def test_fitting_takes_odd_rows_and_no_other_column_for_labels(spark):
     assert pii.fit_span_model(with_clashing_columns(documents(spark, odd_rows()))).kinds == []
 
 
+def test_bytes_that_are_no_text_stop_neither_fitting_nor_masking(spark):
+    docs = with_broken_bytes(documents(spark, [(1, "ka@ri.example")]))
+    found = pii.find_personal_data(docs, pii.fit_span_model(docs, steps=1))
+    assert rows(found.select("masked")) == [("\ufffd [EMAIL]",)]
+
+
 def test_without_labels_only_the_patterns_find_anything(spark):
     model = pii.fit_span_model(documents(spark, []))
     assert rows(pii.find_personal_data(documents(spark, []), model)) == []

@@ -21,10 +21,9 @@ from touchline.llm.pii_patterns import KINDS, Span, is_refuted, pattern_spans
 from touchline.llm.text import encode
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
-SYMBOLS = 131
+SYMBOLS = 132
 WINDOW, OVERLAP, WINDOWS_AT_ONCE = 256, 24, 768
 EXAMPLE_CHARS, EXAMPLE_CONTEXT, EXAMPLES_PER_STEP = 64, 48, 48
-MIN_SPAN_CHARS = 6
 
 _PAD = ord("\n")
 _UNUSUAL = re.compile(r"[0-9!-+/:-@\[-`{-~-]")
@@ -91,8 +90,9 @@ class SpanModel:
 def reconcile(pieces: Iterable[tuple[str, int, int, float]], min_confidence: float) -> list[Span]:
     """One consistent set of spans from all windows' pieces of (kind, start, end, summed chance).
 
-    Overlapping pieces of a kind unite, which also mends spans that a window's edge cut. Doubtful and tiny spans go.
-    Where kinds still overlap, weighted interval scheduling keeps the set with the most expected characters.
+    Overlapping pieces of a kind unite, which also mends spans that a window's edge cut. Doubtful spans go. Where
+    kinds still overlap, weighted interval scheduling keeps the set with the most expected characters; in a tie, the
+    span that ends first, then that which starts first, then the first kind by name.
     """
     united = []
     for kind, start, end, chance in sorted(pieces):
@@ -101,7 +101,7 @@ def reconcile(pieces: Iterable[tuple[str, int, int, float]], min_confidence: flo
             united.append((max(end, reach), first, kind, chances + chance, characters + end - start))
         else:
             united.append((end, start, kind, chance, end - start))
-    sure = sorted(s for s in united if s[3] / s[4] >= min_confidence and s[0] - s[1] >= MIN_SPAN_CHARS)
+    sure = sorted(s for s in united if s[3] / s[4] >= min_confidence)
     ends, best = [span[0] for span in sure], [0.0]
     for end, start, _, chances, characters in sure:
         best.append(max(best[-1], best[bisect_right(ends, start)] + (end - start) * chances / characters))
@@ -145,7 +145,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, min_confidence: float
 
     The tagger reads every character, and :func:`added_spans` says which of its spans count. Spans are in code points
     from 0, the end exclusive, by kind and then start. Null and empty texts have none. Every row stays, repeated or
-    not, and the three columns replace any of the same names.
+    not, and the three columns replace any of the same names. Bytes that are no UTF-8 are read as U+FFFD.
     """
     order = [*KINDS, *model.kinds]
 
@@ -189,12 +189,12 @@ def _masked(text: str, spans: list[Span]) -> str:
 
 
 def _symbol(character: str) -> int:
-    """All digits are one symbol, as are the two cases of an ASCII letter. Beyond ASCII only the class counts."""
+    """All digits are one symbol. Beyond ASCII only the class counts: capital, other letter, space or sign."""
     if character.isdigit():
         return ord("0")
     if character.isascii():
-        return ord(character.lower())
-    return 128 if character.isalpha() else 129 if character.isspace() else 130
+        return ord(character)
+    return 131 if character.isupper() else 128 if character.isalpha() else 129 if character.isspace() else 130
 
 
 def _excerpts(text: str, labels: Iterable[Span]) -> Iterator[tuple[str, str, list[Span]]]:
