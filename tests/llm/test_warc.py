@@ -7,9 +7,9 @@ import zlib
 import pytest
 
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows, records, rows
-from touchline.llm import frames
-from touchline.llm.captures import assemble_captures, resolve_revisits
+from tests.support import assert_same_rows, records, rows, settings_changed, stored
+from touchline.llm import frames, jobs, warc
+from touchline.llm.captures import assemble_captures, captures_and_members, resolve_revisits
 from touchline.llm.warc import read_records, write_archives
 from touchline.operators.combine import small_table
 
@@ -87,15 +87,43 @@ def test_links_lead_either_way_through_other_records_and_into_other_files(spark,
     assert_same_rows(assembled(spark, tmp_path), expected)
 
 
-def test_a_capture_with_very_many_records_is_spread_over_rows(spark, tmp_path):
-    names = [f"m{n}" for n in range(200)]
-    (tmp_path / "a.warc").write_bytes(record("response", "r") + b"".join(record("metadata", n, "r") for n in names))
-    parts = assembled(spark, tmp_path, part_size=50)
-    assert [part[:3] for part in parts] == [("r", "response", "")] * 4
-    assert sorted(name for part in parts for name in part[3].split()) == sorted(names)
-
-
-def test_damage_is_reported_after_the_sound_records(spark, tmp_path):
+def test_a_capture_with_very_many_records_is_one_row_with_its_members_beside_it(spark, tmp_path):
+    names = sorted(f"m{n}" for n in range(200))
+    linked = b"".join(record("metadata", name, "r") for name in names)
+    (tmp_path / "a.warc").write_bytes(record("response", "r") + linked + record("request", "z", "r"))
+    captures, members = captures_and_members(read_records(spark, str(tmp_path)), nested_records=50)
+    found = captures.select("capture_id", "n_members", "requests.record_id", "metadata.record_id")
+    assert rows(found.toDF(*"abcd")) == [("r", 201, ["z"], names[:49])]
+    assert_same_rows(members.select("capture_id", "record.record_id"), [("r", name) for name in [*names, "z"]])
+
+
+def test_streamed_files_give_the_same_records_as_whole_ones(spark, tmp_path, monkeypatch):
+    payloads = [bytes(range(256)) * 300, b"\r\n\r\n\r", b"", b"\n", record("response", "<inner>")]
+    fetches = small_table(spark, [fetch(*item) for item in enumerate(payloads)], FETCHES)
+    write_archives(fetches, folder := f"{tmp_path}/a b")
+    (tmp_path / "a b/plain.warc").write_bytes(b"".join(record("resource", n) for n in range(300)))
+    whole = sorted(map(repr, rows(read_records(spark, folder))))
+    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", 0)
+    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert len(whole) == 315 and sorted(map(repr, rows(read_records(spark, folder)))) == whole
+
+
+def test_the_samples_pages_come_back_with_their_sizes_and_digests(spark, sample, target):
+    pages, first, expected = sorted(stored(sample, "pages"), key=lambda page: page["page_id"]), {}, []
+    fetches = [fetch(page["page_id"], page["html"] and page["html"].encode()) for page in pages]
+    for _, url, *_, payload, _ in fetches:
+        original = first.setdefault(payload := payload or b"", url)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind = ("response", None) if original == url else ("revisit", original)
+        expected.append((url, len(payload), digest, *kind))
+    found = jobs.archive_and_verify(small_table(spark, fetches, FETCHES), target)
+    columns = "response.url", "payload_bytes", "payload_digest", "response.record_type", "original.response.url AS of"
+    assert_same_rows(found.selectExpr(*columns), expected)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [warc.WHOLE_FILE_BYTES, 0])
+def test_damage_is_reported_after_the_sound_records(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", whole_file_bytes)
     sound = record("response", "r")
     (tmp_path / "cut.warc").write_bytes(sound + sound[:-5])
     (tmp_path / "garbled.warc").write_bytes(sound + b"nonsense")

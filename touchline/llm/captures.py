@@ -4,7 +4,7 @@
 joined by their ids and not by their order.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import salted_join
@@ -16,31 +16,43 @@ MAIN_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
 
 
-def assemble_captures(records: DataFrame, part_size: int = 1000) -> DataFrame:
-    """A row per capture: ``capture_id``, ``part``, the ``response``, and arrays of ``requests`` and ``metadata``.
+def assemble_captures(records: DataFrame, nested_records: int = 1000) -> DataFrame:
+    """The captures of :func:`captures_and_members`."""
+    return captures_and_members(records, nested_records)[0]
 
-    Records are nested with whatever columns they have, so drop the payloads first if they are not needed. A request
-    or metadata record belongs to the response, revisit or resource that it reaches in the fewest links, in a tie the
-    one with the smallest id. If it reaches none, it is a capture without a response. Records of other types, or without
-    an id, are part of no transaction. A repeated response gives a repeated row; other repeated records count once.
-    A capture with over ``part_size`` such records is spread over rows of about that size, numbered by ``part`` from 0.
+
+def captures_and_members(records: DataFrame, nested_records: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """One row per capture, and beside it the ``capture_id`` of every request and metadata ``record``.
+
+    A capture has its ``capture_id``, the ``response``, arrays of ``requests`` and ``metadata``, and ``n_members``, the
+    number of such records. The arrays hold the first ``nested_records`` of these, requests first and then by id; the
+    second table has all. Records are nested with whatever columns they have, so drop the payloads if not needed.
+
+    A request or metadata record belongs to the response, revisit or resource that it reaches in the fewest links, in a
+    tie the one with the smallest id. If it reaches none, it is a capture without a response. Records of other types, or
+    without an id, are part of no transaction. A repeated response gives a repeated row; other repeated records count
+    once. No records give no rows.
     """
     records = materialize(records.where(F.col("record_type").isin(*MAIN_TYPES, *COMPANION_TYPES)))
     nested = records.where("record_id IS NOT NULL").select("record_id", F.struct("*").alias("record"))
     is_main = F.col("record.record_type").isin(*MAIN_TYPES)
     main = nested.where(is_main).toDF("capture_id", "response")
 
-    members = _members(nested, main.select(F.col("capture_id").alias("record_id"), "capture_id"))
-    crowds = lookup(members, ["capture_id"], F.ceil(F.count("*") / part_size).alias("parts")).where("parts > 1")
+    reached = _members(nested, main.select(F.col("capture_id").alias("record_id"), "capture_id"))
+    crowds = lookup(reached, ["capture_id"], F.count("*").alias("crowd")).where(F.col("crowd") > nested_records)
     one_copy = F.min_by("record", F.to_json("record")).alias("record")
-    companions = nested.where(~is_main).groupBy("record_id").agg(one_copy)
-    placed = companions.join(members.join(crowds, "capture_id", "left"), "record_id", "left")
-    part = F.zeroifnull(F.pmod(F.xxhash64("record_id"), "parts")).alias("part")
-    gathered = placed.groupBy(F.struct(F.coalesce("capture_id", "record_id").alias("capture_id"), part).alias("key"))
-    groups = gathered.agg(_of_type("request").alias("requests"), _of_type("metadata").alias("metadata"))
-    captures = main.join(groups.select("key.*", "requests", "metadata"), "capture_id", "full")
-    lists = (F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata"))
-    return captures.select("capture_id", F.zeroifnull("part").alias("part"), "response", *lists)
+    placed = nested.where(~is_main).groupBy("record_id").agg(one_copy).join(reached, "record_id", "left")
+    members = placed.selectExpr("coalesce(capture_id, record_id) AS capture_id", "record")
+
+    # Spark applies this limit in every task before it shuffles.
+    in_order = Window.partitionBy("capture_id").orderBy(F.desc("record.record_type"), "record.record_id")
+    first = members.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= nested_records)
+    lists = _of_type("request").alias("requests"), _of_type("metadata").alias("metadata")
+    groups = first.groupBy("capture_id").agg(*lists)
+    captures = main.join(groups, "capture_id", "full").join(crowds, "capture_id", "left")
+    captures = captures.withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
+    count = F.expr("coalesce(crowd, size(requests) + size(metadata))")
+    return captures.withColumn("n_members", count).drop("crowd"), members
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -48,9 +60,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     revisited = F.when(F.col("response.record_type") == "revisit", F.col("response.refers_to"))
     captures = materialize(captures.drop("original").withColumn("revisited", revisited))
     revisits, others = captures.where("revisited IS NOT NULL"), captures.where("revisited IS NULL")
-    targets = captures.selectExpr("capture_id AS revisited", "part", "struct(response, metadata) AS original")
+    targets = captures.selectExpr("capture_id AS revisited", "struct(response, metadata) AS original")
     wanted = targets.join(revisits.select("revisited").distinct(), "revisited", "left_semi")
-    originals = wanted.groupBy("revisited").agg(F.min_by("original", "part").alias("original"))
+    originals = wanted.groupBy("revisited").agg(F.first("original").alias("original"))
     resolved = salted_join(revisits, originals, "revisited", "capture_id", "left")
     return union_all([others, resolved]).drop("revisited")
 

@@ -12,7 +12,7 @@ from touchline.llm.captures import assemble_captures, resolve_revisits
 from touchline.llm.embedding_dedup import near_duplicate_vectors
 from touchline.llm.pii_patterns import KINDS
 from touchline.llm.vectors import is_finite
-from touchline.llm.warc import read_records
+from touchline.llm.warc import payload_digest, read_records, write_archives
 from touchline.llm.whitening import fit_whitening, identity_error, whiten
 
 __all__ = [
@@ -45,6 +45,23 @@ def archive_captures(spark: SparkSession, source: str) -> DataFrame:
     return resolve_revisits(assemble_captures(read_records(spark, source)))
 
 
+def archive_and_verify(fetches: DataFrame, folder: str) -> DataFrame:
+    """Archive fetches in a new folder and read them back as captures, with the size and digest of each payload.
+
+    Both are those of the bytes that were read, for a revisit from its original. Metadata records keep their ``fields``.
+    """
+    write_archives(fetches, folder, min_revisit_bytes=0)
+    digested = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.when(F.col("record_type") == "response", payload_digest("payload")),
+        "fields": F.when(F.col("record_type") == "metadata", F.col("payload").cast("string")),
+    }
+    records = read_records(fetches.sparkSession, folder).withColumns(digested).drop("payload", "path", "headers")
+    whole = F.coalesce("original.response", "response")
+    captures = resolve_revisits(assemble_captures(records))
+    return captures.withColumns({name: whole[name] for name in ("payload_bytes", "payload_digest")})
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Name the language of every document. A quarter of them is held out from learning, to judge the model by."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
@@ -130,7 +147,8 @@ def whitened_embeddings(spark: SparkSession, source: str, components: int = 32)
     sums = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
     totals, n = F.lit([total for _, total in sorted(sums)]).cast("array<long>"), F.lit(model.count).cast("long")
     offsets = F.zip_with("x", totals, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
-    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda so_far, by: F.try_add(so_far, F.try_multiply(by, by)))
+    zero = F.lit(0).cast("long")
+    deviation = F.aggregate(offsets, zero, lambda so_far, by: F.try_add(so_far, F.try_multiply(by, by)))
     whitened = whiten(vectors.withColumn("deviation", deviation), model, components, "x")
     return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",

@@ -6,22 +6,32 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from touchline.llm.frames import expand, sized_join
+from touchline.session import session_with
 from touchline.sources import files
 from touchline.workspace import materialize
 
 DAMAGED = "damaged"
+WHOLE_FILE_BYTES = 32 << 20
 RECORDS = """path string, record_id string, record_type string, concurrent_to array<string>, refers_to string,
     url string, headers map<string, string>, http_head string, payload binary"""
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _ORIGINAL_BYTES = 128
+_RECORDS_AT_ONCE = 64
+# All but the last byte of what ends a record's head and its block.
+_SEPARATOR = "\r\n\r"
 _FIELD = re.compile(r"^([^\s:]+):(.*(?:\n[ \t].*)*)", re.MULTILINE)
 _HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 
@@ -63,14 +73,29 @@ def write_archives(fetches: DataFrame, folder: str, min_revisit_bytes: int = 0,
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per record of the ``.warc`` and ``.warc.gz`` files under a folder, each of which must be under 2 GB.
+    """A row per record of the ``.warc`` and ``.warc.gz`` files under a folder. No files give no rows.
 
     ``headers`` has the fields without a column of their own, by lower-case name. An HTTP message is split into
     ``http_head`` and ``payload``; any other block is all payload. Where a file is cut off or garbled, the records
     before that place are followed by one of the type ``damaged``.
+
+    A file may have any size, and a record up to 2 GB. A file over ``WHOLE_FILE_BYTES`` is streamed through its task,
+    and may lose to damage the record just before it.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return expand(reader.load(folder).select("path", "content"), _file_records, RECORDS)
+    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    large = F.col("length") > WHOLE_FILE_BYTES
+    found = spark.read.format("binaryFile").load(folder, **options).withColumn("path", F.col("_metadata.file_path"))
+    records = expand(found.where(~large).select("path", "content"), _file_records, RECORDS)
+    if found.where(large).isEmpty():
+        return records
+    # The text source unpacks a file as it goes. These settings give each file, unsplit, a task of its own.
+    unsplit = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "1t")
+    reader = session_with(spark, unsplit).read.options(**options, lineSep=_SEPARATOR, ignoreCorruptFiles=True)
+    text = reader.text(folder).where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+    parts = text.selectExpr("_metadata.file_path", "binary(value)")
+    streamed = materialize(parts.mapInArrow(partial(_streamed_records, to_arrow_type(records.schema)), RECORDS))
+    unread = found.where(large).select("path").join(streamed.select("path").distinct(), "path", "left_anti")
+    return records.union(streamed).union(expand(unread, lambda path: [_damage(path, "Nothing is readable.")], RECORDS))
 
 
 def _base32(sha1: Column) -> Column:
@@ -126,14 +151,49 @@ def _http_head(head: str) -> bytes:
 
 def _file_records(path: str, content: bytes) -> Iterator[tuple]:
     stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+    return _records(path, gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream)
+
+
+def _streamed_records(record_type: pa.DataType, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
+    for path, parts in groupby(rows, itemgetter(0)):
+        stream = io.BufferedReader(_Rejoined(part.as_py() for _, part in parts))
+        for some in batched(_records(path, stream), _RECORDS_AT_ONCE):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, record_type))
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file, from the parts between its separators.
+
+    Where Spark cannot unpack a file, the parts just stop. A sound file's last part ends its last record's blank line.
+    """
+
+    def __init__(self, parts: Iterator[bytes]):
+        self.parts, self.last = parts, next(parts)
+        self.held = io.BytesIO(self.last)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self.held.readinto(buffer)) and (part := next(self.parts, None)) is not None:
+            self.last, self.held = part, io.BytesIO(_SEPARATOR.encode() + part)
+        if not size and (not self.last or self.last.strip(b"\r\n")):
+            raise EOFError("The file ends within a record.")
+        return size
+
+
+def _records(path: str, stream: io.BufferedIOBase) -> Iterator[tuple]:
     try:
         while line := stream.readline():
             if line.strip():
                 yield path, *_read_record(line, stream)
     except (EOFError, OSError, ValueError, zlib.error) as error:
-        yield path, None, DAMAGED, [], None, None, {"error": str(error)}, None, None
+        yield _damage(path, str(error))
+
+
+def _damage(path: str, error: str) -> tuple:
+    return path, None, DAMAGED, [], None, None, {"error": error}, None, None
 
 
 def _read_record(version: bytes, stream: io.BufferedIOBase) -> tuple:
