@@ -1,11 +1,13 @@
+import math
 import re
+from collections import Counter, defaultdict
 from html import unescape
 
 import pytest
 
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, rows, stored
-from touchline.llm import frames, jobs
+from touchline.llm import frames, jobs, style_tree
 from touchline.llm.outline import read_outline
 from touchline.llm.style_tree import extract_main_text
 from touchline.operators.combine import small_table
@@ -73,6 +75,72 @@ def test_bare_pages_lose_an_occasional_notice_and_their_comments(spark):
     assert texts_of(spark, htmls) == articles
 
 
+def test_parts_of_an_article_whose_names_only_sound_like_noise_go_only_if_the_site_repeats_them(spark):
+    def lines(n):
+        return [f"Title {n}", f"{prose(30, n)} at {n}.50 each", "Social impact", "Related work", prose(20, -n - 1)]
+
+    def page(n, tag):
+        title, text, heading, related, more = lines(n)
+        priced = text.replace(f"{n}.50", f"<span class='share-price'>{n}.50</span>")
+        return (
+            f"<{tag}><h1>{title}</h1><p>{priced}<span class='ad'>Buy</span><h2 id='social-impact'>{heading}</h2>"
+            f"<section id='related-work'><h2>{related}</h2><p>{more}</section>"
+            f"<div class='social-plea'>{prose(12, n % 4)}</div></{tag}>"
+        )
+
+    htmls = [page(n, ["article", "div"][n // 20]) for n in range(40)]
+    assert texts_of(spark, htmls) == ["\n".join(lines(n)) for n in range(40)]
+
+
+def test_entropies_and_importances_equal_those_of_a_merged_tree(spark):
+    htmls = [
+        f"<div class=a>{prose(9, n % 3)}</div><div class=b><p>{prose(20, n)}<p>{prose(7, n % 2)}"
+        + f"<div class=c>{prose(5, n // 4)}</div>" * (n % 3 > 0)
+        for n in range(12)
+    ]
+    pages, (layouts, blocks, contents) = list(map(read_outline, htmls)), (defaultdict(Counter) for _ in range(3))
+
+    def children(page, node):
+        return [child for child, parent in enumerate(page.parents) if child and parent == node]
+
+    for page in pages:
+        for node, path in enumerate(page.paths):
+            layouts[path][tuple(page.paths[child] for child in children(page, node))] += 1
+            blocks[path].update(own := {block for block, owner in zip(page.blocks, page.owners) if owner == node})
+            contents[path].update([frozenset(own)] if own else [])
+
+    def measures(path):
+        seen, volumes = layouts[path].total(), [(n * len(block), math.log(n)) for block, n in blocks[path].items()]
+        whole = sum(size for size, _ in volumes)
+        content = sum(size * entropy for size, entropy in volumes) / whole if volumes else None
+        layout = -sum(n / seen * math.log(n / seen) for n in layouts[path].values())
+        return seen, len(layouts[path]), layout, content, len(contents[path]) / seen if volumes else None
+
+    def variety(path):
+        seen, _, _, content, novelty = measures(path)
+        return 0 if content is None else min(1 - content / scale, 1 - (1 - novelty) * seen / len(pages))
+
+    def weighed(page, node):
+        """The characters in a branch, and its importance."""
+        _, styles, layout, *_ = measures(page.paths[node])
+        own = sum(len(block) for block, owner in zip(page.blocks, page.owners) if owner == node)
+        parts = [(own, variety(page.paths[node]) / most), *(weighed(page, one) for one in children(page, node))]
+        chars, inherited = sum(size for size, _ in parts), style_tree.ATTENUATION**styles
+        return chars, (1 - inherited) * layout / scale + inherited * sum(size * worth for size, worth in parts) / chars
+
+    features = [(0, own) for _, own in style_tree._observe(htmls)]
+    observed = small_table(spark, features, "site long, features array<struct<path: long, feature: long, chars: int>>")
+    paths = observed.selectExpr("site", "explode(features.path) AS path")
+    nodes = paths.selectExpr("path", "xxhash64(site, path) AS node")
+    tree = dict(rows(style_tree.style_tree(observed).join(nodes, "node").select("path", "measures")))
+    assert all(tuple(tree[path].values()) == pytest.approx(measures(path), abs=1e-5) for path in layouts)
+    scale = math.log(len(pages))
+    for page in pages:
+        most = max(map(variety, page.paths))
+        found = style_tree._importances(page, [tree[path] for path in page.paths], [True] * len(page.blocks))
+        assert found == pytest.approx([weighed(page, node)[1] for node in range(len(page.paths))], abs=1e-5)
+
+
 def test_copies_keep_their_article(spark):
     def page(n, body):
         return f"<div class='ad'>{prose(9, n)}</div><article><h1>Title</h1><p>{body}</article>"
@@ -92,10 +160,22 @@ def test_odd_rows(spark):
     assert texts_of(spark, []) == []
 
 
+def article_of(html):
+    blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", html)[1])
+    return "\n".join(filter(None, (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+
+
 def test_the_samples_articles_come_out_exactly(spark, medium):
-    expected = []
-    for page in stored(medium, "pages"):
-        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(filter(None, (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
-        expected.append((page["page_id"], page["url"], text, len(text)))
-    assert_same_rows(jobs.main_texts(spark, medium), expected)
+    expected = [(page["page_id"], page["url"], article_of(page["html"])) for page in stored(medium, "pages")]
+    assert_same_rows(jobs.main_texts(spark, medium), [(*page, len(page[2])) for page in expected])
+
+
+def test_the_tree_alone_finds_the_articles_of_the_samples_largest_site(spark, large):
+    pages = stored(large, "pages")
+    [(host, _)] = Counter(page["url"].split("/")[2] for page in pages).most_common(1)
+    htmls = [page["html"] for page in pages if page["url"].split("/")[2] == host]
+    telling = r"<(/?)(nav|article|footer|div class=.*?)>"
+    neutral = [re.sub(telling, r"<\1div>", html).replace("h1>", "p>") for html in htmls]
+    articles = list(map(article_of, htmls))
+    assert texts_of(spark, neutral) == articles
+    assert not set(texts_of(spark, neutral, "https://site{}.example/")) & set(articles)

@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 import xxhash
 
-NOISE, PLAIN, MAIN, ARTICLE = -1, 0, 1, 2
+NOISE, SUSPECT, PLAIN, MAIN, ARTICLE = -2, -1, 0, 1, 2
 
 # HTML's elements by how they affect the text.
 _PROSE = set("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _TABLE_PARTS = set("tbody td tfoot th thead tr".split())
 _NOISE_TAGS = set("aside dialog footer form header menu nav".split())
 _GROUPS = set("article center details div dl fieldset figure hgroup main ol section table ul".split())
@@ -31,6 +32,12 @@ _NOISE_WORDS = set(
     popup promo related replies share sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _MAIN_WORDS = set("article body content entry main post story".split())
+# Words that name only a place, a shape or a kind of item, and so leave a noise word beside them its meaning.
+_LAYOUT_WORDS = _MAIN_WORDS | set(
+    """area articles author bar block bottom box btn button buttons col column container form global icons inline inner
+    item items js left link links list media meta module outer page panel posts primary reader right row secondary
+    section site slot stories text thread tools top unit user wrap wrapper""".split()
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -129,10 +136,13 @@ class _Reader:
             self.text(" " * (tag == "br"))
             return
         attributes = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(raw_attributes.lower())}
-        names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-        words = re.findall("[a-z]+", _STATE_CLASS.sub("", names)) if names else []
+        # A heading's id only repeats its text, for links to point at.
+        naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+        names = " ".join(attributes[name] for name in naming if name in attributes)
+        names = [re.findall("[a-z]+", name) for name in _STATE_CLASS.sub("", names).split()] if names else []
+        words = sum(names, [])
         _, block, node, unread, linked, within = self.stack[-1]
-        role = PLAIN if block == "pre" else _role(tag, words, within)
+        role = PLAIN if block == "pre" else _role(tag, names, words, within)
         unread |= tag in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         if tag not in _BLOCKS:
             unread, linked = unread or role == NOISE, linked or "href" in attributes
@@ -161,11 +171,15 @@ class _Reader:
         return len(self.labels)
 
 
-def _role(tag: str, words: list[str], within: int) -> int:
-    """What the markup says an element is. An article's own header holds its title and is no noise."""
+def _role(tag: str, names: list[list[str]], words: list[str], within: int) -> int:
+    """What the markup says an element is. An article's own header holds its title and is no noise.
+
+    A name such as ad-slot says noise. One such as share-price may be about anything, and only raises a suspicion.
+    """
     marks = _NOISE_WORDS.intersection(words) | _NOISE_TAGS & {tag}
     if marks and not (marks == {"header"} and within > PLAIN):
-        return NOISE
+        plain_names = (name for name in names if _NOISE_WORDS >= set(name) - _LAYOUT_WORDS)
+        return NOISE if tag in _NOISE_TAGS or not all(map(_NOISE_WORDS.isdisjoint, plain_names)) else SUSPECT
     if tag == "article":
         return ARTICLE
     return MAIN if tag == "main" or tag in _GROUPS and words and _MAIN_WORDS.issuperset(words) else PLAIN

@@ -18,12 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import annotate, expand, salted_join, sized_join
-from touchline.llm.outline import ARTICLE, MAIN, NOISE, Outline, read_outline, text_hash
+from touchline.llm.outline import ARTICLE, MAIN, NOISE, SUSPECT, Outline, read_outline, text_hash
 from touchline.workspace import materialize
 
 # How much a node's importance owes to its descendants, for each layout that it is seen in.
 ATTENUATION = 0.9
+# What is left of the importance of a branch that its markup speaks against.
+MARKUP_WEIGHTS = {NOISE: 0.25, SUSPECT: 0.7}
 _NODE_BYTES = 64
+# In the place of a block's characters, these mark the features of a whole container.
+_LAYOUT, _CONTENT = 0, -1
 
 _OUTLINE = """paths array<long>, parents array<int>, roles array<int>,
     blocks array<string>, owners array<int>, unlinked array<int>, titles array<boolean>"""
@@ -34,16 +38,19 @@ def style_tree(observed: DataFrame) -> DataFrame:
 
     ``layout_entropy`` is that of the node's ``layouts``, the sequences of its children, over its ``pages``.
     ``content_entropy`` is that of a block of text over the pages that have it, averaged by length. Both are in nats.
+    ``novelty`` is the node's number of different contents per page that fills it, which shows rotating text sooner.
     """
     features = observed.select("site", F.inline("features")).withColumn("node", F.xxhash64("site", "path"))
     counts = features.groupBy("node", "feature", "chars").agg(F.count("*").alias("n"))
-    layouts = F.when(F.col("chars") == 0, F.col("n"))
-    pages, volume = F.sum(layouts), F.col("n") * F.col("chars")
+    layouts = F.when(F.col("chars") == _LAYOUT, F.col("n"))
+    pages, volume = F.sum(layouts), F.col("n") * F.greatest("chars", F.lit(0))
+    contents = F.when(F.col("chars") == _CONTENT, F.col("n"))
     measures = F.struct(
         pages.alias("pages"),
         F.count(layouts).alias("layouts"),
         F.round(F.log(pages) - F.sum(layouts * F.log("n")) / pages, 6).alias("layout_entropy"),
         F.round(F.try_divide(F.sum(volume * F.log("n")), F.sum(volume)), 6).alias("content_entropy"),
+        F.try_divide(F.count(contents), F.sum(contents)).alias("novelty"),
     )
     return counts.groupBy("node").agg(measures.alias("measures"))
 
@@ -53,7 +60,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 
     A branch is removed if its importance is under ``threshold`` times that of the page's most varied text, so a site
     of copies keeps its article. Null or empty html gives the empty text. A page whose url has no host is a site of its
-    own. Repeated rows each count and each come back. Other columns are ignored.
+    own. Pages of any length are read whole. Of equally full containers the first is taken for the article. Repeated
+    rows each count and each come back, and no pages give no rows. Other columns are ignored.
     """
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
     site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("html")).alias("site")
@@ -78,13 +86,17 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 
 
 def _observe(texts: list[str]) -> Iterator[tuple]:
-    """Each page's paths, and its features: every container's layout, with no characters, and its different blocks."""
+    """Each page's paths, and its features: every container's layout, its whole content and its different blocks."""
     for page in map(read_outline, texts):
         layouts = [0] * len(page.paths)
         for path, parent in zip(page.paths[1:], page.parents[1:]):
             layouts[parent] = text_hash(str(path), layouts[parent])
         blocks = {(page.paths[owner], text_hash(block), len(block)) for block, owner in zip(page.blocks, page.owners)}
-        yield page.paths, [*((path, layout, 0) for path, layout in zip(page.paths, layouts)), *blocks]
+        contents = Counter()
+        for path, block, _ in blocks:
+            contents[path] ^= block
+        wholes = [(path, layout, _LAYOUT) for path, layout in zip(page.paths, layouts)]
+        yield page.paths, [*wholes, *((path, content, _CONTENT) for path, content in contents.items()), *blocks]
 
 
 def _branch_sums(page: Outline, per_block: list) -> list:
@@ -101,11 +113,15 @@ def _importances(page: Outline, measures: list[dict], left: list[bool]) -> list[
     """Each container's composite importance: that of its layout, blended with the mean of all that it holds.
 
     Content is measured against the most varied container that has blocks ``left``, or has text only on other pages.
-    Entropy is scaled by all pages that have the container's parent, so a part that a few copies share is no template.
+    Measures are scaled by all pages that have the container's parent, so a part that a few copies share is no template.
     """
     scales = [math.log(max(measures[parent]["pages"], 2)) for parent in page.parents]
-    entropies = enumerate(node["content_entropy"] for node in measures)
-    variety = {node: max(1 - entropy / scales[node], 1e-3) for node, entropy in entropies if entropy is not None}
+    shares = [own["pages"] / measures[parent]["pages"] for own, parent in zip(measures, page.parents)]
+    variety = {
+        node: max(min(1 - own["content_entropy"] / scales[node], 1 - (1 - own["novelty"]) * shares[node]), 1e-3)
+        for node, own in enumerate(measures)
+        if own["content_entropy"] is not None
+    }
     most = max(map(variety.get, [*compress(page.owners, left), *variety.keys() - page.owners]), default=1)
     chars = _branch_sums(page, list(map(len, page.blocks)))
     held, importances = [0.0] * len(chars), [0.0] * len(chars)
@@ -122,22 +138,24 @@ def _importances(page: Outline, measures: list[dict], left: list[bool]) -> list[
 def _main_blocks(page: Outline, measures: list[dict], threshold: float) -> Iterator[str]:
     """The blocks that are left when the noisy branches are gone.
 
-    A branch is noisy if neither it nor any descendant is important, or if it is marked so, unless the mark is on a
-    wrapper around the title and most of the text.
+    A branch is noisy if neither it nor any descendant is important. Links and markup weigh its importance down, unless
+    the mark is on a wrapper around the title and most of the text.
     """
     sizes = list(map(len, page.blocks))
     chars, unlinked, titles = (_branch_sums(page, values) for values in (sizes, page.unlinked, page.titles))
-    wrappers = (title and 2 * prose > unlinked[0] for title, prose in zip(titles, unlinked))
-    noise = _blocks_under(page, [role == NOISE and not wraps for role, wraps in zip(page.roles, wrappers)])
-    left = [not marked for marked in noise]
-    left = _article(page, left) or left
+    weights = [1.0] * len(chars)
+    for node, (parent, role) in enumerate(zip(page.parents, page.roles)):
+        wraps = titles[node] and 2 * unlinked[node] > unlinked[0]
+        weights[node] = min(weights[parent], 1 if wraps else MARKUP_WEIGHTS.get(role, 1))
+    unmarked = [weights[owner] > MARKUP_WEIGHTS[NOISE] for owner in page.owners]
 
     important = [False] * len(chars)
-    for node, importance in reversed(list(enumerate(_importances(page, measures, left)))):
+    importances = _importances(page, measures, _article(page, unmarked) or unmarked)
+    for node, importance in reversed(list(enumerate(importances))):
         prose = 1 if titles[node] else min(1.5 * unlinked[node] / max(chars[node], 1), 1)
-        important[node] |= prose * importance >= threshold
+        important[node] |= weights[node] * prose * importance >= threshold
         important[page.parents[node]] |= important[node]
-    left = [stays and important[node] for stays, node in zip(left, page.owners)]
+    left = [important[node] for node in page.owners]
     return compress(page.blocks, _article(page, left) or _around_title(page, left))
 
 
