@@ -36,10 +36,12 @@ def audited_by_hand(docs, labels):
         for order in map("".join, permutations("ABCDE")):
             left = own
             for step, letter in enumerate(order, 1):
-                gone, left = [doc_id for doc_id, fails in left if letter in fails], [doc for doc in left if letter not in doc[1]]
+                gone = [doc_id for doc_id, fails in left if letter in fails]
+                left = [doc for doc in left if letter not in doc[1]]
                 failing = [fails for _, fails in own if letter in fails]
                 lost = (sum(doc_id in labelled for doc_id in gone) for labelled in (good, toxic))
-                steps.append((order, step, len(left), len(gone), len(failing) - len(gone), failing.count({letter}), *lost))
+                redundant = len(failing) - len(gone)
+                steps.append((order, step, len(left), len(gone), redundant, failing.count({letter}), *lost))
                 shapley[letter] += len(gone)
         yield from ((part, order, step, *counts, shapley[order[step - 1]]) for order, step, *counts in steps)
 
@@ -88,7 +90,8 @@ def test_thresholds_and_odd_rows(spark):
     docs = [*((n + 9002 * (n > 7), text, "aa" if n % 3 else "") for n, text in enumerate(texts)), *odd_rows()]
     labels = [(1, 1, 0), (1, 1, 1), (3, None, 1), (9004, 1, None), (None, 1, 1), (77, 1, 1)]
     table = with_clashing_columns(documents(spark, docs))
-    found = audit_filters(table, with_clashing_columns(small_table(spark, labels, LABELS)), F.coalesce("lang", F.lit("")))
+    marks = with_clashing_columns(small_table(spark, labels, LABELS))
+    found = audit_filters(table, marks, F.coalesce("lang", F.lit("")))
     assert_same_rows(found, audited_by_hand([doc[:3] for doc in docs], labels))
 
 

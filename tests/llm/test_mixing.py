@@ -1,9 +1,11 @@
+import re
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, runs_python, with_clashing_columns
-from tests.support import assert_same_rows, records, rows
+from tests.support import assert_same_rows, records, rows, stored
 from touchline.llm import frames, jobs
 from touchline.llm.mixing import cyclic_weights, emit_copies, plan_mix
 from touchline.operators.combine import small_table
@@ -64,3 +66,22 @@ def test_the_sample_is_mixed_to_one_and_a_half_times_its_size(spark, large):
     assert all(doc["taken"] in (0, doc["size"], 2 * doc["size"]) for doc in mix)
     taken = {source: sum(doc["taken"] for doc in mix if doc["source"] == source) for source in targets}
     assert taken == pytest.approx(targets, rel=0.15)
+
+
+def test_sizes_and_targets_equal_those_of_resharing_step_by_step(spark, sample):
+    docs, totals = stored(sample, "documents"), Counter()
+    sizes = [len(re.findall(r"[^\x20\x09-\x0D]+", doc["text"] or "")) for doc in docs]
+    for doc, size in zip(docs, sizes):
+        totals[doc["source"]] += size
+    shares, targets = dict(zip(sorted(totals, key=lambda source: (source is None, source)), cycle([5, 2, 1]))), {}
+    while True:
+        level = (1.5 * sum(sizes) - sum(targets.values())) / sum(shares.values())
+        if not (full := [source for source in shares if level * shares[source] > 2 * totals[source]]):
+            break
+        targets |= {source: 2.0 * totals[source] for source in full if shares.pop(source)}
+    assert targets
+    targets |= {source: level * share for source, share in shares.items()}
+    mix = jobs.source_mix(spark, sample)
+    expected = [(doc["doc_id"], size, totals[doc["source"]], targets[doc["source"]]) for doc, size in zip(docs, sizes)]
+    assert_same_rows(mix.select("doc_id", "size", "source_size", "target"), expected)
+    assert mix.where("abs(copies - try_divide(target, source_size)) >= 1").isEmpty()

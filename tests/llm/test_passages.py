@@ -152,7 +152,8 @@ def test_copies_among_templates_are_found_as_a_search_of_all_pairs_finds_them(sp
         header, footer = (prose(ends, (template, end)).split() for end in ("header", "footer"))
         bodies = [prose(40, (template, n)) for n in range(uses)]
         for n, body in enumerate(bodies[1:]):
-            bodies.append(edited(body, *(pick.sample(range(40), pick.randint(6, 22)) if n % 2 else [*range(0, 40, 4), 39])))
+            places = pick.sample(range(40), pick.randint(6, 22)) if n % 2 else [*range(0, 40, 4), 39]
+            bodies.append(edited(body, *places))
         texts += [[*header, *body.split(), *footer] for body in bodies]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     found = sorted(rows(cut_repeated_passages(docs)))

@@ -17,10 +17,11 @@ def folder(spark, tmp_path):
 
 def test_each_stage_takes_out_only_its_own_cases(spark, folder):
     clean = [(n, prose(80, n, lang), lang, f"source {n % 3}") for n, lang in enumerate(["aa", "bb"] * 30)]
-    # The address is made up for the test.
+    # The address and the credentials are made up for the test.
     private = f"{prose(40, 'before')} kari.7@mail.example {prose(40, 'after')}"
     cases = [(100, prose(80, 1, "cc"), None), (101, prose(5000, "copy")), (102, edited(prose(5000, "copy"), 7))]
     cases += [(103, f"{prose(40, 'leak')} {ITEM}"), (104, private)]
+    cases += [(105, f"😀 {prose(40, 'login')} token: {'c0ffee' * 4} {prose(40, 'key')} AKIA{'X7' * 8}.")]
     docs = with_clashing_columns(documents(spark, clean + cases + odd_rows()))
     types, left, gone = docs.dtypes, {row[0] for row in clean + cases}, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -32,6 +33,8 @@ def test_each_stage_takes_out_only_its_own_cases(spark, folder):
     masked = private.replace("kari.7@mail.example", "[EMAIL]")
     kept = rows(docs.select("doc_id", "text", "n_chars"))
     assert {(104, masked, len(masked)), *((n, text, len(text)) for n, text, *_ in clean)} <= set(kept)
+    masked = f"😀 {prose(40, 'login')} [SECRET] {prose(40, 'key')} [SECRET]."
+    assert (105, masked, len(masked)) in kept
     assert len(kept) == len(set(kept)) and {9003, 9004, None} <= {row[0] for row in kept}
 
     mixed = records(corpus_pipeline.mix_sources(spark, docs, folder))

@@ -17,7 +17,8 @@ def test_the_job_equals_the_eigenvectors_of_the_exact_covariance(spark, sample):
     variances, axes = (part[..., ::-1] for part in np.linalg.eigh(offsets.T @ offsets / n**3))
     expected = offsets / n @ axes[:, :32] / np.sqrt(variances[:32])
 
-    table = jobs.whitened_embeddings(spark, sample).toArrow().sort_by([("vec_id", "ascending"), ("component", "ascending")])
+    order = [("vec_id", "ascending"), ("component", "ascending")]
+    table = jobs.whitened_embeddings(spark, sample).toArrow().sort_by(order)
     found = {name: table[name].to_numpy().reshape(n, 32) for name in table.column_names}
     assert (found["vec_id"].T == [row["vec_id"] for row in usable]).all() and (found["n"] == n).all()
     assert (found["component"] == np.arange(1, 33)).all() and (found["deviation"].T == (offsets**2).sum(axis=1)).all()
@@ -42,7 +43,8 @@ def test_data_that_a_covariance_matrix_cannot_resolve_is_whitened(spark):
 
 def test_odd_rows_repeats_ties_and_a_constant_dimension(spark):
     square = [[1, 0, 0.1], [-1, 0, 0.1], [0, 1, 0.1], [0, -1, 0.1]] * 2
-    table = with_clashing_columns(embeddings(spark, [*enumerate(UNUSABLE), *((None, v, None) for v in square)], "double"))
+    vectors = [*enumerate(UNUSABLE), *((None, v, None) for v in square)]
+    table = with_clashing_columns(embeddings(spark, vectors, "double"))
     model = fit_whitening(table)
     assert model.count == 8 and model.variances == pytest.approx([0.5, 0.5])
     found = whiten(table, model)

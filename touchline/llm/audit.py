@@ -53,12 +53,14 @@ def audit_filters(
     texts = docs.select(F.col("doc_id").cast("long"), part.alias("part"), whole_text().alias("text"))
     # Behind a generator the words are split once, however many filters use them.
     worded = texts.withColumn("words", F.explode(F.array(spaced_words())))
-    failures = reduce(add, (F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(filters.values())), F.lit(0))
+    bits = (F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(filters.values()))
+    failures = reduce(add, bits, F.lit(0))
     judged = worded.select("doc_id", F.xxhash64("text").alias("text_hash"), "part", failures.alias("failures"))
 
     copies = lookup(later_copies(texts, trie_bytes), ["doc_id", "text_hash"], F.lit(1 << len(filters)).alias("copy"))
     marks = (F.bool_or(F.col(name).cast("int") == 1).alias(name) for name in ("quality", "toxic"))
-    marked = judged.join(copies, ["doc_id", "text_hash"], "left").join(lookup(labels, ["doc_id"], *marks), "doc_id", "left")
+    flagged = judged.join(copies, ["doc_id", "text_hash"], "left")
+    marked = flagged.join(lookup(labels, ["doc_id"], *marks), "doc_id", "left")
     masks = marked.groupBy("part", (F.col("failures") + F.zeroifnull("copy")).alias("mask")).agg(
         F.count("*").alias("docs"), F.count_if("quality").alias("good"), F.count_if("toxic").alias("toxic")
     )

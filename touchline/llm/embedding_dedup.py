@@ -1,7 +1,7 @@
 """Groups of near-duplicate embeddings, by a similarity join over an inverted multi-index.
 
 1. Equal vectors of one label become one weighted point.
-2. The index is fitted on a sample. How many cells a point visits is set so that a target share of neighbours is reached:
+2. The index is fitted on a sample. A point visits as many cells as it takes to reach a target share of neighbours:
    of made-up ones at the very threshold, and of the true ones of some points, which a scan of all points finds.
 3. Every point lives in its nearest cell and visits the nearest ones. A pair is looked at from its lower cell only, so
    no link is counted twice. Tasks get bounded tiles of residents and visitors, verify each candidate by its exact
@@ -72,7 +72,8 @@ def near_duplicate_vectors(rows: DataFrame, search: Search = Search(), label: Co
     """
     usable = is_finite("embedding") & F.exists("embedding", lambda entry: entry != 0) & F.isnotnull(label)
     digest = F.struct(*(F.xxhash64(F.lit(seed), label, "embedding").alias(f"half{seed}") for seed in range(2)))
-    keyed = rows.select("vec_id", F.when(usable, digest), label, "embedding").toDF("vec_id", "digest", "label", "vector")
+    keyed = rows.select("vec_id", F.when(usable, digest), label, "embedding")
+    keyed = keyed.toDF("vec_id", "digest", "label", "vector")
     kinds = (F.first(name).alias(name) for name in ("label", "vector"))
     points = keyed.where("digest IS NOT NULL").groupBy("digest")
     points = points.agg(*kinds, F.count("*").alias("weight"), F.min("vec_id").alias("first_id"))
@@ -100,12 +101,12 @@ def near_duplicate_vectors(rows: DataFrame, search: Search = Search(), label: Co
 
 def fit_index(points: DataFrame, largest_label: int, search: Search) -> tuple[MultiIndex, int, float]:
     """An index for the points, how many cells each must visit for the target recall, and the recall measured then."""
-    drawn = points.orderBy("digest").limit(search.sample_rows).select("vector", "node", F.xxhash64("label").alias("label"))
-    drawn = drawn.toArrow()
+    columns = "vector", "node", F.xxhash64("label").alias("label")
+    drawn = points.orderBy("digest").limit(search.sample_rows).select(*columns).toArrow()
     sample = unit_rows(as_matrix(drawn["vector"]))
     index = MultiIndex.fit(sample, min(math.isqrt(largest_label // search.cell_rows) + 1, MAX_CODES))
     queries = [np.asarray(column)[: search.query_rows] for column in (sample, drawn["node"], drawn["label"])]
-    hashed = points.select("vector", "node", F.xxhash64("label").alias("label"))
+    hashed = points.select(*columns)
     scanned = hashed.mapInArrow(partial(_true_visits, index, search.min_cosine, *queries), "visits long, pairs long")
     true = scanned.groupBy("visits").agg(F.sum("pairs")).toArrow()
 
@@ -117,7 +118,7 @@ def fit_index(points: DataFrame, largest_label: int, search: Search) -> tuple[Mu
 
 
 def _search(points: DataFrame, search: Search) -> tuple[DataFrame, float]:
-    """What the points of one length find, as rows of ``node``, a part of its ``links`` and a ``root`` that it reaches."""
+    """What the points of one length find: a ``node``, a part of its ``links`` and a ``root`` that it reaches."""
     labels = materialize(points.groupBy("label").count())
     index, visits, recall = fit_index(points, labels.agg(F.max("count")).first()[0], search)
     # A label's cells are cut into stretches that have about a tile's residents.
@@ -133,7 +134,8 @@ def _search(points: DataFrame, search: Search) -> tuple[DataFrame, float]:
     residents = residents.withColumn("place", F.struct("label", stretch_of(F.col("home")).alias("part")))
     visitors = located.withColumn("part", F.explode(F.array_distinct(F.transform("cells", stretch_of))))
     in_part = F.filter("cells", lambda cell: stretch_of(cell) == F.col("part"))
-    met = materialize(_meet(residents, visitors.withColumns({"cells": in_part, "place": F.struct("label", "part")}), search))
+    visitors = visitors.withColumns({"cells": in_part, "place": F.struct("label", "part")})
+    met = materialize(_meet(residents, visitors, search))
     if balls.isEmpty():
         return met.drop("undecided"), recall
 
@@ -154,7 +156,8 @@ def _with_balls(located: DataFrame, search: Search) -> tuple[DataFrame, DataFram
     A ball's centre is a point of the cell that a hash picks, so most likely one of the copies that crowd it.
     """
     placed = located.withColumn("cell", F.struct("label", "home"))
-    crowded = placed.groupBy("cell").agg(F.min_by("node", F.xxhash64("vector")).alias("node"), F.count("*").alias("size"))
+    picked = F.min_by("node", F.xxhash64("vector")).alias("node")
+    crowded = placed.groupBy("cell").agg(picked, F.count("*").alias("size"))
     crowded = materialize(crowded.where(F.col("size") > search.crowd_rows).select("node"))
     centres = placed.join(crowded, "node", "left_semi").withColumn("node", -1 - F.col("node"))
     if crowded.isEmpty():
@@ -166,10 +169,12 @@ def _with_balls(located: DataFrame, search: Search) -> tuple[DataFrame, DataFram
         return pa.array(np.arccos(cosines.clip(-1, 1)) + _ANGLE_SLACK)
 
     facts = centres.selectExpr("cell", "node AS ball", "vector AS centre")
-    near = _with_facts(placed, facts, "cell", "left").withColumn("angle", angle("vector", F.coalesce("centre", "vector")))
+    paired = _with_facts(placed, facts, "cell", "left")
+    near = paired.withColumn("angle", angle("vector", F.coalesce("centre", "vector")))
     inside = F.when(F.col("angle") <= math.acos(search.min_cosine) / 2, F.col("ball"))
     near = materialize(near.withColumn("ball", inside).drop("cell", "centre"))
-    sizes = near.groupBy(F.col("ball").alias("node")).agg(F.sum("weight").alias("weight"), F.max("angle").alias("radius"))
+    by_ball = near.groupBy(F.col("ball").alias("node"))
+    sizes = by_ball.agg(F.sum("weight").alias("weight"), F.max("angle").alias("radius"))
     return near.drop("angle"), materialize(centres.drop("weight", "cell").join(sizes, "node"))
 
 
@@ -237,7 +242,7 @@ def _locate(index: MultiIndex, visits: int, batches: Iterator[pa.RecordBatch]) -
 
 
 def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """The links that the rows of a tile gain there, a root for each, and the visitors that a ball left ``undecided``."""
+    """The links that a tile's rows gain there, a root for each, and the visitors that a ball left ``undecided``."""
     vectors = unit_rows(as_matrix(tile["vector"]))
     nodes, weights, homes, radii = (tile[name].to_numpy() for name in ("node", "weight", "home", "radius"))
     angle, is_ball = math.acos(min_cosine), nodes < 0

@@ -29,7 +29,8 @@ def plan_mix(
     and one more if a hash of ``seed``, its id and its text falls below the fraction, so reruns agree.
 
     A null text has size 0, and null is a source like any other. A source without words or without a weight has rate
-    0. Repeated rows each count and draw alike. The five columns replace any of the same names.
+    0. A text is counted and taken whole, however long it is. Repeated rows each count and draw alike, and no documents
+    give no rows. The five columns replace any of the same names.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
     group = F.struct("source").alias("group")

@@ -12,7 +12,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -160,14 +160,16 @@ class _Rule:
                 end, source_end = ((anchors[:, :2] + anchors[:, 2:]).max(axis=0) + flank).tolist()
                 anchors[:, :2] -= first, source_first
                 spanned = first, words[first:end].tobytes(), anchors.tobytes()
-                yield chunk.doc_ids[owner], text_hashes[owner], *spanned, source_id, source_first, source_end - source_first
+                source = source_id, source_first, source_end - source_first
+                yield chunk.doc_ids[owner], text_hashes[owner], *spanned, *source
 
     def align(self, words: bytes, source: bytes, anchors: bytes) -> set:
         """The passages along a chain."""
         words, source = (np.frombuffer(codes, np.uint32).tolist() for codes in (words, source))
         chain = list(map(Anchor._make, np.frombuffer(anchors, np.int32).reshape(-1, 3).tolist()))
         # An id may have several texts, and the anchors do not say in which of them they are.
-        chain = [one for one in chain if words[one.at : one.at + one.size] == source[one.source_at : one.source_at + one.size]]
+        holds = (words[at : at + size] == source[there : there + size] for at, there, size in chain)
+        chain = list(compress(chain, holds))
         if not chain or not may_align(words, source, chain, self.min_words, self.min_identity):
             return set()
         found = align_chain(words, source, chain, self.min_identity, bytearray(len(words)), self.min_words)

@@ -9,10 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import document_key, whole_text
+from touchline.llm.frames import document_key, packed, sized_join, unpacked, whole_text
 from touchline.llm.trigrams import ANY_TEXT, build_index, search_index, trigram_query
 from touchline.workspace import materialize
 
+_SPAN_BYTES = 96
+
 
 class Rule(NamedTuple):
     """A Java regular expression that matches no empty text. A match counts if its ``group`` has ``min_length``."""
@@ -41,7 +43,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     Places are code points from 0, the end exclusive. A rule's matches are its leftmost that do not overlap; those of
     different rules may overlap. A rule without a mandatory trigram scans every text. ``index`` may be the stored
     :func:`build_index` of these documents. Null and empty texts have no spans. Rows with a null or repeated id each get
-    the spans of their own text. Other columns are ignored.
+    the spans of their own text, which is scanned whole however long it is. No documents give no rows. Other columns are
+    ignored.
     """
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
     candidates = materialize(search_index(build_index(docs) if index is None else index, queries))
@@ -62,6 +65,32 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     return every_row.select("key.doc_id", F.coalesce(named, F.array()).alias("spans"))
 
 
+def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The rows, with all their columns, and ``[SECRET]`` in ``text`` for every span of :func:`find_secrets`.
+
+    Overlapping spans share one mark. Texts without a secret stay as they are, null included.
+    """
+    key = document_key().alias("doc_id")
+    found = materialize(find_secrets(docs.select(key, "text"), rules).where("size(spans) > 0").distinct())
+    size = found.agg(F.sum(_SPAN_BYTES * F.size("spans"))).first()[0] or 0
+    rows = sized_join(docs.select(key, packed()), found, "doc_id", "doc_id", size, "left")
+    masked = F.expr("""
+        aggregate(
+            spans,
+            struct('' AS kept, 0L AS done),
+            (so_far, span) -> struct(
+                if(
+                    span.start < so_far.done,
+                    so_far.kept,
+                    concat(so_far.kept, substr(row.text, so_far.done + 1, span.start - so_far.done), '[SECRET]')
+                ) AS kept,
+                greatest(so_far.done, span.end) AS done
+            ),
+            so_far -> concat(so_far.kept, substr(row.text, so_far.done + 1))
+        )""")
+    return unpacked(rows.select(F.col("row").withField("text", F.coalesce(masked, "row.text")).alias("row")))
+
+
 def _matches(rule: Rule) -> Column:
     """Each match's length, the gap before it and whether it counts. Spark gives no places, but these add up to them."""
 

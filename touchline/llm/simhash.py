@@ -82,7 +82,8 @@ def near_duplicate_groups(
     Documents link if their fingerprints differ in at most ``radius`` bits. Words are runs between ASCII white space.
     A text shorter than a shingle is one shingle, and a null or wordless text has fingerprint zero and links like any
     other. ``component_id`` ignores null ids and is null only if the group has no other. Rows of the group's first
-    document, by id and then hash of the text, are ``kept``; ``key`` names the document. Other columns are ignored.
+    document, by id and then hash of the text, are ``kept``; ``key`` names the document. Every shingle of a text
+    votes, however long it is. No documents give no rows. Other columns are ignored.
     """
 
     def fingerprints(texts: list[str]) -> Iterator[tuple[int]]:

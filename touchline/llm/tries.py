@@ -114,7 +114,8 @@ def fit_ranges(texts: DataFrame, trie_bytes: int = TRIE_BYTES) -> PrefixRanges:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "text"), 11) / 2.0**53
     drawn = texts.where(draw < size * (ranges * SAMPLES_PER_RANGE / total))
     beginnings = drawn.select(F.substring("text", 1, LONGEST_PREFIX), F.xxhash64("text")).distinct()
-    keys = sorted(_sort_key(bytes(text), own) for text, own in beginnings.limit(2 * SAMPLES_PER_RANGE * ranges).collect())
+    sample = beginnings.limit(2 * SAMPLES_PER_RANGE * ranges).collect()
+    keys = sorted(_sort_key(bytes(text), own) for text, own in sample)
     cuts = sorted({len(keys) * step // ranges for step in range(ranges)} - {0})
     bounds = [keys[cut][: _shared_length(keys[cut - 1], keys[cut]) + 1] for cut in cuts]
     return PrefixRanges(bounds, math.ceil(needed / ranges))

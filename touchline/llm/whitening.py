@@ -106,7 +106,9 @@ def whiten(rows: DataFrame, model: Whitening, components: int | None = None, col
     return unpacked(rows.select(packed(), whitened.alias("whitened")), "whitened")
 
 
-def identity_error(rows: DataFrame, model: Whitening, components: int | None = None, column: str = "embedding") -> float:
+def identity_error(
+    rows: DataFrame, model: Whitening, components: int | None = None, column: str = "embedding"
+) -> float:
     """The largest entry, in size, of the whitened vectors' covariance minus the identity. It is 0 without any."""
 
     def moments(block: np.ndarray) -> np.ndarray:
