@@ -1,45 +1,63 @@
 """From raw documents to a training mix: identify languages, drop copies and benchmark leaks, mask personal data, mix.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and learns what it needs from the
-documents that it is given. All but the last return the columns that they got. Nulls, empty tables and repeated rows
-fare as each stage's operator describes.
+documents that it is given. All but the last return the columns that they got, whatever their names. Every stage reads
+texts of any length whole and gives no rows for no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, language, mixing, pii, simhash
+from touchline.llm import decontamination, language, mixing, pii, secret_scan, simhash
 from touchline.llm.frames import packed, unpacked
 from touchline.llm.jobs import SOURCE_WEIGHTS, read_corpus
 from touchline.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are far from every labelled language, and those that are null or have no letter."""
+    """Drop the documents that are far from every labelled language, and those that are null or have no letter.
+
+    A null ``lang`` teaches nothing. A tie goes to the first language by name. Repeated rows fare alike.
+    """
     judged = language.identify_languages(docs.select("text", packed()), language.fit_languages(docs))
     return unpacked(judged.where("NOT rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near or exact copies."""
+    """Keep one row, that with the smallest id, of each group of near or exact copies, repeated rows included.
+
+    A null id comes last, and equal ids go by a hash of the text. Null and wordless texts are one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay.
+
+    It does not matter which of equally similar items is found. Rows with a null or repeated id go by their own text.
+    """
     return decontamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]`` and correct ``n_chars``. All other rows stay as they are."""
-    model = pii.fit_span_model(docs.select("text"))
-    found = pii.find_personal_data(docs.select("text", packed()), model)
-    masked = F.col("row").withField("text", F.col("masked")).withField("n_chars", F.length("masked").cast("long"))
-    return unpacked(found.select(F.when(F.isnull("masked"), F.col("row")).otherwise(masked).alias("row")))
+    """Replace credentials and personal data by marks such as ``[EMAIL]``, and correct ``n_chars``.
+
+    All other rows stay as they are, null and empty texts included, and repeated rows fare alike. Overlapping spans
+    share the mark of the first, in a tie the longest.
+    """
+    rows = secret_scan.mask_secrets(docs.select("doc_id", "text", packed()))
+    found = pii.find_personal_data(rows, pii.fit_span_model(docs.select("text")))
+    text = F.coalesce("masked", "text")
+    masked = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    return unpacked(found.select(F.when(text != F.col("row.text"), masked).otherwise(F.col("row")).alias("row")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source's documents to meet its weight, numbering a document's rows in ``copy``."""
+    """Repeat or thin each source's documents to meet its weight, numbering a document's rows in ``copy``.
+
+    That column replaces any of the same name. Null is a source, last in order, a null text has no words, and repeated
+    rows each count and draw alike.
+    """
     rows = docs.select("doc_id", "text", "source", packed())
     plan = mixing.plan_mix(rows, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
     return unpacked(mixing.emit_copies(plan), "copy")
