@@ -190,7 +190,8 @@ def test_a_backfill_writes_once_and_a_stopped_one_leaves_the_earlier_files(spark
     writes, write_text = [], DataFrameWriter.text
     monkeypatch.setattr(DataFrameWriter, "text", counted)
     jobs.goal_clock_backfill(spark, league.path, target)
-    assert [content for *_, content in goal_files(spark, target)] == ["minute,a,half\n2,x,1\n", "minute,a,b,half\n3,x,y,1\n"]
+    contents = [content for *_, content in goal_files(spark, target)]
+    assert contents == ["minute,a,half\n2,x,1\n", "minute,a,b,half\n3,x,y,1\n"]
     assert len(writes) == 1 and Path(target, "goal.csv/league=North/delivery=3/goal-3.csv").is_file()
 
 

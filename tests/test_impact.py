@@ -39,7 +39,7 @@ def test_ridge_weights_equal_the_direct_solution_with_a_hot_feature_and_a_hot_sa
 def test_two_players_who_meet_home_and_away(spark, league):
     # A wins 3-0 at home and draws away: the home advantage is 1.5, and impacts of +-i minimise 2(1.5 - 2i)^2 + 2i^2.
     source = league.fill(
-        club_member=[(1, "Ann", None, None, "A"), (2, "Bo", None, None, "B"), (3, "Trialist"), (4, "Di", None, None, "A")],
+        club_member=[(n, "Name", None, None, club) for n, club in enumerate(["A", "B", None, "A"], 1)],
         fixture=[(1, "2024-01-01", "A", "B"), (2, "2024-01-08", "B", "A"), (3, "2024-01-15", "A", "B")],
         club_stat=[(1, 1, "A", 3), (2, 1, "B", 0), (3, 2, "A", 1), (4, 2, "B", 1), (5, 3, "A", 9), (6, 3, "B", 0)],
         player_stat=[

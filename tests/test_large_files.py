@@ -58,7 +58,8 @@ def records_of(spark, folder):
 def test_one_file_is_read_by_many_tasks_and_keeps_its_record_numbers(spark, tmp_path, in_ranges, monkeypatch):
     pick = random.Random(1)
     texts = ["plain", "", 'a "b"', "c,d", "two\nlines", "\r\n\r\n", "é😀", '"\n"', "long\n" * 900]
-    header, *body = [["id", "first\nname", "note"], *([str(n), *pick.choices(texts, [30] * 8 + [1], k=2)] for n in range(900))]
+    header = ["id", "first\nname", "note"]
+    body = [[str(n), *pick.choices(texts, [30] * 8 + [1], k=2)] for n in range(900)]
     content = "\N{BOM}\r\n" + as_csv([header, *body[:400]]) + "\n" * 700 + as_csv(body[400:], lineterminator="\n")
     folder = write_files(tmp_path, {"goal.csv": content.removesuffix("\n")})
 
@@ -68,7 +69,7 @@ def test_one_file_is_read_by_many_tasks_and_keeps_its_record_numbers(spark, tmp_
 
     tasks = []
     monkeypatch.setattr(csv_source, "record_pieces", counting)
-    expected = [("goal", n, *([text.encode() for text in own] for own in (header, fields))) for n, fields in enumerate(body, 1)]
+    expected = [("goal", n, [*map(str.encode, header)], [*map(str.encode, own)]) for n, own in enumerate(body, 1)]
     assert in_ranges(lambda: records_of(spark, folder), piece=500, task=3000) == expected
     assert tasks[0] > 10
 
@@ -108,7 +109,8 @@ def test_a_file_keeps_its_id_whatever_else_is_delivered_and_wherever_the_folder_
 
 def test_every_stored_value_comes_back_from_one_file_per_table(spark, tiny, tmp_path, target, in_ranges):
     tables, contents, expected = {name: stored(tiny, name)[:3000] for name in TABLES}, {}, []
-    tables["club"] += [dict(name=name, founding_year=None, stadium="NA") for name in (' "A", é\r\nB ', "NULL", "x" * 200)]
+    awkward = (' "A", é\r\nB ', "NULL", "x" * 200)
+    tables["club"] += [dict(name=name, founding_year=None, stadium="NA") for name in awkward]
     for name, own in tables.items():
         header = random.Random(name).sample(TABLES[name].names, len(TABLES[name]))
         body = (["NULL" if row[column] is None else row[column] for column in header] for row in own)
@@ -138,11 +140,13 @@ def test_faults_name_their_file_and_record_and_a_load_replaces_all_tables_or_non
     assert_same_rows(totals, [("venue", 1, "Two\nLines", 2, 5, 9), ("venue", 3, "Park", 3, 0, 4)])
     assert rows(read_table(spark, target, "club")) == []
     faults = spark.read.parquet(f"{target}/quarantine/faulty_records").selectExpr("path", "record_no", "inline(faults)")
-    assert_same_rows(faults, [("venue.csv", 2, None, "ragged", None), ("venue.csv", 3, "capacity", "unreadable", "many")])
+    expected = [("venue.csv", 2, None, "ragged", None), ("venue.csv", 3, "capacity", "unreadable", "many")]
+    assert_same_rows(faults, expected)
 
 
 def test_a_large_goal_file_is_backfilled_into_files_in_name_order(spark, tmp_path, target, in_ranges):
-    folder = write_files(tmp_path / "in", {"goal.csv": "goal_id,minute\n" + "".join(f"{n},45+2\n" for n in range(1, 301))})
+    content = "goal_id,minute\n" + "".join(f"{n},45+2\n" for n in range(1, 301))
+    folder = write_files(tmp_path / "in", {"goal.csv": content})
     found = in_ranges(lambda: rows(jobs.goal_clock_backfill(spark, folder, target).drop("file_id")), 300, 1000)
     assert sorted(found) == [(n, n, 47, 1) for n in range(1, 301)]
     parts = [part.read_text().splitlines() for part in sorted(Path(target, "goal.csv").rglob("goal-*.csv"))]

@@ -14,11 +14,13 @@ STATS, GROUNDS = "https://stats.example", "https://league.example"
 
 def built_by_hand(folder):
     site, tables = Site(folder), {name: [tuple(row.values()) for row in stored(folder, name)] for name in TABLES}
-    tables["venue"] = list({venue[1]: venue[1:] for venue in sorted(site.stadium_pages_to_venues())[::-1] if venue[1]}.values())
+    by_falling_url = sorted(site.stadium_pages_to_venues())[::-1]
+    tables["venue"] = list({venue[1]: venue[1:] for venue in by_falling_url if venue[1]}.values())
     tables["fixture"], reports, matches = site.schedule_to_fixtures(), site.current("report"), []
     for match_id, (_, _, url, _, home, away) in enumerate(site.listed(), 1):
         if url in reports:
-            matches.append(Match(reports.pop(url) | {"match_id": match_id}, {"home_club": home, "away_club": away}, site.members))
+            clubs = {"home_club": home, "away_club": away}
+            matches.append(Match(reports.pop(url) | {"match_id": match_id}, clubs, site.members))
     for name in FACT_TABLES:
         facts = [{**fact, "match_id": match.id} for match in matches for fact in match.rows[name]]
         tables[name] = [(number, *map(fact.get, TABLES[name].names[1:])) for number, fact in enumerate(facts, 1)]
@@ -47,11 +49,14 @@ def test_links_decide_rejects_and_violations_are_listed_and_a_stop_keeps_the_tab
         fetch(4, "report", "<html>", f"{STATS}/lost"),
         fetch(5, "report", by_knee, f"{STATS}/odd"),
         fetch(6, "standings", standings("/a/overview", "/b/overview", "/c/overview")),
-        *(fetch(n, "stadium", stadium(name), f"{GROUNDS}/{club}/stadium") for n, club, name in [(7, "a", "Park, A"), (8, "b", "Park, B"), (9, "c", ", C")]),
+        fetch(7, "stadium", stadium("Park, A"), f"{GROUNDS}/a/stadium"),
+        fetch(8, "stadium", stadium("Park, B"), f"{GROUNDS}/b/stadium"),
+        fetch(9, "stadium", stadium(", C"), f"{GROUNDS}/c/stadium"),
     )
     source = league.fill(club=[("Ashby", None, "Park"), ("Brook", None, "Park"), ("Crewe", None, "Gone")])
     summary = rows(crawl_to_database(spark, source, target))
-    assert len(summary) == 25 and {("report", "league_table", 2, "Ashby", 6), ("table", "manager", 0, None, None)} < set(summary)
+    assert len(summary) == 25
+    assert {("report", "league_table", 2, "Ashby", 6), ("table", "manager", 0, None, None)} < set(summary)
     assert rows(read_table(spark, f"{target}/database", "venue")) == [("Park", "A", None, None)]
     assert_same_rows(
         spark.read.parquet(f"{target}/rejects").select("reason", "url", "match_id", "player_name"),
@@ -64,7 +69,12 @@ def test_links_decide_rejects_and_violations_are_listed_and_a_stop_keeps_the_tab
     )
     assert_same_rows(
         spark.read.parquet(f"{target}/violations").select("rule", "row_key", "value"),
-        [("not_unique", "Ashby", "Park"), ("not_unique", "Brook", "Park"), ("orphan", "Crewe", "Gone"), ("not_allowed", "2", "Knee")],
+        [
+            ("not_unique", "Ashby", "Park"),
+            ("not_unique", "Brook", "Park"),
+            ("orphan", "Crewe", "Gone"),
+            ("not_allowed", "2", "Knee"),
+        ],
     )
 
     with stopped_before_writing("published", "replace"):

@@ -21,7 +21,8 @@ def impact_ratings(mart: DataFrame, results: DataFrame, penalty: float = PENALTY
     played = mart.where("club IS NOT NULL AND minutes > 0").select("match_id", "member_id", "at_home", "minutes")
     played = materialize(played)
     sides = played.groupBy("match_id").agg(F.expr("min(at_home) < max(at_home) AS both")).where("both")
-    margins = results.join(sides, "match_id").selectExpr("match_id AS sample", "double(home_goals) - away_goals AS target")
+    usable = results.join(sides, "match_id")
+    margins = usable.selectExpr("match_id AS sample", "double(home_goals) - away_goals AS target")
     margins = materialize(margins)
     share = f"if(at_home, 1D, -1D) * least(minutes, {FULL_MATCH_MINUTES}) / {FULL_MATCH_MINUTES} AS value"
     shares = played.selectExpr("match_id AS sample", "member_id AS feature", share, "minutes")

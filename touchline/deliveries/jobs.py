@@ -114,8 +114,8 @@ def goal_clock_backfill(spark: SparkSession, source: str, target: str | None = N
 
     Each file is written again, with its own columns, as ``goal-<file_id>.csv`` under
     ``<target>/goal.csv/league=<name>/delivery=<number>``; a large one as several files in name order. That folder is
-    replaced as a whole. Ragged records go to ``<target>/quarantine/ragged_goals``. The delivered files stay as they are.
-    Returns each record's id, minute and half.
+    replaced as a whole. Ragged records go to ``<target>/quarantine/ragged_goals``. The delivered files stay as they
+    are. Returns each record's id, minute and half.
     """
     target = output_folder(spark, target)
     if target.rstrip("/") == source.rstrip("/"):

@@ -1,8 +1,8 @@
 """Creating a Spark session, and running independent Spark actions side by side in one."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import suppress
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -50,22 +50,6 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return own
 
 
-@contextmanager
-def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give the session other settings for the length of a block. Only for a session that no other thread uses."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions concurrently and return their results in order.
 

@@ -24,7 +24,7 @@ _CHUNK = ["path", "start", "part"]
 
 
 def record_pieces(lines: DataFrame, files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Each row of ``files`` once per piece of about ``piece_bytes``, with its ``content`` and the ``records_before`` it.
+    """Each row of ``files`` once per piece of about ``piece_bytes``, with ``records_before`` and ``content``.
 
     ``lines`` comes straight from a scan, with each ``line`` and the ``path`` and ``start`` of its byte range. A piece
     has its file's header and some of its records. Together they have the records that the whole text would give.
@@ -95,7 +95,8 @@ def _settled(measures: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("path").orderBy("start", "part")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy("path").orderBy(F.desc("start"), F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("path").orderBy(F.desc("start"), F.desc("part"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
 
     rows = measures.withColumn("flipped", F.count_if(F.expr("outside.open > inside.open")).over(earlier) % 2 == 1)
     fixed = F.last(F.expr("if(outside.open = inside.open, outside.open <> flipped, NULL)"), True).over(earlier)
