@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.extraction import crawl, layouts, schedules, stadiums
 from touchline.extraction.pages import current_pages, parse_sections

@@ -50,7 +50,8 @@ def write_named_files(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """
     spark, (parent, _, own_name), run = rows.sparkSession, folder.rpartition("/"), uuid4().hex
     staged = f"{parent}/_{own_name}-new-{run}"
-    rows.select(*partition_by, "name", "content").write.partitionBy(*partition_by, "name").text(staged)
+    writer = rows.select(*partition_by, "name", "content").write.options(**files.NO_LOCAL_CHECKSUMS)
+    writer.partitionBy(*partition_by, "name").text(staged)
     files.name_after_folders(spark, f"{staged}{'/*' * len(partition_by)}/name=*/part-*")
     if files.exists(spark, folder):
         files.rename(spark, folder, f"{parent}/_{own_name}-replaced-{run}")

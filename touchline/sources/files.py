@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 # Writer options that make sure of the file _SUCCESS in a finished folder.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Writer options that leave out the hidden checksum files of a local disk, with which a file that someone has edited
+# can no longer be read. Other file systems ignore them.
+NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 RENAMES_AT_ONCE = 16
 
 
