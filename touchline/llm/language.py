@@ -5,8 +5,9 @@ frequency. Spherical k-means gives each language several centroids, so that its
 out. The centroid with the highest cosine names the language, and a text that is far even from that one is rejected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,23 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import annotate, sample_per_group, text_chunks
+from touchline.llm.frames import BROADCAST_BYTES, annotate, packed, sample_per_group, text_chunks, unpacked
 from touchline.llm.text import encode, is_mark
-from touchline.workspace import materialize
+from touchline.operators.ordering import number_rows
+from touchline.workspace import materialize, release
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
 LONGEST_GRAM = 3
 CLUSTERING_PASSES = 10
-# Every task gets the centroids, 128 KB each.
-MAX_CENTROIDS = 1024
+# The driver and every task hold this many centroids at a time, 128 KB each. More take further passes over the texts.
+PASS_CENTROIDS = 256
+
+_CURVE = "array<struct<length: double, cosine: double>>"
 
 Vector = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class CentroidBlock:
     """Unit ``centroids`` as columns, the language of each, and the cosine to expect at each length in a language."""
 
     idf: np.ndarray
@@ -43,28 +47,49 @@ class LanguageModel:
         for buckets, counts, letters in _gram_counts(texts):
             if letters and self.languages:
                 cosines = _unit_weights(buckets, counts, self.idf) @ self.centroids.take(buckets, axis=0)
-                best = cosines.argmax()
+                best = cosines.round(5).argmax()
                 yield self.languages[best], min(round(float(cosines[best]), 5), 1.0), letters
             else:
                 yield UNDETERMINED, 0.0, letters
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The ``idf`` of every bucket, and a stored table of ``size`` sparse ``centroids``.
+
+    A centroid has a ``number``, from 0 in the order of the languages' names, its ``lang``, and that language's
+    ``curve`` of usual cosines.
+    """
+
+    idf: np.ndarray
+    centroids: DataFrame
+    size: int
+
+    def blocks(self) -> Iterator[CentroidBlock]:
+        """The centroids in order, ``PASS_CENTROIDS`` at a time. A model of no language has one empty block."""
+        for first in range(0, max(self.size, 1), PASS_CENTROIDS):
+            chosen = self.centroids.where(F.col("number").between(first, first + PASS_CENTROIDS - 1))
+            rows = sorted(chosen.collect(), key=lambda row: row.number)
+            columns = np.zeros((BUCKETS, len(rows)), np.float32)
+            for place, row in enumerate(rows):
+                columns[np.frombuffer(row.buckets, np.uint32), place] = np.frombuffer(row.weights, np.float32)
+            curves = {row.lang: tuple(map(list, zip((0.0, 0.0), *row.curve))) for row in rows if row.curve}
+            yield CentroidBlock(self.idf, columns, [row.lang for row in rows], curves)
+
+
 def fit_languages(docs: DataFrame, clusters: int = 4, sample_size: int = 1000) -> LanguageModel:
     """Learn from ``text`` and ``lang``, leaving out rows without a language or without a letter.
 
     Document frequencies and the usual cosines come from all these rows. The ``clusters`` centroids of a language are
-    fitted on at most ``sample_size`` of its different texts, chosen by hash. No rows give a model of no language.
-    Labels that would need over ``MAX_CENTROIDS`` centroids are refused.
+    fitted on at most ``sample_size`` of its different texts, chosen by hash. There may be any number of languages, and
+    no rows give a model of none.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    if docs.select("lang").dropna().distinct().count() * clusters > MAX_CENTROIDS:
-        raise ValueError(f"Languages times clusters must not exceed {MAX_CENTROIDS}.")
     idf = _inverse_frequencies(labelled)
-    fitted = _centroids(labelled, idf, clusters, sample_size).toArrow()
-    fitted = fitted.sort_by([("lang", "ascending"), ("cluster", "ascending")])
-    centroids = np.frombuffer(b"".join(fitted["centroid"].to_pylist()), np.float32).reshape(-1, BUCKETS)
-    model = LanguageModel(idf, np.ascontiguousarray(centroids.T), fitted["lang"].to_pylist(), {})
-    return replace(model, usual_cosines=_usual_cosines(labelled, model))
+    fitted = materialize(_centroids(labelled, idf, clusters, sample_size))
+    centroids = number_rows(fitted, ["lang", "cluster"], "number", 0)
+    model = LanguageModel(idf, centroids.withColumn("curve", F.lit(None).cast(_CURVE)), centroids.count())
+    return replace(model, centroids=materialize(centroids.join(_usual_cosines(labelled, model), "lang", "left")))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.5) -> DataFrame:
@@ -77,13 +102,32 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
     or not, and the four columns replace any of the same names.
     """
 
-    def judge(texts: list[str]) -> Iterator[tuple]:
-        for language, cosine, letters in model.nearest(texts):
-            lengths, cosines = model.usual_cosines.get(language, ([0.0], [0.0]))
+    def judge(block: CentroidBlock, texts: list[str]) -> Iterator[tuple]:
+        for language, cosine, letters in block.nearest(texts):
+            lengths, cosines = block.usual_cosines.get(language, ([0.0], [0.0]))
             max_distance = 1 - tolerance * float(np.interp(np.log2(letters + 1), lengths, cosines))
             yield language, cosine, max_distance, not letters or 1 - cosine > max_distance
 
-    return annotate(docs, judge, "lang_pred string, score double, max_distance double, rejected boolean")
+    return _best_of_blocks(docs, model, judge, "lang_pred string, score double, max_distance double, rejected boolean")
+
+
+def _best_of_blocks(
+    docs: DataFrame, model: LanguageModel, describe: Callable[[CentroidBlock, list[str]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Add the columns that ``describe`` gives a text for the first of the blocks in which its ``score`` is highest.
+
+    Each pass starts from the stored result of the one before, so no plan holds more than one block.
+    """
+    blocks, stored = model.blocks(), []
+    best = annotate(docs, partial(describe, next(blocks)), schema)
+    for block in blocks:
+        spent, stored = stored, [materialize(best.select(packed()))]
+        release(*spent)
+        rivals = annotate(stored[0].select("row.text", "row"), partial(describe, block), schema)
+        nearer, results = F.col("score") > F.col("row.score"), rivals.columns[2:]
+        winners = {name: F.when(nearer, F.col(name)).otherwise(F.col("row")[name]) for name in results}
+        best = unpacked(rivals.withColumns(winners), *results)
+    return best
 
 
 def _gram_counts(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -133,15 +177,22 @@ def _centroids(labelled: DataFrame, idf: np.ndarray, clusters: int, sample_size:
     def cluster(sample: pa.Table) -> pa.Table:
         rows = sorted(set(zip(sample["buckets"].to_pylist(), sample["weights"].to_pylist())))
         vectors = [(np.frombuffer(buckets, np.uint32), np.frombuffer(weights, np.float32)) for buckets, weights in rows]
-        found = [centroid.tobytes() for centroid in _spherical_means(vectors, clusters)]
-        return pa.table({"lang": sample["lang"][: len(found)], "cluster": range(len(found)), "centroid": found})
-
-    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+        found = _spherical_means(vectors, clusters)
+        sparse = {
+            "buckets": [np.flatnonzero(centroid).astype(np.uint32).tobytes() for centroid in found],
+            "weights": [centroid[centroid != 0].tobytes() for centroid in found],
+        }
+        return pa.table({"lang": sample["lang"][: len(found)], "cluster": range(len(found)), **sparse})
+
+    hashed, key = labelled.withColumn("hash", F.xxhash64("text")), ["lang", "hash"]
     chosen = materialize(sample_per_group(hashed.drop("text"), "lang", sample_size))
-    # At most sample_size hashes for each of a checked number of languages.
-    sample = hashed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").distinct()
+    if (chosen.agg(F.sum(F.octet_length("lang") + 32)).first()[0] or 0) <= BROADCAST_BYTES:
+        sample = hashed.join(F.broadcast(chosen), key, "left_semi").distinct()
+    else:
+        # Copies of a text merge before the shuffle, so the join has no hot key.
+        sample = hashed.distinct().join(chosen, key)
     vectors = annotate(sample, vectorize, "buckets binary, weights binary").select("lang", "buckets", "weights")
-    return vectors.groupBy("lang").applyInArrow(cluster, "lang string, cluster long, centroid binary")
+    return vectors.groupBy("lang").applyInArrow(cluster, "lang string, cluster long, buckets binary, weights binary")
 
 
 def _spherical_means(vectors: list[Vector], clusters: int) -> np.ndarray:
@@ -158,13 +209,9 @@ def _spherical_means(vectors: list[Vector], clusters: int) -> np.ndarray:
     return centroids
 
 
-def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> dict[str, tuple[list[float], list[float]]]:
-    """The mean cosine of each language's rightly named texts per doubling of length, rising from 0 at no letters."""
-    scored = annotate(labelled, model.nearest, "nearest string, cosine double, letters long")
+def _usual_cosines(labelled: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each language's ``curve``: the mean cosine of its rightly named texts per doubling of length."""
+    scored = _best_of_blocks(labelled, model, CentroidBlock.nearest, "nearest string, score double, letters long")
     bands = scored.where("nearest = lang").groupBy("lang", F.round(F.log2(F.col("letters") + 1)).alias("length"))
-    curves = {}
-    for language, length, cosine in sorted(bands.agg(F.avg(F.col("cosine").cast("decimal(6, 5)"))).collect()):
-        lengths, cosines = curves.setdefault(language, ([0.0], [0.0]))
-        lengths.append(length)
-        cosines.append(float(cosine))
-    return curves
+    means = bands.agg(F.avg(F.col("score").cast("decimal(6, 5)")).cast("double").alias("cosine"))
+    return means.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("length", "cosine"))).alias("curve"))
