@@ -5,6 +5,7 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, runs_python, with_clashing_columns
 from tests.support import assert_same_rows, records, rows, stored
@@ -47,9 +48,34 @@ def test_patterns_without_a_sure_trigram_ask_for_every_text(pattern):
     assert trigram_query(pattern) == ANY_TEXT
 
 
-FORMS = st.sampled_from(["{}{}", "({}|{})", "({})?", "({})+", "({}){{2,4}}"])
+# A pattern, a text in which Java finds it, and whether the pattern has a mandatory trigram that is found.
+JAVA_CASES = [
+    (r"(?<name>key)-\d++\z", "KEY key-12", True),
+    (r"(?>ab|x)c\.d", "xc.d", True),
+    (r"ab(?!xyz)(?<=b)c\b", "abc", True),
+    (r"(?i:to)k[-_]n\v", "TOk_n\n", True),
+    (r"[a\]|(]bcd", "]bcd", True),
+    (r"abc{0}d*?e", "abe", False),
+    (r"(?iu)secret", "ſecret", False),
+    (r"(?x)a b c", "abc", False),
+    (r"\Qab\E?cd", "acd", False),
+    (r"(a)\1\x41bc", "aaAbc", False),
+    (r"[x[abc]def]", "x", False),
+    (r"[^]abc]", "x", False),
+]
+
+
+def test_what_java_matches_satisfies_the_query(spark):
+    matched = spark.range(1).select(*(F.lit(text).rlike(pattern) for pattern, text, _ in JAVA_CASES))
+    assert all(matched.first())
+    for pattern, text, selective in JAVA_CASES:
+        query = trigram_query(pattern)
+        assert satisfies(text, query) and (query != ANY_TEXT) == selective, pattern
+
+
+FORMS = st.sampled_from(["{}{}", "({}|{})", "({})?", "({})+", "({}){{2,4}}", "{}|{}", "(?:{})*?", "(?:{}){{3}}"])
 PATTERNS = st.recursive(
-    st.sampled_from(["a", "B", "abc", "cab", "[ab]", "[^a]", ".", "é"]),
+    st.sampled_from(["a", "B", "abc", "cab", "[ab]", "[^a]", ".", "é", "[a-c]", "[b-]", r"\.", r"\d", "abc?", "ab+c"]),
     lambda inner: st.builds(str.format, FORMS, inner, inner),
     max_leaves=8,
 )

@@ -7,8 +7,6 @@ import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
-from re import _constants as syntax
-from re import _parser
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +18,23 @@ from touchline.llm.frames import document_key
 PIECE_BYTES = 4096
 MAX_SPELLINGS = 32
 
+# The parts of a Java regular expression from which a query follows safely.
+_TOKEN = re.compile(
+    r"""
+      (?P<empty>   [$^] | \\[AbBGzZ] | \(\?[dims-]*\) )
+    | (?P<look>    \(\?<?[=!] )
+    | (?P<group>   \( (?: \?> | \?<[A-Za-z0-9]+> | \?[dims-]*: | (?!\?) ) )
+    | (?P<close>   \) )
+    | (?P<bar>     \| )
+    | (?P<repeat>  (?: [?*+] | \{[0-9]+(?:,[0-9]*)?\} ) [?+]? )
+    | (?P<listed>  \[ -? [^]\[\\&^-]+ -? \] )
+    | (?P<any>     \. | \\[dDhHsSvVwWfnrt] | \[ \^?+ (?: [^]\[\\] | \\[dDhHsSvVwWfnrt\W] )+ \] )
+    | (?P<literal> \\\W | [^]\[\\({}] )
+    | (?P<unknown> . )
+    """,
+    re.VERBOSE | re.DOTALL,
+)
+
 
 class Query(NamedTuple):
     """Asks for ``every`` one of its parts, or else for any. A part is a trigram or another query."""
@@ -43,14 +58,33 @@ ANY_TEXT = Query(True, ())
 def trigram_query(pattern: str) -> Query:
     """A query that every text with a match satisfies: ``ANY_TEXT`` if no trigram is mandatory.
 
-    Syntax that Java and Python do not read alike also gives ``ANY_TEXT``, which is always safe.
+    ``pattern`` has Java's syntax. Rarer parts of it, such as back references, properties, nested classes and Unicode
+    case folding, also give ``ANY_TEXT``, which is always safe.
     """
-    if re.search(r"&&|\[[^\]]*\[|\\[v0]|\(\?[a-z]*x", pattern):
-        return ANY_TEXT
-    try:
-        return _as_query(_sequence(_parser.parse(pattern)))
-    except re.error:
-        return ANY_TEXT
+    branches, enclosing = [[]], []
+    for token in _TOKEN.finditer(pattern):
+        match kind := token.lastgroup:
+            case "empty":
+                branches[-1].append({""})
+            case "literal" | "listed":
+                characters = token[0][-1] if kind == "literal" else token[0][1:-1]
+                branches[-1].append(set(characters.lower()) if characters.isascii() else ANY_TEXT)
+            case "any":
+                branches[-1].append(ANY_TEXT)
+            case "repeat" if branches[-1]:
+                branches[-1].append(_repeated(branches[-1].pop(), token[0]))
+            case "bar":
+                branches.append([])
+            case "group" | "look":
+                enclosing.append((kind, branches))
+                branches = [[]]
+            case "close" if enclosing:
+                inside = _choice(list(map(_sequence, branches)))
+                opened_as, branches = enclosing.pop()
+                branches[-1].append(inside if opened_as == "group" else {""})
+            case _:
+                return ANY_TEXT
+    return ANY_TEXT if enclosing else _as_query(_choice(list(map(_sequence, branches))))
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -94,10 +128,10 @@ def _as_query(known: set[str] | Query) -> Query:
     return _combine(False, (_combine(True, (s[i : i + 3] for i in range(len(s) - 2))) for s in sorted(known)))
 
 
-def _sequence(nodes: Iterable[tuple]) -> set[str] | Query:
+def _sequence(parts: Iterable[set[str] | Query]) -> set[str] | Query:
     """Spell out consecutive parts while the spellings are few, and demand each stretch so spelled."""
     spellings, demands = {""}, []
-    for known in (_node(*node) for node in nodes):
+    for known in parts:
         if isinstance(known, set) and len(spellings) * len(known) <= MAX_SPELLINGS:
             spellings = {head + tail for head in spellings for tail in known}
         elif isinstance(known, set):
@@ -107,24 +141,12 @@ def _sequence(nodes: Iterable[tuple]) -> set[str] | Query:
     return _combine(True, map(_as_query, [*demands, spellings])) if demands else spellings
 
 
-def _node(operator: object, argument) -> set[str] | Query:
-    match operator:
-        case syntax.LITERAL if argument < 128:
-            return {chr(argument).lower()}
-        case syntax.AT | syntax.ASSERT | syntax.ASSERT_NOT:
-            return {""}
-        case syntax.SUBPATTERN:
-            return _sequence(argument[-1])
-        case syntax.IN:
-            return _choice([_node(*member) for member in argument])
-        case syntax.BRANCH:
-            return _choice([_sequence(branch) for branch in argument[1]])
-        case syntax.MAX_REPEAT | syntax.MIN_REPEAT | syntax.POSSESSIVE_REPEAT:
-            least, most, body = argument
-            if (least, most) == (0, 1):
-                return _choice([{""}, _sequence(body)])
-            return _as_query(_sequence(list(body) * min(least, 3)))
-    return ANY_TEXT
+def _repeated(known: set[str] | Query, quantifier: str) -> set[str] | Query:
+    """Three repeats show every trigram that more of them would."""
+    if quantifier.startswith(("?", "{0,1}")):
+        return _choice([{""}, known])
+    least = int(re.search("[0-9]+", quantifier)[0]) if quantifier.startswith("{") else int(quantifier.startswith("+"))
+    return _as_query(_sequence([known] * min(least, 3)))
 
 
 def _choice(options: list[set[str] | Query]) -> set[str] | Query:
