@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchline.llm import decontamination, language, mixing, pii, secret_scan, simhash
 from touchline.llm.frames import packed, unpacked
 from touchline.llm.jobs import SOURCE_WEIGHTS, read_corpus
-from touchline.workspace import materialize
+from touchline.workspace import materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read by the next."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply the stages to the folder's documents.
+
+    Each result is written to shared storage, read by the next stage and then removed, so at most two exist at a time.
+    """
+    docs, stored = read_corpus(spark, sf_dir), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
+        release(*stored)
+        stored = [docs]
     return docs

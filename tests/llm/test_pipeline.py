@@ -4,6 +4,7 @@ import corpus_pipeline
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
 from tests.support import records, rows
 from touchline.operators.combine import small_table
+from touchline.sources.files import exists
 from touchline.workspace import materialize
 
 ITEM = prose(30, "item")
@@ -45,3 +46,16 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy"] and rows(mixed) == []
+
+
+def test_a_result_is_removed_once_the_next_stage_has_read_it_and_the_corpus_stays(spark, folder, monkeypatch):
+    inputs = []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        return docs.where(f"doc_id != {len(inputs)}")
+
+    documents(spark, enumerate("abcde")).write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop one", stage)] * 3)
+    assert sorted(rows(corpus_pipeline.run(spark, folder).select("text"))) == [("a",), ("e",)]
+    assert [exists(spark, path) for path in inputs] == [True, False, False]
