@@ -2,6 +2,7 @@ import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import ONE_NIL, fetch, listing, page, report, row, table, two_clubs
 from tests.support import assert_same_rows, csv_lines, records, rows, stopped_before_writing
@@ -197,3 +198,12 @@ def test_fact_files_start_at_id_one_and_have_control_totals(spark, league):
         ("goal", "assist_id", 1, 1, 0, 0),
         ("club_stat", "club", 2, 2, 2, 10),
     } <= set(totals)
+
+
+def test_a_load_parses_each_stored_record_of_the_fact_files_once(spark, source, target, monkeypatch):
+    parsed, read = spark.sparkContext.accumulator(0), CsvTable.read
+    counted = F.udf(lambda _: parsed.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(CsvTable, "read", lambda table: read(table).where(counted("match_id")))
+    totals = jobs.pages_to_fact_files(spark, source, target)
+    assert parsed.value == 2 + 1 + 1
+    assert ("goal", "goal_id", 3, 2, 3, 5 + 6 + 7) in rows(totals)

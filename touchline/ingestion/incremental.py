@@ -17,7 +17,7 @@ from touchline.extraction.layouts import REPORT
 from touchline.extraction.pages import parse_sections
 from touchline.ingestion import loading
 from touchline.ingestion.facts import Facts
-from touchline.ingestion.loading import ROW_COUNT_COLUMNS, FactTable
+from touchline.ingestion.loading import ROW_COUNT_COLUMNS, FactTable, Holdings
 from touchline.operators.combine import union_all
 from touchline.schemas import FACT_TABLES, FLAG, ID, TEXT, schema_of
 from touchline.session import run_together
@@ -44,9 +44,10 @@ def load_reports(spark: SparkSession, source: str, target: str, open_table: Call
     pages, ledger = read_pages(spark, source).where(F.col("kind") == REPORT), ledger_table(spark, target)
     judged, handled = ledger.read().where("basis IS NULL"), ledger.read().where("basis IS NOT NULL")
 
-    def open_tables() -> tuple[list[FactTable], DataFrame]:
+    def open_tables() -> tuple[list[FactTable], list[Holdings], DataFrame]:
         opened = run_together(spark, [partial(open_table, name) for name in FACT_TABLES])
-        return opened, materialize(_match_states(fixture, members, [table.read() for table in opened]))
+        stocks = run_together(spark, [partial(loading.holdings, table) for table in opened])
+        return opened, stocks, materialize(_match_states(fixture, members, [stock.matches for stock in stocks]))
 
     def extract(chosen: DataFrame) -> tuple[DataFrame, list[Facts]]:
         parsed = materialize(parse_sections(chosen, *loading.REPORT_SECTIONS))
@@ -55,9 +56,9 @@ def load_reports(spark: SparkSession, source: str, target: str, open_table: Call
         return parsed, loading.all_facts(materialize(match_reports.with_clubs(current, fixture)), members)
 
     if not ledger.version():
-        (tables, states), (parsed, found) = run_together(spark, [open_tables, partial(extract, pages)])
+        (tables, held, states), (parsed, found) = run_together(spark, [open_tables, partial(extract, pages)])
     else:
-        tables, states = open_tables()
+        tables, held, states = open_tables()
         unchanged = _matches(judged, states, [table.read().limit(0) for table in tables])
         stale = unchanged.where("basis IS NOT NULL").join(handled, ["page_id", "basis"], "left_anti")
         due = materialize(pages.select("page_id").subtract(judged.select("page_id")).union(stale.select("page_id")))
@@ -65,7 +66,7 @@ def load_reports(spark: SparkSession, source: str, target: str, open_table: Call
             return _summary(unchanged)
         parsed, found = extract(_pages_among(pages, due))
 
-    appends = [partial(loading.append_new_matches, *pair) for pair in zip(found, tables)]
+    appends = [partial(loading.append_new_matches, *own) for own in zip(found, tables, held)]
     rejects = partial(loading.record_rejects, loading.all_rejects(parsed, fixture, found), target)
     *appended, _ = run_together(spark, [*appends, rejects])
     new_fetches = parsed.select(*_FETCH).join(judged, "page_id", "left_anti")

@@ -82,8 +82,9 @@ def ingest_goals(spark: SparkSession, source: str, target: str | None = None) ->
 def ingest_club_stats(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append both sides' goals and possession for the matches that ``club_stat`` lacks, and return them."""
     table = working_copy(spark, source, output_folder(spark, target), "club_stat")
-    reports = _pending_reports(spark, source, table.read(), layouts.SCOREBOARD)
-    return loading.append_new_matches(facts.club_stats(reports), table)
+    held = loading.holdings(table)
+    reports = _pending_reports(spark, source, held.matches, layouts.SCOREBOARD)
+    return loading.append_new_matches(facts.club_stats(reports), table, held)
 
 
 def ingest_rejects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -155,9 +156,10 @@ def _ingest_by_player(
 ) -> DataFrame:
     target = output_folder(spark, target)
     table = working_copy(spark, source, target, name)
-    reports = _pending_reports(spark, source, table.read(), layouts.TEAM_SHEETS, section)
+    held = loading.holdings(table)
+    reports = _pending_reports(spark, source, held.matches, layouts.TEAM_SHEETS, section)
     fielded = materialize(match_reports.fielded_players(reports, read_table(spark, source, "club_member")))
     found = extract(reports, fielded)
     # Rejects go first: once the matches are in the table, no later run looks at their pages.
     loading.record_rejects(found.rejects.distinct(), target)
-    return loading.append_new_matches(found, table)
+    return loading.append_new_matches(found, table, held)

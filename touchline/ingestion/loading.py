@@ -6,6 +6,7 @@ A second run therefore adds nothing, and a run after a stop completes just the t
 
 from collections.abc import Iterable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,20 @@ REPORT_SECTIONS = (layouts.SCOREBOARD, layouts.TEAM_SHEETS, layouts.STATISTICS,
 ROW_COUNT_COLUMNS = {"player_stat": "player_rows", "goal": "goal_rows", "club_stat": "club_rows"}
 
 
+class Holdings(NamedTuple):
+    """What a load has to know of a fact table: the ``matches`` that it has rows of, and the id of its next row."""
+
+    matches: DataFrame
+    next_id: int
+
+
+def holdings(table: FactTable) -> Holdings:
+    """Take stock of a table in one pass. The load then joins a stored row per match, and never the facts themselves."""
+    last_id = F.max(table.schema.names[0]).alias("last_id")
+    matches = materialize(table.read().groupBy("match_id").agg(last_id))
+    return Holdings(matches.select("match_id"), (matches.agg(F.max("last_id")).first()[0] or 0) + 1)
+
+
 def all_facts(reports: DataFrame, club_member: DataFrame) -> list[Facts]:
     """Player statistics, goals and club statistics of reports that have their clubs and all sections."""
     fielded = materialize(match_reports.fielded_players(reports, club_member))
@@ -61,11 +76,10 @@ def new_rows(found: Facts, stored: DataFrame, first_id: int) -> DataFrame | None
     return None if numbered.isEmpty() else rows
 
 
-def append_new_matches(found: Facts, table: FactTable) -> DataFrame:
+def append_new_matches(found: Facts, table: FactTable, held: Holdings) -> DataFrame:
     """Append the rows of the matches that the table lacks, if any, continuing its ids, and return them."""
-    stored = table.read()
-    rows = new_rows(found, stored, table.next_id())
-    return stored.limit(0) if rows is None else table.append(rows)
+    rows = new_rows(found, held.matches, held.next_id)
+    return table.read().limit(0) if rows is None else table.append(rows)
 
 
 def rejects_table(spark: SparkSession, target: str) -> VersionedTable:
