@@ -171,8 +171,9 @@ def season_reports(
 ) -> DataFrame:
     """Publish all fifteen reports for each season, by default for every one that has a dated fixture.
 
-    The facts are split by season once. A season's reports replace ``<target>/season=<year>/<report>`` and leave the
-    other seasons' alone. Returns each report's number of rows and the name and value in its first row.
+    The facts are split by season once, and the seasons are then published side by side. A season's reports replace
+    ``<target>/season=<year>/<report>`` and leave the other seasons' alone. Returns each report's number of rows and
+    the name and value in its first row.
     """
     target, tables = output_folder(spark, target), read_tables(spark, source, *_REPORTED_TABLES)
     matches = match_dates(read_table(spark, source, "fixture")).drop("date")
@@ -188,7 +189,7 @@ def season_reports(
         return pack.headlines(written).withColumn("season", F.lit(season))
 
     none = small_table(spark, [], "season int, report string, row_count long, leader string, top_value decimal(24, 2)")
-    found = union_all([none, *map(publish, seasons)])
+    found = union_all([none, *run_together(spark, [partial(publish, season) for season in seasons])])
     return pack.with_empty_reports(found, small_table(spark, zip(seasons), "season int"))
 
 
