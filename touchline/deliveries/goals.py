@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.deliveries.records import DELIVERY, cell, typed_cells
+from touchline.deliveries.records import DELIVERY, RECORD, cell, typed_cells
 from touchline.functions.delimited import csv_fields, csv_line, csv_records
 from touchline.functions.football import clock_half, clock_minute, half_of
 from touchline.functions.values import integer, parse
@@ -16,9 +16,10 @@ _CLOCK = ("minute", "half")
 
 
 def goal_clocks(records: DataFrame) -> DataFrame:
-    """The id, minute and half of each well-formed goal record."""
-    columns = {"goal_id": parse(cell("goal", "goal_id"), ID), **clock_columns()}
-    return records.where("NOT ragged").withColumns(columns).select("file_id", "record_no", *columns)
+    """Each goal record's id, minute and half or, if it is ``ragged``, its ``header`` and ``fields`` instead."""
+    values = {"goal_id": parse(cell("goal", "goal_id"), ID), **clock_columns()}
+    as_written = {name: F.when(F.col("ragged"), F.col(name)) for name in ("header", "fields")}
+    return records.withColumns(values | as_written).select(*RECORD, "ragged", *values, *as_written)
 
 
 def backfilled_files(files: DataFrame) -> DataFrame:

@@ -121,15 +121,16 @@ def goal_clock_backfill(spark: SparkSession, source: str, target: str | None = N
     if target.rstrip("/") == source.rstrip("/"):
         raise ValueError("The backfill writes goal.csv, so its target must not be the folder that it reads.")
     files = read_delivered_files(spark, source, "goal")
-    ragged = records.split_records(files).where("ragged").select(*RECORD, "header", "fields")
-    run_together(
-        spark,
-        [
-            lambda: write_named_files(goals.backfilled_files(files), f"{target}/goal.csv", *records.DELIVERY),
-            lambda: write_output(ragged, f"{target}/quarantine/ragged_goals"),
-        ],
-    )
-    return goals.goal_clocks(records.table_records(files, "goal"))
+
+    def rewrite() -> None:
+        write_named_files(goals.backfilled_files(files), f"{target}/goal.csv", *records.DELIVERY)
+
+    def account() -> DataFrame:
+        clocks = materialize(goals.goal_clocks(records.table_records(files, "goal")))
+        write_output(clocks.where("ragged").select(*RECORD, "header", "fields"), f"{target}/quarantine/ragged_goals")
+        return clocks.where("NOT ragged").select("file_id", "record_no", "goal_id", "minute", "half")
+
+    return run_together(spark, [rewrite, account])[-1]
 
 
 def csv_append_goals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
