@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.definitions import sql_definitions
@@ -128,3 +128,17 @@ def stopped_before_writing(table: str, change: str, after: int = 0):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(VersionedTable, change, failing)
         yield
+
+
+@contextmanager
+def planned_writes():
+    """Collect the physical plan of what each Parquet write in the block stores, as it is before anything has run."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return parquet(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write)
+        yield plans

@@ -2,7 +2,7 @@
 
 from tests.by_hand.pages import Match, Site
 from tests.made_up import ONE_NIL, fetch, listing, page, report, row, stadium, standings, table, two_clubs
-from tests.support import assert_same_rows, rows, stopped_before_writing, stored
+from tests.support import assert_same_rows, planned_writes, rows, stopped_before_writing, stored
 from tests.test_databases import first_lines
 from touchline.reports import pack
 from touchline.reports.jobs import crawl_to_database
@@ -80,3 +80,11 @@ def test_links_decide_rejects_and_violations_are_listed_and_a_stop_keeps_the_tab
     with stopped_before_writing("published", "replace"):
         crawl_to_database(spark, league.fill(saved_page=[]), target)
     assert_same_rows(read_table(spark, f"{target}/database", "goal").select("goal_id", "match_id"), [(1, 1), (2, 5)])
+
+
+def test_nothing_is_broadcast_before_its_size_is_measured(spark, league):
+    schedule = page(table("games", listing("2024-02-01", "Ashby", "Brook", "/one")))
+    source = two_clubs(league, fetch(1, "schedule", schedule), fetch(2, "report", ONE_NIL, f"{STATS}/one"))
+    with planned_writes() as plans:
+        assert ("table", "goal", 1, None, None) in rows(crawl_to_database(spark, source))
+    assert plans and not any("Broadcast" in plan for plan in plans)

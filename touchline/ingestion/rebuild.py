@@ -38,8 +38,8 @@ def crawled_tables(
     found = loading.all_facts(reports, club_member)
     facts = run_together(pages.sparkSession, [partial(_numbered, part) for part in found])
 
-    grounds = stadiums.stadium_links(parsed, league_site)
-    venues = stadiums.linked_venues(parsed, grounds)
+    grounds = materialize(stadiums.stadium_links(parsed, league_site))
+    venues = materialize(stadiums.linked_venues(parsed, grounds))
     tables = {"venue": earliest(venues.dropna(subset=["name"]), ["name"], ["url"]), "fixture": listed}
     tables |= {part.table: rows for part, rows in zip(found, facts)}
 

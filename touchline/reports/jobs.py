@@ -24,7 +24,7 @@ from touchline.quality.constraints import rule_breaking_rows
 from touchline.reports import pack, standard
 from touchline.reports.script import answer_questions
 from touchline.schemas import FACT_TABLES
-from touchline.session import run_together
+from touchline.session import bounded_session, run_together
 from touchline.sources import catalog, published
 from touchline.sources.pages import read_pages
 from touchline.sources.tables import read_table, read_tables, write_output
@@ -232,7 +232,7 @@ def crawl_to_database(
     ``<target>/rejects``. Rows that break a rule stay, and are listed in ``<target>/violations``. The reports replace
     ``<target>/<report>``. Returns the rows of each table and report, and the name and value in a report's first row.
     """
-    target = output_folder(spark, target)
+    spark, target = bounded_session(spark), output_folder(spark, target)
     kept = read_tables(spark, tables or source, "club", "club_member", "player", "manager", "contract")
     crawled, rejects = crawled_tables(read_pages(spark, source), kept["club_member"], stats_site, league_site)
     stored = publish_league(kept | crawled, f"{target}/database", partial(write_output, rejects, f"{target}/rejects"))
