@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from touchline.session import PAGE_SCANS, session_with
+from touchline.operators.combine import in_session
+from touchline.session import PAGE_SCANS, bounded_session, session_with
 from touchline.sources import files
 from touchline.workspace import materialize, short_lived_stages
 
@@ -62,11 +63,11 @@ class Feed:
         with the inbox, and then delivers the ids that are not in it, be they higher or lower than the others.
         """
         order, inbox, run = self.schema.names[0], f"{self.folder}/through_*", uuid4().hex
-        rows = history.select(*self.schema.names)
+        rows = in_session(bounded_session(self.spark), history.select(*self.schema.names))
         with short_lived_stages(self.spark):
             if files.matching(self.spark, inbox):
                 self.start(inbox).awaitTermination()
-                rows = _undelivered(rows, self.spark.read.schema(self.schema).parquet(inbox), order)
+                rows = _undelivered(rows, rows.sparkSession.read.schema(self.schema).parquet(inbox), order)
             if not (ends := range_ends(rows, self.batch_rows, batches)):
                 return
             staged = f"{self.folder}/staged-{run}"
