@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from touchline.operators.combine import in_session
-from touchline.session import PAGE_SCANS, bounded_session, session_with
+from touchline.session import PAGE_SCANS, bounded_session
 from touchline.sources import files
 from touchline.workspace import materialize, short_lived_stages
 
@@ -45,7 +45,7 @@ class Feed:
         """Start where the job last stopped. With an ``interval`` it keeps running, else until it has caught up."""
         limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        own = session_with(self.spark, {**PAGE_SCANS, **self.settings})
+        own = bounded_session(self.spark, {**PAGE_SCANS, **self.settings})
         arrivals = own.readStream.schema(self.schema).options(**limit).parquet(inbox)
         return self.sink(arrivals).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
