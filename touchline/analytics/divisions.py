@@ -1,13 +1,14 @@
 """The divisions that a season's fixtures imply, and how their unfinished seasons may end."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.football import points, season
+from touchline.functions.football import POINTS_FOR_DRAW, POINTS_FOR_WIN, season
 from touchline.operators.components import connected_components
 from touchline.operators.salting import lookup, with_group_extent
 from touchline.plans.results import scheduled_matches
@@ -15,7 +16,10 @@ from touchline.workspace import materialize
 
 # A probability's standard error is at most 0.5 / sqrt(RUNS), here 0.009.
 RUNS = 3000
-_MATCHES_AT_ONCE = 256
+CLUBS_PER_BLOCK = 64
+
+_EXTREMES = "division string, extremes binary"
+_CHANCES = "club string, open_matches long, p_first double, p_last double"
 
 
 def season_divisions(fixture: DataFrame) -> DataFrame:
@@ -47,8 +51,9 @@ def project_season(standings: DataFrame, fixture: DataFrame, results: DataFrame,
     """For the latest season of the division standings, each club's chances that nobody ends above it, and below it.
 
     The open matches are played ``runs`` times. A side's goals are Poisson, with the mean of its goals scored and the
-    opponent's conceded per game, each smoothed by one game of one goal. Each match draws from its own id, and the
-    tables of all runs are added up by aggregation, so reruns agree and no division has to fit a task.
+    opponent's conceded per game, each smoothed by one game of one goal. Each match draws from its own id, so reruns
+    agree and no run has to be stored: blocks of a division's clubs play once to find each run's best and worst record,
+    and once more to compare with those of the whole division. No division has to fit a task.
     """
     latest_season = standings.agg(F.max("season")).first()[0]
     rates = {"attack": "goals_for", "leak": "goals_against"}
@@ -64,22 +69,20 @@ def project_season(standings: DataFrame, fixture: DataFrame, results: DataFrame,
     unplayed = materialize(unplayed.selectExpr("match_id", "home_club", "away_club", *means))
 
     sides = unplayed.selectExpr("*", "stack(2, home_club, 1, away_club, -1) AS (club, sign)")
-    cores = sides.sparkSession.sparkContext.defaultParallelism
-    drawn = _draw_margins(sides.repartitionByRange(cores, "club", "match_id"), runs)
-    played = drawn.select("club", F.posexplode("margins").alias("run", "margin"))
-    gains = played.groupBy("club", "run").agg(
-        F.sum(points(F.col("margin"), F.lit(0))).alias("won"), F.sum("margin").alias("margin")
-    )
-    every_run = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
-    final = F.expr("array(points + zeroifnull(won), goals_for - goals_against + zeroifnull(margin))").alias("final")
-    tables = clubs.repartition(cores).select("*", every_run).join(gains, ["club", "run"], "left")
-    tables = materialize(tables.select("club", "division", "run", final))
-    extremes = lookup(tables, ["division", "run"], F.max("final").alias("top"), F.min("final").alias("bottom"))
-    shares = F.expr("avg(int(final = top)) AS p_first"), F.expr("avg(int(final = bottom)) AS p_last")
-    chances = tables.join(extremes, ["division", "run"]).groupBy("club").agg(*shares)
-    projected = clubs.join(sides.groupBy("club").count(), "club", "left").join(chances, "club")
-    open_matches = F.zeroifnull("count").alias("open_matches")
-    return projected.select("club", "season", "division", "points", open_matches, "p_first", "p_last")
+    to_play = sides.groupBy("club").agg(F.expr("collect_list(struct(match_id, home_mean, away_mean, sign)) AS matches"))
+    sizes = lookup(clubs, ["division"], F.ceil(F.count("*") / CLUBS_PER_BLOCK).alias("blocks"))
+    entrants = clubs.join(to_play, "club", "left").join(sizes, "division")
+    entrant = F.struct("club", "points", F.expr("goals_for - goals_against AS difference"), "matches")
+    block = F.pmod(F.xxhash64("club"), "blocks").alias("block")
+    blocks = materialize(entrants.groupBy("division", block).agg(F.collect_list(entrant).alias("clubs")))
+
+    # Blocks are tiny beside the work and the output that they give, so their size must plan neither tasks nor joins.
+    dealt = blocks.repartition(blocks.sparkSession.sparkContext.defaultParallelism, "division", "block")
+    ends = dealt.mapInArrow(partial(_block_extremes, runs), _EXTREMES).groupBy("division")
+    extremes = ends.applyInArrow(lambda parts: _division_extremes(runs, parts), _EXTREMES)
+    compared = blocks.join(extremes.hint("merge"), "division")
+    chances = materialize(compared.mapInArrow(partial(_chances, runs), _CHANCES))
+    return clubs.select("club", "season", "division", "points").join(chances, "club")
 
 
 def _with_common_neighbour(links: DataFrame) -> DataFrame:
@@ -90,17 +93,49 @@ def _with_common_neighbour(links: DataFrame) -> DataFrame:
     return wedges.join(links.toDF("b", "third"), ["b", "third"], "left_semi").select("a", "b").distinct()
 
 
-def _draw_margins(sides: DataFrame, runs: int) -> DataFrame:
-    """Per side of a match: the ``club`` and its goal ``margins`` in all runs."""
+def _final_records(runs: int, clubs: list[dict]) -> np.ndarray:
+    """Per club, its points and its goal difference at the end of every run."""
+    records = np.empty((len(clubs), 2, runs), np.int64)
+    for (points, difference), club in zip(records, clubs):
+        points[:], difference[:] = club["points"], club["difference"]
+        for match in club["matches"] or ():
+            draw = np.random.default_rng(match["match_id"] % 2**64).poisson
+            margins = match["sign"] * (draw(match["home_mean"], runs) - draw(match["away_mean"], runs))
+            points += POINTS_FOR_WIN * (margins > 0) + POINTS_FOR_DRAW * (margins == 0)
+            difference += margins
+    return records
+
+
+def _extremes(records: np.ndarray) -> bytes:
+    """The best and the worst record of every run, by points and then goal difference."""
+
+    def best(points: np.ndarray, difference: np.ndarray) -> np.ndarray:
+        most = points.max(axis=0)
+        return np.array([most, np.where(points == most, difference, difference.min()).max(axis=0)])
+
+    return np.array([sign * best(*(sign * records).swapaxes(0, 1)) for sign in (1, -1)]).tobytes()
+
+
+def _unpacked(runs: int, records: bytes) -> np.ndarray:
+    return np.frombuffer(records, np.int64).reshape(-1, 2, runs)
+
+
+def _block_extremes(runs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for division, clubs in zip(batch["division"].to_pylist(), batch["clubs"]):
+            extremes = _extremes(_final_records(runs, clubs.as_py()))
+            yield pa.record_batch({"division": [division], "extremes": [extremes]})
+
 
-    def margins(side: dict) -> np.ndarray:
-        random = np.random.default_rng(side["match_id"] % 2**64)
-        return side["sign"] * (random.poisson(side["home_mean"], runs) - random.poisson(side["away_mean"], runs))
+def _division_extremes(runs: int, blocks: pa.Table) -> pa.Table:
+    records = _unpacked(runs, b"".join(blocks["extremes"].to_pylist()))
+    return pa.table({"division": blocks["division"][:1], "extremes": [_extremes(records)]})
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _MATCHES_AT_ONCE):
-                part = batch.slice(first, _MATCHES_AT_ONCE)
-                yield pa.record_batch({"club": part["club"], "margins": list(map(margins, part.to_pylist()))})
 
-    return sides.mapInArrow(draw, "club string, margins array<long>")
+def _chances(runs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, extremes in zip(batch["clubs"], batch["extremes"]):
+            records = _final_records(runs, clubs := block.as_py())
+            first, last = ((records == end).all(axis=1).mean(axis=1) for end in _unpacked(runs, extremes.as_py()))
+            names, matches = [club["club"] for club in clubs], [len(club["matches"] or ()) for club in clubs]
+            yield pa.record_batch({"club": names, "open_matches": matches, "p_first": first, "p_last": last})
