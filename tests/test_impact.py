@@ -1,8 +1,11 @@
+import re
+
 import numpy as np
 import pytest
 
-from tests.support import records, rows
+from tests.support import planned_writes, records, rows
 from touchline.analytics import jobs
+from touchline.operators import ridge
 from touchline.operators.combine import small_table
 from touchline.operators.ridge import fit_ridge
 
@@ -66,3 +69,18 @@ def test_the_ratings_of_a_league_equal_the_direct_solution(spark, tiny):
     found = records(jobs.player_impact_ratings(spark, tiny))
     assert len(found) > 50 and {row["member_id"]: row["impact"] for row in found} == pytest.approx(impacts, abs=5e-4)
     assert all(row["home_advantage"] == pytest.approx(home_advantage, abs=5e-4) for row in found)
+
+
+def test_no_step_shuffles_a_design_of_several_blocks(spark, monkeypatch):
+    entries = [(sample, (sample + step) % 4, 1.0 - step * 1.5) for sample in range(9) for step in (0, 1)]
+    targets = {sample: float(sample**2 % 7) for sample in range(9)}
+    tables = (
+        small_table(spark, entries, "sample long, feature long, value double"),
+        small_table(spark, targets.items(), "sample long, target double"),
+    )
+    monkeypatch.setattr(ridge, "BLOCK_SAMPLES", 2)
+    with planned_writes() as plans:
+        weights, _ = fit_ridge(*tables, penalty=2, tolerance=1e-6)
+    assert dict(rows(weights)) == pytest.approx(solved_directly(entries, targets, 2)[0], abs=1e-6)
+    to_design = re.search(r"FlatMapCoGroupsInArrow(.*?)InMemoryTableScan", plans[-1], re.DOTALL)
+    assert to_design and "Exchange" not in to_design[1]

@@ -1,20 +1,29 @@
 """Ridge regression with so many features that not even their weights fit on one machine.
 
 The normal equations are solved by conjugate gradients, scaled by their diagonal. Their matrix is never formed, since
-a sample with n features would give it n squared entries. A step multiplies by the sparse design and by its transpose,
-as two joins, and only a dozen inner products are collected.
+a sample with n features would give it n squared entries. A step multiplies by the sparse design and by its transpose.
+The design stays where it is, in blocks of samples that share features. Only a number per block and feature travels
+there and back, and only a dozen inner products are collected.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.combine import union_all
+from touchline.operators.ordering import number_rows
 from touchline.operators.salting import lookup
 from touchline.workspace import materialize, release
 
 MAX_STEPS = 2000
+BLOCK_SAMPLES = 8192
+_BLOCKS_PER_TASK = 3
 
 # What a step needs to know of the residual r, the direction p and its product q, the diagonal d and the column sums c.
 _PRODUCTS = "p*q p*c r*r r*q r*c q*q q*c c*c r*r/d r*q/d r*c/d q*q/d q*c/d c*c/d".split()
@@ -31,30 +40,65 @@ def fit_ridge(entries: DataFrame, targets: DataFrame, penalty: float, tolerance:
     if penalty <= 0:
         raise ValueError("The penalty must be positive.")
     samples, mean = targets.agg(F.greatest(F.count("*"), F.lit(1)), F.zeroifnull(F.avg("target"))).first()
+    placed = targets.join(_blocks(entries), "sample").select("sample", "target", "block")
+    design = entries.select("sample", "feature", "value").join(placed, "sample")
+    design = materialize(design.withColumn("value", F.col("value").cast("double")))
     sums = "sum(value) AS c", "sum(value * value) AS squares", f"sum(value * (target - {_sql(mean)})) AS r"
-    columns = entries.join(targets, "sample").groupBy("feature").agg(*map(F.expr, sums))
+    by_block = design.groupBy("feature", "block").agg(*map(F.expr, sums))
+    totals = (F.sum(name).alias(name) for name in ("c", "squares", "r"))
+    columns = by_block.groupBy("feature").agg(F.collect_list("block").alias("blocks"), *totals)
     diagonal = f"greatest(squares - c * c / {samples}, 0) + {_sql(penalty)} AS d"
-    state = stored = materialize(columns.selectExpr("feature", "c", diagonal, "0D AS weight", "r", "r / d AS p"))
+    state = materialize(columns.selectExpr("feature", "blocks", "c", diagonal, "0D AS weight", "r", "r / d AS p"))
+    # A cached table keeps its partitioning, so no step has to shuffle it.
+    tasks = math.ceil(samples / BLOCK_SAMPLES / _BLOCKS_PER_TASK)
+    dealt = design.drop("target").repartition(tasks, "block").sortWithinPartitions("block", "sample")
+    dealt.persist(StorageLevel.DISK_ONLY).count()
+    try:
+        return _solve(state, partial(_with_product, dealt, tasks, penalty), samples, mean, tolerance * penalty)
+    finally:
+        dealt.unpersist()
+
+
+def _blocks(entries: DataFrame) -> DataFrame:
+    """Each sample's ``block``. Samples are ordered by the least hash among those that share a feature with them."""
+    least = lookup(entries, ["feature"], F.min(F.xxhash64("sample")).alias("label"))
+    labels = entries.select("sample", "feature").join(least, "feature").groupBy("sample")
+    numbered = number_rows(labels.agg(F.min("label").alias("label")), ["label", "sample"], "place", first=0)
+    return numbered.selectExpr("sample", f"place div {BLOCK_SAMPLES} AS block")
+
+
+def _solve(
+    state: DataFrame, with_product: Callable[[DataFrame], DataFrame], samples: int, mean: float, limit: float
+) -> tuple[DataFrame, float]:
+    stored = state
     residual, spread = state.agg(*(F.expr(f"sqrt(zeroifnull(sum({name} * {name})))") for name in "rc")).first()
     # An error in the weights reaches the intercept through the features' means.
-    small_enough = tolerance * penalty / max(1, spread / samples)
+    small_enough = limit / max(1, spread / samples)
     for _ in range(MAX_STEPS):
         if residual <= small_enough:
             explained = state.agg(F.zeroifnull(F.sum(F.col("c") * F.col("weight")))).first()[0]
             return state.select("feature", "weight"), mean - explained / samples
-        earlier, stored = stored, materialize(_with_product(state, entries, penalty))
+        earlier, stored = stored, materialize(with_product(state))
         release(earlier)
         state, residual = _step(stored, samples)
     raise ArithmeticError(f"No solution after {MAX_STEPS} steps.")
 
 
-def _with_product(state: DataFrame, entries: DataFrame, penalty: float) -> DataFrame:
+def _with_product(design: DataFrame, tasks: int, penalty: float, state: DataFrame) -> DataFrame:
     """Add ``q``: the direction ``p`` times the matrix of the equations, before the samples are centred."""
-    weighted = entries.join(state.select("feature", "p"), "feature")
-    fitted = lookup(weighted, ["sample"], F.expr("sum(value * p) AS fitted"))
-    returned = entries.join(fitted, "sample").selectExpr("feature", "value * fitted AS q")
-    parts = union_all([state.selectExpr("*", f"{_sql(penalty)} * p AS q"), returned])
-    return parts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+
+    def multiply(block: pa.Table, sent: pa.Table) -> pa.Table:
+        rows = pc.index_in(block["sample"], block["sample"].unique()).to_numpy()
+        columns = pc.index_in(block["feature"], sent["feature"].combine_chunks()).to_numpy()
+        values = block["value"].to_numpy()
+        fitted = np.bincount(rows, values * sent["p"].to_numpy()[columns])
+        return pa.table({"feature": sent["feature"], "q": np.bincount(columns, values * fitted[rows])})
+
+    sent = state.select(F.explode("blocks").alias("block"), "feature", "p").repartition(tasks, "block")
+    schema = state.selectExpr("feature", "p AS q").schema
+    returned = design.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(multiply, schema)
+    products = returned.groupBy("feature").agg(F.sum("q").alias("q"))
+    return state.join(products.hint("merge"), "feature").withColumn("q", F.expr(f"q + {_sql(penalty)} * p"))
 
 
 def _step(state: DataFrame, samples: int) -> tuple[DataFrame, float]:
