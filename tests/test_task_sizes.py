@@ -2,8 +2,14 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tests.made_up import delivery
 from tests.support import assert_same_rows
-from touchline.schemas import ID, schema_of
+from touchline.cli import all_jobs
+from touchline.schemas import ID, TABLES, schema_of
+from touchline.session import TASK_BYTES
 from touchline.sources import csv
 from touchline.sources.csv_table import CsvTable
 
@@ -14,3 +20,17 @@ def test_a_csv_table_is_kept_in_files_of_bounded_size(spark, target, monkeypatch
     table.append(spark.range(10, 15, 1, 1))
     assert sorted(len(file.read_text().split()) - 1 for file in Path(table.path).glob("*.csv")) == [1, 2, 4, 4, 4]
     assert_same_rows(table.read(), zip(range(15)))
+
+
+@pytest.mark.parametrize("job", ["csv_full_refresh"])
+def test_deliveries_are_taken_in_small_tasks_and_stored_by_table_without_a_sort(spark, league, monkeypatch, job):
+    def write(writer, *arguments, **options):
+        seen.add(tuple(map(writer._spark.conf.get, keys)))
+        return parquet(writer, *arguments, **options)
+
+    keys = "spark.sql.files.maxPartitionBytes", "spark.sql.maxConcurrentOutputFileWriters"
+    seen, parquet = set(), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    all_jobs()[job](spark, league.fill(csv_file=delivery(1)))
+    [(task_bytes, open_files)] = seen
+    assert task_bytes == str(TASK_BYTES) and int(open_files) > len(TABLES)

@@ -16,7 +16,7 @@ from touchline.operators.latest import latest
 from touchline.operators.merge import upsert
 from touchline.operators.salting import lookup
 from touchline.schemas import TABLES
-from touchline.session import run_together
+from touchline.session import bounded_session, run_together
 from touchline.sources.csv import read_delivered_files, read_folder, write_named_files
 from touchline.sources.tables import working_copy, write_output
 from touchline.workspace import materialize, output_folder
@@ -82,7 +82,7 @@ def csv_full_refresh(spark: SparkSession, source: str, target: str | None = None
     ``<target>/violations``. Afterwards ``target`` serves as the league folder of any other job.
     """
     target = output_folder(spark, target)
-    files = read_delivered_files(spark, source)
+    files = read_delivered_files(bounded_session(spark), source)
     checked = _stage_checked(checks.with_keys(records.table_records(files)))
     violations = write_output(checks.violations(files, checked), f"{target}/violations")
     return refresh.publish(files, checked, violations, target)
