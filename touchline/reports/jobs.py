@@ -211,6 +211,7 @@ def csv_to_reports(
     location = location or f"{target}/database"
     csv_full_refresh(spark, source, location)
     catalog.expose_published(spark, database, location)
+    spark = bounded_session(spark)
     tables = {name: spark.table(catalog.qualified(database, name)).drop("delivery") for name in _REPORTED_TABLES}
     leagues = published.register(spark, location).read().drop("load")
     written = pack.write_reports(pack.league_reports(tables, leagues), target)
