@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.made_up import delivery
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, planned_writes
 from touchline.cli import all_jobs
+from touchline.operators import linear
 from touchline.schemas import ID, TABLES, schema_of
 from touchline.session import TASK_BYTES
 from touchline.sources import csv
@@ -34,3 +35,12 @@ def test_deliveries_are_taken_in_small_tasks_and_stored_by_table_without_a_sort(
     all_jobs()[job](spark, league.fill(csv_file=delivery(1)))
     [(task_bytes, open_files)] = seen
     assert task_bytes == str(TASK_BYTES) and int(open_files) > len(TABLES)
+
+
+def test_a_push_along_links_carries_one_value_per_node(spark):
+    nodes = spark.range(3).selectExpr("id AS node", "1D AS base", "1 AS scale")
+    links = spark.range(2).selectExpr("id AS node", "id + 1 AS target", "0.5D AS weight")
+    with planned_writes() as plans:
+        assert_same_rows(linear.solve(nodes, links, 1e-9), [(0, 1.0), (1, 1.5), (2, 1.75)])
+    pushes = [line for plan in plans for line in plan.splitlines() if "partial_sum((weight" in line]
+    assert pushes and all(line.count("partial_") == 1 for line in pushes)

@@ -6,13 +6,17 @@ has the smallest residual (restarted GMRES with memory; Baker, Jessup and Manteu
 a dozen rows of inner products, the only thing that is collected.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.workspace import materialize
+from touchline.operators.combine import union_all
+from touchline.workspace import materialize, release
 
 PUSHES_PER_CYCLE = 8
 REMEMBERED_ESTIMATES = 3
@@ -21,10 +25,13 @@ MAX_REFINEMENTS = 5
 
 # The links of a hub are dealt into pieces of about this size, which join in different tasks.
 LINKS_PER_PIECE = 50_000
+LINKS_PER_TASK = 500_000
 
 # Relative differences below this are rounding noise.
 _NOISE = 1e-14
 
+Push = Callable[[DataFrame, str, str], DataFrame]
+
 
 def solve(nodes: DataFrame, links: DataFrame, tolerance: float, links_per_piece: int = LINKS_PER_PIECE) -> DataFrame:
     """The (node, value) rows with which no equation is off by more than ``tolerance``, rounding aside.
@@ -35,29 +42,46 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float, links_per_piece:
     sizes = links.groupBy("node").agg(F.ceil(F.count("*") / links_per_piece).alias("pieces"))
     nodes = materialize(nodes.join(sizes, "node", "left").fillna({"pieces": 0}))
     dealt = links.join(nodes, "node").selectExpr("node", "pmod(xxhash64(target), pieces) AS piece", "target", "weight")
-    dealt = materialize(dealt)
+    dealt = materialize(dealt.join(nodes.selectExpr("node AS target", "pieces AS target_pieces"), "target"))
+    size, cores = dealt.count(), dealt.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(size / LINKS_PER_TASK), min(cores, size // LINKS_PER_PIECE + 2))
+    # A cached table keeps its partitioning, so no push has to shuffle the links.
+    dealt = dealt.repartition(tasks, "node", "piece").sortWithinPartitions("node", "piece")
+    dealt.persist(StorageLevel.DISK_ONLY).count()
+    try:
+        return _refine(nodes, partial(_push, dealt, tasks), tolerance)
+    finally:
+        dealt.unpersist()
+
+
+def _refine(nodes: DataFrame, push: Push, tolerance: float) -> DataFrame:
     unsolved = f"abs(r0) > {tolerance}D + {_NOISE}D * abs(value)"
     state = nodes.selectExpr("*", "0D AS value", "base AS r0")
     for _ in range(MAX_REFINEMENTS):
         if state.where(unsolved).isEmpty():
             return state.select("node", "value")
         # The residual that the cycles track drifts from the true one, so the result is put to the equations.
-        estimate = _iterate(state, dealt, unsolved).select(*nodes.columns, "value")
-        checked = _push(estimate, dealt, "value", "arrived")
-        state = materialize(checked.selectExpr(*estimate.columns, "base + arrived - value AS r0"))
+        estimate = _iterate(state, push, unsolved).select(*nodes.columns, "value")
+        checked = estimate.join(push(estimate, "value", "arrived").drop("pieces").hint("merge"), "node", "left")
+        state = materialize(checked.selectExpr(*estimate.columns, "base + zeroifnull(arrived) - value AS r0"))
     raise ArithmeticError(f"Rounding errors keep the equations from being met within {tolerance}.")
 
 
-def _iterate(state: DataFrame, dealt: DataFrame, unsolved: str) -> DataFrame:
+def _iterate(state: DataFrame, push: Push, unsolved: str) -> DataFrame:
     """Improve ``value`` until its residual ``r0`` is small enough at every node."""
     fixed = [column for column in state.columns if column not in ("value", "r0")]
     steps = [f"r{step}" for step in range(PUSHES_PER_CYCLE + 1)]
     remembered, smallest = [], np.inf
     for cycle in range(MAX_CYCLES):
-        pushed = state.select("node", "pieces", "r0")
+        pushed = [state]
         for residual, following in zip(steps, steps[1:]):
-            pushed = _push(pushed, dealt, residual, following)
-        state = materialize(state.join(pushed.drop("pieces", "r0"), "node"))
+            pushed.append(materialize(push(pushed[-1], residual, following)))
+        parts = (part.selectExpr("node", f"{n} AS step", f"r{n} AS r") for n, part in enumerate(pushed[1:], 1))
+        arrivals = union_all(parts).repartition("node")
+        columns = (F.expr(f"sum(if(step = {n}, r, 0)) AS r{n}") for n in range(1, len(steps)))
+        joined = state.join(arrivals.groupBy("node").agg(*columns).hint("merge"), "node", "left")
+        state = materialize(joined.fillna(0.0, steps[1:]))
+        release(*pushed[1:])
 
         # A candidate estimate is a move from the present one. Plain steps absorb one residual after the other.
         residuals = [f"{name}.r0" for name in remembered] + steps
@@ -74,15 +98,11 @@ def _iterate(state: DataFrame, dealt: DataFrame, unsolved: str) -> DataFrame:
     raise ArithmeticError(f"No solution after {MAX_CYCLES} cycles.")
 
 
-def _push(state: DataFrame, dealt: DataFrame, column: str, name: str) -> DataFrame:
-    """Add ``name``: the weighted sum of ``column`` over the links that lead to the node.
-
-    A node's own columns ride along as piece -1, so the state is used once and the plan stays a simple chain.
-    """
-    sent = state.selectExpr("*", "explode(sequence(-1, pieces - 1)) AS piece").join(dealt, ["node", "piece"], "left")
-    carried = (F.expr(f"max(if(piece < 0, {own}, NULL)) AS {own}") for own in state.columns if own != "node")
-    arrived = F.expr(f"coalesce(sum(weight * {column}), 0) AS {name}")
-    return sent.groupBy(F.expr("coalesce(target, node) AS node")).agg(*carried, arrived)
+def _push(dealt: DataFrame, tasks: int, state: DataFrame, column: str, name: str) -> DataFrame:
+    """Per node that links lead to: its ``pieces`` and, as ``name``, the weighted sum of ``column`` over those links."""
+    sent = state.where("pieces > 0").selectExpr("node", "explode(sequence(0, pieces - 1)) AS piece", column)
+    passed = sent.repartition(tasks, "node", "piece").join(dealt.hint("merge"), ["node", "piece"])
+    return passed.groupBy("target", "target_pieces").agg(F.expr(f"sum(weight * {column})")).toDF("node", "pieces", name)
 
 
 def _inner_products(state: DataFrame, residuals: Sequence[str]) -> np.ndarray:
