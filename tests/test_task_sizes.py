@@ -1,14 +1,15 @@
 """What one task reads, holds and shuffles must not grow with the tables."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.made_up import delivery
-from tests.support import assert_same_rows, planned_writes
+from tests.support import assert_same_rows, planned_writes, rows, settings_changed
 from touchline.cli import all_jobs
-from touchline.operators import linear
+from touchline.operators import linear, sieve
 from touchline.schemas import ID, TABLES, schema_of
 from touchline.session import TASK_BYTES
 from touchline.sources import csv
@@ -44,3 +45,19 @@ def test_a_push_along_links_carries_one_value_per_node(spark):
         assert_same_rows(linear.solve(nodes, links, 1e-9), [(0, 1.0), (1, 1.5), (2, 1.75)])
     pushes = [line for plan in plans for line in plan.splitlines() if "partial_sum((weight" in line]
     assert pushes and all(line.count("partial_") == 1 for line in pushes)
+
+
+def test_a_crowded_sieve_loses_and_adds_no_row(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 2)
+    ids, keys = spark.range(500).selectExpr("nullif(id, 1) AS id"), spark.range(0, 500, 5)
+    assert set(rows(keys)) < set(rows(sieve.candidates(ids, keys, "id"))) < set(rows(ids))
+    assert_same_rows(sieve.without_keys(ids, keys, "id"), set(rows(ids)) - set(rows(keys)))
+
+
+@pytest.mark.parametrize("job", ["rerun_cleanup"])
+def test_a_repair_shuffles_no_stored_measures_that_have_not_passed_a_sieve(spark, league, job):
+    source = league.fill(player_stat=[(1, 1, 1, 90), (2, 1, 1, 90), (3, None, None, 45)])
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), planned_writes() as plans:
+        all_jobs()[job](spark, source)
+    wide = [plan for plan in plans if re.search(r"SortMergeJoin.*(Left(Anti|Semi)).*,minutes#", plan, re.DOTALL)]
+    assert wide and all("_bits" in plan for plan in wide)

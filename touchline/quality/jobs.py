@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from touchline.extraction.jobs import read_fielded_players
 from touchline.operators.combine import small_table, union_all
+from touchline.operators.sieve import without_keys
 from touchline.quality import constraints, merging, people, plausibility, repairs
 from touchline.quality.repairs import DEPENDENT, ORPHAN
 from touchline.schemas import FACT_TABLES, ID, NATURAL_KEYS, primary_key, schema_of
-from touchline.session import run_together
+from touchline.session import bounded_session, run_together
 from touchline.sources.tables import read_table, read_tables, versioned_table, write_output
 from touchline.sources.versioned import VersionedTable
 from touchline.workspace import materialize, output_folder
@@ -90,12 +91,12 @@ def rerun_cleanup(spark: SparkSession, source: str, target: str | None = None) -
 
     Of rows that differ only in their id, the lowest stays. Returns each removed id with the id kept for it.
     """
-    target = output_folder(spark, target)
+    spark, target = bounded_session(spark), output_folder(spark, target)
 
     def clean(name: str) -> DataFrame:
         rows, row_id = read_table(spark, source, name), primary_key(name)
         removed = materialize(repairs.repeated_rows(rows, row_id))
-        kept = rows.join(removed, F.col(row_id) == F.col("removed_id"), "left_anti")
+        kept = without_keys(rows, removed.withColumnRenamed("removed_id", row_id), row_id)
         versioned_table(spark, target, name).replace(kept)
         return removed.select(F.lit(name).alias("table_name"), "*")
 

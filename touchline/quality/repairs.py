@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.combine import union_all
 from touchline.operators.salting import lookup, with_group_extent
+from touchline.operators.sieve import candidates
 from touchline.schemas import TABLES, foreign_keys_of, primary_key
 from touchline.session import run_together
 from touchline.workspace import materialize
@@ -22,9 +23,10 @@ def repeated_rows(rows: DataFrame, row_id: str) -> DataFrame:
     A 64-bit fingerprint finds the suspects with a narrow shuffle. Only they are compared in full.
     """
     values = [column for column in rows.columns if column != row_id]
-    fingerprints = rows.selectExpr(row_id, f"xxhash64({', '.join(values)}) AS fingerprint")
-    suspect_ids = with_group_extent(fingerprints, ["fingerprint"], row_id, "alike").where("alike.size > 1")
-    suspects = materialize(rows.join(suspect_ids, row_id, "left_semi"))
+    marked = rows.withColumn("fingerprint", F.xxhash64(*values))
+    repeated = materialize(marked.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    suspects = candidates(marked, repeated, "fingerprint").join(repeated, "fingerprint", "left_semi")
+    suspects = materialize(suspects.drop("fingerprint"))
     copies = with_group_extent(suspects, values, row_id, "copies").where(f"{row_id} > copies.lowest")
     return copies.selectExpr(f"{row_id} AS removed_id", "copies.lowest AS kept_id", "match_id")
 
