@@ -61,3 +61,10 @@ def test_a_repair_shuffles_no_stored_measures_that_have_not_passed_a_sieve(spark
         all_jobs()[job](spark, source)
     wide = [plan for plan in plans if re.search(r"SortMergeJoin.*(Left(Anti|Semi)).*,minutes#", plan, re.DOTALL)]
     assert wide and all("_bits" in plan for plan in wide)
+
+
+def test_seasons_are_split_without_the_measures_that_no_report_reads(spark, league):
+    source = league.fill(fixture=[(1, "2024-02-01")], player_stat=[(1, 1, 1, 90)])
+    with planned_writes() as plans:
+        all_jobs()["season_reports"](spark, source)
+    assert any("goals#" in plan for plan in plans) and not any("minutes#" in plan for plan in plans)

@@ -175,11 +175,13 @@ def season_reports(
     ``<target>/season=<year>/<report>`` and leave the other seasons' alone. Returns each report's number of rows and
     the name and value in its first row.
     """
+    spark = bounded_session(spark)
     target, tables = output_folder(spark, target), read_tables(spark, source, *_REPORTED_TABLES)
     matches = match_dates(read_table(spark, source, "fixture")).drop("date")
     seasons = sorted(set(seasons) or {row.season for row in matches.select("season").distinct().collect()})
     matches = matches.where(F.col("season").isin(seasons))
-    splits = [partial(materialize, tables[name].join(matches, "match_id"), "season") for name in FACT_TABLES]
+    needed = (tables[name].select(*standard.FACT_COLUMNS[name]) for name in FACT_TABLES)
+    splits = [partial(materialize, rows.join(matches.hint("shuffle_hash"), "match_id"), "season") for rows in needed]
     facts = dict(zip(FACT_TABLES, run_together(spark, splits)))
 
     def publish(season: int) -> DataFrame:

@@ -39,6 +39,16 @@ DEFENSIVE_ACTIONS = (
     "aeriel_duels_won",
 )
 
+# All that the reports read of the fact tables.
+FACT_COLUMNS = {
+    "player_stat": (
+        *"match_id member_id goals assists xg subbed_in shot_creating_actions saves goals_against psxg_against".split(),
+        *DEFENSIVE_ACTIONS,
+    ),
+    "goal": ("match_id", "yards_out"),
+    "club_stat": ("match_id", "club", "goals_scored", "possession"),
+}
+
 
 def venues_by_age(venue: DataFrame, by: Scope = ()) -> DataFrame:
     """All venues from the oldest to the newest; those of unknown age come first."""
