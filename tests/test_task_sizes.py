@@ -54,7 +54,7 @@ def test_a_crowded_sieve_loses_and_adds_no_row(spark, monkeypatch):
     assert_same_rows(sieve.without_keys(ids, keys, "id"), set(rows(ids)) - set(rows(keys)))
 
 
-@pytest.mark.parametrize("job", ["rerun_cleanup"])
+@pytest.mark.parametrize("job", ["rerun_cleanup", "quarantine_orphans"])
 def test_a_repair_shuffles_no_stored_measures_that_have_not_passed_a_sieve(spark, league, job):
     source = league.fill(player_stat=[(1, 1, 1, 90), (2, 1, 1, 90), (3, None, None, 45)])
     with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), planned_writes() as plans:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.extraction.jobs import read_fielded_players
 from touchline.operators.combine import small_table, union_all
-from touchline.operators.sieve import without_keys
+from touchline.operators.sieve import candidates, without_keys
 from touchline.quality import constraints, merging, people, plausibility, repairs
 from touchline.quality.repairs import DEPENDENT, ORPHAN
 from touchline.schemas import FACT_TABLES, ID, NATURAL_KEYS, primary_key, schema_of
@@ -109,14 +109,15 @@ def quarantine_orphans(spark: SparkSession, source: str, target: str | None = No
     A row without a parent takes its own children with it. The rows set aside go to
     ``<target>/quarantine/<table>`` with the columns that failed. Returns the numbers per table.
     """
-    target = output_folder(spark, target)
+    spark, target = bounded_session(spark), output_folder(spark, target)
     tables = read_tables(spark, source)
     removed = repairs.trace_orphans(tables)
 
     def split(name: str) -> DataFrame:
         rows, key = tables[name], primary_key(name)
-        set_aside = write_output(rows.join(removed[name], key), f"{target}/quarantine/{name}")
-        kept = versioned_table(spark, target, name).replace(rows.join(removed[name], key, "left_anti"))
+        going = candidates(rows, removed[name], key).join(removed[name], key)
+        set_aside = write_output(going, f"{target}/quarantine/{name}")
+        kept = versioned_table(spark, target, name).replace(without_keys(rows, removed[name], key))
         return set_aside.select("fate").union(kept.selectExpr("'kept'")).withColumn("table_name", F.lit(name))
 
     fates = run_together(spark, [partial(split, name) for name in reversed(tables)])
