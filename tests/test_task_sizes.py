@@ -24,7 +24,7 @@ def test_a_csv_table_is_kept_in_files_of_bounded_size(spark, target, monkeypatch
     assert_same_rows(table.read(), zip(range(15)))
 
 
-@pytest.mark.parametrize("job", ["csv_full_refresh", "csv_to_reports"])
+@pytest.mark.parametrize("job", ["csv_full_refresh", "csv_to_reports", "check_cell_types"])
 def test_deliveries_are_taken_in_small_tasks_and_stored_by_table_without_a_sort(spark, league, monkeypatch, job):
     def write(writer, *arguments, **options):
         seen.add(tuple(map(writer._spark.conf.get, keys)))

@@ -56,7 +56,7 @@ def check_cell_types(spark: SparkSession, source: str, target: str | None = None
     ``<target>/quarantine/faulty_records``.
     """
     target = output_folder(spark, target)
-    checked = _stage_checked(records.table_records(read_delivered_files(spark, source)))
+    checked = _stage_checked(records.table_records(read_delivered_files(bounded_session(spark), source)))
     sound = F.size("faults") == 0
     faulty = checked.where(~sound).select(*RECORD, "faults", "header", "fields")
     run_together(
