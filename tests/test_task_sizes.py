@@ -3,10 +3,11 @@
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.made_up import delivery
+from tests.made_up import delivery, fetch
 from tests.support import assert_same_rows, planned_writes, rows, settings_changed
 from touchline.cli import all_jobs
 from touchline.operators import linear, sieve
@@ -14,6 +15,7 @@ from touchline.schemas import ID, TABLES, schema_of
 from touchline.session import TASK_BYTES
 from touchline.sources import csv
 from touchline.sources.csv_table import CsvTable
+from touchline.sources.pages import read_pages
 
 
 def test_a_csv_table_is_kept_in_files_of_bounded_size(spark, target, monkeypatch):
@@ -68,3 +70,12 @@ def test_seasons_are_split_without_the_measures_that_no_report_reads(spark, leag
     with planned_writes() as plans:
         all_jobs()["season_reports"](spark, source)
     assert any("goals#" in plan for plan in plans) and not any("minutes#" in plan for plan in plans)
+
+
+def test_pages_reach_python_a_few_megabytes_at_a_time(spark, league):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    source = league.fill(saved_page=[fetch(n, "report", "x" * 500_000) for n in range(60)])
+    found = [size for [size] in rows(read_pages(spark, source).mapInArrow(sizes, "size long"))]
+    assert sum(found) > 30_000_000 and max(found) < 6_000_000
