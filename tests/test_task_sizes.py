@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.made_up import delivery, fetch
+from tests.made_up import ONE_NIL, delivery, fetch, two_clubs
 from tests.support import assert_same_rows, planned_writes, rows, settings_changed
 from touchline.cli import all_jobs
 from touchline.operators import linear, sieve
@@ -79,3 +79,14 @@ def test_pages_reach_python_a_few_megabytes_at_a_time(spark, league):
     source = league.fill(saved_page=[fetch(n, "report", "x" * 500_000) for n in range(60)])
     found = [size for [size] in rows(read_pages(spark, source).mapInArrow(sizes, "size long"))]
     assert sum(found) > 30_000_000 and max(found) < 6_000_000
+
+
+def test_every_step_of_a_report_load_runs_in_small_tasks(spark, league, monkeypatch):
+    def write(writer, *arguments, **options):
+        seen.add(writer._spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return parquet(writer, *arguments, **options)
+
+    seen, parquet = set(), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    summary = all_jobs()["match_report_ingest"](spark, two_clubs(league, fetch(1, "report", ONE_NIL, match_id=1)))
+    assert rows(summary) == [(1, 1, "loaded", 3, 1, 2)] and seen == {str(TASK_BYTES)}
