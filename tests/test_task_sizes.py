@@ -16,6 +16,7 @@ from touchline.session import TASK_BYTES
 from touchline.sources import csv
 from touchline.sources.csv_table import CsvTable
 from touchline.sources.pages import read_pages
+from touchline.sources.tables import read_table
 
 
 def test_a_csv_table_is_kept_in_files_of_bounded_size(spark, target, monkeypatch):
@@ -90,3 +91,13 @@ def test_every_step_of_a_report_load_runs_in_small_tasks(spark, league, monkeypa
     monkeypatch.setattr(DataFrameWriter, "parquet", write)
     summary = all_jobs()["match_report_ingest"](spark, two_clubs(league, fetch(1, "report", ONE_NIL, match_id=1)))
     assert rows(summary) == [(1, 1, "loaded", 3, 1, 2)] and seen == {str(TASK_BYTES)}
+
+
+def test_checked_cells_are_typed_without_matching_their_form_again(spark, tmp_path, target):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/manager.csv").write_text("member_id,titles,years_of_service\n1, 2.0 ,NA\n2,2.5,3\n")
+    with planned_writes() as plans:
+        all_jobs()["large_csv_load"](spark, str(tmp_path / "in"), target)
+    assert_same_rows(read_table(spark, target, "manager"), [(1, 2, None), (2, None, 3)])
+    typing = [plan for plan in plans if "AS years_of_service#" in plan]
+    assert typing and not any("RLIKE" in plan for plan in typing)
