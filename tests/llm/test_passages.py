@@ -165,6 +165,17 @@ def test_copies_among_templates_are_found_as_a_search_of_all_pairs_finds_them(sp
     assert sorted(rows(cut_repeated_passages(docs.repartition(2)))) == found
 
 
+def test_an_edited_copy_is_cut_although_all_that_it_shares_is_crowded(spark):
+    # The damage is made up for the test: every tenth word is changed, and all runs between them are stock phrases.
+    source = prose(60, "crowded")
+    words, changed = source.split(), range(9, 50, 10)
+    phrases = [words[after + 1 : before] for after, before in zip([-1, *changed], [*changed, 60])]
+    middles = [*map(" ".join, phrases * (passages.CROWD + 2)), source, edited(source, *changed)]
+    texts = [f"{prose(30, n)} {middle} {prose(30, -n)}" for n, middle in enumerate(middles, 1)]
+    found = cut_repeated_passages(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(passages)")
+    assert rows(found.select("doc_id", "n_words", "source_id", "source_word")) == [(61, 60, 60, 30)]
+
+
 def test_a_copy_that_says_one_line_over_and_over_is_cut_to_its_end(spark):
     lines = [(times, prose(30, f"line {times}")) for times in range(3, 10) for _ in range(2)]
     texts = [line + "".join(f" mark{n}x{m} {line}" for m in range(times)) for n, (times, line) in enumerate(lines)]
