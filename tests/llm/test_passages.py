@@ -7,8 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_broken_bytes, with_clashing_columns
-from tests.support import assert_same_rows, records, rows
-from touchline.llm import passages, seeds
+from tests.support import assert_same_rows, planned_writes, records, rows
+from touchline.llm import leftovers, passages, seeds
 from touchline.llm.chaining import ANCHOR_REWARD, Anchor, align_chain, collinear_chains, proven_stretches
 from touchline.llm.passages import cut_repeated_passages
 
@@ -176,6 +176,21 @@ def test_an_edited_copy_is_cut_although_all_that_it_shares_is_crowded(spark):
     assert rows(found.select("doc_id", "n_words", "source_id", "source_word")) == [(61, 60, 60, 30)]
 
 
+def test_hidden_sources_are_found_across_blocks_and_no_pair_of_texts_is_shuffled(spark, monkeypatch):
+    # The damage is made up for the test: every tenth word is changed, and all runs between them are stock phrases.
+    sources, changed = [prose(60, f"hidden {n}") for n in range(3)], range(9, 50, 10)
+    spans = list(zip([-1, *changed], [*changed, 60]))
+    phrases = [" ".join(source.split()[after + 1 : before]) for source in sources for after, before in spans]
+    middles = [*phrases * (passages.CROWD + 2), *sources, *(edited(source, *changed) for source in sources)]
+    texts = [f"{prose(30, n)} {middle} {prose(30, -n)}" for n, middle in enumerate(middles, 1)]
+    monkeypatch.setattr(leftovers, "BLOCK_WORDS", 5000)
+    with planned_writes() as plans:
+        found = cut_repeated_passages(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(passages)")
+    assert_same_rows(found.select("doc_id", "n_words", "source_id"), [(183 + n, 60, 180 + n) for n in range(3)])
+    _, _, search = plans[-1].partition("MapInArrow")
+    assert "FileScan" in search and "Exchange" not in search
+
+
 def test_a_copy_that_says_one_line_over_and_over_is_cut_to_its_end(spark):
     lines = [(times, prose(30, f"line {times}")) for times in range(3, 10) for _ in range(2)]
     texts = [line + "".join(f" mark{n}x{m} {line}" for m in range(times)) for n, (times, line) in enumerate(lines)]
