@@ -1,7 +1,9 @@
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -191,6 +193,39 @@ def test_hidden_sources_are_found_across_blocks_and_no_pair_of_texts_is_shuffled
     assert "FileScan" in search and "Exchange" not in search
 
 
+def test_a_block_is_stored_as_small_rows_in_a_file_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(leftovers, "BLOCK_WORDS", 64_000)
+    columns = "7L AS doc_id", "100L AS sizes", "CAST(lpad(id, 400, '0') AS binary) AS codes"
+    stored = leftovers._blocks(spark.range(2000).selectExpr(*columns), 200_000, 1)
+    table = stored.selectExpr("*", "input_file_name() AS file").toArrow()
+    assert max(table.slice(at, 1).nbytes for at in range(len(table))) < 8000
+    found = table.to_pylist()
+    assert sorted(int(codes) for row in found for codes in row["stretches"]["codes"]) == list(range(2000))
+    assert len({row["file"] for row in found}) == len({(row["file"], row["block"]) for row in found}) == 4
+
+
+def test_pairing_two_full_blocks_takes_little_more_memory_than_they_do():
+    def block(codes, first_id):
+        numbers, demands = np.arange(len(codes)), bytes([leftovers.HITS, 0] * 64)
+        columns = {"doc_id": first_id + numbers, "text_hash": numbers, "first": 0 * numbers, "sizes": map(len, codes)}
+        columns |= {"codes": (own.tobytes() for own in codes), "demands": [demands] * len(codes)}
+        return seeds.Chunk(pa.record_batch({name: [list(values)] for name, values in columns.items()}))
+
+    own, other = np.random.default_rng(1).integers(0, 1 << 32, (2, 1 << 15, 128), np.uint32)
+    copied = [0, 4095, 4096, 20_000, len(own) - 1]
+    own[copied] = other[copied[::-1]]
+    askers, sources = block(own, 100_000), block(other, 0)
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(leftovers.PrefixFilter(50, 0.8, 4, 7).paired(askers, sources))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["doc_id"].to_pylist() == [100_000 + n for n in copied]
+    assert found["source_id"].to_pylist() == copied[::-1]
+    assert peak < 2 * (own.nbytes + other.nbytes)
+
+
 def test_a_copy_that_says_one_line_over_and_over_is_cut_to_its_end(spark):
     lines = [(times, prose(30, f"line {times}")) for times in range(3, 10) for _ in range(2)]
     texts = [line + "".join(f" mark{n}x{m} {line}" for m in range(times)) for n, (times, line) in enumerate(lines)]
