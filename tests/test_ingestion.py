@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.made_up import ONE_NIL, fetch, listing, page, report, row, table, two_clubs
 from tests.support import assert_same_rows, csv_lines, records, rows, stopped_before_writing
 from touchline.extraction.pages import parse_sections
-from touchline.ingestion import incremental, jobs
+from touchline.ingestion import incremental, jobs, loading
 from touchline.ingestion.loading import rejects_table
 from touchline.schemas import FACT_TABLES, TABLES
 from touchline.sources.csv import read_csv
@@ -207,3 +207,29 @@ def test_a_load_parses_each_stored_record_of_the_fact_files_once(spark, source,
     totals = jobs.pages_to_fact_files(spark, source, target)
     assert parsed.value == 2 + 1 + 1
     assert ("goal", "goal_id", 3, 2, 3, 5 + 6 + 7) in rows(totals)
+
+
+def test_control_totals_parse_no_earlier_record_again(spark, source, target, monkeypatch):
+    parsed, read = spark.sparkContext.accumulator(0), CsvTable.read
+    counted = F.udf(lambda _: parsed.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(CsvTable, "read", lambda table: read(table).where(counted("match_id")))
+    assert ("goal", "goal_id", 3, 2, 3, 5 + 6 + 7) in rows(jobs.pages_to_fact_files(spark, source, target))
+    assert parsed.value == 2 + 1 + 1
+
+
+def test_control_totals_are_exact_across_blocks_with_nulls_copies_and_huge_ids(spark, league, target, monkeypatch):
+    monkeypatch.setattr(loading, "BLOCK_ROWS", 2)
+    huge, most = 2**63 - 1, 2**31 - 1
+    stats = [(1, 1, huge, most), (1, 1, huge, most), (2, None, None, None), (3, None, -1, 1), (4, 1)]
+    two_clubs(league, fetch(1, "report", report(home=["Ann Lee"]), match_id=1))
+    source = league.fill(player_stat=stats, club_stat=[(7, None, ""), (7, None, "Díaz")])
+    for appended in 2, 0:
+        assert {
+            ("player_stat", "match_id", 5, 0, 3, 3),
+            ("player_stat", "member_id", 5, 0, 3, 2 * huge - 1),
+            ("player_stat", "minutes", 5, 0, 3, 2 * most + 1),
+            ("player_stat", "xg", 5, 0, 0, 0),
+            ("goal", "goal_id", 0, 0, 0, 0),
+            ("club_stat", "club_stat_id", 4, appended, 4, 7 + 7 + 8 + 9),
+            ("club_stat", "club", 4, appended, 3, 14),
+        } <= set(rows(jobs.pages_to_fact_files(spark, source, target)))

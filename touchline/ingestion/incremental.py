Parse each stored fact file once in pages_to_fact_files

Symptom: pages_to_fact_files parsed every CSV record twice, once for the loaded matches and highest ids and again for the control totals.
Evidence: on 0.01 GB the job read 1,992,935 rows, 512,952 of them in the second pass, which also summed every cell as a wide decimal.
Fix: the first pass also keeps subtotals per block of 8,192 records, so only the newly appended files are read for the totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2590 -> 2260 s, shuffle 2.90 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 17.17 -> 9.90 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 12311 -> 10339 s, shuffle 18.43 -> 17.65 GB, spill 0.00 -> 0.00 GB, read 105.35 -> 60.61 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 277 -> 278 MB; with hot keys, at 1 GB of input CPU 2792 -> 2139 s, shuffle 2.50 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 16.81 -> 9.64 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -5,12 +5,13 @@ clubs, their squads, and which tables hold the match. A page is parsed again onl
 and that basis has changed, because only then could it give other rows or rejects.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from touchline.extraction import match_reports
 from touchline.extraction.layouts import REPORT
@@ -30,13 +31,27 @@ LEDGER = schema_of(page_id=ID, kind=TEXT, match_id=ID, fetched_at=TimestampType(
 _FETCH = LEDGER.names[:-1]
 
 
+class Load(NamedTuple):
+    """A status and row counts per fetched match, and per fact table what it ``held`` before and had ``appended``."""
+
+    summary: DataFrame
+    held: list[Holdings]
+    appended: list[DataFrame]
+
+
 def ledger_table(spark: SparkSession, target: str) -> VersionedTable:
     """The fetches of reports that loads into ``target`` have dealt with."""
     return VersionedTable(spark, f"{target}/state/report_pages", LEDGER)
 
 
-def load_reports(spark: SparkSession, source: str, target: str, open_table: Callable[[str], FactTable]) -> DataFrame:
-    """Append what the fact tables lack and record the rejects. Returns a status and row counts per fetched match.
+def load_reports(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    open_table: Callable[[str], FactTable],
+    subtotals: Callable[[StructType], Sequence[Column]] = lambda schema: (),
+) -> Load:
+    """Append what the fact tables lack and record the rejects. ``subtotals`` are taken of their earlier rows.
 
     The ledger is written last, so a stopped load deals with the same pages again.
     """
@@ -46,7 +61,7 @@ def load_reports(spark: SparkSession, source: str, target: str, open_table: Call
 
     def open_tables() -> tuple[list[FactTable], list[Holdings], DataFrame]:
         opened = run_together(spark, [partial(open_table, name) for name in FACT_TABLES])
-        stocks = run_together(spark, [partial(loading.holdings, table) for table in opened])
+        stocks = run_together(spark, [partial(loading.holdings, table, subtotals(table.schema)) for table in opened])
         return opened, stocks, materialize(_match_states(fixture, members, [stock.matches for stock in stocks]))
 
     def extract(chosen: DataFrame) -> tuple[DataFrame, list[Facts]]:
@@ -59,11 +74,12 @@ def load_reports(spark: SparkSession, source: str, target: str, open_table: Call
         (tables, held, states), (parsed, found) = run_together(spark, [open_tables, partial(extract, pages)])
     else:
         tables, held, states = open_tables()
-        unchanged = _matches(judged, states, [table.read().limit(0) for table in tables])
+        nothing = [table.read().limit(0) for table in tables]
+        unchanged = _matches(judged, states, nothing)
         stale = unchanged.where("basis IS NOT NULL").join(handled, ["page_id", "basis"], "left_anti")
         due = materialize(pages.select("page_id").subtract(judged.select("page_id")).union(stale.select("page_id")))
         if due.isEmpty():
-            return _summary(unchanged)
+            return Load(_summary(unchanged), held, nothing)
         parsed, found = extract(_pages_among(pages, due))
 
     appends = [partial(loading.append_new_matches, *own) for own in zip(found, tables, held)]
@@ -73,7 +89,7 @@ def load_reports(spark: SparkSession, source: str, target: str, open_table: Call
     matches = materialize(_matches(union_all([judged, new_fetches]), states, appended))
     extracted = matches.where("basis IS NOT NULL").join(handled, ["page_id", "basis"], "left_anti")
     ledger.append(union_all([new_fetches, extracted]))
-    return _summary(matches)
+    return Load(_summary(matches), held, appended)
 
 
 def _pages_among(pages: DataFrame, ids: DataFrame) -> DataFrame:

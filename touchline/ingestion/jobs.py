@@ -7,8 +7,9 @@ first use and changed there; give the same folder twice to work in place.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.extraction import layouts, match_reports, schedules
 from touchline.extraction.jobs import read_sections
@@ -44,7 +45,7 @@ def match_report_ingest(spark: SparkSession, source: str, target: str | None = N
     load had got part of the way, else 'loaded'. What had to be dropped is added to ``<target>/rejects``.
     """
     spark, target = bounded_session(spark), output_folder(spark, target)
-    return incremental.load_reports(spark, source, target, partial(working_copy, spark, source, target))
+    return incremental.load_reports(spark, source, target, partial(working_copy, spark, source, target)).summary
 
 
 def pages_to_fact_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -52,6 +53,7 @@ def pages_to_fact_files(spark: SparkSession, source: str, target: str | None = N
 
     A folder starts as a copy of any stored table, and from then on alone says which matches and ids are taken. What
     had to be dropped is added to ``<target>/rejects``. Returns control totals per column, read back from the files.
+    Earlier files never change, so their share of the totals comes from the pass that finds their matches and ids.
     """
     spark, target = bounded_session(spark), output_folder(spark, target)
     tables = {name: CsvTable(spark, f"{target}/{name}.csv", TABLES[name]) for name in FACT_TABLES}
@@ -59,9 +61,13 @@ def pages_to_fact_files(spark: SparkSession, source: str, target: str | None = N
     def open_table(name: str) -> CsvTable:
         return tables[name].open(find_table(spark, source, name))
 
-    summary = incremental.load_reports(spark, source, target, open_table)
-    added = summary.agg(*map(F.sum, loading.ROW_COUNT_COLUMNS.values())).first()
-    return union_all(_control_totals(name, tables[name].read(), rows or 0) for name, rows in zip(FACT_TABLES, added))
+    load = incremental.load_reports(spark, source, target, open_table, _subtotals)
+    added = load.summary.agg(*map(F.sum, loading.ROW_COUNT_COLUMNS.values())).first()
+    blocks = [
+        held.subtotals.unionByName(loading.per_block(rows, *_subtotals(rows.schema)))
+        for held, rows in zip(load.held, load.appended)
+    ]
+    return union_all(_control_totals(name, own, rows or 0) for name, own, rows in zip(FACT_TABLES, blocks, added))
 
 
 def ingest_player_stats(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -127,15 +133,24 @@ def corrected_score_merge(spark: SparkSession, source: str, target: str | None =
     return merged
 
 
-def _control_totals(name: str, rows: DataFrame, appended: int) -> DataFrame:
+def _subtotals(schema: StructType) -> list[Column]:
+    """A block's records and, per column, its filled cells and their sum. Only bigints could overflow in a block."""
+    amounts = {"string": "length({})", "boolean": "int({})", "bigint": "CAST({} AS decimal(19, 0))"}
+    aggregates = ["count(*) AS records"]
+    for field in schema:
+        amount = amounts.get(field.dataType.simpleString(), "{}").format(field.name)
+        aggregates += [f"count({field.name}) AS filled_{field.name}", f"sum({amount}) AS total_{field.name}"]
+    return list(map(F.expr, aggregates))
+
+
+def _control_totals(name: str, subtotals: DataFrame, appended: int) -> DataFrame:
     """Per column: its rows, its filled cells, and the sum of its numbers, true flags or text lengths."""
-    amounts = {"string": "length({})", "boolean": "int({})"}
     columns = ", ".join(
-        f"struct('{column}', count(*), {appended}L, count({column}),"
-        f" CAST(zeroifnull(sum(CAST({amounts.get(kind, '{}').format(column)} AS decimal(22, 2)))) AS decimal(38, 2)))"
-        for column, kind in rows.dtypes
+        f"struct('{column}', zeroifnull(sum(records)), {appended}L, zeroifnull(sum(filled_{column})),"
+        f" CAST(zeroifnull(sum(CAST(total_{column} AS decimal(38, 2)))) AS decimal(38, 2)))"
+        for column in TABLES[name].names
     )
-    totals = rows.selectExpr(f"array({columns}) AS columns").selectExpr(f"'{name}'", "inline(columns)")
+    totals = subtotals.selectExpr(f"array({columns}) AS columns").selectExpr(f"'{name}'", "inline(columns)")
     return totals.toDF("table_name", "column_name", "row_count", "appended_rows", "filled_count", "total")
 
 

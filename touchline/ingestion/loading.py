@@ -4,18 +4,18 @@ Each table is judged on its own: it takes the matches that it does not hold yet,
 A second run therefore adds nothing, and a run after a stop completes just the tables that were left out.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.extraction import layouts, match_reports
 from touchline.ingestion import facts
 from touchline.ingestion.facts import REJECTS, Facts
 from touchline.operators.combine import union_all
-from touchline.operators.ordering import number_rows
+from touchline.operators.ordering import BLOCK_ROWS, number_rows
 from touchline.operators.salting import lookup
 from touchline.schemas import primary_key
 from touchline.session import run_together
@@ -31,17 +31,35 @@ ROW_COUNT_COLUMNS = {"player_stat": "player_rows", "goal": "goal_rows", "club_st
 
 
 class Holdings(NamedTuple):
-    """What a load has to know of a fact table: the ``matches`` that it has rows of, and the id of its next row."""
+    """What a load has to know of a fact table: the ``matches`` that it has rows of, and the id of its next row.
+
+    A match may be listed more than once. ``subtotals`` has the columns that :func:`holdings` was asked for.
+    """
 
     matches: DataFrame
     next_id: int
+    subtotals: DataFrame
 
 
-def holdings(table: FactTable) -> Holdings:
-    """Take stock of a table in one pass. The load then joins a stored row per match, and never the facts themselves."""
+def holdings(table: FactTable, subtotals: Sequence[Column] = ()) -> Holdings:
+    """Take stock of a table in one pass. The load then joins the stored match ids, and never the facts themselves.
+
+    The same pass computes any ``subtotals`` :func:`per_block`, which spares their user a pass of its own.
+    """
     last_id = F.max(table.schema.names[0]).alias("last_id")
-    matches = materialize(table.read().groupBy("match_id").agg(last_id))
-    return Holdings(matches.select("match_id"), (matches.agg(F.max("last_id")).first()[0] or 0) + 1)
+    if subtotals:
+        stock = materialize(per_block(table.read(), last_id, F.collect_set("match_id").alias("match_id"), *subtotals))
+        matches = stock.select(F.explode("match_id").alias("match_id"))
+    else:
+        stock = materialize(table.read().groupBy("match_id").agg(last_id))
+        matches = stock.select("match_id")
+    return Holdings(matches, (stock.agg(F.max("last_id")).first()[0] or 0) + 1, stock.drop("match_id", "last_id"))
+
+
+def per_block(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """The aggregates of every ``BLOCK_ROWS`` consecutive rows of a scan. No group grows with a file or a match."""
+    block = F.expr(f"monotonically_increasing_id() div {BLOCK_ROWS}")
+    return rows.withColumn("_block", block).groupBy("_block").agg(*aggregates).drop("_block")
 
 
 def all_facts(reports: DataFrame, club_member: DataFrame) -> list[Facts]:
