@@ -233,3 +233,12 @@ def test_control_totals_are_exact_across_blocks_with_nulls_copies_and_huge_ids(s
             ("club_stat", "club_stat_id", 4, appended, 4, 7 + 7 + 8 + 9),
             ("club_stat", "club", 4, appended, 3, 14),
         } <= set(rows(jobs.pages_to_fact_files(spark, source, target)))
+
+
+def test_a_name_is_rejected_once_for_each_of_its_reasons_and_an_empty_one_never(spark, league):
+    statistics = table("a_summary", *(row(name, goals=1) for name in ("Ann Lee", "Nobody", "Nobody", "", None)))
+    shot = row(player="Nobody", outcome="Goal", sca_1_player="Unseen", sca_1_type="Pass (Live)")
+    html = report(home=["Ann Lee", "Nobody", ""], tables=[statistics], home_shots=[shot, shot])
+    source = two_clubs(league, *[fetch(1, "report", html, match_id=1), fetch(2, "report", None)] * 2)
+    names = [(1, reason, "home", "Nobody", 1) for reason in ("unknown_member", "unmatched_stat_row", "unknown_scorer")]
+    assert_same_rows(jobs.ingest_rejects(spark, source), [*names, (2, "incomplete_page", None, None, None)])

Read each batch of pages once in stream_match_ingest

Symptom: stream_match_ingest decoded every batch's HTML again for each id range, redid the goal joins and the fixture scan for its rejects, and scanned two fact tables twice for its summary.
Evidence: on sf0.01 it had read 48,751 rows in 130 scans and 239 stages when it passed 1,500 MB in Spark's driver and was stopped, before its summary; the rejects alone took 10 scans a batch.
Fix: each intermediate result is made once and reused: ranges are cut from the stored parse, resolved goals and known matches serve both rows and rejects, and the summary is one aggregation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1861 -> 1747 s, shuffle 2.95 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.88 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7700 -> 7359 s, shuffle 17.85 -> 16.93 GB, spill 0.00 -> 0.00 GB, read 26.82 -> 17.51 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 277 -> 168 MB; with hot keys, at 1 GB of input CPU 1725 -> 1652 s, shuffle 2.62 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.80 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 169 -> 168 MB.

@@ -2,14 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.extraction import match_reports
 from touchline.extraction.layouts import FAMILY_MEASURES
 from touchline.extraction.match_reports import PLAYER_KEY
 from touchline.functions.values import parse
+from touchline.operators.combine import union_all
 from touchline.schemas import ID, MEASURES, TEXT, schema_of
+from touchline.workspace import materialize
 
 REJECTS = schema_of(page_id=ID, reason=TEXT, side=TEXT, player_name=TEXT, match_id=ID)
 
@@ -42,26 +44,26 @@ def player_stats(reports: DataFrame, fielded: DataFrame) -> Facts:
         for family, names in FAMILY_MEASURES.items()
         for index, measure in enumerate(names)
     }
-    members = _registered(fielded)
     typed = by_family.withColumns(measures).drop(*FAMILY_MEASURES)
-    strangers = _rejects(fielded.where(F.isnull("member_id")), "unknown_member")
-    unmatched = _rejects(statistics.join(members, PLAYER_KEY, "left_anti"), "unmatched_stat_row")
-    return Facts("player_stat", members, strangers.unionByName(unmatched), typed)
+    return Facts("player_stat", _registered(fielded), _player_rejects(fielded, statistics), typed)
 
 
 def goals(reports: DataFrame, fielded: DataFrame) -> Facts:
     """One row per goal by a registered player of the scoring side (``SHOTS``).
 
     Other goals, own goals among them, are rejected. An unknown assister is rejected too, but the goal stays.
+    The names are resolved once, for the rows and the rejects.
     """
     members = _registered(fielded)
     scorers = members.selectExpr(*PLAYER_KEY, "member_id AS scorer_id", "club")
     assisters = members.selectExpr("match_id", "side", "player_name AS assister_name", "member_id AS assist_id")
     scored = match_reports.shots(reports, "page_id").where(F.col("outcome") == "Goal")
-    rows = scored.join(scorers, PLAYER_KEY).join(assisters, ["match_id", "side", "assister_name"], "left")
-    no_scorer = _rejects(scored.join(scorers, PLAYER_KEY, "left_anti"), "unknown_scorer")
-    no_assister = _rejects(rows.where(F.isnull("assist_id")), "unknown_assister", "assister_name")
-    return Facts("goal", rows.withColumnRenamed("shot_no", "place"), no_scorer.unionByName(no_assister))
+    resolved = scored.join(scorers, PLAYER_KEY, "left").join(assisters, ["match_id", "side", "assister_name"], "left")
+    resolved, has_scorer = materialize(resolved), F.isnotnull("scorer_id")
+    reason = F.when(~has_scorer, "unknown_scorer").when(F.isnull("assist_id"), "unknown_assister")
+    name = F.when(has_scorer, F.col("assister_name")).otherwise(F.col("player_name"))
+    rejects = _rejects(resolved.withColumn("player_name", name), reason)
+    return Facts("goal", resolved.where(has_scorer).withColumnRenamed("shot_no", "place"), rejects)
 
 
 def club_stats(reports: DataFrame) -> Facts:
@@ -71,10 +73,10 @@ def club_stats(reports: DataFrame) -> Facts:
 
 def page_rejects(parsed: DataFrame, fixture: DataFrame) -> DataFrame:
     """The fetches of reports that are incomplete, or complete but not for a known match."""
-    unknown = parsed.where("complete").join(fixture, "match_id", "left_anti")
+    known = fixture.select("match_id", F.lit(True).alias("known"))
     reason = F.when(F.col("complete"), "unknown_match").otherwise("incomplete_page")
     nobody = F.lit(None).cast(TEXT)
-    rejected = parsed.where("NOT complete").unionByName(unknown)
+    rejected = parsed.join(known, "match_id", "left").where("NOT complete OR known IS NULL")
     return rejected.withColumns({"reason": reason, "side": nobody, "player_name": nobody}).select(*REJECTS.names)
 
 
@@ -82,6 +84,17 @@ def _registered(fielded: DataFrame) -> DataFrame:
     return fielded.where(F.isnotnull("member_id"))
 
 
-def _rejects(rows: DataFrame, reason: str, name: str = "player_name") -> DataFrame:
-    named = rows.where(F.col(name) != "")
-    return named.select("page_id", F.lit(reason).alias("reason"), "side", F.col(name).alias("player_name"), "match_id")
+def _player_rejects(fielded: DataFrame, statistics: DataFrame) -> DataFrame:
+    """The names that are no member's, for each of the team sheets and the statistics tables in which they stand."""
+    key = ["page_id", *PLAYER_KEY]
+    listed = fielded.selectExpr(*key, "member_id IS NOT NULL AS member")
+    mentions = union_all([listed, statistics.selectExpr(*key, "true AS measured")])
+    reasons = F.array(
+        F.when(F.expr("count_if(NOT member) > 0"), "unknown_member"),
+        F.when(F.expr("count_if(measured) > 0 AND count_if(member) = 0"), "unmatched_stat_row"),
+    )
+    return _rejects(mentions.groupBy(*key).agg(reasons.alias("reasons")), F.explode("reasons"))
+
+
+def _rejects(rows: DataFrame, reason: Column) -> DataFrame:
+    return rows.withColumn("reason", reason).where("reason IS NOT NULL AND player_name <> ''").select(*REJECTS.names)

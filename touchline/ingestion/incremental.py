@@ -83,7 +83,7 @@ def load_reports(
         parsed, found = extract(_pages_among(pages, due))
 
     appends = [partial(loading.append_new_matches, *own) for own in zip(found, tables, held)]
-    rejects = partial(loading.record_rejects, loading.all_rejects(parsed, fixture, found), target)
+    rejects = partial(loading.record_rejects, loading.all_rejects(parsed, fixture, found), parsed, target)
     *appended, _ = run_together(spark, [*appends, rejects])
     new_fetches = parsed.select(*_FETCH).join(judged, "page_id", "left_anti")
     matches = materialize(_matches(union_all([judged, new_fetches]), states, appended))

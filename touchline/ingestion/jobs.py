@@ -104,7 +104,7 @@ def ingest_rejects(spark: SparkSession, source: str, target: str | None = None)
     reports = materialize(match_reports.with_clubs(match_reports.current_reports(parsed), fixture))
     found = loading.all_facts(reports, read_table(spark, source, "club_member"))
     rejects = materialize(loading.all_rejects(parsed, fixture, found))
-    loading.record_rejects(rejects, output_folder(spark, target))
+    loading.record_rejects(rejects, parsed, output_folder(spark, target))
     return rejects
 
 
@@ -177,5 +177,5 @@ def _ingest_by_player(
     fielded = materialize(match_reports.fielded_players(reports, read_table(spark, source, "club_member")))
     found = extract(reports, fielded)
     # Rejects go first: once the matches are in the table, no later run looks at their pages.
-    loading.record_rejects(found.rejects.distinct(), target)
+    loading.record_rejects(found.rejects.distinct(), reports, target)
     return loading.append_new_matches(found, table, held)

@@ -105,20 +105,22 @@ def rejects_table(spark: SparkSession, target: str) -> VersionedTable:
     return VersionedTable(spark, f"{target}/rejects", REJECTS)
 
 
-def record_rejects(rejects: DataFrame, target: str) -> None:
-    """Add those of the distinct rejects that the table does not list yet. Only their range of pages is read of it."""
+def record_rejects(rejects: DataFrame, pages: DataFrame, target: str) -> None:
+    """Add the distinct rejects of these ``pages`` that the table does not list yet. Only their range is read of it."""
     table = rejects_table(rejects.sparkSession, target)
     if not table.version():
         table.append(rejects)
         return
-    rejects = materialize(rejects)
-    nearby = F.col("page_id").between(*rejects.agg(F.min("page_id"), F.max("page_id")).first())
-    if not (unlisted := rejects.subtract(table.read().where(nearby))).isEmpty():
+    nearby = F.col("page_id").between(*pages.agg(F.min("page_id"), F.max("page_id")).first())
+    if not (unlisted := materialize(rejects.subtract(table.read().where(nearby)))).isEmpty():
         table.append(unlisted)
 
 
-def rows_per_match(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How many rows each of the three fact tables has for every match that any of them holds."""
-    rows = union_all(table.select("match_id", F.lit(name).alias("table")) for name, table in tables.items())
+def rows_per_match(tables: Mapping[str, DataFrame], *aggregates: Column) -> DataFrame:
+    """How many rows each of the three fact tables has for every match that any of them holds.
+
+    Further ``aggregates`` see the match's rows of all three, in which another table's columns are null.
+    """
+    rows = union_all(table.withColumn("table", F.lit(name)) for name, table in tables.items())
     counts = (F.count_if(F.col("table") == name).alias(column) for name, column in ROW_COUNT_COLUMNS.items())
-    return rows.groupBy("match_id").agg(*counts)
+    return rows.groupBy("match_id").agg(*counts, *aggregates)

@@ -99,18 +99,26 @@ def each_batch(handle: Callable[[DataFrame, int], None]) -> Sink:
     return lambda arrivals: arrivals.writeStream.foreachBatch(handle_tidily)
 
 
-def each_id_range(handle: Callable[[DataFrame], None], range_rows: int) -> Sink:
-    """A sink that hands on every micro-batch in ranges of its first column, lowest first.
-
-    After a stop all ranges of the batch come again, so ``handle`` must not mind rows that it has had.
+def each_id_range(
+    extract: Callable[[DataFrame], DataFrame], handle: Callable[[DataFrame], None], range_rows: int
+) -> Sink:
+    """A sink that hands on what ``extract`` makes of every micro-batch, in ranges of its first column, lowest first.
+
+    Any action on a micro-batch reads its files in full, so the extract is stored and the ranges are cut from that.
+    Arrivals that give no rows are handed on as one empty range. After a stop all ranges of the batch come again, so
+    ``handle`` must not mind rows that it has had.
     """
 
     def handle_in_order(batch: DataFrame, batch_id: int) -> None:
-        order, rest = F.col(batch.columns[0]), batch
-        for end in range_ends(batch, range_rows):
-            with short_lived_stages(batch.sparkSession):
-                handle(rest.where(order <= end))
-            rest = batch.where(order > end)
+        with short_lived_stages(batch.sparkSession):
+            rows = materialize(extract(batch))
+            order, rest = F.col(rows.columns[0]), rows
+            if not (ends := range_ends(rows, range_rows)) and not batch.isEmpty():
+                handle(rows.limit(0))
+            for end in ends:
+                with short_lived_stages(batch.sparkSession):
+                    handle(rest.where(order <= end))
+                rest = rows.where(order > end)
 
     return lambda arrivals: arrivals.writeStream.foreachBatch(handle_in_order)
 

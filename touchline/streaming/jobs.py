@@ -43,7 +43,7 @@ def stream_match_ingest(
     Bad pages and unknown names go to ``<target>/rejects``. Returns a summary row per loaded match.
     """
     target = output_folder(spark, target)
-    sink = each_id_range(partial(matches.ingest_batch, source, target), batch_rows)
+    sink = each_id_range(matches.parse_batch, partial(matches.ingest_batch, source, target), batch_rows)
     feed = Feed(spark, SAVED_PAGE, sink, f"{target}/feeds/match_ingest", batch_rows, batch_bytes=None)
     feed.run(inbox, interval, partial(read_pages, spark, source), batches)
     return matches.loaded_matches(spark, target)

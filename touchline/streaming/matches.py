@@ -8,6 +8,7 @@ from touchline.extraction.pages import parse_sections
 from touchline.ingestion import loading
 from touchline.ingestion.facts import Facts
 from touchline.operators.latest import earliest
+from touchline.operators.salting import lookup
 from touchline.schemas import FACT_TABLES
 from touchline.session import run_together
 from touchline.sources.tables import read_table, spread, versioned_table, working_copy
@@ -15,20 +16,28 @@ from touchline.streaming.tables import near_matches_of
 from touchline.workspace import materialize
 
 
-def ingest_batch(source: str, target: str, pages: DataFrame) -> None:
-    """Append the new matches among these pages to the fact tables in ``target``.
+def parse_batch(pages: DataFrame) -> DataFrame:
+    """The match reports among these pages, with the sections that the fact tables need."""
+    return parse_sections(spread(pages, "page_id"), *loading.REPORT_SECTIONS)
+
+
+def ingest_batch(source: str, target: str, parsed: DataFrame) -> None:
+    """Append the new matches among these stored rows of :func:`parse_batch` to the fact tables in ``target``.
 
     Every match has rows in ``club_stat``, which is written last and so says which matches are loaded. A later
     page of a goalless match therefore adds no goals, and a repeated batch completes the tables it had not reached.
     """
-    spark = pages.sparkSession
-    parsed = materialize(parse_sections(spread(pages, "page_id"), *loading.REPORT_SECTIONS))
+    spark = parsed.sparkSession
     nearby = near_matches_of(parsed)
     fixture = read_table(spark, source, "fixture").where(nearby)
     tables = {name: working_copy(spark, target, target, name) for name in FACT_TABLES}
     stored = {name: table.read().where(nearby) for name, table in tables.items()}
     first_pages = earliest(parsed.where("complete"), ["match_id"], ["page_id"])
-    reports = materialize(with_clubs(first_pages, loading.without_loaded(fixture, stored["club_stat"])))
+    loaded = lookup(stored["club_stat"], ["match_id"]).withColumn("loaded", F.lit(True))
+    known = materialize(with_clubs(first_pages, fixture).join(loaded, "match_id", "left"))
+    reports = known.where("loaded IS NULL")
+    # The reports that are left have no rows in club_stat.
+    stored["club_stat"] = stored["club_stat"].limit(0)
     players, goals, clubs = found = loading.all_facts(reports, read_table(spark, source, "club_member"))
 
     def new_rows(facts: Facts) -> DataFrame | None:
@@ -44,7 +53,7 @@ def ingest_batch(source: str, target: str, pages: DataFrame) -> None:
         [
             lambda: append("player_stat", new_rows(players)),
             lambda: append("goal", new_rows(goals)),
-            lambda: loading.record_rejects(loading.all_rejects(parsed, fixture, found), target),
+            lambda: loading.record_rejects(loading.all_rejects(parsed, known, found), parsed, target),
             lambda: new_rows(clubs),
         ],
     )
@@ -54,12 +63,11 @@ def ingest_batch(source: str, target: str, pages: DataFrame) -> None:
 def loaded_matches(spark: SparkSession, target: str) -> DataFrame:
     """Per loaded match, its rows in each fact table, its players' touches and its score."""
     tables = {name: versioned_table(spark, target, name).read() for name in FACT_TABLES}
-    touches = tables["player_stat"].groupBy("match_id").agg(F.sum("touches").alias("touches"))
     # The home row is numbered before the away row. Club names could not tell them apart if they are null or equal.
-    sides = tables["club_stat"].groupBy("match_id")
-    scores = sides.agg(
+    summary = loading.rows_per_match(
+        tables,
+        F.zeroifnull(F.sum("touches")).alias("touches"),
         F.min_by("goals_scored", "club_stat_id").alias("home_goals"),
         F.max_by("goals_scored", "club_stat_id").alias("away_goals"),
     )
-    counts = loading.rows_per_match(tables)
-    return counts.join(touches, "match_id", "left").fillna({"touches": 0}).join(scores, "match_id")
+    return summary.where("match_id IS NOT NULL AND club_rows > 0")
