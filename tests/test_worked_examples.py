@@ -92,6 +92,16 @@ def test_an_appearance_goes_to_the_club_in_most_of_the_members_matches(spark, le
     assert len(spark.read.parquet(f"{target}/appearance_mart/season=2023").columns) == 10 + 40 + 3
 
 
+def test_the_mart_copes_with_null_keys_unknown_members_and_repeated_ids(spark, league):
+    fixtures = [(1, "2024-02-01", "A", "B"), *[(2, "2024-02-08", "C", "A")] * 2, (3, "2024-08-01", "A", "B"), (4, None)]
+    stats = [(1, 1, 1), (1, 1, 1), (2, 2, 1), (3, 3, 1), (4, 4, 1), (5, None, 1), (6, 1, None), (7, 1, 2), (8, 1, 9)]
+    members = [(1, None, None, None, "B"), (2, "M", None, None, "A"), (2, "N", None, None, None)]
+    found = analytics.appearance_mart(spark, league.fill(fixture=fixtures, player_stat=stats, club_member=members))
+    first = [(1, 1, None, "A"), *[(2, 1, None, "A")] * 4, (3, 1, None, "B")]
+    others = [(1, 2, "M", "A"), (1, 2, "N", None), (1, 9, None, None)]
+    assert_same_rows(found.select("match_id", "member_id", "name", "club"), first + others)
+
+
 def test_members_merge_in_place_across_a_stop_and_only_once(spark, league):
     source = league.fill(
         club_member=[(n, name, "2000-01-01") for n, name in enumerate(["Zoë Li", "ZOE LI", "zoe  li", "Bo"], 1)],
